@@ -8,8 +8,8 @@ from coldlane.functions.decimals import PALLETS_TOTAL, add_amounts, ratio
 from coldlane.functions.freight import TRUCK_PALLETS, pallet_shortfall
 from coldlane.functions.parsing import normalized
 from coldlane.operators.components import connected_components
-from coldlane.operators.joins import lookup
-from coldlane.operators.lineage import materialize, shared
+from coldlane.operators.groups import with_group_totals
+from coldlane.operators.lineage import materialize
 from coldlane.warehouse.calculations import sales_measures
 
 
@@ -56,13 +56,11 @@ def profitability(sales: DataFrame, loads: DataFrame) -> DataFrame:
 
 def pallets_per_hq_load(sales: DataFrame, loads: DataFrame) -> DataFrame:
     """Average pallets per load for each HQ and month; a load counts once for each HQ on it."""
-    riders = shared(
-        sales.where("customer_hq_id IS NOT NULL").select("load_id", "customer_hq_id").distinct()
-    )
-    dated = loads.where(in_calendar("load_date")).select("load_id", "load_date", "pallets")
-    trucks = riders.groupBy("load_id").agg(*named(hq_count="count(*)")).join(dated, "load_id")
+    riders = sales.where("customer_hq_id IS NOT NULL").select("load_id", "customer_hq_id")
+    trucks = loads.select("load_id", "load_date", "pallets")
     return (
-        lookup(riders, trucks, "load_id", "inner")
+        with_group_totals(riders.distinct(), ["load_id"], trucks, hq_count="count(*)")
+        .where(in_calendar("load_date"))
         .groupBy("customer_hq_id", *month_of("load_date"))
         .agg(
             *named(load_count="count(*)", shared_loads="count_if(hq_count > 1)"), *totals("pallets")
@@ -78,31 +76,29 @@ def truck_sharing_groups(order_lines: DataFrame) -> DataFrame:
     other in its group. Each ship-to is linked only to the first one on each of its loads, which
     connects the same groups as all pairs on a load would.
     """
-    stops = shared(
+    stops = (
         order_lines.where("ship_to IS NOT NULL AND load_id IS NOT NULL")
         .select("load_id", *named(ship_to=normalized("ship_to")))
         .distinct()
     )
-    first_stops = stops.groupBy("load_id").agg(*named(first_stop="min(ship_to)"))
     links = materialize(
-        lookup(stops, first_stops, "load_id")
+        with_group_totals(stops, ["load_id"], first_stop="min(ship_to)")
         .groupBy("ship_to", "first_stop")
         .agg(*named(loads="count(*)"))
     )
     components = connected_components(links.select(*named(a="ship_to", b="first_stop")))
 
     # Every load has one first stop, so counting loads there counts each once for its group.
-    ship_tos = links.groupBy("ship_to").agg(
-        *named(own_loads="sum(loads)", led_loads="sum(IF(ship_to = first_stop, loads, 0))")
-    )
-    members = materialize(
-        ship_tos.join(components.toDF("ship_to", "label"), "ship_to", "left").select(
-            *ship_tos.columns, *named(component="coalesce(label, ship_to)")
-        )
-    )
-    groups = members.groupBy("component").agg(
-        *named(group_id="min(ship_to)", group_size="count(*)", group_loads="sum(led_loads)")
-    )
-    return lookup(members, groups, "component").select(
-        "ship_to", "group_id", "group_size", "group_loads", "own_loads"
+    members = (
+        links.groupBy("ship_to")
+        .agg(*named(own_loads="sum(loads)", led_loads="sum(IF(ship_to = first_stop, loads, 0))"))
+        .join(components.toDF("ship_to", "label"), "ship_to", "left")
+        .select("*", *named(component="coalesce(label, ship_to)"))
     )
+    return with_group_totals(
+        members,
+        ["component"],
+        group_id="min(ship_to)",
+        group_size="count(*)",
+        group_loads="sum(led_loads)",
+    ).select("ship_to", "group_id", "group_size", "group_loads", "own_loads")

@@ -8,7 +8,7 @@ from coldlane.functions.columns import graded, named
 from coldlane.functions.dates import MONTH, date_literal, in_calendar, month_of, reporting_periods
 from coldlane.functions.decimals import ratio, subtract_amounts
 from coldlane.functions.sales import pricing_result
-from coldlane.operators.lineage import shared
+from coldlane.operators.groups import with_group_totals
 from coldlane.warehouse.calculations import sales_measures
 from coldlane.warehouse.dimensions import DEFAULT_KEY
 
@@ -30,7 +30,7 @@ def pricing_results(sales: DataFrame) -> DataFrame:
 
 def match_rates(sales: DataFrame) -> DataFrame:
     """Per contract customer, the share of its lines that found a price, beside the overall share."""
-    customers = shared(
+    customers = (
         sales.where("status_code = 'CONTRACT'")
         .groupBy("customer_id", "customer_hq_id")
         .agg(
@@ -43,8 +43,9 @@ def match_rates(sales: DataFrame) -> DataFrame:
             )
         )
     )
-    overall = customers.agg(ratio("sum(matched_lines)", "sum(eligible_lines)"))
-    return customers.withColumn("overall_match_rate", overall.scalar())
+    return with_group_totals(
+        customers, [], all_matched="sum(matched_lines)", all_eligible="sum(eligible_lines)"
+    ).select(*customers.columns, *named(overall_match_rate=ratio("all_matched", "all_eligible")))
 
 
 def target_ratings(sales: DataFrame, on_target: str = AT_OR_ABOVE_CONTRACT) -> DataFrame:

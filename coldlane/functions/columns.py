@@ -23,6 +23,17 @@ def totals(*columns: str, cast: str | None = None) -> list[Column]:
     return named(**{column: template.format(column) for column in columns})
 
 
+def all_present(*columns: str) -> str:
+    """The condition that none of the columns is null."""
+    return " AND ".join(f"{column} IS NOT NULL" for column in columns)
+
+
+def is_not_one_of(code: str, allowed: tuple[str, ...]) -> str:
+    """The condition that ``code`` is null or outside ``allowed``."""
+    listed = ", ".join(f"'{value}'" for value in allowed)
+    return f"({code} IN ({listed})) IS NOT TRUE"
+
+
 def preferring(condition: str) -> Column:
     """Sort key that puts the rows meeting ``condition`` before all others."""
     return F.expr(f"IF({condition}, 0, 1)")

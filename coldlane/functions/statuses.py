@@ -28,12 +28,6 @@ MASTER_STATUS_CODES = tuple(status.status_code for status in CUSTOMER_STATUSES)
 PROGRAM_CODES = ("CONTRACT", "COMMIT", "OPEN MARKET")
 
 
-def is_not_one_of(code: str, allowed: tuple[str, ...]) -> str:
-    """The condition that ``code`` is null or outside ``allowed``."""
-    listed = ", ".join(f"'{value}'" for value in allowed)
-    return f"({code} IN ({listed})) IS NOT TRUE"
-
-
 def status_key(code: str) -> Column:
     """The status dimension's key for a status code; -1 for a code that it does not know."""
     arms = " ".join(f"WHEN '{s.status_code}' THEN {s.status_key}L" for s in CUSTOMER_STATUSES)

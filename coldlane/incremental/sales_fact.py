@@ -30,8 +30,8 @@ class SalesFactTable:
         earlier, new = (keys.where(side).select(*LINE_KEY) for side in ("NOT is_new", "is_new"))
         repeated = materialize(with_match(earlier, new, LINE_KEY).distinct())
 
-        staged = staging.stage_sales_lines(without_match(order_lines, repeated, LINE_KEY))
-        inserts = masters.sales_fact_of(staged)
+        first_seen = without_match(order_lines, repeated, LINE_KEY)
+        inserts = masters.sales_fact_of(staging.clean_sales_lines(first_seen))
         self.table.commit(self.instalments.next_number(), inserts, deletes=repeated)
         self.instalments.record(name)
 

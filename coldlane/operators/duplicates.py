@@ -29,15 +29,29 @@ def with_duplicate_rank(
     """
     tie_breakers = [F.asc_nulls_last(column) for column in rows.columns if column not in key]
     order = [*preference, *tie_breakers]
-    is_crowded = None if is_small(rows) else _crowded_keys(rows, key)
+    is_crowded = _crowded_keys(rows, key)
     if is_crowded is None:
         return _rank_in_window(rows, key, order)
     ordinary = _rank_in_window(rows.where(~is_crowded), key, order)
     return ordinary.unionByName(_rank_in_slices(rows.where(is_crowded), key, order))
 
 
+def without_repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key no other row has. Crowded keys are aggregated away before the shuffle."""
+    is_crowded = _crowded_keys(rows, key)
+    ordinary = rows if is_crowded is None else rows.where(~is_crowded)
+    counted = ordinary.withColumn("_copies", F.count("*").over(Window.partitionBy(*key)))
+    if is_crowded is not None:
+        values = {column: f"any_value({column})" for column in rows.columns if column not in key}
+        folded = rows.where(is_crowded).groupBy(*key).agg(*named(_copies="count(*)", **values))
+        counted = counted.unionByName(folded)
+    return counted.where("_copies = 1").drop("_copies")
+
+
 def _crowded_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A condition that holds for every crowded key and few others; None if there are none."""
+    if is_small(rows):
+        return None
     buckets = max(shuffle_partitions(rows), _MIN_BUCKETS)
     bucket = F.expr(f"pmod(xxhash64({', '.join(key)}), {buckets})")
     sizes = dict(rows.groupBy(bucket).count().collect())

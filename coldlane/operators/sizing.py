@@ -1,5 +1,7 @@
 """The one size check behind every broadcast and every single-task shortcut."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 
@@ -19,6 +21,15 @@ def is_small(rows: DataFrame) -> bool:
     )
 
 
+def shuffle_early(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Bring a coming shuffle on ``key`` forward if the input is small.
+
+    A small table is scanned by one or two tasks, so costly per-row work is better done after the
+    shuffle. For a large one it is better done before, where it makes the shuffled rows narrower.
+    """
+    return rows.repartition(*key) if is_small(rows) else rows
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,31 +1,12 @@
 """Storing the tables of one layer."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
-
+from coldlane.operators.concurrency import concurrently
 from coldlane.plans.phases import LAYERS, Phase
 from coldlane.sources.store import TableStore
 from coldlane.warehouse.model import Warehouse
 
-_CONCURRENT_TABLES = 8
-
-
-def concurrently[T](spark: SparkSession, job: Callable[[str], T], names: Iterable[str]) -> list[T]:
-    """Run a job for several tables at once, so that small ones do not leave the cluster idle.
-
-    A failure is raised once the jobs under way have ended; those not yet begun are dropped.
-    """
-    with ThreadPoolExecutor(_CONCURRENT_TABLES) as threads:
-        started = [threads.submit(inheritable_thread_target(spark)(job), name) for name in names]
-        try:
-            return [future.result() for future in started]
-        finally:
-            threads.shutdown(cancel_futures=True)
-
 
 def store_layer(warehouse: Warehouse, store: TableStore, phase: Phase) -> None:
     """Store a layer's tables, replacing earlier versions. The warehouse then reads those."""

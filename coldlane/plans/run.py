@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from coldlane.functions.columns import named
+from coldlane.operators.concurrency import concurrently
 from coldlane.operators.joins import union_all
-from coldlane.plans.layers import concurrently
 from coldlane.plans.phases import LAYERS, Phase, tables_of
 from coldlane.plans.run_log import FAIL, PASS, STARTED, RunLog
 from coldlane.quality.measures import control_totals
@@ -68,7 +68,9 @@ class WarehouseRun:
 
     def warehouse(self, before: Phase = Phase.RECONCILIATION) -> Warehouse:
         """The warehouse that reads the layers stored by the phases ``before`` the given one."""
-        warehouse = Warehouse(partial(self.source.read_input, self.store), self.policy)
+        warehouse = Warehouse(
+            self.store.spark, partial(self.source.read_input, self.store), self.policy
+        )
         for phase in LAYERS:
             if phase < before:
                 for table in tables_of(phase):

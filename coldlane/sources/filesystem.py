@@ -33,9 +33,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def complete_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders in ``parent`` whose Spark write ran to its end."""
-    return [name for name in list_names(spark, parent) if is_complete(spark, f"{parent}/{name}")]
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it exists."""
+    filesystem, location = _locate(spark, folder)
+    filesystem.mkdirs(location)
 
 
 def create_text_file(spark: SparkSession, path: str, text: str) -> None:

@@ -1,4 +1,4 @@
-"""Upserts and deletes on plain Parquet, for the tables that are kept current rather than rebuilt."""
+"""Upserts and deletes on plain Parquet, for tables that are kept current rather than rebuilt."""
 
 from collections.abc import Sequence
 
@@ -11,15 +11,17 @@ from coldlane.sources.store import MissingTable
 
 
 class KeyedTable:
-    """A table with one row per key that is changed by committing numbered revisions.
+    """A table with one row per key that is changed by committing revisions numbered from 1.
 
     A revision is a folder of changed rows, so a change costs its own size and not the table's. It
-    counts only once its write has finished, and committing a number again replaces that revision,
-    which makes any interrupted change safe to repeat. Now and then the current rows are written
-    out as a snapshot, after which readers skip all older folders.
+    counts only once its write has finished, and committing the latest number again replaces that
+    revision, which makes any interrupted change safe to repeat. Now and then the current rows are
+    written out as a snapshot, after which readers skip all older folders.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], snapshot_every: int = 32):
+    def __init__(
+        self, spark: SparkSession, root: str, key: Sequence[str], snapshot_every: int = 32
+    ):
         self.spark = spark
         self.root = root
         self.key = list(key)
@@ -27,7 +29,7 @@ class KeyedTable:
 
     def last_revision(self) -> int:
         """The number of the latest finished revision; 0 before the first."""
-        return max(self._finished("revision"), default=0)
+        return self._last_finished("revision")
 
     def commit(self, revision: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Store new or changed rows, and remove the keys in ``deletes``. No key may occur twice."""
@@ -36,43 +38,42 @@ class KeyedTable:
             changes.append(deletes.select(*self.key).withColumn("_deleted", F.lit(True)))
         union_all(changes).write.mode("overwrite").parquet(self._folder("revision", revision))
         if revision % self.snapshot_every == 0:
-            current = self._read(snapshots_before=revision)
+            current = self._rows(self._last_finished("snapshot", below=revision), revision)
             current.write.mode("overwrite").parquet(self._folder("snapshot", revision))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._read(snapshots_before=self.last_revision() + 1)
-
-    def _read(self, snapshots_before: int) -> DataFrame:
-        base = max((n for n in self._finished("snapshot") if n < snapshots_before), default=0)
-        revisions = [number for number in self._finished("revision") if number > base]
-        if not base and not revisions:
+        revision = self.last_revision()
+        if revision == 0:
             raise MissingTable(f"no finished revision in {self.root}")
-        snapshot = self.spark.read.parquet(self._folder("snapshot", base)) if base else None
-        if not revisions:
-            return snapshot
+        return self._rows(self._last_finished("snapshot"), revision).drop("_deleted")
 
-        changes = self.spark.read.option("basePath", f"{self.root}/revisions").parquet(
-            *(self._folder("revision", number) for number in revisions)
-        )
-        current = self._latest(changes) if len(revisions) > 1 else changes
-        current = current.where("NOT _deleted").drop("_deleted", "revision")
-        if snapshot is None:
-            return current
-        untouched = lookup(
-            snapshot, changes.select(*self.key), self.key, "left_anti", match_nulls=True
-        )
-        return untouched.unionByName(current)
+    def _rows(self, snapshot: int, revision: int) -> DataFrame:
+        """Lay the later revisions over a snapshot or, without one, over the first revision."""
+        base = ("snapshot", snapshot) if snapshot else ("revision", 1)
+        rows = self.spark.read.parquet(self._folder(*base))
+        later = [self._folder("revision", n) for n in range(base[1] + 1, revision + 1)]
+        if later:
+            reader = self.spark.read.schema(rows.schema)
+            changes = reader.option("basePath", f"{self.root}/revisions").parquet(*later)
+            untouched = lookup(
+                rows, changes.select(*self.key), self.key, "left_anti", match_nulls=True
+            )
+            latest = self._latest(changes) if len(later) > 1 else changes
+            rows = untouched.unionByName(latest.select(*rows.columns))
+        return rows.where("NOT _deleted")
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         """A key has one row per revision since the snapshot at most, which bounds this window."""
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("revision"))
-        numbered = changes.withColumn("_age", F.row_number().over(newest_first))
-        return numbered.where("_age = 1").drop("_age")
+        return changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
 
     def _folder(self, kind: str, number: int) -> str:
         return f"{self.root}/{kind}s/{kind}={number}"
 
-    def _finished(self, kind: str) -> list[int]:
-        folders = filesystem.complete_folders(self.spark, f"{self.root}/{kind}s")
-        return sorted(int(folder.removeprefix(f"{kind}=")) for folder in folders)
+    def _last_finished(self, kind: str, below: float = float("inf")) -> int:
+        names = filesystem.list_names(self.spark, f"{self.root}/{kind}s")
+        for number in sorted((int(name.partition("=")[2]) for name in names), reverse=True):
+            if number < below and filesystem.is_complete(self.spark, self._folder(kind, number)):
+                return number
+        return 0

@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from coldlane.sources.csv_exports import stream_export
 from coldlane.sources.schemas import INPUT_SCHEMAS
 
+# By default Spark skips a file whose timestamp is a week older than the newest it has seen.
+NEVER_SKIP_FILES = {"maxFileAge": "36500d"}
+
 
 def stream_input(
     spark: SparkSession,
@@ -17,8 +20,7 @@ def stream_input(
 
     ``max_batch_bytes`` cuts a backlog into micro-batches; the rest waits for the next one.
     """
-    # By default Spark skips a file whose timestamp is a week older than the newest it has seen.
-    options = {"maxBytesPerTrigger": max_batch_bytes, "maxFileAge": "36500d"}
+    options = {"maxBytesPerTrigger": max_batch_bytes, **NEVER_SKIP_FILES}
     if file_format == "csv":
         return stream_export(spark, folder, name, **options)
     reader = spark.readStream.format(file_format).schema(INPUT_SCHEMAS[name])

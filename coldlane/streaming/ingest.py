@@ -3,31 +3,30 @@
 from pyspark.sql import DataFrame
 
 from coldlane.functions.columns import flags, named
-from coldlane.sources import filesystem, loaders
+from coldlane.sources import loaders
 from coldlane.sources.csv_exports import blank_to_null
-from coldlane.sources.inputs import empty_table
-from coldlane.streaming.jobs import StreamJob
+from coldlane.streaming.jobs import Feed
 
 
-class LineIngest(StreamJob):
+class LineIngest(Feed):
     """Appends each arriving line exactly once, to the raw table or to its rejects.
 
-    Both are partitions of one file sink, so they are committed together and always add up to what
-    was received.
+    Both are partitions of one table, so they are committed together and always add up to what was
+    received.
     """
 
     def __init__(self, order_lines: DataFrame, root: str):
         typed = loaders.typed_sales_lines(blank_to_null(order_lines))
-        super().__init__(typed.select("*", *flags(accepted=loaders.IS_LOADABLE)), root)
-        self.folder = f"{root}/raw_sales_order_line"
+        judged = typed.select("*", *flags(accepted=loaders.IS_LOADABLE))
+        super().__init__(judged, root, partition_by=["accepted"])
 
-    def read(self) -> DataFrame:
+    def raw_lines(self) -> DataFrame:
         """The raw table: the lines that have an order and a load."""
-        return self._received().where("accepted = 1").drop("accepted")
+        return self.read().where("accepted = 1").drop("accepted")
 
     def rejects(self) -> DataFrame:
         """The other lines, to be sent back to their source."""
-        return self._received().where("accepted = 0").drop("accepted")
+        return self.read().where("accepted = 0").drop("accepted")
 
     def receipts(self) -> DataFrame:
         """For each delivered batch, how many rows came and what became of them."""
@@ -37,13 +36,4 @@ class LineIngest(StreamJob):
             rejected_rows="count_if(accepted = 0)",
             accepted_qty="sum(IF(accepted = 1, qty, NULL))",
         )
-        return self._received().groupBy("batch_id").agg(*counts)
-
-    def _received(self) -> DataFrame:
-        if not filesystem.exists(self.spark, self.folder):
-            return empty_table(self.spark, self.stream.schema)
-        return self.spark.read.schema(self.stream.schema).parquet(self.folder)
-
-    def _writer(self):
-        sink = self.stream.writeStream.format("parquet").option("path", self.folder)
-        return sink.partitionBy("accepted")
+        return self.read().groupBy("batch_id").agg(*counts)

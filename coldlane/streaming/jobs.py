@@ -10,44 +10,80 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from coldlane.sources import filesystem
 from coldlane.sources.inputs import empty_table
 from coldlane.sources.keyed_table import KeyedTable
+from coldlane.streaming.arrivals import NEVER_SKIP_FILES
 
 
 class StreamJob(ABC):
-    """A stream whose output and progress are kept in ``root``, on storage that executors share."""
+    """A stream whose output and progress are kept in ``root``, on storage that executors share.
 
-    def __init__(self, stream: DataFrame, root: str):
+    If the stream reads another job's output, naming that job as ``upstream`` runs it along.
+    """
+
+    def __init__(self, stream: DataFrame, root: str, upstream: "StreamJob | None" = None):
         self.spark = stream.sparkSession
         self.stream = stream
         self.root = root
+        self.chain = [*upstream.chain, self] if upstream else [self]
 
-    def start(self, every: str = "1 minute") -> StreamingQuery:
-        """Keep processing new files at this interval until the returned query is stopped."""
-        return self._start(processingTime=every)
+    def start(self, every: str = "1 minute") -> list[StreamingQuery]:
+        """Keep processing new files at this interval until the returned queries are stopped."""
+        return [job._start(processingTime=every) for job in self.chain]
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last stop, then stop."""
-        self._start(availableNow=True).awaitTermination()
+        for job in self.chain:
+            job._start(availableNow=True).awaitTermination()
 
-    def _start(self, **trigger) -> StreamingQuery:
-        writer = self._writer().option("checkpointLocation", f"{self.root}/progress")
-        return writer.trigger(**trigger).start()
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The stored output as of the last finished micro-batch."""
 
     @abstractmethod
     def _writer(self) -> DataStreamWriter:
         """Where and how the stream is written."""
 
+    def _start(self, **trigger) -> StreamingQuery:
+        writer = self._writer().option("checkpointLocation", f"{self.root}/progress")
+        return writer.trigger(**trigger).start()
+
+
+class Feed(StreamJob):
+    """A stream of rows, each appended exactly once to a Parquet table."""
+
+    def __init__(self, rows: DataFrame, root: str, partition_by: Sequence[str] = ()):
+        super().__init__(rows, root)
+        self.folder = f"{root}/rows"
+        self.partition_by = partition_by
+
+    def read(self):
+        if not filesystem.exists(self.spark, self.folder):
+            return empty_table(self.spark, self.stream.schema)
+        return self.spark.read.schema(self.stream.schema).parquet(self.folder)
+
+    def follow(self) -> DataFrame:
+        """The stored rows as a stream for another job."""
+        filesystem.make_folder(self.spark, self.folder)
+        reader = self.spark.readStream.schema(self.stream.schema)
+        return reader.options(**NEVER_SKIP_FILES).parquet(self.folder)
+
+    def _writer(self):
+        sink = self.stream.writeStream.format("parquet").option("path", self.folder)
+        return sink.partitionBy(*self.partition_by)
+
 
 class LiveTable(StreamJob):
     """A streaming aggregate kept as a stored table; each micro-batch writes the keys it changed."""
 
-    def __init__(self, aggregate: DataFrame, key: Sequence[str], root: str):
-        super().__init__(aggregate, root)
+    def __init__(
+        self, aggregate: DataFrame, key: Sequence[str], root: str, upstream: StreamJob | None = None
+    ):
+        super().__init__(aggregate, root, upstream)
         self.table = KeyedTable(self.spark, f"{root}/table", key)
 
-    def read(self) -> DataFrame:
-        """The table as of the last finished micro-batch."""
+    def read(self):
         if self.table.last_revision() == 0:
             return empty_table(self.spark, self.stream.schema)
         return self.table.read()

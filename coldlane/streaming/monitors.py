@@ -11,7 +11,7 @@ from coldlane.functions import freight
 from coldlane.functions.columns import named, totals
 from coldlane.functions.sales import LINE_KEY, pricing_loss_band
 from coldlane.operators.joins import union_all
-from coldlane.streaming.jobs import LiveTable
+from coldlane.streaming.jobs import Feed, LiveTable
 from coldlane.warehouse import staging
 from coldlane.warehouse.model import Warehouse
 
@@ -45,16 +45,20 @@ def duplicate_lines(order_lines: DataFrame, root: str) -> LiveTable:
 def variance_alerts(order_lines: DataFrame, masters: Warehouse, root: str) -> LiveTable:
     """One alert per line key sold below contract price.
 
-    Each row is judged alone, since an alert should not wait to see whether a copy follows.
+    Each row is judged alone, since an alert should not wait to see whether a copy follows. Pricing
+    is a stream of its own, because Spark splits a hot customer's join only in one without state.
     """
+    priced = masters.sales_fact_of(staging.usable_sales_lines(order_lines))
+    losses = Feed(
+        priced.where("negative_variance = 1").select(*LINE_KEY, "total_variance"), f"{root}/losses"
+    )
     alerts = (
-        masters.sales_fact_of(staging.stage_each_line_alone(order_lines))
-        .where("negative_variance = 1")
+        losses.follow()
         .groupBy(*LINE_KEY)
         .agg(*named(alerting_rows="count(*)", worst_variance="min(total_variance)"))
         .withColumn("impact_band", pricing_loss_band("worst_variance"))
     )
-    return LiveTable(alerts, LINE_KEY, root)
+    return LiveTable(alerts, LINE_KEY, root, upstream=losses)
 
 
 def freight_status(freight_loads: DataFrame, order_lines: DataFrame, root: str) -> LiveTable:

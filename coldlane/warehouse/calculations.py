@@ -16,8 +16,7 @@ from coldlane.functions.dates import (
 from coldlane.functions.decimals import CASES_TOTAL, PALLETS_TOTAL, ratio
 from coldlane.functions.freight import TRUCK_PALLETS, band_counts, pallet_shortfall
 from coldlane.functions.statuses import status_label
-from coldlane.operators.joins import lookup
-from coldlane.operators.lineage import shared
+from coldlane.operators.groups import with_group_totals
 from coldlane.warehouse.dimensions import DEFAULT_KEY
 
 CARRIER = ("carrier_key", "carrier_id")
@@ -148,12 +147,12 @@ def variance_summary(sales: DataFrame) -> DataFrame:
 
 def freight_allocation(sales: DataFrame, loads: DataFrame) -> DataFrame:
     """Each customer's part of a load's freight margin and charge, by its share of the cases."""
-    return _allocated_shipments(sales, loads, "inner").select(
+    shipments = _allocated_shipments(sales, loads)
+    return shipments.where("has_freight").select(
         "load_id",
         "customer_id",
         *MONTH,
-        *named(customer_cases="cases"),
-        "load_cases",
+        *named(customer_cases="cases", load_cases=f"CAST(load_cases AS {CASES_TOTAL})"),
         "case_share",
         "allocated_margin",
         "allocated_charged",
@@ -172,7 +171,7 @@ def customer_sales(sales: DataFrame) -> DataFrame:
 def customer_performance(sales: DataFrame, loads: DataFrame) -> DataFrame:
     """Revenue, price variance and allocated freight per known customer and month."""
     months = (
-        _allocated_shipments(sales, loads, "left")
+        _allocated_shipments(sales, loads)
         .groupBy(*CUSTOMER, *MONTH)
         .agg(
             *named(load_count="count(*)"),
@@ -203,32 +202,24 @@ def customer_performance(sales: DataFrame, loads: DataFrame) -> DataFrame:
     )
 
 
-def _allocated_shipments(sales: DataFrame, loads: DataFrame, how: str) -> DataFrame:
+def _allocated_shipments(sales: DataFrame, loads: DataFrame) -> DataFrame:
     """What each known customer had on each load in each month, with its share of the freight.
 
     The sales fact is read once. A load's cases include those of unknown customers and mistyped
     years, whose share of the freight therefore stays unallocated instead of burdening the others.
     """
-    shipments = shared(
-        sales.groupBy("load_id", *CUSTOMER, *month_of("ship_date")).agg(
-            *sales_measures(), *_problem_line_counts()
-        )
-    )
-    freight = (
-        shipments.groupBy("load_id")
-        .agg(*named(load_cases=f"CAST(sum(cases) AS {CASES_TOTAL})"))
-        .join(loads.select("load_id", "margin", "charged"), "load_id")
-    )
-    reported = shipments.where(f"customer_key <> {DEFAULT_KEY}").where(
-        in_calendar("make_date(calendar_year, calendar_month, 1)")
+    shipments = sales.groupBy("load_id", *CUSTOMER, *month_of("ship_date")).agg(
+        *sales_measures(), *_problem_line_counts()
     )
+    freight = loads.select("load_id", "margin", "charged", *named(has_freight="true"))
     return (
-        lookup(reported, freight, "load_id", how)
+        with_group_totals(shipments, ["load_id"], freight, load_cases="sum(cases)")
+        .where(f"customer_key <> {DEFAULT_KEY}")
+        .where(in_calendar("make_date(calendar_year, calendar_month, 1)"))
         .withColumn("case_share", ratio("cases", "load_cases"))
-        .select(
+        .selectExpr(
             "*",
-            *named(
-                allocated_margin="margin * case_share", allocated_charged="charged * case_share"
-            ),
+            "margin * case_share AS allocated_margin",
+            "charged * case_share AS allocated_charged",
         )
     )

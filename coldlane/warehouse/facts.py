@@ -96,12 +96,11 @@ def contract_fact(
     )
 
 
-def produce_lines(staged_lines: DataFrame, staged_products: DataFrame) -> DataFrame:
-    """The lines that count as sales: clean, and not for fees or packing material."""
+def produce_lines(clean_lines: DataFrame, staged_products: DataFrame) -> DataFrame:
+    """The clean lines that count as sales, which those for fees or packing material do not."""
     item = named(item_code=normalized("item_id"))
     excluded = staged_products.where("non_produce = 1").select(*item)
-    clean = staged_lines.where("is_clean = 1").select("*", *item)
-    return without_match(clean, excluded, "item_code").select(
+    return without_match(clean_lines.select("*", *item), excluded, "item_code").select(
         *LINE_KEY, "customer_id", "ship_date", "qty", "actual_fob", "revenue", "batch_id"
     )
 

@@ -6,8 +6,10 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coldlane.operators.concurrency import concurrently
 from coldlane.operators.joins import union_all
-from coldlane.operators.lineage import shared
+from coldlane.operators.lineage import materialize
+from coldlane.operators.sizing import is_small
 from coldlane.sources.inputs import read_input
 from coldlane.warehouse import calculations, dimensions, exceptions, facts, reports, staging
 from coldlane.warehouse.policy import Policy
@@ -31,7 +33,13 @@ class Warehouse:
     on raw files and a run that stores each layer before it builds the next.
     """
 
-    def __init__(self, read_input: Callable[[str], DataFrame], policy: Policy | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        read_input: Callable[[str], DataFrame],
+        policy: Policy | None = None,
+    ):
+        self.spark = spark
         self.input = read_input
         self.policy = policy or Policy()
         self._stored: dict[str, Callable[[], DataFrame]] = {}
@@ -41,7 +49,7 @@ class Warehouse:
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, policy: Policy | None = None) -> "Warehouse":
         """The warehouse over the Parquet input tables in ``data_dir``."""
-        return cls(partial(read_input, spark, data_dir), policy)
+        return cls(spark, partial(read_input, spark, data_dir), policy)
 
     def get(self, name: str) -> DataFrame:
         """The table of that name."""
@@ -53,16 +61,19 @@ class Warehouse:
         self._frames.pop(name, None)
 
     def share(self, *names: str) -> "Warehouse":
-        """Compute these tables only once, because several later steps read them."""
-        for name in names:
-            if name not in self._stored:
-                self.attach(name, partial(shared, self.get(name)))
+        """Compute some independent tables now, side by side, for several later steps to read."""
+
+        def compute(name: str) -> None:
+            rows = materialize(self.get(name))
+            self.attach(name, lambda: rows)
+
+        concurrently(self.spark, compute, [name for name in names if name not in self._stored])
         return self
 
-    def sales_fact_of(self, staged_lines: DataFrame) -> DataFrame:
-        """The sales fact of other lines, such as newly arrived ones, by this warehouse's masters."""
+    def sales_fact_of(self, clean_lines: DataFrame) -> DataFrame:
+        """The sales fact of any lines, such as newly arrived ones, by this warehouse's masters."""
         return facts.sales_fact(
-            facts.produce_lines(staged_lines, self.stg_product_master),
+            facts.produce_lines(clean_lines, self.stg_product_master),
             self.dim_customer,
             self.product_keys,
             self.stg_contract_pricing,
@@ -162,7 +173,8 @@ class Warehouse:
 
     @table
     def fact_load_freight(self):
-        self.share("stg_load_freight")
+        if not is_small(self.stg_load_freight):
+            self.share("stg_load_freight")
         return facts.freight_fact(self.stg_load_freight, self.dim_carrier)
 
     @table
@@ -175,9 +187,15 @@ class Warehouse:
     def fact_contract_price(self):
         return facts.contract_fact(self.stg_contract_pricing, self.dim_customer, self.dim_commodity)
 
+    @table
+    def clean_lines(self):
+        if "stg_sales_order_line" in self._stored:
+            return self.stg_sales_order_line.where("is_clean = 1")
+        return staging.clean_sales_lines(self.input("order_lines"))
+
     @table
     def produce_lines(self):
-        return facts.produce_lines(self.stg_sales_order_line, self.stg_product_master)
+        return facts.produce_lines(self.clean_lines, self.stg_product_master)
 
     @table
     def commodity_lines(self):
@@ -187,7 +205,7 @@ class Warehouse:
 
     @table
     def fact_sales_order_line(self):
-        return self.sales_fact_of(self.stg_sales_order_line)
+        return self.sales_fact_of(self.clean_lines)
 
     # Calculations
 

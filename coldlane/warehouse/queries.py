@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldlane.warehouse import calculations, facts, staging
+from coldlane.operators.lineage import shared
+from coldlane.warehouse import calculations, dimensions, facts, staging
 from coldlane.warehouse.model import Warehouse
 
 
@@ -79,8 +80,8 @@ def fact_load_freight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def freight_fact_with_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The freight fact plus the loads whose charge is missing or zero."""
-    warehouse = Warehouse.over(spark, data_dir).share("stg_load_freight")
-    return facts.freight_fact_with_suspects(warehouse.stg_load_freight, warehouse.dim_carrier)
+    staged = shared(Warehouse.over(spark, data_dir).stg_load_freight)
+    return facts.freight_fact_with_suspects(staged, dimensions.carrier_dimension(staged))
 
 
 def fact_contract_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,9 +172,7 @@ def rpt_exception_open(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rpt_customer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's all-time and recent results, open exceptions, health tier and ranks."""
-    warehouse = Warehouse.over(spark, data_dir)
-    warehouse.share("fact_sales_order_line", "calc_customer_performance")
-    return warehouse.rpt_customer_scorecard
+    return Warehouse.over(spark, data_dir).share("fact_sales_order_line").rpt_customer_scorecard
 
 
 def rpt_load_efficiency_by_shipto(spark: SparkSession, data_dir: str) -> DataFrame:

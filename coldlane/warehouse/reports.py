@@ -17,6 +17,7 @@ from coldlane.functions.freight import band_counts
 from coldlane.functions.parsing import normalized
 from coldlane.functions.sales import LINE_KEY
 from coldlane.functions.statuses import MASTER_STATUS_CODES, UNKNOWN_STATUS, status_label
+from coldlane.operators.groups import with_group_totals
 from coldlane.operators.joins import lookup
 from coldlane.operators.lineage import shared
 from coldlane.operators.ranking import Ranking, with_ranks
@@ -205,12 +206,11 @@ def customer_scorecard(
 
 def _customer_results(customer_months: DataFrame, recent_months_cross_year: bool) -> DataFrame:
     month_number = "calendar_year * 12 + calendar_month - 1"
-    latest = customer_months.agg(F.expr(f"max({month_number})")).scalar()
     is_recent = f"{month_number} > latest_month - {RECENT_MONTHS}"
     if not recent_months_cross_year:
         is_recent += " AND calendar_year = latest_month DIV 12"
     return (
-        customer_months.withColumn("latest_month", latest)
+        with_group_totals(customer_months, [], latest_month=f"max({month_number})")
         .where(F.col("status_code").isin(*MASTER_STATUS_CODES, UNKNOWN_STATUS.status_code))
         .groupBy(*CUSTOMER)
         .agg(

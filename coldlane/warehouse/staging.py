@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldlane.functions import freight
-from coldlane.functions.columns import flags, named, preferring
+from coldlane.functions.columns import all_present, flags, is_not_one_of, named, preferring
 from coldlane.functions.decimals import AMOUNT, FREIGHT, PRICE, WEIGHT, ratio
 from coldlane.functions.parsing import (
     normalized,
@@ -18,22 +18,16 @@ from coldlane.functions.parsing import (
     parse_number,
 )
 from coldlane.functions.sales import LINE_KEY, joined_key
-from coldlane.functions.statuses import MASTER_STATUS_CODES, PROGRAM_CODES, is_not_one_of
-from coldlane.operators.duplicates import with_duplicate_rank
+from coldlane.functions.statuses import MASTER_STATUS_CODES, PROGRAM_CODES
+from coldlane.operators.duplicates import with_duplicate_rank, without_repeated_keys
+from coldlane.operators.groups import with_group_totals
 from coldlane.operators.joins import lookup
+from coldlane.operators.sizing import shuffle_early
 
 UNITS_OF_MEASURE = ("CASE", "LB", "EACH", "BOX", "PALLET")
 
-# A sales line that lacks any of these cannot be used.
-_REQUIRED_ON_LINES = (
-    "load_id",
-    "customer_id",
-    "hq_name",
-    "item_id",
-    "ship_date",
-    "actual_fob",
-    "revenue",
-)
+_REQUIRED_ON_LINES = ("load_id", "customer_id", "hq_name", "item_id", "ship_date", "actual_fob")
+_IS_USABLE_LINE = f"qty > 0 AND {all_present('sales_id', *_REQUIRED_ON_LINES)}"
 
 
 def type_sales_lines(order_lines: DataFrame) -> DataFrame:
@@ -50,16 +44,38 @@ def stage_sales_lines(order_lines: DataFrame) -> DataFrame:
 
     Nothing tells which copy of a repeated order, load and item is right, so all are dirty.
     """
+    parsed = _parse_sales_lines(shuffle_early(order_lines, LINE_KEY))
     complete_first = preferring("qty > 0 AND actual_fob IS NOT NULL AND ship_date IS NOT NULL")
-    preference = [complete_first, F.asc_nulls_last("batch_id")]
-    ranked = with_duplicate_rank(_parse_sales_lines(order_lines), LINE_KEY, preference)
-    return _flag_sales_lines(ranked)
+    ranked = with_duplicate_rank(parsed, LINE_KEY, [complete_first, F.asc_nulls_last("batch_id")])
+    missing = {f"missing_{name}": f"{name} IS NULL" for name in (*_REQUIRED_ON_LINES, "revenue")}
+    return _with_revenue(ranked).select(
+        *named(line_key=joined_key(*LINE_KEY)),
+        *parsed.drop("batch_id").columns,
+        "revenue",
+        "duplicate_count",
+        "dedup_rank",
+        *flags(
+            duplicate_key="duplicate_count > 1",
+            invalid_quantity="qty IS NULL OR qty <= 0",
+            **missing,
+            negative_revenue="revenue < 0",
+            invalid_status=is_not_one_of("upper(trim(customer_program_status))", PROGRAM_CODES),
+            is_clean=f"duplicate_count = 1 AND {_IS_USABLE_LINE}",
+        ),
+        "batch_id",
+    )
+
 
+def clean_sales_lines(order_lines: DataFrame) -> DataFrame:
+    """The lines that :func:`stage_sales_lines` calls clean, found without ranking the others."""
+    keyed = shuffle_early(order_lines.where(all_present(*LINE_KEY)), LINE_KEY)
+    unique = without_repeated_keys(_parse_sales_lines(keyed), LINE_KEY)
+    return _with_revenue(unique.where(_IS_USABLE_LINE))
 
-def stage_each_line_alone(order_lines: DataFrame) -> DataFrame:
-    """Stage every line as if no other had its key. Needs no shuffle, so it also suits streams."""
-    alone = named(duplicate_count="1L", dedup_rank="1L")
-    return _flag_sales_lines(_parse_sales_lines(order_lines).select("*", *alone))
+
+def usable_sales_lines(order_lines: DataFrame) -> DataFrame:
+    """The lines that are clean unless their key is repeated. Row by row, so it suits streams."""
+    return _with_revenue(_parse_sales_lines(order_lines).where(_IS_USABLE_LINE))
 
 
 def _parse_sales_lines(order_lines: DataFrame) -> DataFrame:
@@ -82,28 +98,6 @@ def _with_revenue(lines: DataFrame) -> DataFrame:
     return lines.select("*", *named(revenue=revenue))
 
 
-def _flag_sales_lines(ranked: DataFrame) -> DataFrame:
-    defects = {
-        "duplicate_key": "duplicate_count > 1",
-        "invalid_quantity": "qty IS NULL OR qty <= 0",
-        **{f"missing_{column}": f"{column} IS NULL" for column in _REQUIRED_ON_LINES},
-    }
-    return _with_revenue(ranked).select(
-        *named(line_key=joined_key(*LINE_KEY)),
-        *ranked.drop("duplicate_count", "dedup_rank", "batch_id").columns,
-        "revenue",
-        "duplicate_count",
-        "dedup_rank",
-        *flags(
-            **defects,
-            negative_revenue="revenue < 0",
-            invalid_status=is_not_one_of("upper(trim(customer_program_status))", PROGRAM_CODES),
-            is_clean=f"sales_id IS NOT NULL AND NOT ({' OR '.join(defects.values())})",
-        ),
-        "batch_id",
-    )
-
-
 def type_loads(freight_loads: DataFrame) -> DataFrame:
     """Read each load's date and amounts."""
     return freight_loads.select(
@@ -162,15 +156,14 @@ def stage_loads(loads: DataFrame, modes: DataFrame) -> DataFrame:
     """
     tie_breakers = ("batch_id", "carrier_id", "load_date", "cost", "pallets", "warehouse")
     preference = [
-        preferring("charged IS NOT NULL AND cost IS NOT NULL AND pallets IS NOT NULL"),
+        preferring(all_present("charged", "cost", "pallets")),
         F.desc_nulls_last("charged"),
         *map(F.asc_nulls_last, tie_breakers),
     ]
     classified = classify_loads(with_duplicate_rank(loads, ["load_id"], preference), modes)
 
     unbilled = "coalesce(charged, 0) = 0 AND delivery_mode IS DISTINCT FROM 'PUP'"
-    required = ("load_id", "carrier_id", "load_date", "cost", "pallets")
-    complete = " AND ".join(f"{column} IS NOT NULL" for column in required)
+    complete = all_present("load_id", "carrier_id", "load_date", "cost", "pallets")
     return classified.select(
         *classified.drop("duplicate_count", "dedup_rank", "batch_id").columns,
         "duplicate_count",
@@ -215,8 +208,7 @@ def stage_contract_prices(contract_prices: DataFrame, code_translations: DataFra
         *map(F.asc_nulls_last, ("batch_id", "contract_fob", "contract_type")),
     ]
     ranked = with_duplicate_rank(typed, scope, preference)
-    rules_per_hq = translated.groupBy("customer_hq_id").agg(*named(scope_count="count(*)"))
-    return lookup(ranked, rules_per_hq, "customer_hq_id", match_nulls=True).select(
+    return with_group_totals(ranked, ["customer_hq_id"], scope_count="count(*)").select(
         *named(contract_price_key=joined_key(*scope)),
         *typed.drop("batch_id").columns,
         "duplicate_count",
@@ -229,8 +221,8 @@ def stage_contract_prices(contract_prices: DataFrame, code_translations: DataFra
             missing_price="contract_fob IS NULL",
             invalid_type=is_not_one_of("contract_type", PROGRAM_CODES),
             open_market="contract_type = 'OPEN MARKET'",
-            is_clean="dedup_rank = 1 AND customer_hq_id IS NOT NULL AND commodity_id IS NOT NULL"
-            " AND contract_fob IS NOT NULL AND contract_type IS DISTINCT FROM 'OPEN MARKET'",
+            is_clean=f"dedup_rank = 1 AND {all_present(*scope, 'contract_fob')}"
+            " AND contract_type IS DISTINCT FROM 'OPEN MARKET'",
         ),
         "batch_id",
     )
