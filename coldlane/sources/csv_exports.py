@@ -88,7 +88,14 @@ def blank_to_null(rows: DataFrame) -> DataFrame:
 
 
 def _read_options(multiline: bool) -> dict[str, object]:
-    return {**_DIALECT, "multiLine": multiline, "enforceSchema": False, "mode": "FAILFAST"}
+    return {
+        **_DIALECT,
+        "multiLine": multiline,
+        "enforceSchema": False,
+        "mode": "FAILFAST",
+        # Left unset, this is the NUL character, which would then vanish from quoted fields.
+        "charToEscapeQuoteEscaping": '"',
+    }
 
 
 def _text_schema(headers: list[str]) -> StructType:

@@ -1,10 +1,13 @@
 """Comparing a DataFrame with the result of a SQL statement in DuckDB."""
 
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from coldlane.sources.schemas import INPUT_SCHEMAS
@@ -19,6 +22,20 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def run_in_background(
+    request: pytest.FixtureRequest, query: Callable[..., DataFrame]
+) -> Iterator[dict[tuple, Future[pa.Table]]]:
+    """Start ``query`` for the parameters of each selected test in a module, a few at a time.
+
+    On tiny tables a query mostly waits for its own planning, so one alone leaves the cores idle.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [tuple(item.callspec.params.values()) for item in selected if hasattr(item, "callspec")]
+    with ThreadPoolExecutor(5) as threads:
+        yield {case: threads.submit(lambda case=case: query(*case).toArrow()) for case in cases}
+        threads.shutdown(cancel_futures=True)
+
+
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows, in any row order. Doubles may differ in their last digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
