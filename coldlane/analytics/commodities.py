@@ -13,7 +13,7 @@ from coldlane.functions.dates import (
 from coldlane.functions.decimals import CASES_TOTAL, ratio
 from coldlane.operators.joins import lookup
 from coldlane.warehouse.calculations import reportable_sales, sales_measures
-from coldlane.warehouse.dimensions import with_member
+from coldlane.warehouse.dimensions import DEFAULT_KEY, with_member
 
 _QUARTER = ["fiscal_year", "fiscal_quarter"]
 _HIERARCHY = ["commodity_category", "commodity_group", "commodity_id"]
@@ -77,3 +77,28 @@ def season_sales(sales: DataFrame, dim_commodity: DataFrame) -> DataFrame:
         )
         .withColumn("avg_actual_fob", ratio("revenue", "cases"))
     )
+
+
+def group_assortment(lines: DataFrame, dim_product: DataFrame, dim_commodity: DataFrame) -> DataFrame:
+    """Per commodity group, how many commodities and items it lists and how many of them sell."""
+    sold = lines.groupBy("product_key").agg(*totals("revenue"))
+    items = (
+        dim_product.where(f"product_key <> {DEFAULT_KEY}")
+        .join(sold, "product_key", "left")
+        .groupBy("commodity_key")
+        .agg(*named(items="count(*)", sold_items="count(revenue)"), *totals("revenue"))
+    )
+    return (
+        dim_commodity.where(f"commodity_key <> {DEFAULT_KEY}")
+        .join(items, "commodity_key", "left")
+        .groupBy("commodity_group")
+        .agg(
+            *named(
+                commodity_count="count(*)",
+                sold_commodities="count(revenue)",
+                item_count="coalesce(sum(items), 0)",
+                sold_items="coalesce(sum(sold_items), 0)",
+                revenue="coalesce(sum(revenue), 0)",
+            )
+        )
+    )

@@ -79,6 +79,14 @@ def commodity_season_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return commodities.season_sales(warehouse.fact_sales_order_line, warehouse.dim_commodity)
 
 
+def commodity_group_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commodities and items listed in each commodity group, and how many of them sell."""
+    warehouse = Warehouse.over(spark, data_dir)
+    return commodities.group_assortment(
+        warehouse.commodity_lines, warehouse.dim_product, warehouse.dim_commodity
+    )
+
+
 def approx_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct ship-tos, orders and loads per month: a first look at a delivery."""
     return estimates.monthly_reach(Warehouse.over(spark, data_dir).typed_lines)

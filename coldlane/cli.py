@@ -1,11 +1,11 @@
-"""The command line: build the warehouse, answer one query, or follow arriving files."""
+"""The command line: build the warehouse, query it or its inputs, or follow arriving files."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from coldlane.catalog import QUERIES
 from coldlane.plans.phases import Phase
@@ -69,12 +69,21 @@ def _raw_source(spark: SparkSession, options: argparse.Namespace) -> RawSource:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:
-    result = QUERIES[options.name](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(QUERIES[options.name](spark, options.data), options.output)
+    return 0
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
+    TableStore(spark, options.warehouse).register_views()
+    _deliver(spark.sql(options.statement), options.output)
+    return 0
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=False)
-    return 0
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -112,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, summary, action, add_options in (
         ("run", "build and store the warehouse", _run, _add_run_options),
         ("query", "compute one query from the input tables", _query, _add_query_options),
+        ("sql", "ask a stored warehouse a question in SQL", _sql, _add_sql_options),
         ("follow", "keep a table current from arriving files", _follow, _add_follow_options),
     ):
         command = commands.add_parser(name, help=summary)
@@ -149,6 +159,13 @@ def _add_query_options(command: argparse.ArgumentParser) -> None:
     add("--output", help="new folder for the result; without one its first rows are shown")
 
 
+def _add_sql_options(command: argparse.ArgumentParser) -> None:
+    add = command.add_argument
+    add("statement", help="Spark SQL over the stored tables")
+    add("--warehouse", required=True, help="output folder of a run")
+    add("--output", help="new folder for the result; without one its first rows are shown")
+
+
 def _add_follow_options(command: argparse.ArgumentParser) -> None:
     add = command.add_argument
     add("name", choices=_STREAMS)

@@ -84,6 +84,6 @@ class MonthlyFreightTable:
 def _touched_months(loads: DataFrame, modes: DataFrame) -> list[Month]:
     """The months of all loads that the new rows name; the calendar has 132 of them."""
     new_loads, new_lines = (rows.where("is_new").select("load_id") for rows in (loads, modes))
-    named_loads = with_match(loads, new_loads.union(new_lines).distinct(), "load_id")
-    months = named_loads.where(in_calendar("load_date")).select(*month_of("load_date")).distinct()
-    return sorted(tuple(month) for month in months.collect())
+    dated = loads.where(in_calendar("load_date")).select("load_id", *month_of("load_date"))
+    touched = dated.distinct().join(new_loads.union(new_lines).distinct(), "load_id", "left_semi")
+    return sorted(tuple(month) for month in touched.select(*MONTH).distinct().collect())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coldlane.functions.sales import LINE_KEY
 from coldlane.incremental.deliveries import Deliveries
-from coldlane.operators.joins import with_match, without_match
+from coldlane.operators.joins import with_match
 from coldlane.operators.lineage import materialize
 from coldlane.sources.keyed_table import KeyedTable
 from coldlane.warehouse import staging
@@ -26,12 +26,14 @@ class SalesFactTable:
         """Take in an instalment, pricing it by ``masters``. A name seen before changes nothing."""
         if name in self.instalments.applied():
             return
-        keys = self.instalments.add_extract("keys", order_lines.select(*LINE_KEY).dropna().distinct())
+        line_keys = order_lines.select(*LINE_KEY).dropna().distinct()
+        keys = self.instalments.add_extract("keys", line_keys)
         earlier, new = (keys.where(side).select(*LINE_KEY) for side in ("NOT is_new", "is_new"))
         repeated = materialize(with_match(earlier, new, LINE_KEY).distinct())
 
-        first_seen = without_match(order_lines, repeated, LINE_KEY)
-        inserts = masters.sales_fact_of(staging.clean_sales_lines(first_seen))
+        # Clean lines have unique keys and are already shuffled by them, which this join reuses.
+        clean = staging.clean_sales_lines(order_lines)
+        inserts = masters.sales_fact_of(clean.join(repeated, list(LINE_KEY), "left_anti"))
         self.table.commit(self.instalments.next_number(), inserts, deletes=repeated)
         self.instalments.record(name)
 

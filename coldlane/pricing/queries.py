@@ -32,13 +32,13 @@ def dated_contract_book(
 def contract_match_tiered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sales line priced by customer and item, else HQ and item, else HQ and commodity."""
     rules = dated_contract_staging(spark, data_dir)
-    return matching.match_any_term(_lines_to_price(spark, data_dir), rules)
+    return matching.match_any_term(Warehouse.over(spark, data_dir).keyed_lines, rules)
 
 
 def contract_match_dated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sales line priced by the best rule that was in force on its ship date."""
     rules = dated_contract_staging(spark, data_dir)
-    return matching.match_in_force(_lines_to_price(spark, data_dir), rules)
+    return matching.match_in_force(Warehouse.over(spark, data_dir).keyed_lines, rules)
 
 
 def contract_price_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +58,3 @@ def shipto_and_term_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
         read_input(spark, data_dir, "shipto_reference"),
         dated_contract_staging(spark, data_dir),
     )
-
-
-def _lines_to_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    warehouse = Warehouse.over(spark, data_dir)
-    lines = facts.with_customer(warehouse.produce_lines, warehouse.dim_customer)
-    return facts.with_product(lines, warehouse.product_keys)

@@ -1,10 +1,10 @@
-"""Audits of the links between tables: what points at nothing, and what fell back to a default."""
+"""Audits across tables: what points at nothing, is incomplete, conflicts or never arrived."""
 
 from pyspark.sql import DataFrame
 
-from coldlane.functions.columns import named
+from coldlane.functions.columns import named, totals
 from coldlane.functions.dates import in_calendar
-from coldlane.operators.joins import union_all, without_match
+from coldlane.operators.joins import lookup, union_all
 from coldlane.warehouse.dimensions import DEFAULT_ID
 from coldlane.warehouse.model import Warehouse
 
@@ -46,4 +46,94 @@ def _value_counts(rows: DataFrame, column: str) -> DataFrame:
 def _not_in_master(rows: DataFrame, column: str, master: DataFrame) -> DataFrame:
     """A dimension has its master's ids and the default one, so it need not be built for this."""
     counts = _value_counts(rows, column).where(f"value <> '{DEFAULT_ID}'")
-    return without_match(counts, master.select(*named(value=column)), "value")
+    return counts.join(master.select(*named(value=column)).distinct(), "value", "left_anti")
+
+
+def incomplete_members(
+    sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame
+) -> DataFrame:
+    """Customers and items that lack a status, an HQ or a commodity, with the sales this affects."""
+    findings = (
+        ("status_defaulted", dim_customer, "customer_key", "customer_id", "status_code"),
+        ("contract_without_hq", dim_customer, "customer_key", "customer_id", "customer_hq_name"),
+        ("commodity_defaulted", dim_product, "product_key", "item_id", "commodity_id"),
+    )
+    members = union_all(
+        dimension.where(f"{flag} = 1").select(
+            *named(finding=f"'{flag}'", key_name=f"'{key}'"),
+            *named(member_key=key, member_id=id_column, recorded_value=recorded),
+        )
+        for flag, dimension, key, id_column, recorded in findings
+    )
+    sold = (
+        sales.unpivot("revenue", ["customer_key", "product_key"], "key_name", "member_key")
+        .groupBy("key_name", "member_key")
+        .agg(*named(lines="count(*)"), *totals("revenue"))
+    )
+    return members.join(sold, ["key_name", "member_key"], "left").select(
+        *members.drop("key_name").columns,
+        *named(line_count="coalesce(lines, 0)", revenue="coalesce(revenue, 0)"),
+    )
+
+
+def conflicting_sheet_prices(staged_prices: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each HQ and commodity that the contract sheet lists more than once, and what is at stake.
+
+    ``exposure`` is how far the variance of its sales would move between its lowest and its highest
+    listed price, which tells a harmless repeat from one to settle today.
+    """
+    scope = ["customer_hq_id", "commodity_id"]
+    repeats = (
+        staged_prices.where("duplicate_key = 1")
+        .dropna(subset=scope)
+        .groupBy(*scope)
+        .agg(
+            *named(
+                listings="count(*)",
+                lowest_fob="min(contract_fob)",
+                highest_fob="max(contract_fob)",
+                applied_fob="max(IF(is_clean = 1, contract_fob, NULL))",
+            )
+        )
+    )
+    priced = (
+        lookup(sales.where("no_match = 0"), repeats, scope, "inner")
+        .groupBy(*scope)
+        .agg(*named(lines="count(*)", at_stake="sum((highest_fob - lowest_fob) * qty)"))
+    )
+    return repeats.join(priced, scope, "left").select(
+        *repeats.columns,
+        *named(line_count="coalesce(lines, 0)", exposure="coalesce(at_stake, 0)"),
+    )
+
+
+def fiscal_coverage(calendar: DataFrame, typed_lines: DataFrame, typed_loads: DataFrame) -> DataFrame:
+    """Per fiscal quarter, its days and on how many of them lines or loads are dated.
+
+    Days with lines but no loads, or the reverse, point to a delivery of data that never came.
+    """
+    activity = (
+        union_all(
+            [
+                typed_lines.select(*named(calendar_date="ship_date", is_line="true")),
+                typed_loads.select(*named(calendar_date="load_date", is_line="false")),
+            ]
+        )
+        .groupBy("calendar_date")
+        .agg(*named(lines="count_if(is_line)", loads="count_if(NOT is_line)"))
+    )
+    return (
+        calendar.where("calendar_date IS NOT NULL")
+        .join(activity, "calendar_date", "left")
+        .groupBy("fiscal_year", "fiscal_quarter")
+        .agg(
+            *named(
+                calendar_days="count(*)",
+                days_with_lines="count_if(lines > 0)",
+                days_with_loads="count_if(loads > 0)",
+                one_sided_days="count_if(lines = 0 OR loads = 0)",
+                line_count="coalesce(sum(lines), 0)",
+                load_count="coalesce(sum(loads), 0)",
+            )
+        )
+    )

@@ -37,6 +37,33 @@ def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.orphan_keys(Warehouse.over(spark, data_dir))
 
 
+def incomplete_member_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and items that lack a status, an HQ or a commodity, with the sales affected."""
+    warehouse = Warehouse.over(spark, data_dir)
+    return audits.incomplete_members(
+        warehouse.keyed_lines, warehouse.dim_customer, warehouse.dim_product
+    )
+
+
+def contract_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices that the contract sheet lists more than once, with the money that depends on each."""
+    warehouse = Warehouse.over(spark, data_dir)
+    return audits.conflicting_sheet_prices(
+        warehouse.stg_contract_pricing, warehouse.fact_sales_order_line
+    )
+
+
+def fiscal_calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of each fiscal quarter, and how many have sales lines, loads or only one of them."""
+    warehouse = Warehouse.over(spark, data_dir)
+    return audits.fiscal_coverage(warehouse.dim_date, warehouse.typed_lines, warehouse.typed_loads)
+
+
+def missing_contract_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The HQ and commodity prices that contract customers buy without, and the revenue affected."""
+    return scores.contract_gaps(Warehouse.over(spark, data_dir).line_exceptions)
+
+
 def exception_impact_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pricing and freight losses per impact band."""
     warehouse = Warehouse.over(spark, data_dir)

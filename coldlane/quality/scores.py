@@ -51,3 +51,23 @@ def batch_scores(exception_log: DataFrame) -> DataFrame:
             total_impact="sum(coalesce(financial_impact, 0))",
         )
     )
+
+
+def contract_gaps(line_exceptions: DataFrame) -> DataFrame:
+    """The prices that the contract sheet lacks, each with the unpriced sales it would settle.
+
+    A null HQ or commodity means that a master has to be completed before any price could apply.
+    """
+    return (
+        line_exceptions.where("no_match = 1")
+        .groupBy("customer_hq_id", "commodity_id")
+        .agg(
+            *named(
+                exception_count="count(*)",
+                customer_count="count(DISTINCT customer_key)",
+                unpriced_revenue="sum(revenue)",
+                avg_actual_fob=ratio("sum(revenue)", "sum(qty)"),
+                last_ship_date="max(ship_date)",
+            )
+        )
+    )

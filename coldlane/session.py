@@ -8,6 +8,10 @@ RECOMMENDED_SETTINGS = {
     # Hot keys in joins are left to adaptive execution to split.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spares sorting the facts for a join once every piece of the other side has proved this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Lets a table of a few megabytes be scanned by more than one or two tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # The monitors remember every key for good, which outgrows a state store on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

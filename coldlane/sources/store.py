@@ -55,3 +55,10 @@ class TableStore:
         if name in self._written_schemas:
             return self.spark.read.schema(self._written_schemas[name]).parquet(self.path(name))
         return self.spark.read.parquet(self.path(name)).drop(LOADED_AT)
+
+    def register_views(self) -> list[str]:
+        """Make each complete table a view of its name, for ad hoc SQL, and return the names."""
+        names = [name for name in filesystem.list_names(self.spark, self.root) if self.has(name)]
+        for name in names:
+            self.spark.read.parquet(self.path(name)).createOrReplaceTempView(name)
+        return names

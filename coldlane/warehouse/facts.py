@@ -99,7 +99,7 @@ def contract_fact(
 def produce_lines(clean_lines: DataFrame, staged_products: DataFrame) -> DataFrame:
     """The clean lines that count as sales, which those for fees or packing material do not."""
     item = named(item_code=normalized("item_id"))
-    excluded = staged_products.where("non_produce = 1").select(*item)
+    excluded = staged_products.where("non_produce = 1").select(*item).distinct()
     return without_match(clean_lines.select("*", *item), excluded, "item_code").select(
         *LINE_KEY, "customer_id", "ship_date", "qty", "actual_fob", "revenue", "batch_id"
     )

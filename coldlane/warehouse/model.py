@@ -203,6 +203,13 @@ class Warehouse:
             return self.fact_sales_order_line
         return facts.with_product(self.produce_lines, self.product_keys)
 
+    @table
+    def keyed_lines(self):
+        if "fact_sales_order_line" in self._stored:
+            return self.fact_sales_order_line
+        lines = facts.with_customer(self.produce_lines, self.dim_customer)
+        return facts.with_product(lines, self.product_keys)
+
     @table
     def fact_sales_order_line(self):
         return self.sales_fact_of(self.clean_lines)

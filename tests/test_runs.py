@@ -129,7 +129,9 @@ def test_the_command_line_builds_named_phases_from_csv_exports(spark, tmp_path):
 
     assert cli.main([*command, "--phase", "reports"]) == 1
     assert cli.main([*command, *phases]) == 0
-    sales = TableStore(spark, f"{tmp_path}/out").read("fact_sales_order_line")
+    question = ["sql", "SELECT * FROM fact_sales_order_line", "--warehouse", f"{tmp_path}/out"]
+    assert cli.main([*question, "--output", f"{tmp_path}/answer"]) == 0
+    sales = spark.read.parquet(f"{tmp_path}/answer")
     assert values(sales, "contract_price_key", "total_variance") == [("Kroger|Brussels Sprouts", -5)]
 
 
