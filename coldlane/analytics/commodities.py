@@ -79,7 +79,9 @@ def season_sales(sales: DataFrame, dim_commodity: DataFrame) -> DataFrame:
     )
 
 
-def group_assortment(lines: DataFrame, dim_product: DataFrame, dim_commodity: DataFrame) -> DataFrame:
+def group_assortment(
+    lines: DataFrame, dim_product: DataFrame, dim_commodity: DataFrame
+) -> DataFrame:
     """Per commodity group, how many commodities and items it lists and how many of them sell."""
     sold = lines.groupBy("product_key").agg(*totals("revenue"))
     items = (

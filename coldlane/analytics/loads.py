@@ -9,7 +9,7 @@ from coldlane.functions.freight import TRUCK_PALLETS, pallet_shortfall
 from coldlane.functions.parsing import normalized
 from coldlane.operators.components import connected_components
 from coldlane.operators.groups import with_group_totals
-from coldlane.operators.lineage import materialize
+from coldlane.operators.lineage import materialize, shared
 from coldlane.warehouse.calculations import sales_measures
 
 
@@ -59,7 +59,7 @@ def pallets_per_hq_load(sales: DataFrame, loads: DataFrame) -> DataFrame:
     riders = sales.where("customer_hq_id IS NOT NULL").select("load_id", "customer_hq_id")
     trucks = loads.select("load_id", "load_date", "pallets")
     return (
-        with_group_totals(riders.distinct(), ["load_id"], trucks, hq_count="count(*)")
+        with_group_totals(shared(riders.distinct()), ["load_id"], trucks, hq_count="count(*)")
         .where(in_calendar("load_date"))
         .groupBy("customer_hq_id", *month_of("load_date"))
         .agg(
@@ -76,7 +76,7 @@ def truck_sharing_groups(order_lines: DataFrame) -> DataFrame:
     other in its group. Each ship-to is linked only to the first one on each of its loads, which
     connects the same groups as all pairs on a load would.
     """
-    stops = (
+    stops = shared(
         order_lines.where("ship_to IS NOT NULL AND load_id IS NOT NULL")
         .select("load_id", *named(ship_to=normalized("ship_to")))
         .distinct()
@@ -89,7 +89,7 @@ def truck_sharing_groups(order_lines: DataFrame) -> DataFrame:
     components = connected_components(links.select(*named(a="ship_to", b="first_stop")))
 
     # Every load has one first stop, so counting loads there counts each once for its group.
-    members = (
+    members = shared(
         links.groupBy("ship_to")
         .agg(*named(own_loads="sum(loads)", led_loads="sum(IF(ship_to = first_stop, loads, 0))"))
         .join(components.toDF("ship_to", "label"), "ship_to", "left")

@@ -17,7 +17,7 @@ def pricing_result_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each contract customer's lines that got a price, and the revenue that did not."""
+    """The share of each contract customer's lines that got a price, and the unpriced revenue."""
     return price_results.match_rates(Warehouse.over(spark, data_dir).fact_sales_order_line)
 
 

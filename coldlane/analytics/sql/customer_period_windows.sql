@@ -1,6 +1,7 @@
 -- Known customers' sales in three periods that end on 2025-01-20.
 SELECT customer_id, period_name, count(*) AS line_count, count(DISTINCT load_id) AS load_count,
-    sum(qty)::DECIMAL(28, 4) AS cases, sum(revenue) AS revenue, sum(total_variance) AS total_variance
+    sum(qty)::DECIMAL(28, 4) AS cases, sum(revenue) AS revenue,
+    sum(total_variance) AS total_variance
 FROM fact_sales_order_line
 JOIN (
     VALUES ('YTD', DATE '2025-01-01'), ('Rolling4Weeks', DATE '2024-12-23'),

@@ -7,7 +7,8 @@ WITH RECURSIVE stops AS (
     SELECT DISTINCT ship_to, ship_to FROM stops
     UNION ALL
     SELECT ship_to, min(offered)
-    FROM (SELECT load_id, min(group_id) AS offered FROM labels JOIN stops USING (ship_to) GROUP BY 1)
+    FROM (SELECT load_id, min(group_id) AS offered
+        FROM labels JOIN stops USING (ship_to) GROUP BY 1)
     JOIN stops USING (load_id)
     JOIN recurring.labels known USING (ship_to)
     WHERE offered < known.group_id

@@ -53,11 +53,9 @@ class CustomerDimensionTable:
         """The rows of new customers, and of stored customers whose best record is a new one."""
         tracked = f"struct({', '.join(TRACKED_ATTRIBUTES)})"
         members = stored.where(f"customer_key <> {dimensions.DEFAULT_KEY}")
-        affected = shared(
-            with_match(members, records.select("customer_id").distinct(), "customer_id").select(
-                "customer_id", "customer_key", *named(old_record="master_record", old_values=tracked)
-            )
-        )
+        mentioned = with_match(members, records.select("customer_id").distinct(), "customer_id")
+        before = named(old_record="master_record", old_values=tracked)
+        affected = shared(mentioned.select("customer_id", "customer_key", *before))
         best = self._best_records(records.unionByName(affected.select("old_record.*")))
         changed = shared(
             lookup(best, affected, "customer_id").where("NOT master_record <=> old_record")

@@ -9,7 +9,7 @@ _KEY = ["exception_id", "exception_type"]
 
 
 class ExceptionHistory:
-    """One stored row per exception ever found: open while runs find it, resolved once they don't."""
+    """One row per exception ever found: open while runs find it, resolved once they don't."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.table = KeyedTable(spark, root, _KEY)

@@ -44,11 +44,10 @@ class MonthlyFreightTable:
         return months
 
     def read(self) -> DataFrame:
-        """The stored summary."""
-        no_loads, no_lines = (
-            empty_table(self.spark, INPUT_SCHEMAS[name]) for name in ("freight_loads", "order_lines")
-        )
-        blank = self._summarize([], staging.type_loads(no_loads), staging.load_modes(no_lines))
+        """The stored summary, which has its columns even while it has no rows."""
+        no_loads = staging.type_loads(empty_table(self.spark, INPUT_SCHEMAS["freight_loads"]))
+        no_modes = staging.load_modes(empty_table(self.spark, INPUT_SCHEMAS["order_lines"]))
+        blank = self._summarize([], no_loads, no_modes)
         if not filesystem.exists(self.spark, self.folder):
             return blank
         return self.spark.read.schema(blank.schema).parquet(self.folder).select(*blank.columns)

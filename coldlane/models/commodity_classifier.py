@@ -43,12 +43,17 @@ def suggest_commodities(staged_products: DataFrame) -> DataFrame:
         inputCol="prediction", outputCol="suggested_commodity", labels=labels.labelsArray[0]
     )
     return naming.transform(model.transform(featured)).select(
-        *outcome,
-        "suggested_commodity",
-        *named(confidence=F.array_max(vector_to_array(F.col("probability")))),
+        *outcome, "suggested_commodity", *named(confidence=_confidence("probability"))
     )
 
 
+def _confidence(probabilities: str) -> Column:
+    """The best label's probability, corrected for each word counting once more per stem."""
+    exponent = 1 / (1 + len(_STEM_LENGTHS))
+    weights = F.transform(vector_to_array(F.col(probabilities)), lambda chance: chance**exponent)
+    return F.array_max(weights) / F.aggregate(weights, F.lit(0.0), lambda total, one: total + one)
+
+
 def _describable_items(staged_products: DataFrame) -> DataFrame:
     return staged_products.where(
         "dedup_rank = 1 AND item_id IS NOT NULL AND missing_description = 0 AND non_produce = 0"

@@ -1,9 +1,9 @@
 """Connected components by randomized contraction.
 
-In each step every node takes the name of the neighbor, or itself, with the lowest hash, and nodes
-of one name merge. A constant share of the nodes goes in expectation, so even a long chain needs
-only a logarithmic number of steps, each on a smaller graph than the last (Bögeholz, Brand and
-Todor, "In-database connected component analysis", ICDE 2020).
+Each step puts the nodes in a fresh pseudo-random order, names every node after the best one near
+it, and merges the nodes of one name. A constant share of the nodes goes in expectation, so even a
+long chain needs only a logarithmic number of steps, each on a smaller graph than the last (after
+Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
 """
 
 from pyspark.sql import DataFrame
@@ -39,10 +39,20 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 
 def _choose_names(links: DataFrame, seed: int) -> DataFrame:
-    """Map each node to the member of its neighborhood that comes first in this step's order."""
-    a, b = (f"named_struct('place', xxhash64({seed}, {end}), 'node', {end})" for end in "ab")
-    offers = links.select(*named(node="explode(array(a, b))", offer=f"least({a}, {b})"))
-    return offers.groupBy("node").agg(*named(component="min(offer).node"))
+    """Name each node after its best neighbor or that one's best neighbor, whichever is better.
+
+    Looking two steps ahead makes a hub and all its spokes agree on one name at once.
+    """
+    ranked = f"struct(xxhash64({seed}, neighbor) AS place, neighbor AS node)"
+    best = (
+        links.selectExpr("stack(2, a, b, b, a) AS (node, neighbor)")
+        .groupBy("node")
+        .agg(*named(near=f"min({ranked})"))
+    )
+    onward = best.select(*named(via="node", far="near"))
+    return lookup(best.select("*", *named(via="near.node")), onward, "via").select(
+        "node", *named(component="least(near, far).node")
+    )
 
 
 def _rename(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from coldlane.functions.columns import named
 from coldlane.operators.joins import lookup
-from coldlane.operators.lineage import materialize
 from coldlane.operators.sizing import is_small
 
 
@@ -17,7 +16,8 @@ def with_group_totals(
     """Add ``aggregates`` over all rows with the same ``key``; over all rows if that is empty.
 
     Large inputs are aggregated and joined back, where a window would hand a hot key to one task.
-    ``details``, a table with one row per key at most, is left-joined in that same shuffle.
+    That reads ``rows`` twice, so they should be stored or shared. ``details``, a table with one row
+    per key at most, is left-joined in the same shuffle.
     """
     key = list(key)
     if is_small(rows):
@@ -26,7 +26,6 @@ def with_group_totals(
         totalled = rows.withColumns(windows)
         return totalled if details is None else lookup(totalled, details, key)
 
-    rows = materialize(rows)
     groups = rows.groupBy(*key).agg(*named(**aggregates))
     if not key:
         return rows.withColumns({name: groups.select(name).scalar() for name in aggregates})

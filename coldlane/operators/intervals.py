@@ -28,7 +28,7 @@ def join_covering_ranges(
 ) -> DataFrame:
     """Pair each row of ``days`` with the rows of ``ranges`` that share its key and cover it."""
     blocks = _cut_into_blocks(ranges, first, last)
-    return _enclosing_blocks(days, day).join(blocks, [*on, *_BLOCK]).drop(*_BLOCK)
+    return _enclosing_blocks(days, day, str(_TOP_LEVEL)).join(blocks, [*on, *_BLOCK]).drop(*_BLOCK)
 
 
 def lowest_value_timeline(
@@ -44,11 +44,16 @@ def lowest_value_timeline(
 
     # The lowest value can change only on the day a range begins or the day after one ends.
     turning_days = named(valid_from=f"explode(array({first}, date_add({last}, 1)))")
-    turns = ranges.select(*on, *turning_days).distinct()
-    covered = _enclosing_blocks(turns, "valid_from").join(blocks, [*on, *_BLOCK]).drop(*_BLOCK)
-    priced = union_all([covered, turns]).groupBy(*on, "valid_from").agg(*lowest)
+    turns = (
+        ranges.select(*on, first, last, *turning_days)
+        .groupBy(*on, "valid_from")
+        .agg(*named(_top=f"max({_largest_level(first, last)})"))
+    )
 
-    # A key now has at most one row per day, so this window is bounded by the calendar.
+    # From here on a key has one row per day at most, so the calendar bounds its windows.
+    turns = turns.withColumn("_top", F.max("_top").over(Window.partitionBy(*on)))
+    covered = _enclosing_blocks(turns, "valid_from", "_top").join(blocks, [*on, *_BLOCK])
+    priced = union_all([covered, turns]).groupBy(*on, "valid_from").agg(*lowest)
     in_time = Window.partitionBy(*on).orderBy("valid_from")
     return (
         priced.withColumn("_previous", F.lag(value).over(in_time))
@@ -83,12 +88,18 @@ def _stretch_of(day: str) -> str:
     return f"shiftright(unix_date(least(greatest({day}, {start}), {end})), {_STRETCH_LEVEL})"
 
 
-def _with_levels(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *named(_level=f"explode(sequence(0, {_TOP_LEVEL}))"))
+def _largest_level(first: str, last: str) -> str:
+    """The size, as a power of two, of the largest block that could fit into a range."""
+    return f"length(bin(datediff({last}, {first}) + 1)) - 1"
+
+
+def _with_levels(rows: DataFrame, top_level: str) -> DataFrame:
+    return rows.select("*", *named(_level=f"explode(sequence(0, {top_level}))"))
 
 
-def _enclosing_blocks(days: DataFrame, day: str) -> DataFrame:
-    return _with_levels(days).select("*", *named(_block=f"shiftright(unix_date({day}), _level)"))
+def _enclosing_blocks(days: DataFrame, day: str, top_level: str) -> DataFrame:
+    block = named(_block=f"shiftright(unix_date({day}), _level)")
+    return _with_levels(days, top_level).select("*", *block)
 
 
 def _cut_into_blocks(ranges: DataFrame, first: str, last: str) -> DataFrame:
@@ -99,7 +110,7 @@ def _cut_into_blocks(ranges: DataFrame, first: str, last: str) -> DataFrame:
     )
     unpaired = "array(IF((_low & 1) = 1, _low, NULL), IF((_high & 1) = 0, _high, NULL))"
     return (
-        _with_levels(ranges)
+        _with_levels(ranges, _largest_level(first, last))
         .select("*", *outermost)
         .where("_low <= _high")
         .select(*ranges.columns, "_level", *named(_block=f"explode({unpaired})"))

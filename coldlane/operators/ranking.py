@@ -40,6 +40,7 @@ def with_ranks(rows: DataFrame, **rankings: Ranking) -> DataFrame:
 
     Large inputs rank their distinct values, weighted by how often each occurs, and join the ranks
     back. So neither a huge group nor a huge tie, such as every zero amount, lands in one task.
+    That reads ``rows`` again for each rank, so they should be stored or shared.
     """
     if is_small(rows):
         ranks = {
@@ -48,7 +49,7 @@ def with_ranks(rows: DataFrame, **rankings: Ranking) -> DataFrame:
         }
         return rows.withColumns({name: rank.cast("long") for name, rank in ranks.items()})
 
-    ranked = rows = materialize(rows)
+    ranked = rows
     for name, ranking in rankings.items():
         columns = [*ranking.within, *ranking.by]
         values = rows.groupBy(*columns).agg(*named(_ties="count(*)"))

@@ -16,5 +16,6 @@ WITH totals(measure, fact_total, calc_total) AS (
 )
 SELECT *,
     if(abs(calc_total - fact_total) < 0.01
-        OR measure = 'allocated_margin' AND calc_total < fact_total, 'PASS', 'INVESTIGATE') AS status
+        OR measure = 'allocated_margin' AND calc_total < fact_total, 'PASS',
+        'INVESTIGATE') AS status
 FROM totals

@@ -26,21 +26,21 @@ WITH found(exception_id, exception_type, severity, owner_domain, primary_id, pri
     ('MISSING_CONTRACT_PRICING',
         'Put a price for this HQ and commodity on the contract sheet, or correct the status.'),
     ('NEGATIVE_FOB_VARIANCE',
-        'Find out who agreed to the lower price, and bill the rest if nobody did.'),
+        'Find out who agreed to the lower price; if nobody did, bill the rest.'),
     ('NEGATIVE_FREIGHT_MARGIN',
-        'Compare the carrier invoice with the freight that was quoted.'),
+        'Compare the carrier invoice with the quoted freight.'),
     ('MISSING_COMMODITY_MAPPING',
         'Give the item a commodity so that contracts can price it.'),
     ('MISSING_CUSTOMER_MAPPING',
         'Open the account in the master, or fix its id on the order.'),
     ('DUPLICATE_SALES_LINE_KEY',
-        'Keep one copy of the line at source; until then none is counted.'),
+        'Keep one copy of the line at source; until then none counts.'),
     ('INVALID_QUANTITY',
         'Enter the cases that shipped, or book the line as a credit.'),
     ('MISSING_LOAD_ID',
         'Record which truck carried the line.'),
     ('DUPLICATE_LOAD_ID',
-        'Keep one bill for the load at source; until then none is counted.'),
+        'Keep one bill for the load at source; until then none counts.'),
     ('DUPLICATE_CONTRACT_KEY',
         'Leave one price per HQ and commodity on the contract sheet.')
 )

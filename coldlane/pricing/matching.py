@@ -2,7 +2,7 @@
 
 A line takes its price from the most specific tier that has a rule for it, and within that tier
 from the cheapest rule, then the one with the lowest key. The winner of each tier is settled among
-the rules before any line is joined, so a line meets at most one offer per tier and is never doubled.
+the rules before any line is joined, so a line meets at most one offer per tier.
 """
 
 from collections.abc import Callable
@@ -65,9 +65,10 @@ def _price_lines(
     join: Callable[[DataFrame, DataFrame, list[str]], DataFrame],
 ) -> DataFrame:
     for tier in TIERS:
-        names = {"party_id": tier.party, "product_id": tier.product, "offer": f"offer_{tier.number}"}
-        of_tier = offers.where(f"match_tier = '{tier.label}'").drop("match_tier")
-        lines = join(lines, of_tier.withColumnsRenamed(names), [tier.party, tier.product])
+        of_tier = offers.where(f"match_tier = '{tier.label}'").withColumnsRenamed(
+            {"party_id": tier.party, "product_id": tier.product, "offer": f"offer_{tier.number}"}
+        )
+        lines = join(lines, of_tier.drop("match_tier"), [tier.party, tier.product])
 
     has_offer = {tier: f"WHEN offer_{tier.number} IS NOT NULL THEN" for tier in TIERS}
     labels = " ".join(f"{arm} '{tier.label}'" for tier, arm in has_offer.items())

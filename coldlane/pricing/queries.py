@@ -8,7 +8,6 @@ from coldlane.pricing import dated_rules, matching
 from coldlane.pricing.overlaps import overlapping_rules
 from coldlane.sources.inputs import read_input
 from coldlane.sources.store import TableStore
-from coldlane.warehouse import facts
 from coldlane.warehouse.model import Warehouse
 
 

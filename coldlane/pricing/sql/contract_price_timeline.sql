@@ -1,4 +1,4 @@
--- The best rule of each scope between any two days on which a rule starts or stops, merged into runs.
+-- The best rule of each scope between the days on which a rule starts or stops, merged into runs.
 WITH turns AS (
     SELECT DISTINCT match_tier, party_id, product_id,
         unnest([effective_date, expiration_date + 1]) AS day

@@ -17,14 +17,15 @@ def orphan_keys(warehouse: Warehouse) -> DataFrame:
     lines, products = warehouse.typed_lines, warehouse.stg_product_master
     line_loads = _value_counts(lines, "load_id")
     billed_loads = _value_counts(warehouse.typed_loads, "load_id")
+    customers, items, commodities = map(
+        warehouse.input, ("customer_reference", "product_master", "commodity_reference")
+    )
     orphans = {
-        "line_customer": _not_in_master(lines, "customer_id", warehouse.input("customer_reference")),
-        "line_item": _not_in_master(lines, "item_id", warehouse.input("product_master")),
+        "line_customer": _not_in_master(lines, "customer_id", customers),
+        "line_item": _not_in_master(lines, "item_id", items),
         "line_load": line_loads.join(billed_loads, "value", "left_anti"),
         "load_without_lines": billed_loads.join(line_loads, "value", "left_anti"),
-        "product_commodity": _not_in_master(
-            products, "commodity_id", warehouse.input("commodity_reference")
-        ),
+        "product_commodity": _not_in_master(products, "commodity_id", commodities),
         "line_date": _value_counts(lines.where(~in_calendar("ship_date")), "ship_date"),
     }
     return union_all(
@@ -107,7 +108,9 @@ def conflicting_sheet_prices(staged_prices: DataFrame, sales: DataFrame) -> Data
     )
 
 
-def fiscal_coverage(calendar: DataFrame, typed_lines: DataFrame, typed_loads: DataFrame) -> DataFrame:
+def fiscal_coverage(
+    calendar: DataFrame, typed_lines: DataFrame, typed_loads: DataFrame
+) -> DataFrame:
     """Per fiscal quarter, its days and on how many of them lines or loads are dated.
 
     Days with lines but no loads, or the reverse, point to a delivery of data that never came.

@@ -107,7 +107,8 @@ def fact_gate(warehouse: Warehouse) -> DataFrame:
     }
     rows = union_all(
         warehouse.get(table).select(
-            *named(table_name=f"'{table}'", match_tier=tier, unresolved=f"{DEFAULT_KEY} IN ({keys})")
+            *named(table_name=f"'{table}'", match_tier=tier),
+            *named(unresolved=f"{DEFAULT_KEY} IN ({keys})"),
         )
         for table, (tier, keys) in tiers_and_keys.items()
     )

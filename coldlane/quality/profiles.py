@@ -15,7 +15,8 @@ def _flag_counts(**flag_by_name: str) -> list[Column]:
 def _once_per_attribute(rows: DataFrame, *attributes: str) -> DataFrame:
     """Repeat each row for each named column, as ``attribute`` and ``attribute_value``."""
     pairs = ", ".join(f"'{name}', CAST({name} AS STRING)" for name in attributes)
-    return rows.selectExpr("*", f"stack({len(attributes)}, {pairs}) AS (attribute, attribute_value)")
+    stacked = f"stack({len(attributes)}, {pairs}) AS (attribute, attribute_value)"
+    return rows.selectExpr("*", stacked)
 
 
 def line_profile(staged_lines: DataFrame) -> DataFrame:

@@ -77,6 +77,7 @@ def batch_quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight integrity checks from the raw tables to the exception log."""
-    warehouse = Warehouse.over(spark, data_dir)
-    warehouse.share("stg_sales_order_line", "stg_load_freight", "stg_product_master", "dim_customer")
+    warehouse = Warehouse.over(spark, data_dir).share(
+        "stg_sales_order_line", "stg_load_freight", "stg_product_master", "dim_customer"
+    )
     return reconcile(warehouse.share("fact_sales_order_line", "dim_carrier"))

@@ -20,7 +20,7 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
     """One row per check, with each of its sides measured on its own layer.
 
     Unbilled loads are expected in the freight fact but are not admitted to it, so that check says
-    ``INVESTIGATE`` until they are billed. So does the revenue check while lines have mistyped years.
+    ``INVESTIGATE`` until they are billed. So does the revenue check while years are mistyped.
     """
     lines, loads = warehouse.stg_sales_order_line, warehouse.stg_load_freight
     sales = warehouse.fact_sales_order_line

@@ -1,7 +1,8 @@
 -- HQ and commodity pairs listed more than once, with the sales priced by them.
 WITH repeats AS (
     SELECT customer_hq_id, commodity_id, count(*) AS listings, min(contract_fob) AS lowest_fob,
-        max(contract_fob) AS highest_fob, any_value(contract_fob) FILTER (is_clean = 1) AS applied_fob
+        max(contract_fob) AS highest_fob,
+        any_value(contract_fob) FILTER (is_clean = 1) AS applied_fob
     FROM stg_contract_pricing
     WHERE customer_hq_id || commodity_id IS NOT NULL
     GROUP BY ALL

@@ -11,7 +11,8 @@ WITH checks(check_name, input_count, output_count) AS (
                 SELECT upper(trim(item_id, ' ')) FROM stg_product_master WHERE non_produce = 1)),
         (SELECT count(*) FROM fact_sales_order_line)),
     ('staging_to_fact_freight',
-        (SELECT count(*) FROM freight_fact_with_suspects), (SELECT count(*) FROM fact_load_freight)),
+        (SELECT count(*) FROM freight_fact_with_suspects),
+        (SELECT count(*) FROM fact_load_freight)),
     ('default_members', 7, (SELECT count(*) FROM dimension_keys WHERE member_key = -1)),
     ('revenue', NULL, NULL),
     ('exceptions_populated',

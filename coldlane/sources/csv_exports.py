@@ -65,7 +65,7 @@ def read_export(
 
 
 def stream_export(spark: SparkSession, folder: str, name: str, **options) -> DataFrame:
-    """Read export files as they arrive in ``folder``. Each must have exactly the declared header."""
+    """Read export files as they arrive in ``folder``. Each must have just the declared header."""
     schema = _text_schema(EXPORT_HEADERS[name].split(","))
     reader = spark.readStream.options(**_read_options(multiline=True), **options)
     return _as_input(reader.csv(folder, schema), name)

@@ -90,7 +90,11 @@ class CsvExports(RawSource):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, translations: DataFrame | None = None, **read_options
+        self,
+        spark: SparkSession,
+        folder: str,
+        translations: DataFrame | None = None,
+        **read_options,
     ):
         self.spark = spark
         self.folder = folder
@@ -102,7 +106,7 @@ class CsvExports(RawSource):
         accounts = loaders.distinct_accounts(blank["order_lines"])
         items = loaders.distinct_items(blank["order_lines"])
         return {
-            **{RAW_TABLES[name]: load(blank[name]).schema for name, load in _EXPORT_LOADERS.items()},
+            **{RAW_TABLES[name]: _EXPORT_LOADERS[name](blank[name]).schema for name in EXPORTS},
             "raw_customer": accounts.schema,
             "raw_item": items.schema,
             "raw_customer_reference": loaders.customer_master(accounts).schema,
@@ -133,7 +137,8 @@ class CsvExports(RawSource):
         if name == "code_translations":
             return self.translations
         amounts = {"charged": "load_shipping_charged", "cost": "load_shipping_cost"}
-        return conform(store.read(RAW_TABLES[name]).withColumnsRenamed(amounts), INPUT_SCHEMAS[name])
+        loaded = store.read(RAW_TABLES[name]).withColumnsRenamed(amounts)
+        return conform(loaded, INPUT_SCHEMAS[name])
 
 
 def load_export(store: TableStore, path: str, name: str, **read_options) -> DataFrame:

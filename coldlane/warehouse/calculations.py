@@ -17,6 +17,7 @@ from coldlane.functions.decimals import CASES_TOTAL, PALLETS_TOTAL, ratio
 from coldlane.functions.freight import TRUCK_PALLETS, band_counts, pallet_shortfall
 from coldlane.functions.statuses import status_label
 from coldlane.operators.groups import with_group_totals
+from coldlane.operators.lineage import shared
 from coldlane.warehouse.dimensions import DEFAULT_KEY
 
 CARRIER = ("carrier_key", "carrier_id")
@@ -213,7 +214,7 @@ def _allocated_shipments(sales: DataFrame, loads: DataFrame) -> DataFrame:
     )
     freight = loads.select("load_id", "margin", "charged", *named(has_freight="true"))
     return (
-        with_group_totals(shipments, ["load_id"], freight, load_cases="sum(cases)")
+        with_group_totals(shared(shipments), ["load_id"], freight, load_cases="sum(cases)")
         .where(f"customer_key <> {DEFAULT_KEY}")
         .where(in_calendar("make_date(calendar_year, calendar_month, 1)"))
         .withColumn("case_share", ratio("cases", "load_cases"))

@@ -28,10 +28,10 @@ EXCEPTION_KINDS = {
         "Put a price for this HQ and commodity on the contract sheet, or correct the status.",
     ),
     "NEGATIVE_FOB_VARIANCE": ExceptionKind(
-        "HIGH", "PRICING", "Find out who agreed to the lower price, and bill the rest if nobody did."
+        "HIGH", "PRICING", "Find out who agreed to the lower price; if nobody did, bill the rest."
     ),
     "NEGATIVE_FREIGHT_MARGIN": ExceptionKind(
-        "HIGH", "FREIGHT_OPERATIONS", "Compare the carrier invoice with the freight that was quoted."
+        "HIGH", "FREIGHT_OPERATIONS", "Compare the carrier invoice with the quoted freight."
     ),
     "MISSING_COMMODITY_MAPPING": ExceptionKind(
         "MEDIUM", "PRODUCT_MASTER", "Give the item a commodity so that contracts can price it."
@@ -43,7 +43,7 @@ EXCEPTION_KINDS = {
         "MEDIUM", "CUSTOMER_MASTER", "Register the delivery location, or fix its id on the order."
     ),
     "DUPLICATE_SALES_LINE_KEY": ExceptionKind(
-        "HIGH", "DATA_OPERATIONS", "Keep one copy of the line at source; until then none is counted."
+        "HIGH", "DATA_OPERATIONS", "Keep one copy of the line at source; until then none counts."
     ),
     "INVALID_QUANTITY": ExceptionKind(
         "HIGH", "DATA_OPERATIONS", "Enter the cases that shipped, or book the line as a credit."
@@ -52,7 +52,7 @@ EXCEPTION_KINDS = {
         "HIGH", "DATA_OPERATIONS", "Record which truck carried the line."
     ),
     "DUPLICATE_LOAD_ID": ExceptionKind(
-        "HIGH", "DATA_OPERATIONS", "Keep one bill for the load at source; until then none is counted."
+        "HIGH", "DATA_OPERATIONS", "Keep one bill for the load at source; until then none counts."
     ),
     "DUPLICATE_CONTRACT_KEY": ExceptionKind(
         "HIGH", "DATA_OPERATIONS", "Leave one price per HQ and commodity on the contract sheet."

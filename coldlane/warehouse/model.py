@@ -14,8 +14,10 @@ from coldlane.sources.inputs import read_input
 from coldlane.warehouse import calculations, dimensions, exceptions, facts, reports, staging
 from coldlane.warehouse.policy import Policy
 
+Definition = Callable[["Warehouse"], DataFrame]
 
-def table(define: Callable[["Warehouse"], DataFrame]) -> property:
+
+def table(define: Definition) -> property:
     """Make a method a table of the warehouse, worked out on first use and then remembered."""
 
     @wraps(define)
@@ -25,6 +27,23 @@ def table(define: Callable[["Warehouse"], DataFrame]) -> property:
     return property(resolve)
 
 
+def lighter_form_of(full_table: str) -> Callable[[Definition], property]:
+    """Declare a table that has the rows of another but only some of its columns.
+
+    It is cheaper to derive than the full table, which in turn is cheaper to read once stored.
+    """
+
+    def declare(define: Definition) -> property:
+        @wraps(define)
+        def cheaper_form(warehouse: "Warehouse") -> DataFrame:
+            is_stored = warehouse.is_stored(full_table)
+            return warehouse.get(full_table) if is_stored else define(warehouse)
+
+        return table(cheaper_form)
+
+    return declare
+
+
 class Warehouse:
     """Every table of the warehouse as a DataFrame attribute.
 
@@ -60,6 +79,10 @@ class Warehouse:
         self._stored[name] = read
         self._frames.pop(name, None)
 
+    def is_stored(self, name: str) -> bool:
+        """Whether the table is read rather than derived."""
+        return name in self._stored
+
     def share(self, *names: str) -> "Warehouse":
         """Compute some independent tables now, side by side, for several later steps to read."""
 
@@ -67,7 +90,7 @@ class Warehouse:
             rows = materialize(self.get(name))
             self.attach(name, lambda: rows)
 
-        concurrently(self.spark, compute, [name for name in names if name not in self._stored])
+        concurrently(self.spark, compute, [name for name in names if not self.is_stored(name)])
         return self
 
     def sales_fact_of(self, clean_lines: DataFrame) -> DataFrame:
@@ -79,6 +102,10 @@ class Warehouse:
             self.stg_contract_pricing,
         )
 
+    def _reread(self, name: str) -> DataFrame:
+        """A table that the next step reads more than once. A small one is simply derived again."""
+        return self.get(name) if is_small(self.get(name)) else self.share(name).get(name)
+
     def _resolve(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         with self._locks.setdefault(name, Lock()):
             if name not in self._frames:
@@ -87,10 +114,9 @@ class Warehouse:
 
     # Staging
 
-    @table
+    @lighter_form_of("stg_sales_order_line")
     def typed_lines(self):
-        if "stg_sales_order_line" in self._stored:
-            return self.stg_sales_order_line
+        """All sales lines, typed but not checked for copies."""
         return staging.type_sales_lines(self.input("order_lines"))
 
     @table
@@ -105,6 +131,10 @@ class Warehouse:
     def stg_sales_order_line(self):
         return staging.stage_sales_lines(self.input("order_lines"))
 
+    @table
+    def freight_classification(self):
+        return staging.classify_loads(self.typed_loads, self.load_modes)
+
     @table
     def stg_load_freight(self):
         return staging.stage_loads(self.typed_loads, self.load_modes)
@@ -159,10 +189,9 @@ class Warehouse:
     def dim_customer_status(self):
         return dimensions.status_dimension(self.dim_customer)
 
-    @table
+    @lighter_form_of("dim_product")
     def product_keys(self):
-        if "dim_product" in self._stored:
-            return self.dim_product
+        """The products with their keys, but without those of their commodities."""
         return dimensions.product_keys(self.stg_product_master)
 
     @table
@@ -173,14 +202,15 @@ class Warehouse:
 
     @table
     def fact_load_freight(self):
-        if not is_small(self.stg_load_freight):
-            self.share("stg_load_freight")
-        return facts.freight_fact(self.stg_load_freight, self.dim_carrier)
+        return facts.freight_fact(self._reread("stg_load_freight"), self.dim_carrier)
 
     @table
+    def freight_fact_with_suspects(self):
+        return facts.freight_fact_with_suspects(self._reread("stg_load_freight"), self.dim_carrier)
+
+    @lighter_form_of("fact_load_freight")
     def clean_loads(self):
-        if "fact_load_freight" in self._stored:
-            return self.fact_load_freight
+        """The loads of the freight fact, without carrier keys."""
         return self.stg_load_freight.where("is_clean = 1")
 
     @table
@@ -189,7 +219,7 @@ class Warehouse:
 
     @table
     def clean_lines(self):
-        if "stg_sales_order_line" in self._stored:
+        if self.is_stored("stg_sales_order_line"):
             return self.stg_sales_order_line.where("is_clean = 1")
         return staging.clean_sales_lines(self.input("order_lines"))
 
@@ -197,16 +227,14 @@ class Warehouse:
     def produce_lines(self):
         return facts.produce_lines(self.clean_lines, self.stg_product_master)
 
-    @table
+    @lighter_form_of("fact_sales_order_line")
     def commodity_lines(self):
-        if "fact_sales_order_line" in self._stored:
-            return self.fact_sales_order_line
+        """The lines of the sales fact with their product, but no customer or contract."""
         return facts.with_product(self.produce_lines, self.product_keys)
 
-    @table
+    @lighter_form_of("fact_sales_order_line")
     def keyed_lines(self):
-        if "fact_sales_order_line" in self._stored:
-            return self.fact_sales_order_line
+        """The lines of the sales fact with their customer and product, but no contract."""
         lines = facts.with_customer(self.produce_lines, self.dim_customer)
         return facts.with_product(lines, self.product_keys)
 
@@ -228,14 +256,17 @@ class Warehouse:
     def calc_fob_variance_summary(self):
         return calculations.variance_summary(self.fact_sales_order_line)
 
+    @table
+    def freight_allocation(self):
+        return calculations.freight_allocation(self.fact_sales_order_line, self.clean_loads)
+
     @table
     def calc_customer_performance(self):
         return calculations.customer_performance(self.fact_sales_order_line, self.clean_loads)
 
-    @table
+    @lighter_form_of("calc_customer_performance")
     def customer_sales(self):
-        if "calc_customer_performance" in self._stored:
-            return self.calc_customer_performance
+        """Each customer's monthly sales, without allocated freight."""
         return calculations.customer_sales(self.fact_sales_order_line)
 
     # Exceptions
@@ -273,7 +304,7 @@ class Warehouse:
     @table
     def sales_log_entries(self):
         parts = ("exc_missing_contract_pricing", "exc_negative_fob_variance")
-        if all(name in self._stored for name in parts):
+        if all(map(self.is_stored, parts)):
             return exceptions.sales_log_entries(union_all(self.get(name) for name in parts))
         return exceptions.sales_log_entries(self.line_exceptions)
 
@@ -300,7 +331,7 @@ class Warehouse:
     @table
     def rpt_fob_variance_detail(self):
         return reports.variance_detail(
-            self.calc_fob_variance_summary, self.dim_customer, self.product_hierarchy
+            self._reread("calc_fob_variance_summary"), self.dim_customer, self.product_hierarchy
         )
 
     @table
@@ -313,12 +344,12 @@ class Warehouse:
 
     @table
     def rpt_exception_open(self):
-        return reports.open_exception_queue(self.exc_master)
+        return reports.open_exception_queue(self._reread("exc_master"))
 
     @table
     def rpt_customer_scorecard(self):
         return reports.customer_scorecard(
-            self.calc_customer_performance,
+            self._reread("calc_customer_performance"),
             self.sales_log_entries,
             self.policy.recent_months_cross_year,
         )

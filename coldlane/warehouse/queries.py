@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldlane.operators.lineage import shared
-from coldlane.warehouse import calculations, dimensions, facts, staging
 from coldlane.warehouse.model import Warehouse
 
 
@@ -14,8 +12,7 @@ def stg_sales_order_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def freight_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every load with its delivery mode, billing status, margin and utilization band."""
-    warehouse = Warehouse.over(spark, data_dir)
-    return staging.classify_loads(warehouse.typed_loads, warehouse.load_modes)
+    return Warehouse.over(spark, data_dir).freight_classification
 
 
 def stg_load_freight(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +77,7 @@ def fact_load_freight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def freight_fact_with_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The freight fact plus the loads whose charge is missing or zero."""
-    staged = shared(Warehouse.over(spark, data_dir).stg_load_freight)
-    return facts.freight_fact_with_suspects(staged, dimensions.carrier_dimension(staged))
+    return Warehouse.over(spark, data_dir).freight_fact_with_suspects
 
 
 def fact_contract_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +107,7 @@ def calc_fob_variance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def freight_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load's freight margin and charge, split among its customers by their cases."""
-    warehouse = Warehouse.over(spark, data_dir)
-    return calculations.freight_allocation(warehouse.fact_sales_order_line, warehouse.clean_loads)
+    return Warehouse.over(spark, data_dir).freight_allocation
 
 
 def calc_customer_performance(spark: SparkSession, data_dir: str) -> DataFrame:

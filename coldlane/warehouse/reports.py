@@ -198,7 +198,7 @@ def customer_scorecard(
         ),
     )
     return with_ranks(
-        scored,
+        shared(scored),
         revenue_rank=Ranking(by=["revenue"], descending=True),
         variance_rank=Ranking(by=["variance_or_zero"]),
     ).drop("variance_or_zero")

@@ -1,7 +1,8 @@
 -- The calendar, with flags that look back from its latest day with a sales line.
 WITH dated AS (
     SELECT *,
-        (SELECT max(ship_date) FROM stg_sales_order_line WHERE year(ship_date) BETWEEN 2020 AND 2030)
+        (SELECT max(ship_date) FROM stg_sales_order_line
+            WHERE year(ship_date) BETWEEN 2020 AND 2030)
             - calendar_date AS days_ago
     FROM calendar_days
 )

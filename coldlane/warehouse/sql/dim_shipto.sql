@@ -1,6 +1,7 @@
 -- One row per delivery location, from its best record.
 WITH tidied AS (
-    SELECT ship_to_id, customer_id, trim(ship_to_name, ' ') AS ship_to_name, trim(city, ' ') AS city,
+    SELECT ship_to_id, customer_id, trim(ship_to_name, ' ') AS ship_to_name,
+    trim(city, ' ') AS city,
         trim(state_province, ' ') AS state_province,
         ifnull(active_flag = 'Y', false)::INT AS is_active,
         count(*) OVER (PARTITION BY ship_to_id) AS duplicate_count, batch_id

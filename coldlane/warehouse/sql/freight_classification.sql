@@ -9,7 +9,8 @@ SELECT load_id, carrier_name AS carrier_id, warehouse,
     if(ltrim(ship_date, ' ') LIKE '0000%', NULL,
         try_cast(regexp_extract(ship_date, '^ *(\d{4}-\d{1,2}-\d{1,2})( |$)', 1) AS DATE))
         AS load_date,
-    try_cast(regexp_replace(load_shipping_charged, '[^0-9.]', '', 'g') AS DECIMAL(18, 4)) AS charged,
+    try_cast(regexp_replace(load_shipping_charged, '[^0-9.]', '', 'g') AS DECIMAL(18, 4))
+        AS charged,
     try_cast(regexp_replace(load_shipping_cost, '[^0-9.]', '', 'g') AS DECIMAL(18, 4)) AS cost,
     load_pallets AS pallets,
     delivery_mode,

@@ -2,7 +2,8 @@
 WITH translated AS (
     SELECT hq.canonical_name AS customer_hq_id, crop.canonical_name AS commodity_id,
         customer_hq, commodity,
-        try_cast(regexp_replace(contract_fob, '[^0-9.]', '', 'g') AS DECIMAL(18, 6)) AS contract_fob,
+        try_cast(regexp_replace(contract_fob, '[^0-9.]', '', 'g') AS DECIMAL(18, 6))
+            AS contract_fob,
         upper(trim(customer_program_status, ' ')) AS contract_type,
         batch_id
     FROM contract_prices

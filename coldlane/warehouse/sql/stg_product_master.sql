@@ -4,7 +4,8 @@ WITH listed AS (
         if(upper(trim(m.commodity_id, ' ')) <> 'UNKNOWN', trim(m.commodity_id, ' '), NULL)
             AS commodity_id,
         trim(item_description, ' ') AS item_description, item_category, pack_size,
-        upper(trim(unit_of_measure, ' ')) AS unit_of_measure, organic_conventional_flag, active_flag,
+        upper(trim(unit_of_measure, ' ')) AS unit_of_measure, organic_conventional_flag,
+        active_flag,
         if(regexp_full_match(weight_per_case, ' *[+-]?(\d+\.?\d*|\.\d+) *'),
             try_cast(weight_per_case AS DECIMAL(10, 4)), NULL) AS weight_per_case,
         batch_id,

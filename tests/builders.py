@@ -4,8 +4,8 @@ Each builder gives one valid row. The defaults fit together: the line is on the
 customer and the item, and sells at exactly the contract price. A test names only what it changes.
 """
 
+from collections.abc import Callable
 from decimal import Decimal
-from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -18,53 +18,127 @@ from coldlane.sources.schemas import INPUT_SCHEMAS
 
 BATCH = "2024-03-11 06:00:00"
 
-_VALID_ROWS = {
-    "order_lines": (
-        *("S1", "L1", "C1", "Acme", "Contract", "P1", "3/5/2024 7:03"),
-        *(10, "20", 20, "Dlv", "BEET", "Beets 25 lb", BATCH),
-    ),
-    "freight_loads": ("L1", "Swift", "North", "2024-03-05", "1000", "800", 24, BATCH),
-    "legacy_order_lines": (1, "S1", "L1", "C1", "Acme 1", "Acme", "Contract", "P1", 45e3, 10, 20, 20),
-    "customer_reference": (
-        *("C1", "Acme", "Acme 1", "Acme", "CT", "Contract"),
-        *("Coast", "Retail", "R1", "Y", BATCH),
-    ),
-    "shipto_reference": ("C1", "C1", "Depot", "Town", "TS", "Y", BATCH),
-    "dated_contracts": (
-        *("K1", None, "Acme", None, "Beet", "20", "2024-01-01", "2024-12-31"),
-        *("Contract", "Active", BATCH),
-    ),
-    "contract_prices": ("ACME", "Beets", "$20.00", "Contract", BATCH),
-    "code_translations": ("ACME", "HQ", "Acme"),
-    "product_master": (
-        *("P1", None, "Beets 25 lb", "Vegetable", "25 lb", "CASE"),
-        *("Conventional", "Y", "25", BATCH),
-    ),
-    "commodity_mapping": ("P1", "Beet"),
-    "non_produce_items": ("FEE", "Service charge"),
-    "commodity_reference": ("Beet", "Beet", "Roots", "Vegetable", "Jun,Jul", "Y"),
-}
 
+def _builder(**valid) -> Callable[..., dict]:
+    def build(**changes) -> dict:
+        assert changes.keys() <= valid.keys()
+        return valid | changes
 
-def row(table_name: str, **changes) -> dict:
-    """A valid row of an input table, with some values changed."""
-    valid = dict(zip(INPUT_SCHEMAS[table_name].names, _VALID_ROWS[table_name], strict=True))
-    assert changes.keys() <= valid.keys()
-    return valid | changes
+    return build
 
 
-line = partial(row, "order_lines")
-load = partial(row, "freight_loads")
-legacy_line = partial(row, "legacy_order_lines")
-customer = partial(row, "customer_reference")
-location = partial(row, "shipto_reference")
-rule = partial(row, "dated_contracts")
-sheet_price = partial(row, "contract_prices")
-translation = partial(row, "code_translations")
-product = partial(row, "product_master")
-mapping = partial(row, "commodity_mapping")
-exclusion = partial(row, "non_produce_items")
-commodity = partial(row, "commodity_reference")
+_SALE = {
+    "sales_id": "S1",
+    "load_id": "L1",
+    "ship_to": "C1",
+    "hq_name": "Acme",
+    "customer_program_status": "Contract",
+    "item_id": "P1",
+}
+line = _builder(
+    **_SALE,
+    check_out="3/5/2024 7:03",
+    qty=10,
+    fob_post_adj="20",
+    price=20,
+    mode_of_delivery="Dlv",
+    commodity_name="BEET",
+    product_name="Beets 25 lb",
+    batch_id=BATCH,
+)
+legacy_line = _builder(
+    **_SALE, fact_key=1, customer_name="Acme 1", check_out=45e3, qty=10, fob_post_adj=20, price=20
+)
+load = _builder(
+    load_id="L1",
+    carrier_name="Swift",
+    warehouse="North",
+    ship_date="2024-03-05",
+    load_shipping_charged="1000",
+    load_shipping_cost="800",
+    load_pallets=24,
+    batch_id=BATCH,
+)
+customer = _builder(
+    customer_id="C1",
+    customer_hq_id="Acme",
+    customer_name="Acme 1",
+    customer_hq_name="Acme",
+    customer_status_key="CT",
+    customer_status="Contract",
+    customer_region="Coast",
+    customer_segment="Retail",
+    sales_rep_id="R1",
+    active_flag="Y",
+    batch_id=BATCH,
+)
+location = _builder(
+    ship_to_id="C1",
+    customer_id="C1",
+    ship_to_name="Depot",
+    city="Town",
+    state_province="TS",
+    active_flag="Y",
+    batch_id=BATCH,
+)
+rule = _builder(
+    contract_price_key="K1",
+    customer_id=None,
+    customer_hq_id="Acme",
+    item_id=None,
+    commodity_id="Beet",
+    contract_fob_price="20",
+    effective_date="2024-01-01",
+    expiration_date="2024-12-31",
+    contract_type="Contract",
+    contract_status="Active",
+    batch_id=BATCH,
+)
+sheet_price = _builder(
+    customer_hq="ACME",
+    commodity="Beets",
+    contract_fob="$20.00",
+    customer_program_status="Contract",
+    batch_id=BATCH,
+)
+translation = _builder(source_text="ACME", code_kind="HQ", canonical_name="Acme")
+product = _builder(
+    item_id="P1",
+    commodity_id=None,
+    item_description="Beets 25 lb",
+    item_category="Vegetable",
+    pack_size="25 lb",
+    unit_of_measure="CASE",
+    organic_conventional_flag="Conventional",
+    active_flag="Y",
+    weight_per_case="25",
+    batch_id=BATCH,
+)
+mapping = _builder(item_id="P1", commodity_id="Beet")
+exclusion = _builder(item_id="FEE", exclude_reason="Service charge")
+commodity = _builder(
+    commodity_id="Beet",
+    commodity_name="Beet",
+    commodity_group="Roots",
+    commodity_category="Vegetable",
+    seasonality_window="Jun,Jul",
+    active_flag="Y",
+)
+
+BUILDERS = {
+    "order_lines": line,
+    "legacy_order_lines": legacy_line,
+    "freight_loads": load,
+    "customer_reference": customer,
+    "shipto_reference": location,
+    "dated_contracts": rule,
+    "contract_prices": sheet_price,
+    "code_translations": translation,
+    "product_master": product,
+    "commodity_mapping": mapping,
+    "non_produce_items": exclusion,
+    "commodity_reference": commodity,
+}
 
 
 def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
@@ -93,7 +167,7 @@ def values(rows: DataFrame, *columns: str) -> list:
 
 
 def _with_defaults(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
-    defaults = {name: [row(name)] for name in INPUT_SCHEMAS}
+    defaults = {name: [build()] for name, build in BUILDERS.items()}
     defaults["code_translations"].append(
         translation(source_text="BEETS", code_kind="COMMODITY", canonical_name="Beet")
     )

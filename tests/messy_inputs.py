@@ -4,10 +4,11 @@ Ids come from short lists, so that keys repeat and joins hit. Values sit on the
 business rules, and now and then any value is swapped for a null, a blank or a misspelling.
 """
 
+import math
 import random
 from datetime import date, timedelta
 
-from tests.builders import row, translation
+from tests.builders import BUILDERS, translation
 
 HQS = ["Acme", "Börse, Inc.", 'The "Barn"', "UNKNOWN"]
 CROPS = ["Beet", "Mâche", "Plum", "Okra", "𠮷 Leek"]
@@ -28,8 +29,8 @@ DAYS = [date(2024, 9, 28) + timedelta(days) for days in range(0, 118, 2)] + [
     date(1500, 3, 1),
 ]
 
-PRICES = ["20", "20.0000004", "19.9999995", "19", "19.", "+21.5", "10", ".5", "0", "-3", "20.000001"]
-BAD_NUMBERS = ["#N/A", "$12.5", "1e1", "1,5", "1.2.3", ".", "-", "20\n", "\t20", "1000000000000", "٣"]
+PRICES = "20 20.0000004 19.9999995 19 19. +21.5 10 .5 0 -3 20.000001".split()
+BAD_NUMBERS = ["#N/A", "$12.5", "1e1", "1,5", "1.2.3", ".", "-", "20\n", "\t20", str(10**12), "٣"]
 BAD_TIMES = ["2/30/2024 1:00", "3/5/2024", "3/5/2024 7:03:00", "3/5/24 7:03", "3/5/2024 24:00"]
 BAD_DATES = ["2024", "2024-3", "2024-02-30", "TBD", "3/5/2024", "2024-03-05T10:00", "2024-3-5 noon"]
 CHARGES = ["1000", "$1,000.00", "($1,000)", "2000.00005", "0", "$ -", "2.450.00"]
@@ -53,7 +54,7 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
         return pick([None, None, "", " ", f" {value} ", value.swapcase()]) if is_text else None
 
     def rows(name: str, count: int, make) -> list[dict]:
-        made = [row(name, **make()) for _ in range(count)]
+        made = [BUILDERS[name](**make()) for _ in range(count)]
         for each in made:
             each.update({"batch_id": pick(BATCHES)} if "batch_id" in each else {})
             each.update({column: corrupt(column, value) for column, value in each.items()})
@@ -105,7 +106,7 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
         return lambda: {column: pick(listed) for column, listed in options.items()}
 
     flags = ["Y", "Y", "Y", "N", "y", None]
-    serials = [45000.5, 45001.5, 45000.75, -0.5, -693593.0, -693594.0, 2958465.5, 1e300, float("nan")]
+    serials = [45000.5, 45001.5, 45000.75, -0.5, -693593.0, -693594.0, 2958465.5, 1e300, math.nan]
     windows = ["Oct,Nov", "dec, JAN ,Dec", "year round", "October", "", None]
     makers = {
         "order_lines": (1500, sales_line),
@@ -115,7 +116,10 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
         "customer_reference": (
             60,
             choices(
-                customer_id=CUSTOMERS, customer_hq_id=HQS, customer_status=STATUSES, active_flag=flags
+                customer_id=CUSTOMERS,
+                customer_hq_id=HQS,
+                customer_status=STATUSES,
+                active_flag=flags,
             ),
         ),
         "shipto_reference": (40, choices(ship_to_id=CUSTOMERS, city=HQS, active_flag=flags)),

@@ -21,7 +21,8 @@ def data_dir(request, sample_dir, messy_dir):
 def test_reach_is_within_five_percent(spark, data_dir):
     exact = run_sql(
         f"""SELECT ifnull(strftime(ship_date, '%Y-%m'), 'ALL') AS period_label, count(*) AS lines,
-            [count(DISTINCT customer_id), count(DISTINCT sales_id), count(DISTINCT load_id)] AS reach
+            [count(DISTINCT customer_id), count(DISTINCT sales_id), count(DISTINCT load_id)]
+                AS reach
         FROM ({SPECS.standalone("stg_sales_order_line")})
         WHERE year(ship_date) BETWEEN 2020 AND 2030
         GROUP BY ROLLUP (strftime(ship_date, '%Y-%m'))""",

@@ -43,7 +43,8 @@ def test_a_later_copy_spoils_a_key_also_across_a_stop(spark, tmp_path, monkeypat
     second = [line(sales_id="withdrawn", qty=None), line(sales_id="dirty"), line(sales_id="late")]
 
     def apply(name, lines):
-        SalesFactTable(spark, str(tmp_path)).apply(name, table(spark, "order_lines", lines), masters)
+        instalment = table(spark, "order_lines", lines)
+        SalesFactTable(spark, str(tmp_path)).apply(name, instalment, masters)
 
     apply("week 1", first)
     stop_before_recording(monkeypatch, lambda: apply("2024/03 06:00", second))
@@ -116,7 +117,8 @@ def test_the_freight_summary_equals_a_rebuild_after_each_delivery(spark, messy_d
             return read_input(spark, messy_dir, name).where(f"batch_id < '{end}'")
 
         is_new = f"batch_id >= '{first}'"
-        summary.apply(end, so_far("freight_loads").where(is_new), so_far("order_lines").where(is_new))
+        loads, lines = so_far("freight_loads").where(is_new), so_far("order_lines").where(is_new)
+        summary.apply(end, loads, lines)
         rebuilt = Warehouse(spark, so_far).calc_freight_summary
         assert_same_table(summary.read(), rebuilt.drop("carrier_key"))
 

@@ -103,13 +103,14 @@ def test_ranks_count_the_strictly_earlier_rows(any_spark):
         return 1 + sum(amount is None or sign * other < sign * amount for other in present)
 
     groups, amounts = zip(*rows, strict=True)
+    by_team = {group: [amount for team, amount in rows if team == group] for group in groups}
     ranked = with_ranks(
         frame(any_spark, team=groups, amount=amounts),
         in_team=Ranking(by=["amount"], within=["team"]),
         overall=Ranking(by=["amount"], descending=True),
     )
     assert Counter(map(tuple, ranked.collect())) == Counter(
-        (team, amount, rank(amount, [a for t, a in rows if t == team], 1), rank(amount, amounts, -1))
+        (team, amount, rank(amount, by_team[team], 1), rank(amount, amounts, -1))
         for team, amount in rows
     )
 

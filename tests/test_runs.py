@@ -117,7 +117,7 @@ def test_empty_and_unpriced_facts_are_warned_of(spark, caplog):
 
 
 def test_the_command_line_builds_named_phases_from_csv_exports(spark, tmp_path):
-    exports = {name: [builders.row(name)] for name in EXPORTS} | {
+    exports = {name: [builders.BUILDERS[name]()] for name in EXPORTS} | {
         "order_lines": [line(hq_name="Kroger", fob_post_adj="19.5")],
         "contract_prices": [sheet_price(customer_hq="kroger", commodity="Brussel Sprouts")],
         "commodity_mapping": [mapping(commodity_id="Brussels Sprouts")],
@@ -132,7 +132,9 @@ def test_the_command_line_builds_named_phases_from_csv_exports(spark, tmp_path):
     question = ["sql", "SELECT * FROM fact_sales_order_line", "--warehouse", f"{tmp_path}/out"]
     assert cli.main([*question, "--output", f"{tmp_path}/answer"]) == 0
     sales = spark.read.parquet(f"{tmp_path}/answer")
-    assert values(sales, "contract_price_key", "total_variance") == [("Kroger|Brussels Sprouts", -5)]
+    assert values(sales, "contract_price_key", "total_variance") == [
+        ("Kroger|Brussels Sprouts", -5)
+    ]
 
 
 def test_the_command_line_lists_and_answers_queries(spark, tmp_path, capsys):

@@ -83,7 +83,8 @@ def test_a_damaged_export_fails_the_load(spark, tmp_path, files, complaint):
 
 
 def test_loading_lines_again_adds_nothing(spark, tmp_path):
-    lines = [line(), line(), line(fob_post_adj="#N/A", price=7), line(load_id=""), line(sales_id=None)]
+    unloadable = [line(load_id=""), line(sales_id=None)]
+    lines = [line(), line(), line(fob_post_adj="#N/A", price=7), *unloadable]
     write_export(table(spark, "order_lines", lines), f"{tmp_path}/export", "order_lines")
     store = TableStore(spark, f"{tmp_path}/store")
     for _ in range(2):

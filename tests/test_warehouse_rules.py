@@ -1,4 +1,4 @@
-"""The business rules from staging to reports, on a few rows whose results are worked out by hand."""
+"""The business rules from staging to reports, on rows whose results are worked out by hand."""
 
 from datetime import date
 from decimal import Decimal
