@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from coldlane.functions.columns import named, totals
+from coldlane.functions.columns import columns_except, named, totals
 from coldlane.functions.dates import (
     FISCAL_START_MONTH,
     fiscal_columns,
@@ -50,7 +50,7 @@ def fiscal_rollup(
         *totals("revenue", "total_variance"),
     )
     leading = [*_QUARTER, "rollup_level"]
-    return rolled_up.select(*leading, *rolled_up.drop(*leading).columns)
+    return rolled_up.select(*leading, *columns_except(rolled_up, *leading))
 
 
 def season_sales(sales: DataFrame, dim_commodity: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from coldlane.catalog import QUERIES
-from coldlane.plans.phases import Phase
+from coldlane.plans.phases import LAYERS, Phase
 from coldlane.plans.run import RunFailed, WarehouseRun
 from coldlane.session import build_session
 from coldlane.sources.raw_layer import CsvExports, MasterFiles, RawSource
@@ -49,7 +49,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     )
     run = WarehouseRun(_raw_source(spark, options), TableStore(spark, options.output), policy)
     try:
-        run.run(run.unfinished_phases() if options.resume else options.phase or Phase)
+        for phase in run.unfinished_phases() if options.resume else sorted(options.phase or Phase):
+            run.run([phase])
+            if options.show_gates and phase in LAYERS:
+                run.gate(phase).show(truncate=False)
     except RunFailed as failure:
         log.error("%s: %s", failure, failure.__cause__)
         return 1
@@ -144,6 +147,7 @@ def _add_run_options(command: argparse.ArgumentParser) -> None:
     extent.add_argument("--phase", action="append", type=_phase, help="only this name or number")
     extent.add_argument("--resume", action="store_true", help="go on where the run log ends")
 
+    add("--show-gates", action="store_true", help="show each layer's check figures once stored")
     add("--translations", help="Parquet table of HQ codes and commodity spellings for the exports")
     add("--batch-id", help="stamp for exports that have no BatchID column")
     add("--single-line-records", action="store_true", help="no CSV field has a line break")

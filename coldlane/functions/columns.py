@@ -1,6 +1,6 @@
 """Shorthand for listing the columns of a ``select`` or an ``agg``."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,6 +23,11 @@ def totals(*columns: str, cast: str | None = None) -> list[Column]:
     return named(**{column: template.format(column) for column in columns})
 
 
+def columns_except(rows: DataFrame, *left_out: str) -> list[str]:
+    """The names of a frame's other columns, in their order."""
+    return [column for column in rows.columns if column not in left_out]
+
+
 def all_present(*columns: str) -> str:
     """The condition that none of the columns is null."""
     return " AND ".join(f"{column} IS NOT NULL" for column in columns)

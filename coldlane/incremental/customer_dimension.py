@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coldlane.functions.columns import named
-from coldlane.operators.joins import lookup, union_all, with_match
+from coldlane.operators.joins import lookup, with_match
 from coldlane.operators.lineage import shared
 from coldlane.operators.ranking import with_sequence_number
 from coldlane.sources.keyed_table import KeyedTable
@@ -36,9 +36,11 @@ class CustomerDimensionTable:
         revision = self.table.last_revision() + 1
         if revision == 1:
             loaded = dimensions.number_customers(self._best_records(records))
-            self.table.commit(revision, loaded.select("*", *named(change_type="'unchanged'")))
+            unchanged = loaded.select("*", *named(change_type="'unchanged'"))
+            self.table.commit(revision, inserts=unchanged)
         else:
-            self.table.commit(revision, self._changes(records, self.table.read()))
+            inserted, replaced = self._changes(records, self.table.read())
+            self.table.commit(revision, inserts=inserted, upserts=replaced)
 
     def read(self) -> DataFrame:
         """The dimension; ``change_type`` says what the last upsert to alter a customer did."""
@@ -49,7 +51,7 @@ class CustomerDimensionTable:
         record = named(master_record=f"struct({', '.join(_MASTER_COLUMNS)})")
         return dimensions.describe_customers(staged, *record).drop(*_FLAGS_OF_ALL_RECORDS)
 
-    def _changes(self, records: DataFrame, stored: DataFrame) -> DataFrame:
+    def _changes(self, records: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of new customers, and of stored customers whose best record is a new one."""
         tracked = f"struct({', '.join(TRACKED_ATTRIBUTES)})"
         members = stored.where(f"customer_key <> {dimensions.DEFAULT_KEY}")
@@ -71,4 +73,4 @@ class CustomerDimensionTable:
         inserted = with_sequence_number(newcomers, "place", ["customer_id"]).select(
             *named(customer_key=f"{highest_key} + place", change_type="'inserted'"), *best.columns
         )
-        return union_all([replaced, inserted])
+        return inserted, replaced

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldlane.functions.columns import named
+from coldlane.functions.columns import columns_except, named
 from coldlane.sources.keyed_table import KeyedTable
 
 _KEY = ["exception_id", "exception_type"]
@@ -25,7 +25,10 @@ class ExceptionHistory:
             )
         )
         revision = self.table.last_revision() + 1
-        self.table.commit(revision, found if revision == 1 else _changes(self.read(), found))
+        if revision == 1:
+            self.table.commit(revision, inserts=found)
+        else:
+            self.table.commit(revision, upserts=_changes(self.read(), found))
 
     def read(self) -> DataFrame:
         """The stored history."""
@@ -34,7 +37,7 @@ class ExceptionHistory:
 
 def _changes(stored: DataFrame, found: DataFrame) -> DataFrame:
     """New exceptions, continuing ones with other figures, and vanished ones marked as resolved."""
-    state = f"struct({', '.join(found.drop(*_KEY).columns)})"
+    state = f"struct({', '.join(columns_except(found, *_KEY))})"
     both = stored.select(*_KEY, *named(old=state)).join(
         found.select(*_KEY, *named(new=state)), _KEY, "full"
     )

@@ -23,7 +23,11 @@ class SalesFactTable:
         self.instalments = Deliveries(spark, f"{root}/instalments")
 
     def apply(self, name: str, order_lines: DataFrame, masters: Warehouse) -> None:
-        """Take in an instalment, pricing it by ``masters``. A name seen before changes nothing."""
+        """Take in an instalment; a name seen before changes nothing.
+
+        Only its own lines are keyed and priced by ``masters``. If the customer master grows between
+        instalments, attach a customer dimension with stable keys to it.
+        """
         if name in self.instalments.applied():
             return
         line_keys = order_lines.select(*LINE_KEY).dropna().distinct()
@@ -34,7 +38,7 @@ class SalesFactTable:
         # Clean lines have unique keys and are already shuffled by them, which this join reuses.
         clean = staging.clean_sales_lines(order_lines)
         inserts = masters.sales_fact_of(clean.join(repeated, list(LINE_KEY), "left_anti"))
-        self.table.commit(self.instalments.next_number(), inserts, deletes=repeated)
+        self.table.commit(self.instalments.next_number(), inserts=inserts, deletes=repeated)
         self.instalments.record(name)
 
     def read(self) -> DataFrame:

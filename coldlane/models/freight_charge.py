@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from coldlane.functions.columns import named
+from coldlane.functions.columns import columns_except, named
 from coldlane.functions.dates import date_literal
 from coldlane.operators.joins import lookup
 from coldlane.operators.lineage import materialize, shared
@@ -74,4 +74,4 @@ def _summarize_lanes(training: DataFrame) -> DataFrame:
 
 def _add_effect(rows: DataFrame, effects: DataFrame, factor: str) -> DataFrame:
     adjusted = named(log_markup="log_markup + coalesce(effect, 0)")
-    return lookup(rows, effects, factor).select(*rows.drop("log_markup").columns, *adjusted)
+    return lookup(rows, effects, factor).select(*columns_except(rows, "log_markup"), *adjusted)

@@ -8,7 +8,7 @@ Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 202
 
 from pyspark.sql import DataFrame
 
-from coldlane.functions.columns import named
+from coldlane.functions.columns import columns_except, named
 from coldlane.operators.joins import lookup
 from coldlane.operators.lineage import materialize
 
@@ -58,6 +58,5 @@ def _choose_names(links: DataFrame, seed: int) -> DataFrame:
 def _rename(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their new names, where they have one."""
     new_names = renaming.toDF(column, "_new_name")
-    others = [name for name in rows.columns if name != column]
     renamed = named(**{column: f"coalesce(_new_name, {column})"})
-    return lookup(rows, new_names, column).select(*others, *renamed)
+    return lookup(rows, new_names, column).select(*columns_except(rows, column), *renamed)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldlane.functions.columns import named
+from coldlane.functions.columns import columns_except, named
 from coldlane.operators.joins import lookup
 from coldlane.operators.ranking import with_weight_before
 from coldlane.operators.sizing import is_small, shuffle_partitions
@@ -27,7 +27,7 @@ def with_duplicate_rank(
     Ordinary keys take one shuffle into a window. A first pass over the key columns finds keys
     with so many copies that they would hold up their task, and these are ranked in slices.
     """
-    tie_breakers = [F.asc_nulls_last(column) for column in rows.columns if column not in key]
+    tie_breakers = [F.asc_nulls_last(column) for column in columns_except(rows, *key)]
     order = [*preference, *tie_breakers]
     is_crowded = _crowded_keys(rows, key)
     if is_crowded is None:
@@ -42,7 +42,7 @@ def without_repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     ordinary = rows if is_crowded is None else rows.where(~is_crowded)
     counted = ordinary.withColumn("_copies", F.count("*").over(Window.partitionBy(*key)))
     if is_crowded is not None:
-        values = {column: f"any_value({column})" for column in rows.columns if column not in key}
+        values = {column: f"any_value({column})" for column in columns_except(rows, *key)}
         folded = rows.where(is_crowded).groupBy(*key).agg(*named(_copies="count(*)", **values))
         counted = counted.unionByName(folded)
     return counted.where("_copies = 1").drop("_copies")

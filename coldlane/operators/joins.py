@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldlane.functions.columns import all_present
 from coldlane.operators.sizing import is_small
 
 
@@ -29,7 +30,7 @@ def lookup(
     aliases = {key: f"_lookup_{key}" for key in keys}
     small = is_small(table)
     if not match_nulls and not small:
-        table = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+        table = table.where(all_present(*keys))
     table = table.withColumnsRenamed(aliases)
 
     equals = "=" if small and not match_nulls else "<=>"

@@ -4,6 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+# However far a session raises its broadcast threshold, a compressed table beyond this is not small.
+_MAX_SMALL_BYTES = 16 * 2**20
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether every table that ``rows`` reads is within Spark's broadcast threshold.
@@ -13,7 +16,7 @@ def is_small(rows: DataFrame) -> bool:
     its input rows, and cost no job to find. An input of unknown size is never small, and setting
     ``spark.sql.autoBroadcastJoinThreshold`` to -1 makes nothing small.
     """
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    threshold = min(rows.sparkSession._jconf.autoBroadcastJoinThreshold(), _MAX_SMALL_BYTES)
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return all(
         int(str(inputs.apply(position).stats().sizeInBytes())) <= threshold

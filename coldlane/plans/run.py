@@ -11,6 +11,7 @@ from coldlane.operators.concurrency import concurrently
 from coldlane.operators.joins import union_all
 from coldlane.plans.phases import LAYERS, Phase, tables_of
 from coldlane.plans.run_log import FAIL, PASS, STARTED, RunLog
+from coldlane.quality import gates
 from coldlane.quality.measures import control_totals
 from coldlane.quality.reconciliation import reconcile
 from coldlane.sources.inputs import empty_table
@@ -25,6 +26,13 @@ RECONCILIATION_TABLE = "reconciliation"
 EXPORT_FOLDER = "exports"
 LOG_FOLDER = "run_log"
 
+_GATES = {
+    Phase.STAGING: gates.staging_gate,
+    Phase.DIMENSIONS: gates.dimension_gate,
+    Phase.FACTS: gates.fact_gate,
+    Phase.CALCULATIONS: gates.calculation_gate,
+}
+
 
 class RunFailed(RuntimeError):
     """A phase failed, and no later one was started. The cause is chained to this error."""
@@ -97,6 +105,13 @@ class WarehouseRun:
             for phase in LAYERS
         )
 
+    def gate(self, phase: Phase) -> DataFrame:
+        """The figures by which to judge a stored layer before relying on it."""
+        warehouse = self.warehouse(before=Phase(phase + 1))
+        if phase in _GATES:
+            return _GATES[phase](warehouse)
+        return gates.population_gate(warehouse, tables_of(phase))
+
     def _run_phase(self, phase: Phase) -> int:
         stored_rows = 0
         for wave in self._waves(phase):
@@ -111,16 +126,19 @@ class WarehouseRun:
         warehouse = self.warehouse(before=phase)
         match phase:
             case Phase.CREATE:
-                schemas = self.source.schemas().items()
-                return [{name: partial(empty_table, self.store.spark, s) for name, s in schemas}]
+                spark, schemas = self.store.spark, self.source.schemas()
+                return [{name: partial(empty_table, spark, schemas[name]) for name in schemas}]
             case Phase.LOAD:
                 return self.source.loads(self.store)
             case Phase.RECONCILIATION:
                 return [{RECONCILIATION_TABLE: partial(reconcile, warehouse)}]
             case Phase.EXPORT:
-                return [report_exports(warehouse)]
+                reports = tables_of(Phase.REPORTS)
+                return [{f"{EXPORT_FOLDER}/{r}": partial(warehouse.get, r) for r in reports}]
             case _:
-                return [{name: partial(warehouse.get, name) for name in w} for w in LAYERS[phase]]
+                return [
+                    {name: partial(warehouse.get, name) for name in wave} for wave in LAYERS[phase]
+                ]
 
     def _store_table(self, phase: Phase, wave: Wave, name: str) -> int:
         return self._logged(phase, name, lambda: self.store.write(name, wave[name]()).count())
@@ -130,17 +148,9 @@ class WarehouseRun:
         try:
             row_count = work()
         except Exception as error:
-            cause = f"{type(error).__name__}: {str(error).partition(chr(10))[0]}"
+            cause = f"{type(error).__name__}: {error}".splitlines()[0]
             self.log.append(self.attempt, phase, step, FAIL, error=cause)
             raise
         self.log.append(self.attempt, phase, step, PASS, row_count)
         log.info("phase %d, %s: %d rows", phase, step or "all steps", row_count)
         return row_count
-
-
-def report_exports(warehouse: Warehouse) -> Wave:
-    """Where in a store each report is exported to, for the reporting tool to pick up."""
-    return {
-        f"{EXPORT_FOLDER}/{report}": partial(warehouse.get, report)
-        for report in tables_of(Phase.REPORTS)
-    }

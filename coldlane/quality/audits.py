@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from coldlane.functions.columns import named, totals
+from coldlane.functions.columns import columns_except, named, totals
 from coldlane.functions.dates import in_calendar
 from coldlane.operators.joins import lookup, union_all
 from coldlane.warehouse.dimensions import DEFAULT_ID
@@ -72,7 +72,7 @@ def incomplete_members(
         .agg(*named(lines="count(*)"), *totals("revenue"))
     )
     return members.join(sold, ["key_name", "member_key"], "left").select(
-        *members.drop("key_name").columns,
+        *columns_except(members, "key_name"),
         *named(line_count="coalesce(lines, 0)", revenue="coalesce(revenue, 0)"),
     )
 

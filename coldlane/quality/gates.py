@@ -1,6 +1,7 @@
 """Gates: the figures to look at after a layer is built and before the next one relies on it."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -150,3 +151,9 @@ def calculation_gate(warehouse: Warehouse) -> DataFrame:
             verdict(f"IF(measure = 'allocated_margin', excess, abs(excess)) < {TOLERANCE}"),
         )
     )
+
+
+def population_gate(warehouse: Warehouse, tables: Iterable[str]) -> DataFrame:
+    """Per table, whether it has rows. An empty one more often means a broken rule than no news."""
+    counts = union_all(measure(name, warehouse.get(name), row_count="count(*)") for name in tables)
+    return counts.withColumnRenamed("label", "table_name").select("*", verdict("row_count > 0"))

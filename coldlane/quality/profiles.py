@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldlane.functions.columns import named, totals
+from coldlane.functions.columns import columns_except, named, totals
 
 
 def _flag_counts(**flag_by_name: str) -> list[Column]:
@@ -34,7 +34,7 @@ def line_profile(staged_lines: DataFrame) -> DataFrame:
     return (
         _once_per_attribute(combinations, *attributes)
         .groupBy("attribute", "attribute_value")
-        .agg(*totals(*combinations.drop(*attributes).columns))
+        .agg(*totals(*columns_except(combinations, *attributes)))
     )
 
 

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coldlane.functions.columns import named
 from coldlane.operators.joins import lookup, union_all
 from coldlane.sources import filesystem
 from coldlane.sources.store import MissingTable
@@ -31,12 +32,27 @@ class KeyedTable:
         """The number of the latest finished revision; 0 before the first."""
         return self._last_finished("revision")
 
-    def commit(self, revision: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Store new or changed rows, and remove the keys in ``deletes``. No key may occur twice."""
-        changes = [upserts.withColumn("_deleted", F.lit(False))]
-        if deletes is not None:
-            changes.append(deletes.select(*self.key).withColumn("_deleted", F.lit(True)))
-        union_all(changes).write.mode("overwrite").parquet(self._folder("revision", revision))
+    def commit(
+        self,
+        revision: int,
+        *,
+        inserts: DataFrame | None = None,
+        upserts: DataFrame | None = None,
+        deletes: DataFrame | None = None,
+    ) -> None:
+        """Store a revision, in which no key may occur twice.
+
+        Args:
+            inserts: Rows whose keys are known not to be in the table. They cost readers nothing.
+            upserts: Rows that replace the stored row of their key, if there is one.
+            deletes: Keys whose stored row is removed, if there is one.
+        """
+        changes = union_all(
+            rows.withColumn("_change", F.lit(change))
+            for change, rows in (("insert", inserts), ("upsert", upserts), ("delete", deletes))
+            if rows is not None
+        )
+        changes.write.mode("overwrite").parquet(self._folder("revision", revision))
         if revision % self.snapshot_every == 0:
             current = self._rows(self._last_finished("snapshot", below=revision), revision)
             current.write.mode("overwrite").parquet(self._folder("snapshot", revision))
@@ -46,34 +62,35 @@ class KeyedTable:
         revision = self.last_revision()
         if revision == 0:
             raise MissingTable(f"no finished revision in {self.root}")
-        return self._rows(self._last_finished("snapshot"), revision).drop("_deleted")
+        return self._rows(self._last_finished("snapshot"), revision).drop("_change")
 
     def _rows(self, snapshot: int, revision: int) -> DataFrame:
-        """Lay the later revisions over a snapshot or, without one, over the first revision."""
-        base = ("snapshot", snapshot) if snapshot else ("revision", 1)
-        rows = self.spark.read.parquet(self._folder(*base))
-        later = [self._folder("revision", n) for n in range(base[1] + 1, revision + 1)]
-        if later:
-            reader = self.spark.read.schema(rows.schema)
-            changes = reader.option("basePath", f"{self.root}/revisions").parquet(*later)
-            untouched = lookup(
-                rows, changes.select(*self.key), self.key, "left_anti", match_nulls=True
-            )
-            latest = self._latest(changes) if len(later) > 1 else changes
-            rows = untouched.unionByName(latest.select(*rows.columns))
-        return rows.where("NOT _deleted")
+        """The rows from a snapshot on, or from the start, that no later revision supersedes."""
+        kind, first = ("snapshot", snapshot) if snapshot else ("revision", 1)
+        base = self.spark.read.parquet(self._folder(kind, first)).where("_change <> 'delete'")
+        folders = [self._folder("revision", number) for number in range(first + 1, revision + 1)]
+        if not folders:
+            return base
 
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        """A key has one row per revision since the snapshot at most, which bounds this window."""
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("revision"))
-        return changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        reader = self.spark.read.schema(base.schema).option("basePath", f"{self.root}/revisions")
+        later = reader.parquet(*folders)
+        versions = union_all([base.withColumn("revision", F.lit(first)), later])
+        return lookup(
+            versions.where("_change <> 'delete'"),
+            later.where("_change <> 'insert'").select(*self.key, *named(superseded_in="revision")),
+            self.key,
+            "left_anti",
+            match_nulls=True,
+            where="revision < superseded_in",
+        ).drop("revision")
 
     def _folder(self, kind: str, number: int) -> str:
         return f"{self.root}/{kind}s/{kind}={number}"
 
     def _last_finished(self, kind: str, below: float = float("inf")) -> int:
         names = filesystem.list_names(self.spark, f"{self.root}/{kind}s")
-        for number in sorted((int(name.partition("=")[2]) for name in names), reverse=True):
+        numbers = [int(name.partition("=")[2]) for name in names if name.startswith(f"{kind}=")]
+        for number in sorted(numbers, reverse=True):
             if number < below and filesystem.is_complete(self.spark, self._folder(kind, number)):
                 return number
         return 0

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from coldlane.functions.columns import named
 from coldlane.functions.decimals import FREIGHT, PRICE
 from coldlane.functions.parsing import parse_money, parse_number, parse_serial_date
+from coldlane.sources.inputs import conform
+from coldlane.sources.schemas import INPUT_SCHEMAS
 
 # The source system that each export's rows are stamped with.
 SOURCE_SYSTEMS = {
@@ -151,3 +153,9 @@ def raw_legacy_lines(legacy_order_lines: DataFrame) -> DataFrame:
         "price",
         _source("order_lines"),
     )
+
+
+def legacy_as_order_lines(raw_legacy: DataFrame) -> DataFrame:
+    """The :func:`raw_legacy_lines` in today's layout, so that any job on lines can read them."""
+    midnight = "concat(month(ship_date), '/', day(ship_date), '/', left(ship_date, 4), ' 0:00')"
+    return conform(raw_legacy.select("*", *named(check_out=midnight)), INPUT_SCHEMAS["order_lines"])

@@ -90,5 +90,5 @@ class LiveTable(StreamJob):
 
     def _writer(self):
         return self.stream.writeStream.outputMode("update").foreachBatch(
-            lambda changed, number: self.table.commit(number + 1, changed)
+            lambda changed, number: self.table.commit(number + 1, upserts=changed)
         )

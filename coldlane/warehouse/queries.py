@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coldlane.sources import loaders
+from coldlane.sources.csv_exports import blank_to_null
+from coldlane.warehouse import staging
 from coldlane.warehouse.model import Warehouse
 
 
@@ -90,6 +93,13 @@ def fact_sales_order_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.over(spark, data_dir).fact_sales_order_line
 
 
+def legacy_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact for the lines of the older export, which extends the history backwards."""
+    warehouse = Warehouse.over(spark, data_dir)
+    loaded = loaders.raw_legacy_lines(blank_to_null(warehouse.input("legacy_order_lines")))
+    return warehouse.sales_fact_of(staging.clean_sales_lines(loaders.legacy_as_order_lines(loaded)))
+
+
 def calc_freight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads, pallets, freight charged, cost and margin per carrier and month."""
     return Warehouse.over(spark, data_dir).calc_freight_summary

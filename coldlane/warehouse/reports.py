@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldlane.functions.columns import named, preferring, totals
+from coldlane.functions.columns import columns_except, named, preferring, totals
 from coldlane.functions.dates import FISCAL_START_MONTH, MONTH, fiscal_columns
 from coldlane.functions.decimals import (
     CASES_TOTAL,
@@ -66,7 +66,7 @@ def executive_summary(
     return months.select(
         *MONTH,
         *fiscal_columns(fiscal_start_month),
-        *sales.drop(*MONTH).columns,
+        *columns_except(sales, *MONTH),
         "charged",
         "cost",
         "margin",
@@ -157,7 +157,7 @@ def freight_performance(freight_months: DataFrame, utilization_months: DataFrame
     ]
     money = ["charged", "cost", "margin", "margin_pct"]
     return freight_months.join(utilization_months.select(*grain, *fill), grain, "left").select(
-        *freight_months.drop(*money).columns,
+        *columns_except(freight_months, *money),
         *fill,
         *money,
         *named(performance_tier=_performance_tier()),

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldlane.functions import freight
-from coldlane.functions.columns import all_present, flags, is_not_one_of, named, preferring
+from coldlane.functions.columns import (
+    all_present,
+    columns_except,
+    flags,
+    is_not_one_of,
+    named,
+    preferring,
+)
 from coldlane.functions.decimals import AMOUNT, FREIGHT, PRICE, WEIGHT, ratio
 from coldlane.functions.parsing import (
     normalized,
@@ -50,7 +57,7 @@ def stage_sales_lines(order_lines: DataFrame) -> DataFrame:
     missing = {f"missing_{name}": f"{name} IS NULL" for name in (*_REQUIRED_ON_LINES, "revenue")}
     return _with_revenue(ranked).select(
         *named(line_key=joined_key(*LINE_KEY)),
-        *parsed.drop("batch_id").columns,
+        *columns_except(parsed, "batch_id"),
         "revenue",
         "duplicate_count",
         "dedup_rank",
@@ -69,8 +76,10 @@ def stage_sales_lines(order_lines: DataFrame) -> DataFrame:
 def clean_sales_lines(order_lines: DataFrame) -> DataFrame:
     """The lines that :func:`stage_sales_lines` calls clean, found without ranking the others."""
     keyed = shuffle_early(order_lines.where(all_present(*LINE_KEY)), LINE_KEY)
-    unique = without_repeated_keys(_parse_sales_lines(keyed), LINE_KEY)
-    return _with_revenue(unique.where(_IS_USABLE_LINE))
+    # An unusable copy still spoils its key, so such lines are marked now but dropped only later.
+    judged = _parse_sales_lines(keyed).select("*", *named(is_usable=_IS_USABLE_LINE))
+    unique = without_repeated_keys(judged, LINE_KEY)
+    return _with_revenue(unique.where("is_usable").drop("is_usable"))
 
 
 def usable_sales_lines(order_lines: DataFrame) -> DataFrame:
@@ -135,7 +144,7 @@ def classify_loads(loads: DataFrame, modes: DataFrame) -> DataFrame:
     has_margin = "charged > 0 AND delivery_mode IS DISTINCT FROM 'PUP'"
     margin = f"IF({has_margin}, CAST(charged - cost AS {FREIGHT}), NULL)"
     return with_mode.select(
-        *with_mode.drop("batch_id").columns,
+        *columns_except(with_mode, "batch_id"),
         *named(
             mode_clean="CASE delivery_mode WHEN 'DLV' THEN 'Delivered' WHEN 'PUP' THEN 'FOB'"
             " ELSE 'Unknown' END",
@@ -165,7 +174,7 @@ def stage_loads(loads: DataFrame, modes: DataFrame) -> DataFrame:
     unbilled = "coalesce(charged, 0) = 0 AND delivery_mode IS DISTINCT FROM 'PUP'"
     complete = all_present("load_id", "carrier_id", "load_date", "cost", "pallets")
     return classified.select(
-        *classified.drop("duplicate_count", "dedup_rank", "batch_id").columns,
+        *columns_except(classified, "duplicate_count", "dedup_rank", "batch_id"),
         "duplicate_count",
         "dedup_rank",
         *flags(
@@ -210,7 +219,7 @@ def stage_contract_prices(contract_prices: DataFrame, code_translations: DataFra
     ranked = with_duplicate_rank(typed, scope, preference)
     return with_group_totals(ranked, ["customer_hq_id"], scope_count="count(*)").select(
         *named(contract_price_key=joined_key(*scope)),
-        *typed.drop("batch_id").columns,
+        *columns_except(typed, "batch_id"),
         "duplicate_count",
         "scope_count",
         "dedup_rank",
@@ -269,7 +278,7 @@ def stage_products(
         F.asc_nulls_last("batch_id"),
     ]
     return with_duplicate_rank(typed, ["item_id"], preference).select(
-        *typed.drop("non_produce").columns,
+        *columns_except(typed, "non_produce"),
         "duplicate_count",
         "dedup_rank",
         *flags(duplicate_key="duplicate_count > 1"),

@@ -61,6 +61,23 @@ def test_an_export_reads_back_as_its_report(resumed, report):
     assert_same_table(reopened.read(f"exports/{report}"), resumed.store.read(report))
 
 
+@pytest.mark.parametrize(
+    ("phase", "statement"),
+    [
+        (Phase.STAGING, "build_staging_layer"),
+        (Phase.DIMENSIONS, "build_dimension_layer"),
+        (Phase.FACTS, "build_fact_layer"),
+        (Phase.CALCULATIONS, "build_calculation_layer"),
+    ],
+)
+def test_the_gates_of_stored_layers_match_their_sql(resumed, messy_dir, phase, statement):
+    assert_same_table(resumed.gate(phase), run_sql(SPECS.standalone(statement), messy_dir))
+
+
+def test_filled_reports_pass_their_gate(resumed):
+    assert values(resumed.gate(Phase.REPORTS), "status") == ["PASS"] * 7
+
+
 def test_the_stored_exception_log_has_room_for_resolutions(resumed):
     resolutions = resumed.store.read("exc_master").select(*RESOLUTION_COLUMNS)
     assert dict(resolutions.dtypes) == RESOLUTION_COLUMNS

@@ -148,13 +148,17 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_replays_and_snapshots(s
     for revision in range(1, 7):
         keys = chance.sample([None, "", *"abcde"], 5)
         upserts, deletes = {key: str(revision) for key in keys[:3]}, keys[3:]
+        absent = [key for key in "abcde" if key not in expected and key not in keys]
+        inserts = dict.fromkeys(absent, "inserted")
         for _ in range(2 if revision == 4 else 1):
             keyed.commit(
                 revision,
-                constant_table(spark, upserts.items(), layout("key value")),
-                constant_table(spark, zip(deletes), layout("key")),
+                inserts=constant_table(spark, inserts.items(), layout("key value")),
+                upserts=constant_table(spark, upserts.items(), layout("key value")),
+                deletes=constant_table(spark, zip(deletes), layout("key")),
             )
-        expected = {key: value for key, value in expected.items() if key not in deletes} | upserts
+        kept = {key: value for key, value in expected.items() if key not in deletes}
+        expected = kept | inserts | upserts
         stored = keyed.read().collect()
         assert len(stored) == len(expected) and dict(stored) == expected
 
@@ -163,7 +167,7 @@ def test_an_unfinished_revision_does_not_count(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), ["id"])
     with pytest.raises(MissingTable):
         keyed.read()
-    keyed.commit(1, spark.range(1))
-    keyed.commit(2, spark.range(5))
+    keyed.commit(1, inserts=spark.range(1))
+    keyed.commit(2, upserts=spark.range(5))
     (tmp_path / "revisions" / "revision=2" / "_SUCCESS").unlink()
     assert (keyed.last_revision(), values(keyed.read(), "id")) == (1, [0])
