@@ -83,10 +83,10 @@ def group_assortment(
     lines: DataFrame, dim_product: DataFrame, dim_commodity: DataFrame
 ) -> DataFrame:
     """Per commodity group, how many commodities and items it lists and how many of them sell."""
-    sold = lines.groupBy("product_key").agg(*totals("revenue"))
+    sold = lines.groupBy("item_id").agg(*totals("revenue"))
     items = (
         dim_product.where(f"product_key <> {DEFAULT_KEY}")
-        .join(sold, "product_key", "left")
+        .join(sold, "item_id", "left")
         .groupBy("commodity_key")
         .agg(*named(items="count(*)", sold_items="count(revenue)"), *totals("revenue"))
     )

@@ -9,7 +9,7 @@ from coldlane.functions.dates import MONTH, date_literal, in_calendar, month_of,
 from coldlane.functions.decimals import ratio, subtract_amounts
 from coldlane.functions.sales import pricing_result
 from coldlane.operators.groups import with_group_totals
-from coldlane.operators.lineage import shared
+from coldlane.operators.lineage import materialize
 from coldlane.warehouse.calculations import sales_measures
 from coldlane.warehouse.dimensions import DEFAULT_KEY
 
@@ -31,7 +31,7 @@ def pricing_results(sales: DataFrame) -> DataFrame:
 
 def match_rates(sales: DataFrame) -> DataFrame:
     """Per contract customer, the share of its lines that found a price, and the overall share."""
-    customers = shared(
+    customers = materialize(
         sales.where("status_code = 'CONTRACT'")
         .groupBy("customer_id", "customer_hq_id")
         .agg(

@@ -13,12 +13,12 @@ from coldlane.warehouse.model import Warehouse
 
 def pricing_result_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales above, at and below contract price, and without one, per HQ and month."""
-    return price_results.pricing_results(Warehouse.over(spark, data_dir).fact_sales_order_line)
+    return price_results.pricing_results(Warehouse.over(spark, data_dir).priced_lines)
 
 
 def contract_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each contract customer's lines that got a price, and the unpriced revenue."""
-    return price_results.match_rates(Warehouse.over(spark, data_dir).fact_sales_order_line)
+    return price_results.match_rates(Warehouse.over(spark, data_dir).priced_lines)
 
 
 def on_target_rating(
@@ -52,13 +52,13 @@ def load_watch_list(
 def load_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price variance, freight margin and cost per case of each truck load."""
     warehouse = Warehouse.over(spark, data_dir)
-    return loads.profitability(warehouse.fact_sales_order_line, warehouse.clean_loads)
+    return loads.profitability(warehouse.priced_lines, warehouse.clean_loads)
 
 
 def hq_pallets_per_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average pallets per load for each customer HQ and month."""
     warehouse = Warehouse.over(spark, data_dir)
-    lines = facts.with_customer(warehouse.produce_lines, warehouse.dim_customer)
+    lines = facts.with_customer(warehouse.produce_lines, warehouse.stg_customer_reference)
     return loads.pallets_per_hq_load(lines, warehouse.clean_loads)
 
 
@@ -69,22 +69,21 @@ def shared_load_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commodity_fiscal_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and variance per fiscal quarter by commodity, group, category and in total."""
-    warehouse = Warehouse.over(spark, data_dir)
-    return commodities.fiscal_rollup(warehouse.fact_sales_order_line, warehouse.product_hierarchy)
+    tables = Warehouse.over(spark, data_dir).get_all("fact_sales_order_line", "product_hierarchy")
+    return commodities.fiscal_rollup(*tables)
 
 
 def commodity_season_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each commodity's volume and price inside and outside its peak months."""
-    warehouse = Warehouse.over(spark, data_dir)
-    return commodities.season_sales(warehouse.fact_sales_order_line, warehouse.dim_commodity)
+    tables = Warehouse.over(spark, data_dir).get_all("priced_lines", "dim_commodity")
+    return commodities.season_sales(*tables)
 
 
 def commodity_group_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commodities and items listed in each commodity group, and how many of them sell."""
     warehouse = Warehouse.over(spark, data_dir)
-    return commodities.group_assortment(
-        warehouse.commodity_lines, warehouse.dim_product, warehouse.dim_commodity
-    )
+    tables = warehouse.get_all("produce_lines", "dim_product", "dim_commodity")
+    return commodities.group_assortment(*tables)
 
 
 def approx_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,8 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+        print("\n".join(f"{name:32}{inspect.getdoc(query)}" for name, query in QUERIES.items()))
         return 0
     if options.command == "follow" and options.name == "variance_alerts" and not options.masters:
         parser.error("variance_alerts needs --masters")

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldlane.functions.columns import flags, named
-from coldlane.operators.lineage import materialize
 from coldlane.operators.ranking import with_sequence_number
 
 HOLD_OUT_EVERY = 5
@@ -25,7 +24,7 @@ def suggest_commodities(staged_products: DataFrame) -> DataFrame:
     A naive Bayes model learns from the mapped items. Every fifth of them is held out, so the
     result shows how often suggestions are right before anybody trusts those for unmapped items.
     """
-    items = materialize(_with_hold_out(_describable_items(staged_products)))
+    items = _with_hold_out(_describable_items(staged_products))
     outcome = ["item_id", "known_commodity", "is_held_out"]
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True)
     featured = hashing.transform(items)

@@ -20,7 +20,7 @@ def with_group_totals(
     per key at most, is left-joined in the same shuffle.
     """
     key = list(key)
-    if is_small(rows):
+    if key and is_small(rows):
         group = Window.partitionBy(*key)
         windows = {name: F.expr(aggregate).over(group) for name, aggregate in aggregates.items()}
         totalled = rows.withColumns(windows)

@@ -5,6 +5,7 @@ slices instead. Each slice is numbered by itself and shifted by the size of the
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,30 +32,34 @@ class Ranking(NamedTuple):
 
 def with_sequence_number(rows: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
     """Number the rows 1, 2, 3 without gaps in ascending order of ``by``, which must be unique."""
-    numbered = with_weight_before(rows, name, "1L", Ranking(by).order())
-    return numbered.withColumn(name, F.expr(f"{name} + 1"))
+    order = Ranking(by).order()
+    # The low 33 bits of this id count the rows of a partition from 0.
+    position = f"monotonically_increasing_id() & {2**33 - 1}"
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    sliced = _pin_slices(in_order.select("*", *named(_position=position)))
+    number = _weight_of_earlier_slices(sliced, "1") + F.expr("_position + 1")
+    return sliced.select(*rows.columns, number.alias(name))
 
 
 def with_ranks(rows: DataFrame, **rankings: Ranking) -> DataFrame:
     """Add one rank per keyword: 1 plus the number of rows strictly earlier in its order.
 
-    Large inputs rank their distinct values, weighted by how often each occurs, and join the ranks
-    back. So neither a huge group nor a huge tie, such as every zero amount, lands in one task.
-    That reads ``rows`` again for each rank, so they should be stored or shared.
+    The distinct values are ranked, weighted by how often each occurs, and joined back. So neither a
+    huge group nor a huge tie, such as every zero amount, lands in one task. That reads ``rows``
+    again for each rank, so they should be stored or shared. Only the groups of a small input are
+    left to a plain window.
     """
-    if is_small(rows):
-        ranks = {
-            name: F.rank().over(Window.partitionBy(*ranking.within).orderBy(*ranking.order()))
-            for name, ranking in rankings.items()
-        }
-        return rows.withColumns({name: rank.cast("long") for name, rank in ranks.items()})
-
     ranked = rows
     for name, ranking in rankings.items():
-        columns = [*ranking.within, *ranking.by]
+        within, order = ranking.within, ranking.order()
+        if within and is_small(rows):
+            rank = F.rank().over(Window.partitionBy(*within).orderBy(*order))
+            ranked = ranked.withColumn(name, rank.cast("long"))
+            continue
+        columns = [*within, *ranking.by]
         values = rows.groupBy(*columns).agg(*named(_ties="count(*)"))
-        placed = with_weight_before(values, "_earlier", "_ties", ranking.order(), ranking.within)
-        ranks = placed.select(*columns, *named(**{name: "_earlier + 1"}))
+        placed = with_weight_before(values, "_earlier", "_ties", order, within)
+        ranks = placed.selectExpr(*columns, f"_earlier + 1 AS {name}")
         ranked = lookup(ranked, ranks, columns, match_nulls=True)
     return ranked
 
@@ -63,26 +68,32 @@ def with_weight_before(
     rows: DataFrame, name: str, weight: str, order: Sequence[Column], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add the total ``weight`` of the earlier rows in each row's group. No two rows may tie."""
-    if is_small(rows):
-        return rows.withColumn(name, _total_before(weight, within, order))
-
-    # Range bounds come from a sample, so the slices are written down before they are read twice.
-    ranged = rows.repartitionByRange(*within, *order)
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    sliced = _pin_slices(rows.repartitionByRange(*within, *order))
     piece = [*within, "_slice"]
-    sizes = sliced.groupBy(*piece).agg(*named(_size=f"sum({weight})"))
-    offsets = sizes.select(*piece, *named(_offset=_total_before("_size", within, ["_slice"])))
+    local = sliced.withColumn("_local", _total_before(weight, piece, order))
+    if within:
+        sizes = sliced.groupBy(*piece).agg(*named(_size=f"sum({weight})"))
+        offsets = sizes.select(*piece, *named(_offset=_total_before("_size", within, ["_slice"])))
+        # Only a slice's first group can have begun earlier: one offset per slice at most.
+        local = lookup(local, F.broadcast(offsets.where("_offset <> 0")), piece, match_nulls=True)
+    else:
+        local = local.withColumn("_offset", _weight_of_earlier_slices(sliced, weight))
+    return local.selectExpr(*rows.columns, f"_local + coalesce(_offset, 0) AS {name}")
+
+
+def _pin_slices(ranged: DataFrame) -> DataFrame:
+    """Range bounds come from a sample, so the slices are written down before they are reread."""
+    return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+
 
-    # Only a slice's first group can have begun earlier, which leaves at most one offset per slice.
-    carried = F.broadcast(offsets.where("_offset <> 0"))
-    local = sliced.withColumn(name, _total_before(weight, piece, order))
-    return (
-        lookup(local, carried, piece, match_nulls=True)
-        .withColumn(name, F.expr(f"{name} + coalesce(_offset, 0)"))
-        .drop("_slice", "_offset")
-    )
+def _weight_of_earlier_slices(sliced: DataFrame, weight: str) -> Column:
+    """For each row, the total weight of the slices before its own. Fetches a number per slice."""
+    totals = dict(sliced.groupBy("_slice").agg(F.expr(f"sum({weight})")).collect())
+    in_order = (totals.get(number, 0) for number in range(max(totals, default=0)))
+    offsets = ", ".join(f"{offset}L" for offset in accumulate(in_order, initial=0))
+    return F.expr(f"array({offsets})[_slice]")
 
 
 def _total_before(weight: str, within: Sequence[str], order: Sequence[Column | str]) -> Column:
     so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum(F.expr(weight)).over(so_far) - F.expr(weight)
+    return F.sum(weight).over(so_far) - F.col(weight)

@@ -1,4 +1,4 @@
-"""The one size check behind every broadcast and every single-task shortcut."""
+"""The one size check behind every broadcast and every plain window over a group of rows."""
 
 from collections.abc import Sequence
 

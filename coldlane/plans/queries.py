@@ -64,7 +64,7 @@ def build_calculation_layer(
 
 def exc_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the five exception tables and the log that unifies them, and return the log."""
-    warehouse = Warehouse.over(spark, data_dir).share("stg_load_freight", "line_exceptions")
+    warehouse = Warehouse.over(spark, data_dir).share("stg_load_freight", "keyed_line_exceptions")
     store_layer(warehouse, TableStore.at(spark, output_dir), Phase.EXCEPTIONS)
     return warehouse.exc_master.drop(*RESOLUTION_COLUMNS)
 

@@ -11,11 +11,11 @@ from coldlane.functions.decimals import PRICE
 from coldlane.functions.parsing import normalized, parse_date, parse_number
 from coldlane.functions.sales import TIERS
 from coldlane.operators.duplicates import with_duplicate_rank
-from coldlane.operators.joins import union_all, without_match
+from coldlane.operators.joins import union_all
 from coldlane.operators.lineage import shared
 from coldlane.sources.store import TableStore
-from coldlane.warehouse.dimensions import DEFAULT_ID, DEFAULT_KEY, with_member
-from coldlane.warehouse.exceptions import heading
+from coldlane.warehouse.dimensions import DEFAULT_KEY, with_member
+from coldlane.warehouse.exceptions import heading, misaddressed_lines
 from coldlane.warehouse.facts import OPEN_END, OPEN_START
 from coldlane.warehouse.model import Warehouse
 
@@ -64,9 +64,12 @@ def stage_rules(dated_contracts: DataFrame) -> DataFrame:
 def contract_book(staged_rules: DataFrame, warehouse: Warehouse, as_of: date) -> DataFrame:
     """The clean rules with dimension keys, each ``Expired``, ``Active`` or ``Future`` on a day."""
     rules = staged_rules.where("is_clean = 1")
-    rules = with_member(rules, warehouse.dim_customer, "customer_id", "customer_key")
-    rules = with_member(rules, warehouse.product_keys, "item_id", "product_key")
-    rules = with_member(rules, warehouse.dim_commodity, "commodity_id", "commodity_key")
+    customers, products, commodities = warehouse.get_all(
+        "dim_customer", "product_keys", "dim_commodity"
+    )
+    rules = with_member(rules, customers, "customer_id", "customer_key")
+    rules = with_member(rules, products, "item_id", "product_key")
+    rules = with_member(rules, commodities, "commodity_id", "commodity_key")
     today = date_literal(as_of)
     return rules.select(
         "contract_price_key",
@@ -103,9 +106,7 @@ def location_and_term_exceptions(
     order_lines: DataFrame, shipto_reference: DataFrame, staged_rules: DataFrame
 ) -> DataFrame:
     """Lines bound for a location that is not registered, and rules that end before they start."""
-    locations = shipto_reference.select(*named(ship_to="ship_to_id")).distinct()
-    addressed = order_lines.where(f"ship_to <> '{DEFAULT_ID}'")
-    lost_lines = without_match(addressed, locations, "ship_to").select(
+    lost_lines = misaddressed_lines(order_lines, shipto_reference, "ship_to_id").select(
         *heading("MISSING_SHIPTO_MAPPING", "owner_domain"),
         *named(entity_id="ship_to", transaction_context="sales_id"),
         "batch_id",

@@ -31,13 +31,13 @@ def dated_contract_book(
 def contract_match_tiered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sales line priced by customer and item, else HQ and item, else HQ and commodity."""
     rules = dated_contract_staging(spark, data_dir)
-    return matching.match_any_term(Warehouse.over(spark, data_dir).keyed_lines, rules)
+    return matching.match_any_term(Warehouse.over(spark, data_dir).described_lines, rules)
 
 
 def contract_match_dated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sales line priced by the best rule that was in force on its ship date."""
     rules = dated_contract_staging(spark, data_dir)
-    return matching.match_in_force(Warehouse.over(spark, data_dir).keyed_lines, rules)
+    return matching.match_in_force(Warehouse.over(spark, data_dir).described_lines, rules)
 
 
 def contract_price_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,17 +40,14 @@ def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def incomplete_member_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and items that lack a status, an HQ or a commodity, with the sales affected."""
     warehouse = Warehouse.over(spark, data_dir)
-    return audits.incomplete_members(
-        warehouse.keyed_lines, warehouse.dim_customer, warehouse.dim_product
-    )
+    tables = warehouse.get_all("fact_sales_order_line", "dim_customer", "dim_product")
+    return audits.incomplete_members(*tables)
 
 
 def contract_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices that the contract sheet lists more than once, with the money that depends on each."""
     warehouse = Warehouse.over(spark, data_dir)
-    return audits.conflicting_sheet_prices(
-        warehouse.stg_contract_pricing, warehouse.fact_sales_order_line
-    )
+    return audits.conflicting_sheet_prices(warehouse.stg_contract_pricing, warehouse.priced_lines)
 
 
 def fiscal_calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +74,6 @@ def batch_quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight integrity checks from the raw tables to the exception log."""
-    warehouse = Warehouse.over(spark, data_dir).share(
-        "stg_sales_order_line", "stg_load_freight", "stg_product_master", "dim_customer"
-    )
-    return reconcile(warehouse.share("fact_sales_order_line", "dim_carrier"))
+    warehouse = Warehouse.over(spark, data_dir)
+    warehouse.share("stg_sales_order_line", "stg_load_freight", "stg_product_master")
+    return reconcile(warehouse.share("fact_sales_order_line"))

@@ -22,14 +22,17 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
     Unbilled loads are expected in the freight fact but are not admitted to it, so that check says
     ``INVESTIGATE`` until they are billed. So does the revenue check while years are mistyped.
     """
+    customer_months, exception_log, *dimensions = warehouse.get_all(
+        "calc_customer_performance", "exc_master", *SURROGATE_KEYS
+    )
     lines, loads = warehouse.stg_sales_order_line, warehouse.stg_load_freight
     sales = warehouse.fact_sales_order_line
     rows = "count(*)"
     expected_loads = "count_if(dedup_rank = 1 AND (is_clean = 1 OR charge_suspect = 1))"
     known_revenue = f"coalesce(sum(IF(customer_key <> {DEFAULT_KEY}, revenue, NULL)), 0)"
     default_members = union_all(
-        warehouse.get(table).where(f"{key} = {DEFAULT_KEY}").selectExpr(f"'{table}' AS dimension")
-        for table, key in SURROGATE_KEYS.items()
+        dimension.where(f"{key} = {DEFAULT_KEY}").selectExpr(f"'{key}' AS key_name")
+        for dimension, key in zip(dimensions, SURROGATE_KEYS.values(), strict=True)
     )
     sides = [
         measure("raw_to_staging_sales", warehouse.input("order_lines"), input_count=rows),
@@ -44,12 +47,12 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
             "default_members",
             default_members,
             input_count=f"{len(SURROGATE_KEYS)}L",
-            output_count="count(DISTINCT dimension)",
+            output_count="count(DISTINCT key_name)",
         ),
         measure("revenue", sales, in_fact=known_revenue),
-        measure("revenue", warehouse.calc_customer_performance, in_calculation=known_revenue),
+        measure("revenue", customer_months, in_calculation=known_revenue),
         measure("exceptions_populated", sales, input_count=rows),
-        measure("exceptions_populated", warehouse.exc_master, output_count=rows),
+        measure("exceptions_populated", exception_log, output_count=rows),
         measure(
             "excess_profit",
             sales,

@@ -64,7 +64,7 @@ def contract_gaps(line_exceptions: DataFrame) -> DataFrame:
         .agg(
             *named(
                 exception_count="count(*)",
-                customer_count="count(DISTINCT customer_key)",
+                customer_count="count(DISTINCT customer_id)",
                 unpriced_revenue="sum(revenue)",
                 avg_actual_fob=ratio("sum(revenue)", "sum(qty)"),
                 last_ship_date="max(ship_date)",

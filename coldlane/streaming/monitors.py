@@ -48,7 +48,7 @@ def variance_alerts(order_lines: DataFrame, masters: Warehouse, root: str) -> Li
     Each row is judged alone, since an alert should not wait to see whether a copy follows. Pricing
     is a stream of its own, because Spark splits a hot customer's join only in one without state.
     """
-    priced = masters.sales_fact_of(staging.usable_sales_lines(order_lines))
+    priced = masters.priced_lines_of(staging.usable_sales_lines(order_lines))
     losses = Feed(
         priced.where("negative_variance = 1").select(*LINE_KEY, "total_variance"), f"{root}/losses"
     )

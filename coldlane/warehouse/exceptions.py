@@ -11,6 +11,7 @@ from coldlane.functions.decimals import AMOUNT
 from coldlane.functions.freight import freight_loss_band
 from coldlane.functions.sales import LINE_KEY, joined_key, pricing_loss_band
 from coldlane.operators.joins import lookup, union_all, without_match
+from coldlane.warehouse.dimensions import DEFAULT_ID
 
 
 class ExceptionKind(NamedTuple):
@@ -98,11 +99,14 @@ def line_exceptions(sales: DataFrame) -> DataFrame:
     return typed.select("*", _of_own_kind("severity"))
 
 
-def missing_contract_pricing(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def _with_name(lines: DataFrame, staged_master: DataFrame, id_column: str, name: str) -> DataFrame:
+    return lookup(lines, staged_master.where("dedup_rank = 1").select(id_column, name), id_column)
+
+
+def missing_contract_pricing(lines: DataFrame, staged_customers: DataFrame) -> DataFrame:
     """Of the :func:`line_exceptions`, contract customers' lines that found no contract price."""
     unpriced = lines.where("no_match = 1")
-    names = dim_customer.select("customer_key", "customer_name")
-    return lookup(unpriced, names, "customer_key").select(
+    return _with_name(unpriced, staged_customers, "customer_id", "customer_name").select(
         "exception_type",
         "severity",
         "line_key",
@@ -120,12 +124,12 @@ def missing_contract_pricing(lines: DataFrame, dim_customer: DataFrame) -> DataF
 
 
 def negative_variance(
-    lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame
+    lines: DataFrame, staged_customers: DataFrame, staged_products: DataFrame
 ) -> DataFrame:
     """Of the :func:`line_exceptions`, those sold below contract price, banded by the loss."""
     losses = lines.where("negative_variance = 1")
-    losses = lookup(losses, dim_customer.select("customer_key", "customer_name"), "customer_key")
-    losses = lookup(losses, dim_product.select("product_key", "item_description"), "product_key")
+    losses = _with_name(losses, staged_customers, "customer_id", "customer_name")
+    losses = _with_name(losses, staged_products, "item_id", "item_description")
     return losses.select(
         "exception_type",
         "severity",
@@ -168,7 +172,7 @@ def negative_freight_margin(loads: DataFrame) -> DataFrame:
 
 
 def missing_mappings(
-    staged_products: DataFrame, order_lines: DataFrame, dim_customer: DataFrame
+    staged_products: DataFrame, order_lines: DataFrame, staged_customers: DataFrame
 ) -> DataFrame:
     """Items without a commodity, and lines, clean or not, for accounts outside the master."""
     items = staged_products.where("missing_commodity = 1").select(
@@ -181,8 +185,7 @@ def missing_mappings(
         ),
         "batch_id",
     )
-    accounts = dim_customer.select(*named(ship_to="customer_id"))
-    lines = without_match(order_lines.where("ship_to IS NOT NULL"), accounts, "ship_to").select(
+    lines = misaddressed_lines(order_lines, staged_customers, "customer_id").select(
         *heading("MISSING_CUSTOMER_MAPPING"),
         *named(entity_id="ship_to", entity_type="'CustomerID'", transaction_context="sales_id"),
         "batch_id",
@@ -190,6 +193,12 @@ def missing_mappings(
     return union_all([items, lines])
 
 
+def misaddressed_lines(order_lines: DataFrame, master: DataFrame, id_column: str) -> DataFrame:
+    """The lines that name a ship-to which is neither in ``master`` nor the default member."""
+    known = master.select(*named(ship_to=id_column)).distinct()
+    return without_match(order_lines.where(f"ship_to <> '{DEFAULT_ID}'"), known, "ship_to")
+
+
 def data_quality(
     staged_lines: DataFrame, staged_loads: DataFrame, staged_prices: DataFrame
 ) -> DataFrame:

@@ -105,29 +105,49 @@ def produce_lines(clean_lines: DataFrame, staged_products: DataFrame) -> DataFra
     )
 
 
-def with_customer(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Add the customer's key, HQ and status. The master decides, not the HQ named on the order."""
-    return with_member(
-        lines, dim_customer, "customer_id", "customer_key", "customer_hq_id", "status_code"
-    )
+def with_customer(lines: DataFrame, staged_customers: DataFrame) -> DataFrame:
+    """Add the customer's HQ and status. The master decides, not what the order says."""
+    best = staged_customers.where("dedup_rank = 1")
+    customers = best.select("customer_id", "customer_hq_id", *named(status_code="customer_status"))
+    return lookup(lines, customers, "customer_id")
 
 
-def with_product(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Add the item's key and commodity."""
-    return with_member(lines, dim_product, "item_id", "product_key", "commodity_id")
+def with_commodity(lines: DataFrame, staged_products: DataFrame) -> DataFrame:
+    """Add the item's commodity."""
+    best = staged_products.where("dedup_rank = 1")
+    return lookup(lines, best.select("item_id", "commodity_id"), "item_id")
 
 
-def sales_fact(
-    lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, staged_prices: DataFrame
-) -> DataFrame:
-    """One row per produce line, compared with the sheet price for its HQ and commodity."""
+def with_sheet_price(lines: DataFrame, staged_prices: DataFrame) -> DataFrame:
+    """Compare each line with the contract sheet's price for its HQ and commodity, if it has one."""
     prices = staged_prices.where("is_clean = 1").select(
         *_SHEET_SCOPE, "contract_price_key", "contract_fob"
     )
-    keyed = with_product(with_customer(lines, dim_customer), dim_product)
     variance = total_variance("actual_fob", "contract_fob", "qty")
-    return lookup(keyed, prices, _SHEET_SCOPE).select(
-        *named(line_key=joined_key(*LINE_KEY)),
+    return lookup(lines, prices, _SHEET_SCOPE).select(
+        "*",
+        *named(
+            line_key=joined_key(*LINE_KEY),
+            ship_date_key=date_key("ship_date"),
+            match_tier=f"IF(contract_fob IS NULL, '{NO_MATCH}', '{HQ_COMMODITY.label}')",
+            variance_per_case="actual_fob - contract_fob",
+            total_variance=variance,
+            excess_sales_profit=variance,
+        ),
+        *flags(no_match="contract_fob IS NULL", negative_variance="actual_fob < contract_fob"),
+    )
+
+
+def sales_fact(
+    lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, staged_prices: DataFrame
+) -> DataFrame:
+    """One row per produce line, with its dimension keys and its variance from the sheet price."""
+    lines = with_member(
+        lines, dim_customer, "customer_id", "customer_key", "customer_hq_id", "status_code"
+    )
+    lines = with_member(lines, dim_product, "item_id", "product_key", "commodity_id")
+    return with_sheet_price(lines, staged_prices).select(
+        "line_key",
         *LINE_KEY,
         "customer_key",
         "customer_id",
@@ -135,19 +155,18 @@ def sales_fact(
         "status_code",
         "product_key",
         "commodity_id",
-        *named(ship_date_key=date_key("ship_date")),
+        "ship_date_key",
         "ship_date",
         "qty",
         "actual_fob",
         "revenue",
         "contract_price_key",
         "contract_fob",
-        *named(
-            match_tier=f"IF(contract_fob IS NULL, '{NO_MATCH}', '{HQ_COMMODITY.label}')",
-            variance_per_case="actual_fob - contract_fob",
-            total_variance=variance,
-            excess_sales_profit=variance,
-        ),
-        *flags(no_match="contract_fob IS NULL", negative_variance="actual_fob < contract_fob"),
+        "match_tier",
+        "variance_per_case",
+        "total_variance",
+        "excess_sales_profit",
+        "no_match",
+        "negative_variance",
         "batch_id",
     )

@@ -16,6 +16,8 @@ from coldlane.warehouse.policy import Policy
 
 Definition = Callable[["Warehouse"], DataFrame]
 
+_SALES_FACT_MASTERS = ("dim_customer", "product_keys", "stg_contract_pricing")
+
 
 def table(define: Definition) -> property:
     """Make a method a table of the warehouse, worked out on first use and then remembered."""
@@ -74,6 +76,10 @@ class Warehouse:
         """The table of that name."""
         return getattr(self, name)
 
+    def get_all(self, *names: str) -> list[DataFrame]:
+        """Several tables, derived side by side, since numbering a dimension already runs jobs."""
+        return concurrently(self.spark, self.get, names)
+
     def attach(self, name: str, read: Callable[[], DataFrame]) -> None:
         """From now on, get the table from ``read`` instead of deriving it."""
         self._stored[name] = read
@@ -94,17 +100,18 @@ class Warehouse:
         return self
 
     def sales_fact_of(self, clean_lines: DataFrame) -> DataFrame:
-        """The sales fact of any lines, such as newly arrived ones, by this warehouse's masters."""
-        return facts.sales_fact(
-            facts.produce_lines(clean_lines, self.stg_product_master),
-            self.dim_customer,
-            self.product_keys,
-            self.stg_contract_pricing,
-        )
+        """The sales fact of other lines, such as new arrivals, by this warehouse's masters."""
+        lines = facts.produce_lines(clean_lines, self.stg_product_master)
+        return facts.sales_fact(lines, *self.get_all(*_SALES_FACT_MASTERS))
+
+    def priced_lines_of(self, clean_lines: DataFrame) -> DataFrame:
+        """Like :meth:`sales_fact_of`, without dimension keys."""
+        return facts.with_sheet_price(self._described(clean_lines), self.stg_contract_pricing)
 
-    def _reread(self, name: str) -> DataFrame:
-        """A table that the next step reads more than once. A small one is simply derived again."""
-        return self.get(name) if is_small(self.get(name)) else self.share(name).get(name)
+    def _described(self, clean_lines: DataFrame) -> DataFrame:
+        products, customers = self.get_all("stg_product_master", "stg_customer_reference")
+        lines = facts.with_customer(facts.produce_lines(clean_lines, products), customers)
+        return facts.with_commodity(lines, products)
 
     def _resolve(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         with self._locks.setdefault(name, Lock()):
@@ -202,11 +209,13 @@ class Warehouse:
 
     @table
     def fact_load_freight(self):
-        return facts.freight_fact(self._reread("stg_load_freight"), self.dim_carrier)
+        self.share("stg_load_freight")
+        return facts.freight_fact(self.stg_load_freight, self.dim_carrier)
 
     @table
     def freight_fact_with_suspects(self):
-        return facts.freight_fact_with_suspects(self._reread("stg_load_freight"), self.dim_carrier)
+        self.share("stg_load_freight")
+        return facts.freight_fact_with_suspects(self.stg_load_freight, self.dim_carrier)
 
     @lighter_form_of("fact_load_freight")
     def clean_loads(self):
@@ -215,7 +224,9 @@ class Warehouse:
 
     @table
     def fact_contract_price(self):
-        return facts.contract_fact(self.stg_contract_pricing, self.dim_customer, self.dim_commodity)
+        return facts.contract_fact(
+            *self.get_all("stg_contract_pricing", "dim_customer", "dim_commodity")
+        )
 
     @table
     def clean_lines(self):
@@ -229,18 +240,22 @@ class Warehouse:
 
     @lighter_form_of("fact_sales_order_line")
     def commodity_lines(self):
-        """The lines of the sales fact with their product, but no customer or contract."""
-        return facts.with_product(self.produce_lines, self.product_keys)
+        """The lines of the sales fact with just their commodity."""
+        return facts.with_commodity(self.produce_lines, self.stg_product_master)
+
+    @lighter_form_of("fact_sales_order_line")
+    def described_lines(self):
+        """The lines of the sales fact with their commodity, HQ and status."""
+        return self._described(self.clean_lines)
 
     @lighter_form_of("fact_sales_order_line")
-    def keyed_lines(self):
-        """The lines of the sales fact with their customer and product, but no contract."""
-        lines = facts.with_customer(self.produce_lines, self.dim_customer)
-        return facts.with_product(lines, self.product_keys)
+    def priced_lines(self):
+        """The sales fact without its customer and product keys."""
+        return facts.with_sheet_price(*self.get_all("described_lines", "stg_contract_pricing"))
 
     @table
     def fact_sales_order_line(self):
-        return self.sales_fact_of(self.clean_lines)
+        return facts.sales_fact(*self.get_all("produce_lines", *_SALES_FACT_MASTERS))
 
     # Calculations
 
@@ -272,17 +287,24 @@ class Warehouse:
     # Exceptions
 
     @table
-    def line_exceptions(self):
+    def keyed_line_exceptions(self):
         return exceptions.line_exceptions(self.fact_sales_order_line)
 
+    @lighter_form_of("keyed_line_exceptions")
+    def line_exceptions(self):
+        """The sales facts that raise an exception, without dimension keys."""
+        return exceptions.line_exceptions(self.priced_lines)
+
     @table
     def exc_missing_contract_pricing(self):
-        return exceptions.missing_contract_pricing(self.line_exceptions, self.dim_customer)
+        return exceptions.missing_contract_pricing(
+            self.keyed_line_exceptions, self.stg_customer_reference
+        )
 
     @table
     def exc_negative_fob_variance(self):
         return exceptions.negative_variance(
-            self.line_exceptions, self.dim_customer, self.dim_product
+            self.line_exceptions, self.stg_customer_reference, self.stg_product_master
         )
 
     @table
@@ -292,7 +314,7 @@ class Warehouse:
     @table
     def exc_missing_mappings(self):
         return exceptions.missing_mappings(
-            self.stg_product_master, self.input("order_lines"), self.dim_customer
+            self.stg_product_master, self.input("order_lines"), self.stg_customer_reference
         )
 
     @table
@@ -310,29 +332,24 @@ class Warehouse:
 
     @table
     def exc_master(self):
-        return exceptions.exception_log(
-            self.sales_log_entries,
-            self.exc_negative_freight_margin,
-            self.exc_missing_mappings,
-            self.exc_data_quality,
-        )
+        others = ("exc_negative_freight_margin", "exc_missing_mappings", "exc_data_quality")
+        return exceptions.exception_log(*self.get_all("sales_log_entries", *others))
 
     # Reports
 
     @table
     def rpt_executive_summary(self):
         return reports.executive_summary(
-            self.customer_sales,
-            self.calc_freight_summary,
-            self.calc_load_utilization,
+            *self.get_all("customer_sales", "calc_freight_summary", "calc_load_utilization"),
             self.policy.fiscal_start_month,
         )
 
     @table
     def rpt_fob_variance_detail(self):
-        return reports.variance_detail(
-            self._reread("calc_fob_variance_summary"), self.dim_customer, self.product_hierarchy
-        )
+        months, products = self.get_all("calc_fob_variance_summary", "product_hierarchy")
+        if not is_small(months):
+            months = self.share("calc_fob_variance_summary").calc_fob_variance_summary
+        return reports.variance_detail(months, self.dim_customer, products)
 
     @table
     def rpt_freight_performance(self):
@@ -344,12 +361,12 @@ class Warehouse:
 
     @table
     def rpt_exception_open(self):
-        return reports.open_exception_queue(self._reread("exc_master"))
+        return reports.open_exception_queue(self.share("exc_master").exc_master)
 
     @table
     def rpt_customer_scorecard(self):
         return reports.customer_scorecard(
-            self._reread("calc_customer_performance"),
+            self.share("calc_customer_performance").calc_customer_performance,
             self.sales_log_entries,
             self.policy.recent_months_cross_year,
         )

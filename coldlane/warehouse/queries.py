@@ -182,5 +182,4 @@ def rpt_customer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rpt_load_efficiency_by_shipto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contract-priced lines with their freight cost and their ship-to's truck-fill record."""
-    warehouse = Warehouse.over(spark, data_dir).share("fact_sales_order_line")
-    return warehouse.rpt_load_efficiency_by_shipto
+    return Warehouse.over(spark, data_dir).share("priced_lines").rpt_load_efficiency_by_shipto

@@ -19,7 +19,7 @@ from coldlane.functions.sales import LINE_KEY
 from coldlane.functions.statuses import MASTER_STATUS_CODES, UNKNOWN_STATUS, status_label
 from coldlane.operators.groups import with_group_totals
 from coldlane.operators.joins import lookup
-from coldlane.operators.lineage import shared
+from coldlane.operators.lineage import materialize, shared
 from coldlane.operators.ranking import Ranking, with_ranks
 from coldlane.warehouse.calculations import CUSTOMER, LOAD_COUNTS
 
@@ -198,7 +198,7 @@ def customer_scorecard(
         ),
     )
     return with_ranks(
-        shared(scored),
+        materialize(scored),
         revenue_rank=Ranking(by=["revenue"], descending=True),
         variance_rank=Ranking(by=["variance_or_zero"]),
     ).drop("variance_or_zero")
