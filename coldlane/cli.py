@@ -144,7 +144,7 @@ def _add_run_options(command: argparse.ArgumentParser) -> None:
 
     extent = command.add_mutually_exclusive_group()
     extent.add_argument("--phase", action="append", type=_phase, help="only this name or number")
-    extent.add_argument("--resume", action="store_true", help="go on where the run log ends")
+    extent.add_argument("--resume", action="store_true", help="run the phases that are not current")
 
     add("--show-gates", action="store_true", help="show each layer's check figures once stored")
     add("--translations", help="Parquet table of HQ codes and commodity spellings for the exports")

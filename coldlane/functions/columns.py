@@ -28,6 +28,12 @@ def columns_except(rows: DataFrame, *left_out: str) -> list[str]:
     return [column for column in rows.columns if column not in left_out]
 
 
+def quoted(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def all_present(*columns: str) -> str:
     """The condition that none of the columns is null."""
     return " AND ".join(f"{column} IS NOT NULL" for column in columns)
@@ -35,7 +41,7 @@ def all_present(*columns: str) -> str:
 
 def is_not_one_of(code: str, allowed: tuple[str, ...]) -> str:
     """The condition that ``code`` is null or outside ``allowed``."""
-    listed = ", ".join(f"'{value}'" for value in allowed)
+    listed = ", ".join(map(quoted, allowed))
     return f"({code} IN ({listed})) IS NOT TRUE"
 
 

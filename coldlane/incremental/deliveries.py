@@ -32,6 +32,7 @@ class Deliveries:
 
         The added column ``is_new`` marks the rows just given.
         """
+        filesystem.claim_folder(self.spark, self.root)
         number = self.next_number()
         folder = f"{self.root}/{extract}"
         rows.write.mode("overwrite").parquet(f"{folder}/delivery={number}")

@@ -28,7 +28,7 @@ class MonthlyFreightTable:
     def __init__(self, spark: SparkSession, root: str, policy: Policy | None = None):
         self.spark = spark
         self.folder = f"{root}/summary"
-        self.deliveries = Deliveries(spark, f"{root}/deliveries")
+        self.deliveries = Deliveries(spark, root)
         self.policy = policy or Policy()
 
     def apply(self, name: str, freight_loads: DataFrame, order_lines: DataFrame) -> list[Month]:

@@ -20,7 +20,7 @@ class SalesFactTable:
 
     def __init__(self, spark: SparkSession, root: str):
         self.table = KeyedTable(spark, f"{root}/fact", LINE_KEY)
-        self.instalments = Deliveries(spark, f"{root}/instalments")
+        self.instalments = Deliveries(spark, root)
 
     def apply(self, name: str, order_lines: DataFrame, masters: Warehouse) -> None:
         """Take in an instalment; a name seen before changes nothing.

@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from coldlane.functions.columns import named
+from coldlane.functions.columns import columns_except, named
+from coldlane.operators.concurrency import concurrently
 from coldlane.operators.joins import lookup
 from coldlane.operators.lineage import materialize
 from coldlane.operators.sizing import is_small
@@ -29,6 +30,10 @@ class Ranking(NamedTuple):
         direction = F.desc_nulls_last if self.descending else F.asc_nulls_last
         return [direction(column) for column in self.by]
 
+    def window(self) -> WindowSpec:
+        """The same order as a window, which gives each group to one task."""
+        return Window.partitionBy(*self.within).orderBy(*self.order())
+
 
 def with_sequence_number(rows: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
     """Number the rows 1, 2, 3 without gaps in ascending order of ``by``, which must be unique."""
@@ -49,18 +54,20 @@ def with_ranks(rows: DataFrame, **rankings: Ranking) -> DataFrame:
     again for each rank, so they should be stored or shared. Only the groups of a small input are
     left to a plain window.
     """
+    if is_small(rows) and all(ranking.within for ranking in rankings.values()):
+        return rows.withColumns(
+            {name: F.rank().over(each.window()).cast("long") for name, each in rankings.items()}
+        )
+
+    def rank_values(name: str) -> DataFrame:
+        ranking = rankings[name]
+        values = rows.groupBy(*ranking.within, *ranking.by).agg(*named(_ties="count(*)"))
+        placed = with_weight_before(values, "_earlier", "_ties", ranking.order(), ranking.within)
+        return placed.selectExpr(*ranking.within, *ranking.by, f"_earlier + 1 AS {name}")
+
     ranked = rows
-    for name, ranking in rankings.items():
-        within, order = ranking.within, ranking.order()
-        if within and is_small(rows):
-            rank = F.rank().over(Window.partitionBy(*within).orderBy(*order))
-            ranked = ranked.withColumn(name, rank.cast("long"))
-            continue
-        columns = [*within, *ranking.by]
-        values = rows.groupBy(*columns).agg(*named(_ties="count(*)"))
-        placed = with_weight_before(values, "_earlier", "_ties", order, within)
-        ranks = placed.selectExpr(*columns, f"_earlier + 1 AS {name}")
-        ranked = lookup(ranked, ranks, columns, match_nulls=True)
+    for ranks in concurrently(rows.sparkSession, rank_values, rankings):
+        ranked = lookup(ranked, ranks, columns_except(ranks, *rankings), match_nulls=True)
     return ranked
 
 

@@ -14,6 +14,7 @@ from coldlane.plans.run_log import FAIL, PASS, STARTED, RunLog
 from coldlane.quality import gates
 from coldlane.quality.measures import control_totals
 from coldlane.quality.reconciliation import reconcile
+from coldlane.sources import filesystem
 from coldlane.sources.inputs import empty_table
 from coldlane.sources.raw_layer import RawSource, Wave
 from coldlane.sources.store import TableStore
@@ -54,11 +55,11 @@ class WarehouseRun:
         self.store = store
         self.policy = policy
         self.log = RunLog(store.spark, store.path(LOG_FOLDER))
-        previous = self.log.last_entry()
-        self.attempt = previous.attempt + 1 if previous else 1
+        self.attempt = self.log.last_attempt() + 1
 
     def run(self, phases: Iterable[Phase] = Phase) -> None:
         """Run the given phases, by default all ten. Raises :class:`RunFailed` at a failure."""
+        filesystem.claim_folder(self.store.spark, self.store.root)
         for phase in sorted(phases):
             self.log.append(self.attempt, phase, None, STARTED)
             try:
@@ -67,11 +68,13 @@ class WarehouseRun:
                 raise RunFailed(phase) from error
 
     def unfinished_phases(self) -> list[Phase]:
-        """The phases from where the log ends; all of them for an empty log."""
-        last = self.log.last_entry()
-        if last is None:
-            return list(Phase)
-        finished = last.phase if last.step is None and last.status == PASS else last.phase - 1
+        """The phases from the first that has not passed since it or an earlier one last started."""
+        finished = 0
+        for phase, status in self.log.phase_history():
+            if status == STARTED:
+                finished = min(finished, phase - 1)
+            elif status == PASS and finished == phase - 1:
+                finished = phase
         return [phase for phase in Phase if phase > finished]
 
     def warehouse(self, before: Phase = Phase.RECONCILIATION) -> Warehouse:
@@ -124,6 +127,10 @@ class WarehouseRun:
 
     def _waves(self, phase: Phase) -> list[Wave]:
         warehouse = self.warehouse(before=phase)
+
+        def wave_of(tables: Iterable[str], folder: str = "") -> Wave:
+            return {folder + name: partial(warehouse.get, name) for name in tables}
+
         match phase:
             case Phase.CREATE:
                 spark, schemas = self.store.spark, self.source.schemas()
@@ -133,12 +140,9 @@ class WarehouseRun:
             case Phase.RECONCILIATION:
                 return [{RECONCILIATION_TABLE: partial(reconcile, warehouse)}]
             case Phase.EXPORT:
-                reports = tables_of(Phase.REPORTS)
-                return [{f"{EXPORT_FOLDER}/{r}": partial(warehouse.get, r) for r in reports}]
+                return [wave_of(tables_of(Phase.REPORTS), folder=f"{EXPORT_FOLDER}/")]
             case _:
-                return [
-                    {name: partial(warehouse.get, name) for name in wave} for wave in LAYERS[phase]
-                ]
+                return [wave_of(tables) for tables in LAYERS[phase]]
 
     def _store_table(self, phase: Phase, wave: Wave, name: str) -> int:
         return self._logged(phase, name, lambda: self.store.write(name, wave[name]()).count())

@@ -4,14 +4,14 @@ import json
 from datetime import UTC, datetime
 from threading import Lock
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from coldlane.sources import filesystem
 
 STARTED, PASS, FAIL = "STARTED", "PASS", "FAIL"
 
 _SCHEMA = (
-    "attempt int, phase int, step string, status string, row_count bigint, error string,"
+    "entry int, attempt int, phase int, step string, status string, row_count bigint, error string,"
     " logged_at timestamp"
 )
 
@@ -48,9 +48,10 @@ class RunLog:
             "logged_at": datetime.now(UTC).isoformat(),
         }
         with self._lock:
-            path = f"{self.folder}/{self._entries + 1:09d}.json"
-            filesystem.create_text_file(self.spark, path, json.dumps(entry) + "\n")
-            self._entries += 1
+            number = self._entries + 1
+            text = json.dumps({"entry": number, **entry})
+            filesystem.create_text_file(self.spark, f"{self.folder}/{number:09d}.json", f"{text}\n")
+            self._entries = number
 
     def read(self) -> DataFrame:
         """All entries."""
@@ -61,12 +62,19 @@ class RunLog:
         ended = self.read().where(f"step IS NULL AND status <> '{STARTED}'")
         return ended.select("attempt", "phase", "status", "row_count")
 
-    def last_entry(self) -> Row | None:
-        """The latest entry, if there is one."""
+    def phase_history(self) -> list[tuple[int, str]]:
+        """The start and the end of every phase, as its number and status, oldest first."""
+        if not self._files():
+            return []
+        entries = self.read().where("step IS NULL").select("entry", "phase", "status").collect()
+        return [(phase, status) for _, phase, status in sorted(entries)]
+
+    def last_attempt(self) -> int:
+        """The attempt that wrote the latest entry; 0 for an empty log."""
         files = self._files()
         if not files:
-            return None
-        return self.spark.read.schema(_SCHEMA).json(f"{self.folder}/{files[-1]}").first()
+            return 0
+        return self.spark.read.schema(_SCHEMA).json(f"{self.folder}/{files[-1]}").first().attempt
 
     def _files(self) -> list[str]:
         names = filesystem.list_names(self.spark, self.folder)

@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_OWNER_MARK = "_coldlane"
+_claiming = Lock()
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and ``path`` in its terms."""
@@ -54,6 +58,16 @@ def create_text_file(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def claim_folder(spark: SparkSession, folder: str) -> None:
+    """Mark an empty folder as one whose tables may be replaced. Somebody else's is refused."""
+    with _claiming:
+        if exists(spark, f"{folder}/{_OWNER_MARK}"):
+            return
+        if list_names(spark, folder):
+            raise FileExistsError(f"{folder} holds other data; choose a new or empty folder")
+        make_folder(spark, f"{folder}/{_OWNER_MARK}")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that every executor can reach. It is removed when Spark exits."""
     folder = f"{_shared_root(spark)}/coldlane-{purpose}-{uuid.uuid4().hex}"

@@ -43,10 +43,11 @@ class KeyedTable:
         """Store a revision, in which no key may occur twice.
 
         Args:
-            inserts: Rows whose keys are known not to be in the table. They cost readers nothing.
+            inserts: Rows with keys known to be new, which readers need not check older rows for.
             upserts: Rows that replace the stored row of their key, if there is one.
             deletes: Keys whose stored row is removed, if there is one.
         """
+        filesystem.claim_folder(self.spark, self.root)
         changes = union_all(
             rows.withColumn("_change", F.lit(change))
             for change, rows in (("insert", inserts), ("upsert", upserts), ("delete", deletes))

@@ -19,7 +19,8 @@ class TableStore:
     """Keeps each table as Parquet in ``<root>/<name>``, where any other tool can read it.
 
     The files carry an extra column ``loaded_at``, the same in all tables that one store object
-    writes, which tells an auditor which run a table is from.
+    writes, which tells an auditor which run a table is from. A store writes only into a folder that
+    was empty when a store first wrote there, so a mistyped path cannot cost anybody their data.
     """
 
     def __init__(self, spark: SparkSession, root: str, run_time: datetime | None = None):
@@ -43,6 +44,7 @@ class TableStore:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table with ``rows`` and return it as stored."""
+        filesystem.claim_folder(self.spark, self.root)
         stamped = rows.withColumn(LOADED_AT, F.lit(self.run_time))
         stamped.write.mode("overwrite").parquet(self.path(name))
         self._written_schemas[name] = rows.schema

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldlane.functions.columns import named
+from coldlane.functions.columns import named, quoted
 from coldlane.functions.dates import in_calendar
 from coldlane.functions.decimals import AMOUNT
 from coldlane.functions.freight import freight_loss_band
@@ -81,7 +81,8 @@ def heading(exception_type: str, *attributes: str) -> list[Column]:
 def _of_own_kind(attribute: str) -> Column:
     """An attribute of the kind that each row's ``exception_type`` names."""
     entries = ", ".join(
-        f"{name!r}, {getattr(kind, attribute)!r}" for name, kind in EXCEPTION_KINDS.items()
+        f"{quoted(name)}, {quoted(getattr(kind, attribute))}"
+        for name, kind in EXCEPTION_KINDS.items()
     )
     return F.expr(f"map({entries})[exception_type] AS {attribute}")
 

@@ -230,6 +230,7 @@ class Warehouse:
 
     @table
     def clean_lines(self):
+        """The clean rows of the staged lines, which can be found without staging the dirty ones."""
         if self.is_stored("stg_sales_order_line"):
             return self.stg_sales_order_line.where("is_clean = 1")
         return staging.clean_sales_lines(self.input("order_lines"))
@@ -325,6 +326,7 @@ class Warehouse:
 
     @table
     def sales_log_entries(self):
+        """The log's entries for the two exception tables on sales, which one pass can also find."""
         parts = ("exc_missing_contract_pricing", "exc_negative_fob_variance")
         if all(map(self.is_stored, parts)):
             return exceptions.sales_log_entries(union_all(self.get(name) for name in parts))
@@ -373,4 +375,4 @@ class Warehouse:
 
     @table
     def rpt_load_efficiency_by_shipto(self):
-        return reports.load_efficiency_by_shipto(self.fact_sales_order_line, self.clean_loads)
+        return reports.load_efficiency_by_shipto(self.priced_lines, self.clean_loads)

@@ -1,7 +1,8 @@
 """How source text is read, and the calendar. The odd texts are made up for the tests."""
 
-from datetime import date
-from decimal import Decimal
+import random
+from datetime import date, datetime
+from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow as pa
 import pytest
@@ -76,6 +77,46 @@ def test_times(check):
     check(parsing.parse_day_of_time("value"), expected)
 
 
+def mistyped(*texts: str) -> set[str]:
+    """Each text with up to two characters dropped, replaced or inserted, in many ways."""
+    chance = random.Random(6)
+    variants = set()
+    for text in texts * 1500:
+        for _ in range(chance.randint(1, 2)):
+            place = chance.randrange(len(text) + 1)
+            typo = chance.choice(["", *"0123456789 +-./:eE,\n"])
+            text = text[:place] + typo + text[place + chance.randint(0, 1) :]
+        variants.add(text)
+    return variants
+
+
+def test_mistyped_numbers_read_as_they_do_in_python(check):
+    def read(text):
+        text = text.strip(" ")
+        digits = text[1:] if text.startswith(("+", "-")) else text
+        if not digits.replace(".", "", 1).isdigit():
+            return None
+        number = Decimal(text).quantize(Decimal("0.0001"), ROUND_HALF_UP)
+        return number if abs(number) < 10**6 else None
+
+    texts = mistyped("-12.34565", "999999.9999", "5")
+    check(parsing.parse_number("value", decimals.WEIGHT), {text: read(text) for text in texts})
+
+
+def test_mistyped_times_read_as_they_do_in_python(check):
+    def read(text):
+        text = text.strip(" ")
+        if text.count(" ") != 1 or "\n" in text or text[-3] != ":":
+            return None
+        try:
+            return datetime.strptime(text, "%m/%d/%Y %H:%M").date()
+        except ValueError:
+            return None
+
+    texts = mistyped("2/29/2024 7:03", "12/31/1000 23:59")
+    check(parsing.parse_day_of_time("value"), {text: read(text) for text in texts})
+
+
 def test_serial_dates_go_to_the_nearest_day_and_noon_to_the_even_one(check):
     expected = {
         45000.25: date(2023, 3, 15),

@@ -104,6 +104,24 @@ def test_finished_phases_are_not_rebuilt(resumed):
     assert stamp("raw_load_freight") == stamp("fact_load_freight") < stamp("calc_freight_summary")
 
 
+@pytest.mark.parametrize(
+    ("later_entries", "first_unfinished"),
+    [
+        ([(4, "STARTED")], Phase.DIMENSIONS),
+        ([(4, "STARTED"), (4, "PASS")], Phase.FACTS),
+        ([(4, "STARTED"), (4, "FAIL"), (8, "STARTED"), (8, "PASS")], Phase.DIMENSIONS),
+    ],
+    ids=["killed", "repeated alone", "skipped over"],
+)
+def test_a_phase_begun_again_outdates_the_rest(spark, tmp_path, later_entries, first_unfinished):
+    run = WarehouseRun(MasterFiles(spark, "unused"), TableStore(spark, str(tmp_path)))
+    assert run.unfinished_phases() == list(Phase)
+    whole_run = [(phase, status) for phase in Phase for status in ("STARTED", "PASS")]
+    for phase, status in whole_run + later_entries:
+        run.log.append(1, phase, None, status)
+    assert run.unfinished_phases()[0] is first_unfinished
+
+
 def test_a_phase_needs_the_tables_of_the_ones_before(spark, messy_dir, tmp_path):
     run = WarehouseRun(MasterFiles(spark, messy_dir), TableStore(spark, str(tmp_path)))
     with pytest.raises(RunFailed) as failure:

@@ -48,7 +48,7 @@ def test_a_spreadsheet_export_is_read_by_header_name(spark, tmp_path):
                 ['Beets, 2"\nbunched', "ignored", "", "-$1,062.75", " 007"],
             ]
         )
-    store = TableStore(spark, str(tmp_path))
+    store = TableStore(spark, f"{tmp_path}/store")
     loaded = load_export(store, str(path), "contract_prices", batch_id="week 1")
     assert tuple(loaded.first()) == (
         *(" 007", 'Beets, 2"\nbunched', Decimal("1062.75")),
@@ -126,6 +126,13 @@ def test_stored_files_carry_the_run_time(spark, tmp_path):
     assert stamps.first()[0] == run_time.timestamp()
 
 
+def test_a_store_never_replaces_what_it_did_not_write(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/numbers")
+    with pytest.raises(FileExistsError, match="holds other data"):
+        TableStore(spark, str(tmp_path)).write("numbers", spark.range(1))
+    assert spark.read.parquet(f"{tmp_path}/numbers").count() == 3
+
+
 def test_an_unfinished_table_is_not_read(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.write("numbers", spark.range(3))

@@ -18,6 +18,17 @@ from tests.builders import (
     values,
     warehouse_of,
 )
+from tests.comparison import assert_same_table
+from tests.messy_inputs import messy_tables
+
+
+@pytest.mark.parametrize(
+    "name", ["stg_sales_order_line", "stg_load_freight", "dim_shipto", "fact_sales_order_line"]
+)
+def test_ranks_and_keys_do_not_depend_on_the_order_of_the_input(spark, name):
+    tables = messy_tables(seed=2)
+    backwards = {table: rows[::-1] for table, rows in tables.items()}
+    assert_same_table(*(warehouse_of(spark, **inputs).get(name) for inputs in (tables, backwards)))
 
 
 def test_every_copy_of_a_repeated_line_is_dirty_and_the_complete_one_ranks_first(spark):
