@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coldlane.catalog import QUERIES
 from coldlane.plans.phases import LAYERS, Phase
 from coldlane.plans.run import RunFailed, WarehouseRun
+from coldlane.pricing.dated_warehouse import DatedPricingWarehouse
 from coldlane.session import build_session
 from coldlane.sources.raw_layer import CsvExports, MasterFiles, RawSource
 from coldlane.sources.store import TableStore
@@ -34,6 +35,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     if options.command == "follow" and options.name == "variance_alerts" and not options.masters:
         parser.error("variance_alerts needs --masters")
+    if options.command == "run" and options.dated_pricing and not options.masters:
+        parser.error("--dated-pricing needs --masters")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -46,7 +49,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
         accept_spaced_open_market=options.accept_spaced_open_market,
         recent_months_cross_year=options.recent_months_cross_year,
     )
-    run = WarehouseRun(_raw_source(spark, options), TableStore(spark, options.output), policy)
+    model = DatedPricingWarehouse if options.dated_pricing else Warehouse
+    store = TableStore(spark, options.output)
+    run = WarehouseRun(_raw_source(spark, options), store, policy, model)
     try:
         for phase in run.unfinished_phases() if options.resume else sorted(options.phase or Phase):
             run.run([phase])
@@ -60,7 +65,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _raw_source(spark: SparkSession, options: argparse.Namespace) -> RawSource:
     if options.masters:
-        return MasterFiles(spark, options.masters)
+        return MasterFiles(spark, options.masters, with_dated_contracts=options.dated_pricing)
     return CsvExports(
         spark,
         options.exports,
@@ -150,6 +155,7 @@ def _add_run_options(command: argparse.ArgumentParser) -> None:
     add("--translations", help="Parquet table of HQ codes and commodity spellings for the exports")
     add("--batch-id", help="stamp for exports that have no BatchID column")
     add("--single-line-records", action="store_true", help="no CSV field has a line break")
+    add("--dated-pricing", action="store_true", help="price sales by dated rules, not the sheet")
     add("--fiscal-start-month", type=int, choices=range(1, 13), default=Policy.fiscal_start_month)
     add("--accept-spaced-open-market", action="store_true", help="count 'Open Market' as valid")
     add("--recent-months-cross-year", action="store_true", help="scorecards look back past January")

@@ -50,10 +50,17 @@ class WarehouseRun:
     be run alone or again, and a new process can finish what another one began.
     """
 
-    def __init__(self, source: RawSource, store: TableStore, policy: Policy | None = None):
+    def __init__(
+        self,
+        source: RawSource,
+        store: TableStore,
+        policy: Policy | None = None,
+        model: type[Warehouse] = Warehouse,
+    ):
         self.source = source
         self.store = store
         self.policy = policy
+        self.model = model
         self.log = RunLog(store.spark, store.path(LOG_FOLDER))
         self.attempt = self.log.last_attempt() + 1
 
@@ -79,7 +86,7 @@ class WarehouseRun:
 
     def warehouse(self, before: Phase = Phase.RECONCILIATION) -> Warehouse:
         """The warehouse that reads the layers stored by the phases ``before`` the given one."""
-        warehouse = Warehouse(
+        warehouse = self.model(
             self.store.spark, partial(self.source.read_input, self.store), self.policy
         )
         for phase in LAYERS:

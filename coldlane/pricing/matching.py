@@ -6,6 +6,7 @@ the rules before any line is joined, so a line meets at most one offer per tier.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -21,15 +22,22 @@ OFFER_SCOPE = ("match_tier", "party_id", "product_id")
 def match_any_term(lines: DataFrame, staged_rules: DataFrame) -> DataFrame:
     """Price each line by the best clean rule for it, whenever that rule applied."""
     best = _offers(staged_rules).groupBy(*OFFER_SCOPE).agg(*named(offer="min(offer)"))
-    return _price_lines(lines, shared(best), lookup)
+    return _matches(_with_best_offer(lines, shared(best), lookup))
 
 
 def match_in_force(lines: DataFrame, staged_rules: DataFrame) -> DataFrame:
     """Price each line by the best clean rule whose term covers its ship date."""
-    index = index_timeline(_offer_timeline(staged_rules))
-    return _price_lines(
-        lines, index, lambda rows, offers, scope: lookup_in_force(rows, offers, scope, "ship_date")
-    )
+    return _matches(with_offer_in_force(lines, index_offers(staged_rules)))
+
+
+def index_offers(staged_rules: DataFrame) -> DataFrame:
+    """The best offer of each tier and scope by date, stored for :func:`with_offer_in_force`."""
+    return index_timeline(_offer_timeline(staged_rules))
+
+
+def with_offer_in_force(lines: DataFrame, index: DataFrame) -> DataFrame:
+    """Add the tier, key and price of the best rule in force on each line's ship date."""
+    return _with_best_offer(lines, index, partial(lookup_in_force, day="ship_date"))
 
 
 def price_timeline(staged_rules: DataFrame) -> DataFrame:
@@ -59,29 +67,39 @@ def _offer_timeline(staged_rules: DataFrame) -> DataFrame:
     return lowest_value_timeline(offers, OFFER_SCOPE, "offer", "effective_date", "expiration_date")
 
 
-def _price_lines(
+def _with_best_offer(
     lines: DataFrame,
     offers: DataFrame,
     join: Callable[[DataFrame, DataFrame, list[str]], DataFrame],
 ) -> DataFrame:
-    for tier in TIERS:
-        of_tier = offers.where(f"match_tier = '{tier.label}'").withColumnsRenamed(
-            {"party_id": tier.party, "product_id": tier.product, "offer": f"offer_{tier.number}"}
-        )
-        lines = join(lines, of_tier.drop("match_tier"), [tier.party, tier.product])
-
-    has_offer = {tier: f"WHEN offer_{tier.number} IS NOT NULL THEN" for tier in TIERS}
-    labels = " ".join(f"{arm} '{tier.label}'" for tier, arm in has_offer.items())
-    numbers = " ".join(f"{arm} {tier.number}" for tier, arm in has_offer.items())
-    winner = f"coalesce({', '.join(f'offer_{tier.number}' for tier in TIERS)})"
+    """Join each tier's offer and keep the first one found, in place of any earlier price."""
+    offer_of = {tier: f"offer_{tier.number}" for tier in TIERS}
+    for tier, offer in offer_of.items():
+        of_tier = offers.where(f"match_tier = '{tier.label}'").drop("match_tier")
+        names = {"party_id": tier.party, "product_id": tier.product, "offer": offer}
+        lines = join(lines, of_tier.withColumnsRenamed(names), [tier.party, tier.product])
+
+    arms = {tier: f"WHEN {offer} IS NOT NULL THEN" for tier, offer in offer_of.items()}
+    labels = " ".join(f"{arm} '{tier.label}'" for tier, arm in arms.items())
+    numbers = " ".join(f"{arm} {tier.number}" for tier, arm in arms.items())
+    winner = F.coalesce(*offer_of.values())
+    return lines.withColumns(
+        {
+            "match_tier": F.expr(f"CASE {labels} ELSE '{NO_MATCH}' END"),
+            "tier_number": F.expr(f"CASE {numbers} ELSE {len(TIERS) + 1} END"),
+            "contract_price_key": winner["contract_price_key"],
+            "contract_fob": winner["contract_fob"],
+        }
+    ).drop(*offer_of.values())
+
+
+def _matches(lines: DataFrame) -> DataFrame:
     return lines.select(
         *LINE_KEY,
         "ship_date",
-        *named(
-            match_tier=f"CASE {labels} ELSE '{NO_MATCH}' END",
-            tier_number=f"CASE {numbers} ELSE {len(TIERS) + 1} END",
-            contract_price_key=f"{winner}.contract_price_key",
-            contract_fob=f"{winner}.contract_fob",
-            total_variance=total_variance("actual_fob", f"{winner}.contract_fob", "qty"),
-        ),
+        "match_tier",
+        "tier_number",
+        "contract_price_key",
+        "contract_fob",
+        *named(total_variance=total_variance("actual_fob", "contract_fob", "qty")),
     )

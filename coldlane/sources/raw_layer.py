@@ -27,6 +27,7 @@ RAW_TABLES = {
     "commodity_mapping": "raw_commodity_mapping",
     "non_produce_items": "raw_non_produce_items",
     "code_translations": "raw_code_translations",
+    "dated_contracts": "raw_dated_contract",
 }
 
 _EXPORT_LOADERS = {
@@ -61,15 +62,18 @@ class RawSource(ABC):
 class MasterFiles(RawSource):
     """Parquet transactions and maintained masters, which land unchanged: no row is rejected."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, with_dated_contracts: bool = False):
         self.spark = spark
         self.data_dir = data_dir
+        self.tables = dict(RAW_TABLES)
+        if not with_dated_contracts:
+            del self.tables["dated_contracts"]
 
     def schemas(self):
-        return {table: INPUT_SCHEMAS[name] for name, table in RAW_TABLES.items()}
+        return {table: INPUT_SCHEMAS[name] for name, table in self.tables.items()}
 
     def loads(self, store):
-        return [{table: partial(self._checked, name) for name, table in RAW_TABLES.items()}]
+        return [{table: partial(self._checked, name) for name, table in self.tables.items()}]
 
     def read_input(self, store, name):
         return store.read(RAW_TABLES[name])

@@ -118,18 +118,31 @@ def with_commodity(lines: DataFrame, staged_products: DataFrame) -> DataFrame:
     return lookup(lines, best.select("item_id", "commodity_id"), "item_id")
 
 
+def with_keys(lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Add all that :func:`with_customer` and :func:`with_commodity` do, and the dimension keys."""
+    lines = with_member(
+        lines, dim_customer, "customer_id", "customer_key", "customer_hq_id", "status_code"
+    )
+    return with_member(lines, dim_product, "item_id", "product_key", "commodity_id")
+
+
 def with_sheet_price(lines: DataFrame, staged_prices: DataFrame) -> DataFrame:
-    """Compare each line with the contract sheet's price for its HQ and commodity, if it has one."""
+    """Add the contract sheet's price for each line's HQ and commodity, if it has one."""
     prices = staged_prices.where("is_clean = 1").select(
         *_SHEET_SCOPE, "contract_price_key", "contract_fob"
     )
+    tier = f"IF(contract_fob IS NULL, '{NO_MATCH}', '{HQ_COMMODITY.label}')"
+    return lookup(lines, prices, _SHEET_SCOPE).select("*", *named(match_tier=tier))
+
+
+def with_measures(lines: DataFrame) -> DataFrame:
+    """Add the fact's derived columns, above all the variance, to lines with a contract price."""
     variance = total_variance("actual_fob", "contract_fob", "qty")
-    return lookup(lines, prices, _SHEET_SCOPE).select(
+    return lines.select(
         "*",
         *named(
             line_key=joined_key(*LINE_KEY),
             ship_date_key=date_key("ship_date"),
-            match_tier=f"IF(contract_fob IS NULL, '{NO_MATCH}', '{HQ_COMMODITY.label}')",
             variance_per_case="actual_fob - contract_fob",
             total_variance=variance,
             excess_sales_profit=variance,
@@ -138,15 +151,9 @@ def with_sheet_price(lines: DataFrame, staged_prices: DataFrame) -> DataFrame:
     )
 
 
-def sales_fact(
-    lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, staged_prices: DataFrame
-) -> DataFrame:
-    """One row per produce line, with its dimension keys and its variance from the sheet price."""
-    lines = with_member(
-        lines, dim_customer, "customer_id", "customer_key", "customer_hq_id", "status_code"
-    )
-    lines = with_member(lines, dim_product, "item_id", "product_key", "commodity_id")
-    return with_sheet_price(lines, staged_prices).select(
+def sales_fact(lines: DataFrame) -> DataFrame:
+    """One row per produce line, from lines that have their keys and their contract price."""
+    return with_measures(lines).select(
         "line_key",
         *LINE_KEY,
         "customer_key",

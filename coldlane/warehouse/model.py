@@ -16,8 +16,6 @@ from coldlane.warehouse.policy import Policy
 
 Definition = Callable[["Warehouse"], DataFrame]
 
-_SALES_FACT_MASTERS = ("dim_customer", "product_keys", "stg_contract_pricing")
-
 
 def table(define: Definition) -> property:
     """Make a method a table of the warehouse, worked out on first use and then remembered."""
@@ -99,14 +97,19 @@ class Warehouse:
         concurrently(self.spark, compute, [name for name in names if not self.is_stored(name)])
         return self
 
+    def with_contract(self, lines: DataFrame) -> DataFrame:
+        """Add ``contract_price_key``, ``contract_fob`` and ``match_tier`` to described lines."""
+        return facts.with_sheet_price(lines, self.stg_contract_pricing)
+
     def sales_fact_of(self, clean_lines: DataFrame) -> DataFrame:
-        """The sales fact of other lines, such as new arrivals, by this warehouse's masters."""
+        """The sales fact of any lines, such as new arrivals, by this warehouse's masters."""
         lines = facts.produce_lines(clean_lines, self.stg_product_master)
-        return facts.sales_fact(lines, *self.get_all(*_SALES_FACT_MASTERS))
+        keyed = facts.with_keys(lines, *self.get_all("dim_customer", "product_keys"))
+        return facts.sales_fact(self.with_contract(keyed))
 
     def priced_lines_of(self, clean_lines: DataFrame) -> DataFrame:
         """Like :meth:`sales_fact_of`, without dimension keys."""
-        return facts.with_sheet_price(self._described(clean_lines), self.stg_contract_pricing)
+        return facts.with_measures(self.with_contract(self._described(clean_lines)))
 
     def _described(self, clean_lines: DataFrame) -> DataFrame:
         products, customers = self.get_all("stg_product_master", "stg_customer_reference")
@@ -252,11 +255,12 @@ class Warehouse:
     @lighter_form_of("fact_sales_order_line")
     def priced_lines(self):
         """The sales fact without its customer and product keys."""
-        return facts.with_sheet_price(*self.get_all("described_lines", "stg_contract_pricing"))
+        return self.priced_lines_of(self.clean_lines)
 
     @table
     def fact_sales_order_line(self):
-        return facts.sales_fact(*self.get_all("produce_lines", *_SALES_FACT_MASTERS))
+        clean_lines, *_ = self.get_all("clean_lines", "dim_customer", "product_keys")
+        return self.sales_fact_of(clean_lines)
 
     # Calculations
 

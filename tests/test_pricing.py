@@ -4,8 +4,11 @@ from datetime import date, timedelta
 
 from coldlane import TableStore
 from coldlane.pricing import dated_rules, matching
+from coldlane.pricing.dated_warehouse import DatedPricingWarehouse
 from coldlane.pricing.overlaps import overlapping_rules
+from coldlane.sql_specs import SqlSpecs
 from tests.builders import line, rule, table, values, warehouse_of
+from tests.comparison import assert_same_table, run_sql
 
 
 def staged(spark, **changes_by_key):
@@ -57,6 +60,14 @@ def test_the_most_specific_tier_wins_then_the_lowest_price_then_the_lowest_key(s
     assert values(matching.match_any_term(sales, rules), "contract_price_key") == ["own"] * 5
 
 
+def test_a_warehouse_priced_by_dated_rules_matches_their_sql(spark, messy_dir):
+    expected = run_sql(SqlSpecs().standalone("contract_match_dated"), messy_dir)
+    expected = expected.drop_columns("tier_number")
+    sales = DatedPricingWarehouse.over(spark, messy_dir).fact_sales_order_line
+    assert sales.dtypes == warehouse_of(spark).fact_sales_order_line.dtypes
+    assert_same_table(sales.select(*expected.column_names), expected)
+
+
 def test_a_cheaper_rule_interrupts_the_timeline_and_a_dearer_one_does_not(spark):
     rules = staged(
         spark,

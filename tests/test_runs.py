@@ -172,6 +172,15 @@ def test_the_command_line_builds_named_phases_from_csv_exports(spark, tmp_path):
     ]
 
 
+def test_a_run_can_price_its_sales_by_dated_rules(spark, tmp_path):
+    own_price = builders.rule(customer_id="C1", item_id="P1", contract_fob_price="23")
+    inputs = builders.write_inputs(tmp_path / "in", dated_contracts=[own_price])
+    command = ["run", "--masters", inputs, "--output", f"{tmp_path}/out", "--dated-pricing"]
+    assert cli.main([*command, *(f"--phase={phase}" for phase in range(1, 7))]) == 0
+    months = TableStore(spark, f"{tmp_path}/out").read("calc_customer_performance")
+    assert values(months, "total_variance", "combined_margin") == [(-30, 170.0)]
+
+
 def test_the_command_line_lists_and_answers_queries(spark, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert "rpt_executive_summary" in capsys.readouterr().out
