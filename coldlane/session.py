@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Stores the facts a third smaller than the default codec does, for a few percent more CPU.
+    "spark.sql.parquet.compression.codec": "zstd",
     # Hot keys in joins are left to adaptive execution to split.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
