@@ -1,5 +1,6 @@
 """Joining many rows to a keyed table when one key may be very common among them."""
 
+import zlib
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -22,23 +23,35 @@ def lookup(
     """Join ``table`` to ``rows`` on equally named keys and, optionally, a further condition.
 
     A small table is broadcast. Any other is joined by a shuffle whose hot partitions adaptive
-    execution splits. It splits only joins that read straight from two shuffles and whose
-    partitioning nothing reuses, which rules out the usual join to an aggregate on the same key.
-    Comparing the keys null-safely gives the join shuffles of its own, so it always qualifies.
+    execution splits.
     """
     keys = [on] if isinstance(on, str) else list(on)
     aliases = {key: f"_lookup_{key}" for key in keys}
-    small = is_small(table)
-    if not match_nulls and not small:
-        table = table.where(all_present(*keys))
-    table = table.withColumnsRenamed(aliases)
-
-    equals = "=" if small and not match_nulls else "<=>"
-    conditions = [f"{key} {equals} {alias}" for key, alias in aliases.items()]
+    if is_small(table):
+        equals = "<=>" if match_nulls else "="
+        conditions = [f"{key} {equals} {alias}" for key, alias in aliases.items()]
+        table = F.broadcast(table)
+    else:
+        conditions = _splittable_equality(aliases, table)
+        table = table if match_nulls else table.where(all_present(*keys))
     if where:
         conditions.append(f"({where})")
-    condition = F.expr(" AND ".join(conditions))
-    return rows.join(F.broadcast(table) if small else table, condition, how).drop(*aliases.values())
+    joined = rows.join(table.withColumnsRenamed(aliases), F.expr(" AND ".join(conditions)), how)
+    return joined.drop(*aliases.values())
+
+
+def _splittable_equality(aliases: dict[str, str], table: DataFrame) -> list[str]:
+    """Null-safe equality of the keys, stated so that the join gets two shuffles of its own.
+
+    Adaptive execution splits only joins that read straight from two shuffles and whose partitioning
+    nothing reuses. That rules out a plain join next to an aggregate or another join on the same
+    key. The null-safe form sets this join apart from aggregates; the last condition, which the
+    others imply, has a number in it that sets it apart from lookups into other tables.
+    """
+    tag = zlib.crc32(" ".join(table.columns).encode())
+    key, alias = next(iter(aliases.items()))
+    tagged = f"IF({key} IS NULL, {tag}, 0) = IF({alias} IS NULL, {tag}, 0)"
+    return [*(f"{key} <=> {alias}" for key, alias in aliases.items()), tagged]
 
 
 def without_match(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:

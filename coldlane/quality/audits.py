@@ -97,8 +97,9 @@ def conflicting_sheet_prices(staged_prices: DataFrame, sales: DataFrame) -> Data
             )
         )
     )
+    applied = sales.withColumnRenamed("contract_fob", "applied_fob")
     priced = (
-        lookup(sales.where("no_match = 0"), repeats, scope, "inner")
+        lookup(applied, repeats, [*scope, "applied_fob"], "inner")
         .groupBy(*scope)
         .agg(*named(lines="count(*)", at_stake="sum((highest_fob - lowest_fob) * qty)"))
     )

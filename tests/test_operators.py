@@ -70,19 +70,30 @@ def test_null_keys_match_only_on_request(any_spark):
     assert values(without_match(rows, table, "key"), "key") == [None, "", "b"]
 
 
-def test_a_hot_key_is_split_even_between_two_aggregates(spark):
+@pytest.fixture
+def mostly_one_key(spark):
+    """Rows of which four in five share a key, in a session that calls a few kilobytes skewed."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    rows = session.range(50_000, numPartitions=8).selectExpr("IF(id % 5 = 0, id, 1) AS key", "id")
-    totals = rows.groupBy("key").count()
+    return session.range(50_000, numPartitions=8).selectExpr("IF(id % 5 = 0, id, 1) AS key", "id")
+
 
-    plan = executed_plan(lookup(rows, totals, "key").groupBy("key").sum("id", "count"))
+def test_a_hot_key_is_split_even_between_two_aggregates(mostly_one_key):
+    totals = mostly_one_key.groupBy("key").count()
+    plan = executed_plan(lookup(mostly_one_key, totals, "key").groupBy("key").sum("id", "count"))
     assert "skew=true" in plan
     assert "Broadcast" not in plan
 
 
+def test_a_hot_key_is_split_in_each_of_two_lookups_in_a_row(mostly_one_key):
+    rows = materialize(mostly_one_key)
+    counts, sums = rows.groupBy("key").count(), rows.groupBy("key").sum("id")
+    plan = executed_plan(lookup(lookup(rows, counts, "key"), sums, "key"))
+    assert plan.count("skew=true") == 2
+
+
 def test_sequence_numbers_follow_code_points_with_null_last(any_spark):
     ids = ["", " a", "B", "a", "é", "ｚ", "😀", *(f"C{number}" for number in range(300))]
     shuffled = [*ids, None]
