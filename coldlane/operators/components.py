@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 
 from coldlane.functions.columns import columns_except, named
 from coldlane.operators.joins import lookup
-from coldlane.operators.lineage import materialize
+from coldlane.operators.lineage import materialize, materialized
 
 
+@materialized
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as two non-null columns ``a`` and ``b``.
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,7 +21,10 @@ def concurrently(
     A failure is raised once the jobs under way have ended; those not yet begun are dropped.
     """
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as threads:
-        jobs = [threads.submit(inheritable_thread_target(spark)(job), name) for name in names]
+        jobs = [
+            threads.submit(copy_context().run, inheritable_thread_target(spark)(job), name)
+            for name in names
+        ]
         wait(jobs, return_when=FIRST_EXCEPTION)
         threads.shutdown(cancel_futures=True)
     return [finished.result() for finished in jobs if not finished.cancelled()]

@@ -1,9 +1,16 @@
 """Computing a frame once, in a way that survives the loss of executors."""
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame
 
 from coldlane.operators.sizing import is_small
-from coldlane.sources.filesystem import scratch_folder
+from coldlane.session import overridden
+from coldlane.sources.filesystem import scratch_folder, scratch_scope
+
+# Once a result is on disk, the shuffles that led to it only fill the executors' own disks.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -12,12 +19,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, Parquet outlives executors, cuts the plan, has a known size and lets each
     later reader scan only its own columns.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
 def shared(rows: DataFrame) -> DataFrame:
     """Prepare ``rows`` for several readers. Small inputs are cheaper to compute again."""
     return rows if is_small(rows) else materialize(rows)
+
+
+def materialized(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job on a frame materialize its result and free the scratch tables it used."""
+
+    @wraps(job)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, "rows")
+        with scratch_scope():
+            return _written(job(rows, *arguments, **options), folder)
+
+    return run
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    with overridden(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(f"{folder}/data")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/data")

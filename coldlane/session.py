@@ -1,4 +1,11 @@
-"""A Spark session with the settings that suit this library. Any other session works too."""
+"""A Spark session with the settings that suit this library.
+
+Any other classic session works too. Spark Connect does not: scratch folders and table versions are
+managed through the Hadoop file system of the session's own JVM.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,3 +39,20 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, unless ``settings`` says otherwise."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("coldlane").config(map=chosen).getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Give some of the session's settings other values for the length of the block."""
+    current = {name: spark.conf.get(name, None) for name in settings}
+    changed = {name: value for name, value in current.items() if value != settings[name]}
+    for name in changed:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name, value in changed.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -2,6 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import cache
 from threading import Lock
 
 from pyspark.sql import SparkSession
@@ -10,6 +14,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _OWNER_MARK = "_coldlane"
 _claiming = Lock()
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -69,14 +74,28 @@ def claim_folder(spark: SparkSession, folder: str) -> None:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder that every executor can reach. It is removed when Spark exits."""
+    """Make a new folder that every executor can reach.
+
+    It is removed at the end of the enclosing ``scratch_scope``, or else when Spark exits.
+    """
     folder = f"{_shared_root(spark)}/coldlane-{purpose}-{uuid.uuid4().hex}"
     filesystem, location = _locate(spark, folder)
     filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
+    if (scope := _scope.get()) is None:
+        filesystem.deleteOnExit(location)
+    else:
+        scope.callback(filesystem.delete, location, True)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, however it ends."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
 def _shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may go without naming one."""
     context = spark.sparkContext
@@ -85,5 +104,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="coldlane-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="coldlane-")
