@@ -97,7 +97,8 @@ def _weight_of_earlier_slices(sliced: DataFrame, weight: str) -> Column:
     """For each row, the total weight of the slices before its own. Fetches a number per slice."""
     totals = dict(sliced.groupBy("_slice").agg(F.expr(f"sum({weight})")).collect())
     in_order = (totals.get(number, 0) for number in range(max(totals, default=0)))
-    offsets = ", ".join(f"{offset}L" for offset in accumulate(in_order, initial=0))
+    suffix = "D" if any(isinstance(total, float) for total in totals.values()) else "L"
+    offsets = ", ".join(f"{offset}{suffix}" for offset in accumulate(in_order, initial=0))
     return F.expr(f"array({offsets})[_slice]")
 
 
