@@ -45,7 +45,8 @@ def read_export(
 
     Columns are found by their header, in any order and among any others. Nothing is inferred, so
     ids keep their leading zeros. Empty text becomes null. A missing column, a file with another
-    header than the rest, or a numeric field that is no number fails the read.
+    header than the rest, or a numeric field that is no number fails the read, whichever rows and
+    columns are used afterwards.
 
     Args:
         batch_id: The stamp for an export that has no batch column of its own.
@@ -105,7 +106,8 @@ def _text_schema(headers: list[str]) -> StructType:
 def _as_input(text: DataFrame, name: str) -> DataFrame:
     schema = INPUT_SCHEMAS[name]
     typed = named(**{field.name: _typed(field) for field in schema})
-    return blank_to_null(text.toDF(*schema.names)).select(*typed)
+    # No filter or projection is pushed below a generator, so every field of every row is checked.
+    return blank_to_null(text.toDF(*schema.names)).select(F.inline(F.array(F.struct(*typed))))
 
 
 def _typed(field: StructField) -> str | Column:
