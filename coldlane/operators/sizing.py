@@ -4,24 +4,36 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from coldlane.sources.filesystem import parquet_row_count
+
 # However far a session raises its broadcast threshold, a compressed table beyond this is not small.
 _MAX_SMALL_BYTES = 16 * 2**20
+# Parquet packs regular values into less than a byte each, so rows need a limit of their own.
+_MAX_SMALL_ROWS = 1_000_000
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether every table that ``rows`` reads is within Spark's broadcast threshold.
+    """Whether each table that ``rows`` reads is within the broadcast threshold, and has few rows.
 
     Spark's own estimate multiplies sizes at each join, so it takes a dimension made of three tiny
-    tables for a huge one. The sizes of the files themselves bound any frame that does not multiply
-    its input rows, and cost no job to find. An input of unknown size is never small, and setting
-    ``spark.sql.autoBroadcastJoinThreshold`` to -1 makes nothing small.
+    tables for a huge one. The sizes and footers of the files themselves bound any frame that does
+    not multiply its input rows, and cost no job to read. An input of unknown size is never small,
+    and setting ``spark.sql.autoBroadcastJoinThreshold`` to -1 makes nothing small.
     """
-    threshold = min(rows.sparkSession._jconf.autoBroadcastJoinThreshold(), _MAX_SMALL_BYTES)
+    spark = rows.sparkSession
+    threshold = min(spark._jconf.autoBroadcastJoinThreshold(), _MAX_SMALL_BYTES)
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(
-        int(str(inputs.apply(position).stats().sizeInBytes())) <= threshold
-        for position in range(inputs.size())
-    )
+    sizes = (int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
+    if any(size > threshold for size in sizes):
+        return False
+    files = {path for n in range(inputs.size()) for path in _parquet_files(inputs.apply(n))}
+    return sum(parquet_row_count(spark, path) for path in files) <= _MAX_SMALL_ROWS
+
+
+def _parquet_files(table) -> list[str]:
+    if table.nodeName() != "LogicalRelation" or table.relation().toString() != "parquet":
+        return []
+    return list(table.relation().inputFiles())
 
 
 def shuffle_early(rows: DataFrame, key: Sequence[str]) -> DataFrame:

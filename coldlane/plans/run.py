@@ -124,9 +124,10 @@ class WarehouseRun:
 
     def _run_phase(self, phase: Phase) -> int:
         stored_rows = 0
-        for wave in self._waves(phase):
-            step = partial(self._store_table, phase, wave)
-            stored_rows += sum(concurrently(self.store.spark, step, wave))
+        with filesystem.scratch_scope():
+            for wave in self._waves(phase):
+                step = partial(self._store_table, phase, wave)
+                stored_rows += sum(concurrently(self.store.spark, step, wave))
         if phase is Phase.RECONCILIATION:
             for check in self.store.read(RECONCILIATION_TABLE).where("status <> 'PASS'").collect():
                 log.warning("reconciliation check %s needs investigating", check.check_name)
@@ -141,7 +142,9 @@ class WarehouseRun:
         match phase:
             case Phase.CREATE:
                 spark, schemas = self.store.spark, self.source.schemas()
-                return [{name: partial(empty_table, spark, schemas[name]) for name in schemas}]
+                # A table that the load will replace keeps its rows until that has succeeded.
+                blank = [t for t in schemas if t in self.source.unloaded or not self.store.has(t)]
+                return [{name: partial(empty_table, spark, schemas[name]) for name in blank}]
             case Phase.LOAD:
                 return self.source.loads(self.store)
             case Phase.RECONCILIATION:

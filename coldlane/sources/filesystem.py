@@ -42,6 +42,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def parquet_row_count(spark: SparkSession, path: str) -> int:
+    """The number of rows that the footer of one Parquet file states."""
+    path_class, input_class, reader_class = _parquet_classes(spark._jvm)
+    file = input_class.fromPath(path_class(path), spark._jsc.hadoopConfiguration())
+    reader = reader_class.open(file)
+    try:
+        return reader.getRecordCount()
+    finally:
+        reader.close()
+
+
+@cache
+def _parquet_classes(jvm) -> tuple:
+    parquet = jvm.org.apache.parquet.hadoop
+    return jvm.org.apache.hadoop.fs.Path, parquet.util.HadoopInputFile, parquet.ParquetFileReader
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder unless it exists."""
     filesystem, location = _locate(spark, folder)
@@ -63,6 +80,25 @@ def create_text_file(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new path, which must be free."""
+    filesystem, location = _locate(spark, new_path)
+    filesystem.mkdirs(location.getParent())
+    if filesystem.exists(location) or not filesystem.rename(_locate(spark, path)[1], location):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new path to write to. Unless the block moves the draft into place, it is removed."""
+    folder = f"{parent}/_draft-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        filesystem, location = _locate(spark, folder)
+        filesystem.delete(location, True)
+
+
 def claim_folder(spark: SparkSession, folder: str) -> None:
     """Mark an empty folder as one whose tables may be replaced. Somebody else's is refused."""
     with _claiming:

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from coldlane.operators.concurrency import concurrently
 from coldlane.operators.lineage import shared
 from coldlane.sources import loaders
 from coldlane.sources.csv_exports import read_export
@@ -46,6 +47,9 @@ Wave = Mapping[str, Callable[[], DataFrame]]
 class RawSource(ABC):
     """A kind of input from which a run can fill the raw layer."""
 
+    # The raw tables for which this kind of input has no rows.
+    unloaded: tuple[str, ...] = ()
+
     @abstractmethod
     def schemas(self) -> Mapping[str, StructType]:
         """The raw tables and their fixed schemas."""
@@ -73,15 +77,13 @@ class MasterFiles(RawSource):
         return {table: INPUT_SCHEMAS[name] for name, table in self.tables.items()}
 
     def loads(self, store):
-        return [{table: partial(self._checked, name) for name, table in self.tables.items()}]
+        concurrently(self.spark, partial(check_input, self.spark, self.data_dir), self.tables)
+        read = partial(read_input, self.spark, self.data_dir)
+        return [{table: partial(read, name) for name, table in self.tables.items()}]
 
     def read_input(self, store, name):
         return store.read(RAW_TABLES[name])
 
-    def _checked(self, name: str) -> DataFrame:
-        check_input(self.spark, self.data_dir, name)
-        return read_input(self.spark, self.data_dir, name)
-
 
 class CsvExports(RawSource):
     """The five CSV exports, each ``<name>.csv`` in ``folder``.
@@ -93,6 +95,8 @@ class CsvExports(RawSource):
         read_options: Passed on to :func:`~coldlane.sources.csv_exports.read_export`.
     """
 
+    unloaded = ("raw_shipto_reference", "raw_commodity_reference")
+
     def __init__(
         self,
         spark: SparkSession,

@@ -1,14 +1,34 @@
 """A folder of named Parquet tables that are replaced whole."""
 
+import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coldlane.functions.dates import CALENDAR_END, CALENDAR_START
 from coldlane.sources import filesystem
 
 LOADED_AT = "loaded_at"
+PART = "part"
+REPLACED_FOLDER = "_replaced"
+
+
+def _month(number: str) -> str:
+    """A month as yyyymm. Those beyond the calendar are typos, and share one partition."""
+    in_calendar = f"{number} BETWEEN {CALENDAR_START:%Y%m} AND {CALENDAR_END:%Y%m}"
+    return f"IF({in_calendar}, {number}, -1)"
+
+
+# The tables that are stored in a folder per month or reader, and the value that names the folder.
+PARTITIONED_BY = {
+    "fact_sales_order_line": _month("ship_date_key DIV 100"),
+    "fact_load_freight": _month("load_date_key DIV 100"),
+    "rpt_fob_variance_detail": _month("calendar_year * 100 + calendar_month"),
+    "rpt_load_efficiency_by_shipto": _month("ship_date_key DIV 100"),
+    "exception_worklists": "recipient",
+}
 
 
 class MissingTable(LookupError):
@@ -21,6 +41,9 @@ class TableStore:
     The files carry an extra column ``loaded_at``, the same in all tables that one store object
     writes, which tells an auditor which run a table is from. A store writes only into a folder that
     was empty when a store first wrote there, so a mistyped path cannot cost anybody their data.
+
+    A new version takes a table's place only once it is complete. The one before it is kept in
+    ``<root>/_replaced``, for going back; a store never removes it.
     """
 
     def __init__(self, spark: SparkSession, root: str, run_time: datetime | None = None):
@@ -43,24 +66,45 @@ class TableStore:
         return filesystem.is_complete(self.spark, self.path(name))
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the table with ``rows`` and return it as stored."""
+        """Replace the table with ``rows`` and return it as stored. A failure leaves it as it was."""
         filesystem.claim_folder(self.spark, self.root)
-        stamped = rows.withColumn(LOADED_AT, F.lit(self.run_time))
-        stamped.write.mode("overwrite").parquet(self.path(name))
+        with filesystem.draft_folder(self.spark, self.root) as draft:
+            stamped = rows.withColumn(LOADED_AT, F.lit(self.run_time))
+            _write_files(stamped, draft, PARTITIONED_BY.get(name.rpartition("/")[2]))
+            if filesystem.exists(self.spark, self.path(name)):
+                until = f"{self.run_time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+                kept_as = self.path(f"{REPLACED_FOLDER}/{name}/until-{until}")
+                filesystem.move(self.spark, self.path(name), kept_as)
+            filesystem.move(self.spark, draft, self.path(name))
         self._written_schemas[name] = rows.schema
         return self.read(name)
 
-    def read(self, name: str) -> DataFrame:
-        """The stored rows without their stamp. Leftovers of a broken write are refused."""
+    def read(self, name: str, part: int | str | None = None) -> DataFrame:
+        """The stored rows without their stamp; with ``part``, only that partition's files."""
         if not self.has(name):
             raise MissingTable(f"no complete table at {self.path(name)}")
+        reader = self.spark.read
         if name in self._written_schemas:
-            return self.spark.read.schema(self._written_schemas[name]).parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name)).drop(LOADED_AT)
+            reader = reader.schema(self._written_schemas[name])
+        rows = reader.parquet(self.path(name))
+        return (rows if part is None else rows.where(F.col(PART) == part)).drop(LOADED_AT, PART)
 
     def register_views(self) -> list[str]:
         """Make each complete table a view of its name, for ad hoc SQL, and return the names."""
-        names = [name for name in filesystem.list_names(self.spark, self.root) if self.has(name)]
+        folders = filesystem.list_names(self.spark, self.root)
+        names = [name for name in folders if not name.startswith("_") and self.has(name)]
         for name in names:
             self.spark.read.parquet(self.path(name)).createOrReplaceTempView(name)
         return names
+
+
+def _write_files(rows: DataFrame, folder: str, part: str | None) -> None:
+    if part is None:
+        rows.write.parquet(folder)
+        return
+    spark = rows.sparkSession
+    by_part = rows.withColumn(PART, F.expr(part)).hint("rebalance", PART)
+    by_part.write.partitionBy(PART).parquet(folder)
+    # Without a row there is no partition, and so no file that would tell a reader the columns.
+    if not any(name.startswith(f"{PART}=") for name in filesystem.list_names(spark, folder)):
+        rows.limit(0).write.parquet(f"{folder}/{PART}=__HIVE_DEFAULT_PARTITION__")

@@ -2,23 +2,25 @@
 
 import csv
 import random
+import re
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
 
-from coldlane import TableStore
+from coldlane import CsvExports, Phase, RunFailed, TableStore, WarehouseRun
 from coldlane.sources import filesystem
 from coldlane.sources.csv_exports import EXPORT_HEADERS, blank_to_null, read_export, write_export
 from coldlane.sources.inputs import SchemaMismatch, check_input, constant_table
 from coldlane.sources.keyed_table import KeyedTable
-from coldlane.sources.raw_layer import load_export, load_legacy_export
+from coldlane.sources.raw_layer import EXPORTS, load_export, load_legacy_export
 from coldlane.sources.schemas import layout
 from coldlane.sources.store import MissingTable
 from coldlane.sources.translations import default_translations
 from tests.builders import legacy_line, line, load, mapping, table, values
 from tests.comparison import assert_same_table
+from tests.plans import plan_of
 
 LOAD_HEADER = EXPORT_HEADERS["freight_loads"]
 
@@ -82,6 +84,31 @@ def test_a_damaged_export_fails_the_load(spark, tmp_path, files, complaint):
     assert not store.has("raw_load_freight")
 
 
+@pytest.mark.parametrize(
+    ("row", "complaint"),
+    [
+        ("S1,,C1,,,P1,,abc,20,20,,,,B1", "qty is not a number"),
+        (",L1,C1,,,P1,,5,20,cheap,,,,B1", "price is not a number"),
+        ("S1,L1,C1,,,P1,,abc,20,20,,,,B1", "qty is not a number"),
+    ],
+)
+def test_a_bad_number_fails_a_reload_even_on_a_rejected_line(any_spark, tmp_path, row, complaint):
+    for name in EXPORTS:
+        (tmp_path / f"{name}.csv").write_text(f"{EXPORT_HEADERS[name]}\n")
+    export = tmp_path / "order_lines.csv"
+    export.write_text(f"{export.read_text()}good,L1,C1,,,P1,,5,20,20,,,,B1\n")
+    store = TableStore(any_spark, f"{tmp_path}/store")
+    load_export(store, str(export), "order_lines")
+
+    export.write_text(f"{export.read_text()}{row}\n")
+    with pytest.raises(Exception, match=complaint):
+        load_export(store, str(export), "order_lines")
+    with pytest.raises(RunFailed) as failure:
+        WarehouseRun(CsvExports(any_spark, str(tmp_path)), store).run([Phase.CREATE, Phase.LOAD])
+    assert complaint in str(failure.value.__cause__)
+    assert values(store.read("raw_sales_order_line"), "sales_id") == ["good"]
+
+
 def test_loading_lines_again_adds_nothing(spark, tmp_path):
     unloadable = [line(load_id=""), line(sales_id=None)]
     lines = [line(), line(), line(fob_post_adj="#N/A", price=7), *unloadable]
@@ -133,6 +160,27 @@ def test_a_store_never_replaces_what_it_did_not_write(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/numbers").count() == 3
 
 
+def test_a_table_can_be_rewritten_from_itself_and_its_last_version_is_kept(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    first = store.write("numbers", spark.range(2))
+    assert values(store.write("numbers", first.selectExpr("id + 5 AS id")), "id") == [5, 6]
+    (replaced,) = tmp_path.glob("_replaced/numbers/*")
+    assert values(spark.read.parquet(str(replaced)), "id") == [0, 1]
+    assert store.register_views() == ["numbers"]
+
+
+def test_a_month_of_a_fact_is_read_from_its_own_folder(spark, tmp_path):
+    name, store = "fact_sales_order_line", TableStore(spark, str(tmp_path))
+    days = spark.sql("SELECT explode(array(20240305, 20240331, 20240401, 15000301)) AS ship_date_key")
+    assert_same_table(store.write(name, days), days)
+    march = store.read(name, part=202403)
+    assert values(march, "ship_date_key") == [20240305, 20240331]
+    assert re.search(r"PartitionFilters: [^]]*= 202403", plan_of(march))
+
+    store.write(name, days.limit(0))
+    assert_same_table(TableStore(spark, str(tmp_path)).read(name), days.limit(0))
+
+
 def test_an_unfinished_table_is_not_read(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.write("numbers", spark.range(3))
