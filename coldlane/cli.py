@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +38,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         parser.error("variance_alerts needs --masters")
     if options.command == "run" and options.dated_pricing and not options.masters:
         parser.error("--dated-pricing needs --masters")
+    if options.command == "query" and options.as_of:
+        if "as_of" not in inspect.signature(QUERIES[options.name]).parameters:
+            parser.error(f"{options.name} takes no --as-of")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -76,7 +80,8 @@ def _raw_source(spark: SparkSession, options: argparse.Namespace) -> RawSource:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:
-    _deliver(QUERIES[options.name](spark, options.data), options.output)
+    dated = {"as_of": options.as_of} if options.as_of else {}
+    _deliver(QUERIES[options.name](spark, options.data, **dated), options.output)
     return 0
 
 
@@ -165,6 +170,7 @@ def _add_query_options(command: argparse.ArgumentParser) -> None:
     add = command.add_argument
     add("name", choices=QUERIES, metavar="NAME", help="one of those shown by 'list'")
     add("--data", required=True, help="folder of the Parquet input tables")
+    add("--as-of", type=date.fromisoformat, help="day on which to judge, for queries that take one")
     add("--output", help="new folder for the result; without one its first rows are shown")
 
 

@@ -7,18 +7,19 @@ of their monthly cases, and one aggregation fits them all.
 
 from dataclasses import dataclass
 from datetime import date
+from statistics import median
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from coldlane.functions.columns import named
-from coldlane.functions.dates import date_literal
+from coldlane.functions.dates import CALENDAR_END, CALENDAR_START, date_literal, in_calendar
 from coldlane.functions.decimals import CASES_TOTAL
 
 # Waves that repeat once and twice a year.
 _HARMONICS = (1, 2)
-# Yearly growth beyond this factor either way says more about the data than about the future.
-_MAX_GROWTH = 2
+# Before trade began or after it ended, a month holds less than this share of the median month.
+_STRAY_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,22 @@ class History:
         if self.first_month.day != 1 or self.months < 12:
             raise ValueError("a history starts on the first of a month and covers 12 or more")
 
+    @classmethod
+    def of_trade(cls, demand: DataFrame, as_of: date = CALENDAR_END) -> "History":
+        """From the first to the last month of trade among those that have ended on ``as_of``.
+
+        A few lines with a stray date, such as samples or a mistyped year, do not stretch it. Trade
+        of less than a year is preceded by months without sales.
+        """
+        ended = f"last_day(month) <= {date_literal(as_of)}"
+        in_time = demand.where(in_calendar("month")).where(ended)
+        totals = dict(in_time.groupBy("month").agg(*named(cases="double(sum(cases))")).collect())
+        floor = _STRAY_SHARE * median(totals.values() or [0])
+        trading = [month for month, cases in totals.items() if cases >= floor] or [CALENDAR_START]
+        first, last = (12 * day.year + day.month - 1 for day in (min(trading), max(trading)))
+        first = min(first, last - 11)
+        return cls(date(first // 12, first % 12 + 1, 1), last - first + 1)
+
     def index_of(self, month: str) -> str:
         """The position of a month, counted from 0 at the start of the history."""
         return f"int(months_between({month}, {date_literal(self.first_month)}))"
@@ -107,10 +124,7 @@ def _monthly_growth(past: DataFrame, history: History) -> DataFrame:
     """Compare all sales with the same months a year earlier, which cancels the seasons."""
     later = "double(sum(IF(t >= 12, cases, NULL)))"
     earlier = f"double(sum(IF(t < {history.months - 12}, cases, NULL)))"
-    yearly = f"coalesce(try_divide({later}, {earlier}), 1)"
-    return past.agg(
-        *named(growth=f"pow(least(greatest({yearly}, 1 / {_MAX_GROWTH}), {_MAX_GROWTH}), 1 / 12)")
-    )
+    return past.agg(*named(growth=f"pow(coalesce(try_divide({later}, {earlier}), 1), 1 / 12)"))
 
 
 def _fit(past: DataFrame, history: History) -> DataFrame:

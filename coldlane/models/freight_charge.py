@@ -1,7 +1,8 @@
 """Estimating what an unbilled delivery should have been charged.
 
 Freight is billed as the carrier's cost times a markup. The model learns the usual markup and how
-each carrier and each warehouse departs from it, as additive effects on its logarithm.
+each carrier and each warehouse departs from it, as additive effects on its logarithm. The fit is
+robust: the further a bill lies outside its carrier's usual spread, the less it weighs.
 """
 
 from datetime import date
@@ -16,8 +17,8 @@ from coldlane.operators.lineage import materialize, shared
 _FACTORS = ("carrier_id", "warehouse")
 # A carrier or warehouse needs this many loads before its own record counts for half.
 _PRIOR_LOADS = 3
-# Markups beyond this factor either way are typing errors and count as if they were at it.
-_MAX_MARKUP = 4
+# A markup counts in full up to this many interquartile ranges from its carrier's median.
+_USUAL_RANGES = 3
 
 
 def estimate_charges(staged_loads: DataFrame, test_from: date) -> DataFrame:
@@ -60,14 +61,20 @@ def estimate_charges(staged_loads: DataFrame, test_from: date) -> DataFrame:
 
 def _summarize_lanes(training: DataFrame) -> DataFrame:
     """All that the model needs, per carrier and warehouse. Decimal sums make the fit repeatable."""
-    bound = f"ln({_MAX_MARKUP})"
-    log_markup = f"least(greatest(ln(charged) - ln(cost), -{bound}), {bound})"
-    return training.groupBy(*_FACTORS).agg(
+    marked = training.select("*", *named(markup="IF(cost > 0, ln(charged) - ln(cost), NULL)"))
+    # Rounded, the markups have too few different values for any carrier to outgrow its task.
+    spreads = marked.groupBy("carrier_id").agg(
+        *named(quartiles="percentile(round(markup, 3), array(0.25, 0.5, 0.75))")
+    )
+    usual = f"({_USUAL_RANGES} * (quartiles[2] - quartiles[0] + 0.001))"
+    weight = f"pow({usual} / greatest(abs(markup - quartiles[1]), {usual}), 2)"
+    weighed = lookup(marked, spreads, "carrier_id", match_nulls=True)
+    return weighed.groupBy(*_FACTORS).agg(
         *named(
             billed_loads="count(*)",
             charges="sum(charged)",
-            costed_loads="count_if(cost > 0)",
-            log_markups=f"sum(IF(cost > 0, CAST({log_markup} AS decimal(18,9)), 0))",
+            costed_loads=f"sum(IF(cost > 0, CAST({weight} AS decimal(18,9)), 0))",
+            log_markups=f"sum(IF(cost > 0, CAST({weight} * markup AS decimal(18,9)), 0))",
         )
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from coldlane.functions.columns import graded, named
 from coldlane.functions.dates import listed_months
 from coldlane.functions.decimals import CASES_TOTAL, ratio
+from coldlane.functions.parsing import normalized, parse_date
 from coldlane.models.demand import History, forecast
 from coldlane.warehouse.dimensions import with_member
 
@@ -13,28 +14,31 @@ from coldlane.warehouse.dimensions import with_member
 COVERAGE_FLOORS = {"Ready": 0.95, "Tight": 0.85, "Short": 0}
 
 
-def plant_as_last_year(demand: DataFrame) -> DataFrame:
-    """The plan of a grower who changes nothing: each month yields what it sold a year before."""
-    return demand.select(
-        "commodity_id", *named(harvest_month="add_months(month, 12)", planned_cases="cases")
-    )
+def stage_plan(planting_plan: DataFrame) -> DataFrame:
+    """The harvests that have a readable month and some cases. Exact copies of a row count once."""
+    harvests = planting_plan.where("planned_cases > 0").distinct()
+    dated = harvests.withColumn("harvest_month", parse_date("harvest_month"))
+    return dated.where("harvest_month IS NOT NULL")
 
 
 def assess_readiness(
     demand: DataFrame, plan: DataFrame, dim_commodity: DataFrame, history: History
 ) -> DataFrame:
-    """One verdict per commodity sold in the history, for its next season after the history.
+    """One verdict per commodity sold in the history, for the next season to start after it.
 
     ``plan`` has ``commodity_id``, ``harvest_month`` and ``planned_cases``, in any number of rows
-    per month. Produce does not keep, so a surplus in one month does not make up for another.
+    per month; its commodities match in any case and padding. Produce does not keep, so a surplus in
+    one month does not make up for another.
     """
-    harvests = plan.groupBy(
-        "commodity_id", *named(forecast_month="trunc(harvest_month, 'MONTH')")
-    ).agg(*named(planned_cases="sum(planned_cases)"))
-    season = _coming_season(forecast(demand, history, horizon=12), dim_commodity)
+    crop = named(crop=normalized("commodity_id"))
+    harvests = plan.groupBy(*crop, *named(forecast_month="trunc(harvest_month, 'MONTH')")).agg(
+        *named(planned_cases="sum(planned_cases)")
+    )
+    two_years = forecast(demand, history, horizon=24)
+    season = _coming_season(two_years, dim_commodity, history).select("*", *crop)
     gap = "greatest(forecast_cases - coalesce(planned_cases, 0), 0)"
     return (
-        season.join(harvests, ["commodity_id", "forecast_month"], "left")
+        season.join(harvests, ["crop", "forecast_month"], "left")
         .select("*", *named(gap=gap))
         .groupBy("commodity_id", "season_source")
         .agg(
@@ -52,36 +56,35 @@ def assess_readiness(
     )
 
 
-def _coming_season(year_ahead: DataFrame, dim_commodity: DataFrame) -> DataFrame:
-    """Each commodity's first unbroken run of peak months; these windows hold twelve rows each.
+def _coming_season(two_years: DataFrame, dim_commodity: DataFrame, history: History) -> DataFrame:
+    """Each commodity's first run of peak months to start, in full; the next year if all are peaks.
 
-    Where the commodity lists no peak months, those forecast at or above its average count.
+    Where the commodity lists no peak months, those forecast at or above next year's average count.
+    These windows hold 24 rows each.
     """
-    whole_year = Window.partitionBy("commodity_id")
-    so_far = whole_year.orderBy("forecast_month")
-    is_peak = (
-        "IF(size(peak_months) > 0, array_contains(peak_months, month(forecast_month)),"
-        " forecast_cases >= least(average_cases, highest_cases))"
-    )
+    own_months = Window.partitionBy("commodity_id")
+    next_year = F.expr("IF(ahead < 12, forecast_cases, NULL)")
+    usual = F.least(F.avg(next_year).over(own_months), F.max(next_year).over(own_months))
+    strong_months = F.collect_set(F.when(next_year >= F.col("usual"), F.month("forecast_month")))
+
+    def is_peak(ahead: str) -> str:
+        return f"array_contains(peaks, month({history.month_at(f'{history.months} + {ahead}')}))"
+
+    def first(condition: str, otherwise: int) -> str:
+        return f"coalesce(get(filter(sequence(0, 11), n -> {condition}), 0), {otherwise})"
+
     return (
-        with_member(
-            year_ahead, dim_commodity, "commodity_id", "commodity_key", "seasonality_window"
-        )
-        .withColumns(
-            {
-                "peak_months": listed_months("seasonality_window"),
-                "average_cases": F.avg("forecast_cases").over(whole_year),
-                "highest_cases": F.max("forecast_cases").over(whole_year),
-            }
-        )
-        .select("*", *named(is_peak=is_peak))
-        .withColumn("months_off_peak", F.expr("count_if(NOT is_peak)").over(so_far))
-        .where("is_peak")
-        .withColumn("months_to_season", F.min("months_off_peak").over(whole_year))
-        .where("months_off_peak = months_to_season")
+        with_member(two_years, dim_commodity, "commodity_id", "commodity_key", "seasonality_window")
+        .withColumn("listed", listed_months("seasonality_window"))
+        .select("*", *named(ahead=f"{history.index_of('forecast_month')} - {history.months}"))
+        .withColumn("usual", usual)
+        .withColumn("strong", strong_months.over(own_months))
+        .select("*", *named(peaks="IF(size(listed) > 0, listed, strong)"))
+        .select("*", *named(opens=first(f"{is_peak('n')} AND NOT {is_peak('n - 1')}", 0)))
+        .where(f"ahead >= opens AND ahead < opens + {first('NOT ' + is_peak('opens + n'), 12)}")
         .select(
             "commodity_id",
-            *named(season_source="IF(size(peak_months) > 0, 'Listed', 'Forecast')"),
+            *named(season_source="IF(size(listed) > 0, 'Listed', 'Forecast')"),
             "forecast_month",
             "forecast_cases",
         )

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coldlane.functions.dates import CALENDAR_END
 from coldlane.models import demand, planting
 from coldlane.models.commodity_classifier import suggest_commodities
 from coldlane.models.freight_charge import estimate_charges
@@ -36,17 +37,10 @@ def forecast_commodity_demand(
     return demand.against_actuals(forecasts, sold)
 
 
-def planting_readiness(
-    spark: SparkSession,
-    data_dir: str,
-    first_month: date = date(2023, 3, 1),
-    history_months: int = 24,
-    plan: DataFrame | None = None,
-) -> DataFrame:
-    """Whether a planting plan covers each commodity's coming season; by default, last year's."""
+def planting_readiness(spark: SparkSession, data_dir: str, as_of: date = CALENDAR_END) -> DataFrame:
+    """Whether the planting plan covers each commodity's next season, by all sales up to ``as_of``."""
     warehouse = Warehouse.over(spark, data_dir)
     sold = materialize(demand.monthly_demand(warehouse.commodity_lines))
-    if plan is None:
-        plan = planting.plant_as_last_year(sold)
-    history = demand.History(first_month, history_months)
+    plan = planting.stage_plan(warehouse.input("planting_plan"))
+    history = demand.History.of_trade(sold, as_of)
     return planting.assess_readiness(sold, plan, warehouse.dim_commodity, history)

@@ -62,4 +62,12 @@ INPUT_SCHEMAS = {
         "commodity_id commodity_name commodity_group commodity_category seasonality_window"
         " active_flag"
     ),
+    "planting_plan": layout(
+        "planting_id commodity_id ranch harvest_month planned_cases",
+        planting_id=LongType(),
+        planned_cases=DecimalType(18, 4),
+    ),
+    "exception_decisions": layout(
+        "decision_id exception_id status note resolver decided_at batch_id", decision_id=LongType()
+    ),
 }

@@ -124,6 +124,18 @@ commodity = _builder(
     seasonality_window="Jun,Jul",
     active_flag="Y",
 )
+harvest = _builder(
+    planting_id=1, commodity_id="Beet", ranch="Home", harvest_month="2024-06-01", planned_cases=100
+)
+decision = _builder(
+    decision_id=1,
+    exception_id="NFM-L1",
+    status="IN_REVIEW",
+    note="Asked the carrier",
+    resolver="pat",
+    decided_at="3/12/2024 9:30",
+    batch_id=BATCH,
+)
 
 BUILDERS = {
     "order_lines": line,
@@ -138,6 +150,8 @@ BUILDERS = {
     "commodity_mapping": mapping,
     "non_produce_items": exclusion,
     "commodity_reference": commodity,
+    "planting_plan": harvest,
+    "exception_decisions": decision,
 }
 
 

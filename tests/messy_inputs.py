@@ -153,8 +153,19 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
                 active_flag=flags,
             ),
         ),
+        "exception_decisions": (
+            600,
+            choices(
+                exception_id=[f"NFM-{load}" for load in LOADS] + ["DQ-INVALID_QUANTITY-S1"] * 20,
+                status=["OPEN", "IN_REVIEW", "SUPPRESSED", "ESCALATED", "RESOLVED", "In Review"],
+                decided_at=["1/5/2024 9:00", "01/05/2024 09:00", "12/31/2023 23:59"] * 9 + BAD_TIMES,
+                resolver=["pat", "sam", "kim"],
+            ),
+        ),
     }
     tables = {name: rows(name, count, make) for name, (count, make) in makers.items()}
+    decisions = enumerate(tables["exception_decisions"])
+    tables["exception_decisions"] = [each | {"decision_id": number} for number, each in decisions]
     tables["code_translations"] = [
         translation(source_text=name.upper(), code_kind=kind, canonical_name=name)
         for kind, names in (("HQ", HQS), ("COMMODITY", CROPS))

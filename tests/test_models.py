@@ -93,6 +93,12 @@ def test_each_carrier_has_its_markup_and_test_charges_teach_nothing(spark):
     assert set(charge_estimates(spark, others).values()) == {None}
 
 
+def test_a_mistyped_bill_hardly_counts_but_a_steep_markup_does(spark):
+    charges = [*range(7900, 8100, 2), 80_000_000, None]
+    loads = [load(load_id=f"L{n}", load_shipping_charged=n and str(n)) for n in charges]
+    assert charge_estimates(spark, loads)["LNone"] == pytest.approx(8000, rel=0.001)
+
+
 @pytest.mark.parametrize(("scale", "allowed"), [(0.001, 1.5), (0.01, 1.0), (0.1, 0.6)])
 def test_forecast_error_against_that_of_the_monthly_mean(spark, sample_dir, scale, allowed):
     months = queries.forecast_commodity_demand(spark, sample_dir(scale)).collect()
@@ -129,6 +135,19 @@ def test_a_growing_wave_is_continued_without_a_look_at_later_months(spark):
     assert rows[0].baseline_cases == pytest.approx(mean(wave[:24]))
 
 
+def test_a_business_that_triples_is_forecast_to_go_on_tripling(spark):
+    cases = [1000 * 3 ** (month / 12) for month in range(36)]
+    forecasts = demand.forecast(sold(spark, Beet=cases[:24]), TWO_YEARS, horizon=12)
+    assert values(forecasts, "forecast_cases") == pytest.approx(cases[24:], rel=1e-6)
+
+
+def test_the_history_follows_the_trade_but_not_stray_dates(spark):
+    sales = sold(spark, Beet=[1, 0, *[100] * 36, *[0] * 20, 2])
+    assert demand.History.of_trade(sales) == demand.History(date(2023, 3, 1), 36)
+    assert demand.History.of_trade(sales, as_of=date(2025, 3, 30)).months == 24
+    assert demand.History.of_trade(sales.limit(0)).months == 12
+
+
 def test_a_single_sale_is_not_taken_for_a_season(spark):
     forecasts = demand.forecast(sold(spark, Beet=[0, 240]), TWO_YEARS, horizon=12)
     assert values(forecasts, "forecast_cases") == pytest.approx([10] * 12)
@@ -140,26 +159,29 @@ def test_a_history_must_cover_a_year():
 
 
 def test_readiness_is_judged_month_by_month_over_the_next_season(spark):
-    seasons = {"Beet": "Jun,Jul", "Leek": "Jun,Jul", "Okra": "Nov,Dec,Jan", "Plum": "all year"}
+    seasons = {"Beet": "Jun,Jul", "Leek": "Jun,Jul", "Okra": "Nov,Dec,Jan,Feb,Mar", "Plum": "any"}
     listed = [commodity(commodity_id=name, seasonality_window=s) for name, s in seasons.items()]
     autumn_peak = [100 + 50 * math.cos((month - 8.5) * math.pi / 6) for month in range(24)]
     sales = sold(spark, Beet=[100] * 24, Leek=[100] * 24, Okra=[100] * 24, Plum=autumn_peak)
     plan = spark.sql(
         """VALUES ('Beet', DATE '2025-06-01', 60), ('Beet', DATE '2025-06-15', 40),
             ('Beet', DATE '2025-07-01', 100), ('Leek', DATE '2025-06-01', 200),
-            ('Okra', DATE '2025-01-01', 90) AS plan(commodity_id, harvest_month, planned_cases)"""
+            ('Okra', DATE '2025-01-01', 999), (' okra', DATE '2025-11-01', 100),
+            ('Okra', DATE '2025-12-01', 100), ('Okra', DATE '2026-01-01', 100),
+            ('Okra', DATE '2026-02-01', 100), ('Okra', DATE '2026-03-01', 50)
+            AS plan(commodity_id, harvest_month, planned_cases)"""
     )
     dim_commodity = warehouse_of(spark, commodity_reference=listed).dim_commodity
     verdicts = planting.assess_readiness(sales, plan, dim_commodity, TWO_YEARS)
     assert values(verdicts, "commodity_id", "season_start", "season_end", "readiness") == [
         ("Beet", date(2025, 6, 1), date(2025, 7, 31), "Ready"),
         ("Leek", date(2025, 6, 1), date(2025, 7, 31), "Short"),
-        ("Okra", date(2025, 1, 1), date(2025, 1, 31), "Tight"),
+        ("Okra", date(2025, 11, 1), date(2026, 3, 31), "Tight"),
         ("Plum", date(2025, 7, 1), date(2025, 12, 31), "Short"),
     ]
 
 
-def test_every_commodity_gets_one_verdict_on_last_years_planting(spark, sample_dir):
+def test_every_commodity_gets_one_verdict_on_the_planting_plan(spark, sample_dir):
     verdicts = queries.planting_readiness(spark, sample_dir(0.01)).collect()
     assert len(verdicts) == len({verdict.commodity_id for verdict in verdicts}) > 0
     assert all(verdict.season_start >= date(2025, 3, 1) for verdict in verdicts)
