@@ -1,10 +1,12 @@
 """Quick looks that use fixed-size sketches instead of shuffling every distinct value."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coldlane.functions.columns import named
 from coldlane.functions.dates import in_calendar
-from coldlane.functions.decimals import PRICE
+from coldlane.operators.joins import lookup
+from coldlane.operators.lineage import materialize
 
 # 2**14 registers give a standard error of 0.8%.
 _LOG_REGISTERS = 14
@@ -41,28 +43,38 @@ def monthly_reach(typed_lines: DataFrame) -> DataFrame:
 def price_quantiles(lines: DataFrame) -> DataFrame:
     """The lowest, low, median, high and highest realized price per commodity and year.
 
-    The sketch holds doubles, which carry any price below a billion exactly.
+    The sketch holds doubles, of which each may stand for a hundred different prices of 18 digits. So
+    a second pass counts the prices behind each estimate, and picks the one at the quantile's rank.
     """
-    shares = ", ".join(map(str, _QUANTILES.values()))
-    sketch = f"percentile_approx(double(actual_fob), array({shares}), {_QUANTILE_ACCURACY})"
-    years = (
+    group = ["commodity_id", "calendar_year"]
+    prices = materialize(
         lines.where("commodity_id IS NOT NULL")
         .where(in_calendar("ship_date"))
-        .groupBy("commodity_id", *named(calendar_year="year(ship_date)"))
-        .agg(
-            *named(
-                line_count="count(*)",
-                min_fob="min(actual_fob)",
-                max_fob="max(actual_fob)",
-                quantiles=sketch,
-            )
-        )
+        .select("commodity_id", *named(calendar_year="year(ship_date)"), "actual_fob")
+    )
+    shares = f"array({', '.join(map(str, _QUANTILES.values()))})"
+    figures = named(
+        line_count="count(*)",
+        min_fob="min(actual_fob)",
+        max_fob="max(actual_fob)",
+        estimates=f"percentile_approx(double(actual_fob), {shares}, {_QUANTILE_ACCURACY})",
+    )
+    exact = [*group, "line_count", "min_fob", "max_fob"]
+    # All prices below an estimate are counted in one row, whose price is null and sorts first.
+    so_far = f"sum(count) OVER (PARTITION BY {', '.join(group)}, position ORDER BY price)"
+    candidates = (
+        lookup(prices, materialize(prices.groupBy(*group).agg(*figures)), group, "inner")
+        .selectExpr("*", "posexplode(estimates) AS (position, estimate)")
+        .where("double(actual_fob) <= estimate")
+        .withColumn("price", F.expr("IF(double(actual_fob) = estimate, actual_fob, NULL)"))
+        .groupBy(*exact, "position", "price")
+        .count()
+        .select("*", *named(reaches=f"{so_far} >= {shares}[position] * line_count"))
     )
     quantiles = {
-        name: f"CASE quantiles[{position}] WHEN double(min_fob) THEN min_fob"
-        f" WHEN double(max_fob) THEN max_fob ELSE CAST(quantiles[{position}] AS {PRICE}) END"
+        name: f"coalesce(min(IF(position = {position} AND reaches, price, NULL)),"
+        f" max(IF(position = {position}, price, NULL)))"
         for position, name in enumerate(_QUANTILES)
     }
-    return years.select(
-        "commodity_id", "calendar_year", "line_count", "min_fob", *named(**quantiles), "max_fob"
-    )
+    picked = candidates.groupBy(*exact).agg(*named(**quantiles))
+    return picked.select(*group, "line_count", "min_fob", *quantiles, "max_fob")

@@ -81,7 +81,8 @@ def conflicting_sheet_prices(staged_prices: DataFrame, sales: DataFrame) -> Data
     """Each HQ and commodity that the contract sheet lists more than once, and what is at stake.
 
     ``exposure`` is how far the variance of its sales would move between its lowest and its highest
-    listed price, which tells a harmless repeat from one to settle today.
+    listed price, which tells a harmless repeat from one to settle today. Sales count even if no
+    listing is usable, since the choice then decides whether they are priced at all.
     """
     scope = ["customer_hq_id", "commodity_id"]
     repeats = (
@@ -97,13 +98,12 @@ def conflicting_sheet_prices(staged_prices: DataFrame, sales: DataFrame) -> Data
             )
         )
     )
-    applied = sales.withColumnRenamed("contract_fob", "applied_fob")
-    priced = (
-        lookup(applied, repeats, [*scope, "applied_fob"], "inner")
+    sold = (
+        lookup(sales.select(*scope, "qty"), repeats, scope, "inner")
         .groupBy(*scope)
         .agg(*named(lines="count(*)", at_stake="sum((highest_fob - lowest_fob) * qty)"))
     )
-    return repeats.join(priced, scope, "left").select(
+    return repeats.join(sold, scope, "left").select(
         *repeats.columns,
         *named(line_count="coalesce(lines, 0)", exposure="coalesce(at_stake, 0)"),
     )

@@ -47,7 +47,8 @@ def incomplete_member_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices that the contract sheet lists more than once, with the money that depends on each."""
     warehouse = Warehouse.over(spark, data_dir)
-    return audits.conflicting_sheet_prices(warehouse.stg_contract_pricing, warehouse.priced_lines)
+    prices, sales = warehouse.get_all("stg_contract_pricing", "described_lines")
+    return audits.conflicting_sheet_prices(prices, sales)
 
 
 def fiscal_calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- HQ and commodity pairs listed more than once, with the sales priced by them.
+-- HQ and commodity pairs listed more than once, with all their sales.
 WITH repeats AS (
     SELECT customer_hq_id, commodity_id, count(*) AS listings, min(contract_fob) AS lowest_fob,
         max(contract_fob) AS highest_fob,
@@ -11,6 +11,5 @@ WITH repeats AS (
 SELECT repeats.*, count(line_key) AS line_count,
     ifnull(sum((highest_fob::DECIMAL(38, 6) - lowest_fob) * qty), 0) AS exposure
 FROM repeats
-LEFT JOIN (SELECT * FROM fact_sales_order_line WHERE no_match = 0)
-    USING (customer_hq_id, commodity_id)
+LEFT JOIN fact_sales_order_line USING (customer_hq_id, commodity_id)
 GROUP BY ALL

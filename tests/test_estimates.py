@@ -67,3 +67,10 @@ def test_quantiles_keep_every_digit_of_extreme_prices(spark):
     lines = [line(sales_id=price, fob_post_adj=price) for price in prices]
     found = estimates.price_quantiles(warehouse_of(spark, order_lines=lines).commodity_lines)
     assert values(found, "p10_fob", "p50_fob", "p90_fob") == [tuple(map(Decimal, prices))]
+
+
+def test_a_median_is_told_from_neighbors_that_share_its_double(spark):
+    prices = ["1", *(f"123456789012.34567{digit}" for digit in (7, 8, 9)), "999999999999"]
+    lines = [line(sales_id=price, fob_post_adj=price) for price in prices]
+    found = estimates.price_quantiles(warehouse_of(spark, order_lines=lines).commodity_lines)
+    assert values(found, "p50_fob") == [Decimal("123456789012.345678")]
