@@ -21,11 +21,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Lets a table of a few megabytes be scanned by more than one or two tasks.
     "spark.sql.files.openCostInBytes": "1m",
-    # The monitors remember every key for good, which outgrows a state store on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Many queries share stages. These let Spark reuse their compiled code instead of evicting it.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -10,11 +10,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from coldlane.session import overridden
 from coldlane.sources import filesystem
 from coldlane.sources.inputs import empty_table
 from coldlane.sources.keyed_table import KeyedTable
 from coldlane.streaming.arrivals import NEVER_SKIP_FILES
 
+# The monitors remember every key for good, which outgrows Spark's default state store on the heap.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream whose output and progress are kept in ``root``, on storage that executors share.
@@ -47,7 +57,9 @@ class StreamJob(ABC):
 
     def _start(self, **trigger) -> StreamingQuery:
         writer = self._writer().option("checkpointLocation", f"{self.root}/progress")
-        return writer.trigger(**trigger).start()
+        on_heap = "HDFSBacked" in self.spark.conf.get(f"{_STATE_STORE}.providerClass")
+        with overridden(self.spark, _STATE_ON_DISK if on_heap else {}):
+            return writer.trigger(**trigger).start()
 
 
 class Feed(StreamJob):

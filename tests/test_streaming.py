@@ -134,3 +134,11 @@ def test_a_load_is_revised_whichever_of_its_sides_arrives(inbox):
         streams = inbox.stream("freight_loads"), inbox.stream("order_lines")
         job = caught_up(monitors.freight_status(*streams, inbox.root))
         assert values(job.read(), "load_rows", "line_rows", "freight_status") == expected
+
+
+def test_state_is_kept_on_disk_even_if_the_session_would_keep_it_on_the_heap(inbox):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    inbox.deliver("order_lines", line())
+    caught_up(monitors.duplicate_lines(inbox.stream("order_lines"), inbox.root))
+    assert list(inbox.folder.glob("job/**/state/**/*.changelog"))
+    assert "HDFSBacked" in inbox.spark.conf.get(setting)
