@@ -17,7 +17,7 @@ _MIN_CROWDED_ROWS = 10_000
 
 
 def with_duplicate_rank(
-    rows: DataFrame, key: Sequence[str], preference: Sequence[Column]
+    rows: DataFrame, key: Sequence[str], preference: Sequence[Column], multiplied: bool = False
 ) -> DataFrame:
     """Add ``duplicate_count`` and ``dedup_rank`` (1, 2, 3) per key; null ids count as equal.
 
@@ -25,11 +25,12 @@ def with_duplicate_rank(
     so the result does not depend on the order of the input.
 
     Ordinary keys take one shuffle into a window. A first pass over the key columns finds keys
-    with so many copies that they would hold up their task, and these are ranked in slices.
+    with so many copies that they would hold up their task, and these are ranked in slices. It is
+    skipped for small inputs, unless a join has ``multiplied`` their rows.
     """
     tie_breakers = [F.asc_nulls_last(column) for column in columns_except(rows, *key)]
     order = [*preference, *tie_breakers]
-    is_crowded = _crowded_keys(rows, key)
+    is_crowded = _crowded_keys(rows, key) if multiplied or not is_small(rows) else None
     if is_crowded is None:
         return _rank_in_window(rows, key, order)
     ordinary = _rank_in_window(rows.where(~is_crowded), key, order)
@@ -38,7 +39,7 @@ def with_duplicate_rank(
 
 def without_repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key no other row has. Crowded keys are aggregated away before the shuffle."""
-    is_crowded = _crowded_keys(rows, key)
+    is_crowded = None if is_small(rows) else _crowded_keys(rows, key)
     ordinary = rows if is_crowded is None else rows.where(~is_crowded)
     counted = ordinary.withColumn("_copies", F.count("*").over(Window.partitionBy(*key)))
     if is_crowded is not None:
@@ -50,8 +51,6 @@ def without_repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def _crowded_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A condition that holds for every crowded key and few others; None if there are none."""
-    if is_small(rows):
-        return None
     buckets = max(shuffle_partitions(rows), _MIN_BUCKETS)
     bucket = F.expr(f"pmod(xxhash64({', '.join(key)}), {buckets})")
     sizes = dict(rows.groupBy(bucket).count().collect())

@@ -15,10 +15,12 @@ from coldlane.functions.columns import named
 from coldlane.functions.dates import CALENDAR_END, CALENDAR_START, date_literal
 from coldlane.operators.joins import lookup, union_all
 from coldlane.operators.lineage import materialize
+from coldlane.operators.sizing import shuffle_partitions
 
 # A block of 2**22 days is longer than the years 1 to 9999, so no range contains one.
 _TOP_LEVEL = 21
 _BLOCK = ("_level", "_block")
+_DAYS_PER_SLICE = 64
 # Timelines are joined on stretches of 2**7 days.
 _STRETCH_LEVEL = 7
 
@@ -26,9 +28,27 @@ _STRETCH_LEVEL = 7
 def join_covering_ranges(
     days: DataFrame, ranges: DataFrame, on: Sequence[str], day: str, first: str, last: str
 ) -> DataFrame:
-    """Pair each row of ``days`` with the rows of ``ranges`` that share its key and cover it."""
+    """Pair each row of ``days`` with the rows of ``ranges`` that share its key and cover it.
+
+    The days of a crowded block are dealt over tasks, and its ranges follow them. Adaptive execution
+    would not do that, since it sees the few bytes that go into a join and not the pairs coming out.
+    """
+    key = [*on, *_BLOCK]
     blocks = _cut_into_blocks(ranges, first, last)
-    return _enclosing_blocks(days, day, str(_TOP_LEVEL)).join(blocks, [*on, *_BLOCK]).drop(*_BLOCK)
+    probes = _enclosing_blocks(days, day, str(_TOP_LEVEL))
+    if days.groupBy(*on).count().where(f"count > {_DAYS_PER_SLICE}").isEmpty():
+        return probes.join(blocks, key).drop(*_BLOCK)
+
+    slices = probes.groupBy(*key).agg(*named(_slices=f"ceil(count(*) / {_DAYS_PER_SLICE})"))
+    crowds = materialize(slices.where("_slices > 1"))
+
+    def dealt(rows: DataFrame, slice_number: str) -> DataFrame:
+        sliced = lookup(rows, crowds, key).select(*rows.columns, *named(_slice=slice_number))
+        return sliced.repartition(shuffle_partitions(rows), *key, "_slice")
+
+    probes = dealt(probes, f"pmod(xxhash64({', '.join(days.columns)}), coalesce(_slices, 1))")
+    blocks = dealt(blocks, "explode(sequence(0, coalesce(_slices, 1) - 1))")
+    return probes.hint("merge").join(blocks, [*key, "_slice"]).drop(*_BLOCK, "_slice")
 
 
 def lowest_value_timeline(
@@ -75,13 +95,17 @@ def lookup_in_force(rows: DataFrame, index: DataFrame, on: Sequence[str], day: s
 
     Ranges are disjoint, so a row is compared with no more entries than its stretch has days.
     """
-    placed = rows.select("*", *named(_stretch=_stretch_of(day)))
     in_force = f"{day} >= valid_from AND {day} <= valid_to"
-    return lookup(placed, index, [*on, "_stretch"], where=in_force).drop(
+    return lookup(with_stretch(rows, day), index, [*on, "_stretch"], where=in_force).drop(
         "_stretch", "valid_from", "valid_to"
     )
 
 
+def with_stretch(rows: DataFrame, day: str) -> DataFrame:
+    """Add ``_stretch``, under which an indexed timeline lists what may be in force on ``day``."""
+    return rows.select("*", *named(_stretch=_stretch_of(day)))
+
+
 def _stretch_of(day: str) -> str:
     """Days beyond the calendar join its first or last stretch, so open-ended ranges stay cheap."""
     start, end = date_literal(CALENDAR_START), date_literal(CALENDAR_END)

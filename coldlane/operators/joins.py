@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from coldlane.functions.columns import all_present
 from coldlane.operators.sizing import is_small
 
+# A filter of 2**26 bits, which is a million rows of 64 at most.
+_FILTER_WORDS = 2**20
+
 
 def lookup(
     rows: DataFrame,
@@ -64,6 +67,22 @@ def with_match(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> Da
     return lookup(rows, table, on, "left_semi")
 
 
+def with_rare_match(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Like :func:`with_match`, where few of very many rows match, as old rows do a new delivery.
+
+    If ``table`` is too large to broadcast, a bitmap of its keys' hashes is broadcast instead, and
+    keeps most rows out of the shuffle. That reads ``table`` twice.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if not is_small(table):
+        hashed = f"xxhash64({', '.join(keys)})"
+        word, bit = f"pmod({hashed} >> 6, {_FILTER_WORDS})", f"shiftleft(1L, int({hashed} & 63))"
+        bitmap = table.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})"))
+        is_set = F.expr(f"{word} = _word AND (_bits & {bit}) <> 0")
+        rows = rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return with_match(rows, table, keys)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda done, more: done.unionByName(more, allowMissingColumns=True), frames)

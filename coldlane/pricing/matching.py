@@ -3,6 +3,9 @@
 A line takes its price from the most specific tier that has a rule for it, and within that tier
 from the cheapest rule, then the one with the lowest key. The winner of each tier is settled among
 the rules before any line is joined, so a line meets at most one offer per tier.
+
+Offers that are few enough to broadcast are joined to the lines tier by tier. Otherwise the tiers are
+resolved for each customer and item that occur together, and the lines are shuffled only once.
 """
 
 from collections.abc import Callable
@@ -11,19 +14,27 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldlane.functions.columns import named
-from coldlane.functions.sales import LINE_KEY, NO_MATCH, TIERS, total_variance
-from coldlane.operators.intervals import index_timeline, lookup_in_force, lowest_value_timeline
-from coldlane.operators.joins import lookup
+from coldlane.functions.columns import columns_except, named
+from coldlane.functions.sales import LINE_KEY, NO_MATCH, TIERS, Tier, total_variance
+from coldlane.operators.intervals import (
+    index_timeline,
+    lookup_in_force,
+    lowest_value_timeline,
+    with_stretch,
+)
+from coldlane.operators.joins import lookup, union_all
 from coldlane.operators.lineage import shared
+from coldlane.operators.sizing import is_small
 
 OFFER_SCOPE = ("match_tier", "party_id", "product_id")
 
 
 def match_any_term(lines: DataFrame, staged_rules: DataFrame) -> DataFrame:
     """Price each line by the best clean rule for it, whenever that rule applied."""
-    best = _offers(staged_rules).groupBy(*OFFER_SCOPE).agg(*named(offer="min(offer)"))
-    return _matches(_with_best_offer(lines, shared(best), lookup))
+    best = shared(_offers(staged_rules).groupBy(*OFFER_SCOPE).agg(*named(offer="min(offer)")))
+    if is_small(best):
+        return _matches(_tier_by_tier(lines, best, lookup))
+    return _matches(_with_winner(_with_candidates(lines, best), "candidates[0]"))
 
 
 def match_in_force(lines: DataFrame, staged_rules: DataFrame) -> DataFrame:
@@ -38,7 +49,11 @@ def index_offers(staged_rules: DataFrame) -> DataFrame:
 
 def with_offer_in_force(lines: DataFrame, index: DataFrame) -> DataFrame:
     """Add the tier, key and price of the best rule in force on each line's ship date."""
-    return _with_best_offer(lines, index, partial(lookup_in_force, day="ship_date"))
+    if is_small(index) or lines.isStreaming:
+        return _tier_by_tier(lines, index, partial(lookup_in_force, day="ship_date"))
+    offered = _with_candidates(with_stretch(lines, "ship_date"), index, "_stretch").drop("_stretch")
+    in_force = "ship_date >= each.valid_from AND ship_date <= each.valid_to"
+    return _with_winner(offered, f"get(filter(candidates, each -> {in_force}), 0)")
 
 
 def price_timeline(staged_rules: DataFrame) -> DataFrame:
@@ -68,30 +83,56 @@ def _offer_timeline(staged_rules: DataFrame) -> DataFrame:
     return lowest_value_timeline(offers, OFFER_SCOPE, "offer", "effective_date", "expiration_date")
 
 
-def _with_best_offer(
+def _of_tier(offers: DataFrame, tier: Tier) -> DataFrame:
+    """One tier's offers, under the names that its two ids have on a line."""
+    own = offers.where(f"match_tier = '{tier.label}'").drop("match_tier")
+    return own.withColumnsRenamed({"party_id": tier.party, "product_id": tier.product})
+
+
+def _tier_by_tier(
     lines: DataFrame,
     offers: DataFrame,
     join: Callable[[DataFrame, DataFrame, list[str]], DataFrame],
 ) -> DataFrame:
-    """Join each tier's offer and keep the first one found, in place of any earlier price."""
+    """Join each tier's offer and keep the first one found."""
     offer_of = {tier: f"offer_{tier.number}" for tier in TIERS}
     for tier, offer in offer_of.items():
-        of_tier = offers.where(f"match_tier = '{tier.label}'").drop("match_tier")
-        names = {"party_id": tier.party, "product_id": tier.product, "offer": offer}
-        lines = join(lines, of_tier.withColumnsRenamed(names), [tier.party, tier.product])
-
-    arms = {tier: f"WHEN {offer} IS NOT NULL THEN" for tier, offer in offer_of.items()}
-    labels = " ".join(f"{arm} '{tier.label}'" for tier, arm in arms.items())
-    numbers = " ".join(f"{arm} {tier.number}" for tier, arm in arms.items())
-    winner = F.coalesce(*offer_of.values())
-    return lines.withColumns(
-        {
-            "match_tier": F.expr(f"CASE {labels} ELSE '{NO_MATCH}' END"),
-            "tier_number": F.expr(f"CASE {numbers} ELSE {len(TIERS) + 1} END"),
-            "contract_price_key": winner["contract_price_key"],
-            "contract_fob": winner["contract_fob"],
-        }
-    ).drop(*offer_of.values())
+        own = _of_tier(offers, tier).withColumnRenamed("offer", offer)
+        lines = join(lines, own, [tier.party, tier.product])
+    arms = " ".join(
+        f"WHEN {offer} IS NOT NULL THEN struct({tier.number} AS tier_number, {offer} AS offer)"
+        for tier, offer in offer_of.items()
+    )
+    return _with_winner(lines, f"CASE {arms} END").drop(*offer_of.values())
+
+
+def _with_candidates(lines: DataFrame, offers: DataFrame, *period: str) -> DataFrame:
+    """Add ``candidates``: the offers for a line's ids and ``period``, the best tier first."""
+    lines = shared(lines)
+    key = [*dict.fromkeys(name for tier in TIERS for name in (tier.party, tier.product)), *period]
+    bought = shared(lines.select(*key).distinct())
+    met = union_all(
+        lookup(bought, _of_tier(offers, tier), [tier.party, tier.product, *period], "inner").select(
+            "*", F.lit(tier.number).alias("tier_number")
+        )
+        for tier in TIERS
+    )
+    candidate = F.struct("tier_number", *columns_except(offers, *OFFER_SCOPE, *period))
+    candidates = met.groupBy(*key).agg(F.sort_array(F.collect_list(candidate)).alias("candidates"))
+    return lookup(lines, shared(candidates), key, match_nulls=True)
+
+
+def _with_winner(lines: DataFrame, winner: str) -> DataFrame:
+    """Put the tier, key and price of the winning offer in place of any earlier price."""
+    labels = " ".join(f"WHEN {tier.number} THEN '{tier.label}'" for tier in TIERS)
+    outcome = {
+        "match_tier": F.expr(f"CASE winner.tier_number {labels} ELSE '{NO_MATCH}' END"),
+        "tier_number": F.expr(f"coalesce(winner.tier_number, {len(TIERS) + 1})"),
+        "contract_price_key": F.col("winner.offer.contract_price_key"),
+        "contract_fob": F.col("winner.offer.contract_fob"),
+    }
+    decided = lines.withColumn("winner", F.expr(winner)).withColumns(outcome)
+    return decided.drop("winner", "candidates")
 
 
 def _matches(lines: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from coldlane.functions.columns import named
 from coldlane.operators.intervals import join_covering_ranges
+from coldlane.operators.joins import lookup
 from coldlane.operators.lineage import shared
 from coldlane.pricing.dated_rules import SCOPE
 
@@ -42,3 +43,28 @@ def overlapping_rules(staged_rules: DataFrame) -> DataFrame:
             price_gap=f"IF(earlier.key < later.key, {price_step}, -({price_step}))",
         ),
     )
+
+
+def overlap_counts(staged_rules: DataFrame) -> DataFrame:
+    """Each clean rule with the number of others that it overlaps, found without forming pairs.
+
+    Those are the rules of its scope that begin by its last day, less those that end before its
+    first. The running counts have one row per scope and day, so the calendar bounds their windows.
+    """
+    term = ["effective_date", "expiration_date"]
+    rules = shared(
+        staged_rules.where("is_clean = 1").select(
+            "contract_price_key", "scope_tier", *term, *named(scope=f"struct({', '.join(SCOPE)})")
+        )
+    )
+    so_far = "OVER (PARTITION BY scope ORDER BY day)"
+    days = shared(
+        rules.selectExpr("scope", "stack(2, effective_date, 1, expiration_date, 0) AS (day, begins)")
+        .groupBy("scope", "day")
+        .agg(*named(begin="sum(begins)", end="sum(1 - begins)"))
+        .select("*", *named(begun=f"sum(begin) {so_far}", ended=f"sum(end) {so_far} - end"))
+    )
+    for day, count in zip(term, ("ended", "begun"), strict=True):
+        rules = lookup(rules, days.selectExpr("scope", f"day AS {day}", count), ["scope", day])
+    overlaps = named(overlapping_rules="begun - ended - 1")
+    return rules.select("contract_price_key", "scope_tier", *term, *overlaps)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from coldlane.operators.concurrency import concurrently
 from coldlane.operators.joins import union_all
 from coldlane.operators.lineage import materialize
-from coldlane.operators.sizing import is_small
 from coldlane.sources.inputs import read_input
 from coldlane.warehouse import calculations, dimensions, exceptions, facts, reports, staging
 from coldlane.warehouse.policy import Policy
@@ -352,9 +351,8 @@ class Warehouse:
 
     @table
     def rpt_fob_variance_detail(self):
-        months, products = self.get_all("calc_fob_variance_summary", "product_hierarchy")
-        if not is_small(months):
-            months = self.share("calc_fob_variance_summary").calc_fob_variance_summary
+        self.share("calc_fob_variance_summary", "product_hierarchy")
+        months, products = self.calc_fob_variance_summary, self.product_hierarchy
         return reports.variance_detail(months, self.dim_customer, products)
 
     @table

@@ -18,7 +18,7 @@ from coldlane.functions.parsing import normalized
 from coldlane.functions.sales import LINE_KEY
 from coldlane.functions.statuses import MASTER_STATUS_CODES, UNKNOWN_STATUS, status_label
 from coldlane.operators.groups import with_group_totals
-from coldlane.operators.joins import lookup
+from coldlane.operators.joins import lookup, union_all
 from coldlane.operators.lineage import materialize, shared
 from coldlane.operators.ranking import Ranking, with_ranks
 from coldlane.warehouse.calculations import CUSTOMER, LOAD_COUNTS
@@ -103,18 +103,34 @@ def variance_detail(
 ) -> DataFrame:
     """The variance summary with names, ranked worst first in its month and for its customer.
 
-    ``products`` is the :func:`product_hierarchy`. Names join after ranking to keep its shuffles
-    narrow.
+    ``products`` is the :func:`product_hierarchy`. Most rows have no variance. They are not sorted:
+    they rank right after their group's losses, and push its gains down by their number. The summary
+    is read several times, so it should be stored or shared.
     """
     ranked = with_ranks(
-        variance_months.select("*", *named(variance_or_zero="coalesce(total_variance, 0)")),
-        rank_in_month=Ranking(by=["variance_or_zero"], within=MONTH),
-        rank_in_customer=Ranking(by=["variance_or_zero"], within=["customer_key"]),
+        variance_months.where("total_variance <> 0"),
+        month_place=Ranking(by=["total_variance"], within=MONTH),
+        customer_place=Ranking(by=["total_variance"], within=["customer_key"]),
     )
-    customers = dim_customer.select(
+    is_even = "coalesce(total_variance, 0) = 0"
+    rows = union_all([ranked, variance_months.where(is_even)])
+
+    tally = f"struct(count_if(total_variance < 0) AS losses, count_if({is_even}) AS even)"
+    # The calendar has 132 months.
+    months = F.broadcast(variance_months.groupBy(*MONTH).agg(*named(month=tally)))
+    names = dim_customer.select(
         "customer_key", "customer_name", "customer_region", "customer_segment"
     )
-    return lookup(lookup(ranked, customers, "customer_key"), products, "product_key").select(
+    customers = variance_months.groupBy("customer_key").agg(*named(customer=tally))
+    customers = lookup(customers, names, "customer_key")
+    rows = lookup(rows.join(months, list(MONTH)), customers, "customer_key")
+    ranks = {
+        f"rank_in_{group}": F.expr(
+            f"coalesce({group}_place + IF(total_variance > 0, {group}.even, 0), {group}.losses + 1)"
+        )
+        for group in ("month", "customer")
+    }
+    return lookup(rows.withColumns(ranks), products, "product_key").select(
         *MONTH,
         "customer_key",
         "customer_id",

@@ -28,11 +28,12 @@ from coldlane.functions.sales import LINE_KEY, joined_key
 from coldlane.functions.statuses import MASTER_STATUS_CODES, PROGRAM_CODES
 from coldlane.operators.duplicates import with_duplicate_rank, without_repeated_keys
 from coldlane.operators.groups import with_group_totals
-from coldlane.operators.joins import lookup
-from coldlane.operators.sizing import shuffle_early
+from coldlane.operators.joins import lookup, union_all
+from coldlane.operators.sizing import shuffle_early, shuffle_partitions
 
 UNITS_OF_MEASURE = ("CASE", "LB", "EACH", "BOX", "PALLET")
 
+_FEW_LISTINGS = 8
 _REQUIRED_ON_LINES = ("load_id", "customer_id", "hq_name", "item_id", "ship_date", "actual_fob")
 _IS_USABLE_LINE = f"qty > 0 AND {all_present('sales_id', *_REQUIRED_ON_LINES)}"
 
@@ -259,6 +260,9 @@ def stage_products(
     commodities = commodity_mapping.select(*item, *named(commodity_id=mapped))
     exclusions = non_produce_items.select(*item, *named(excluded="true"))
     products = product_master.drop("commodity_id").select("*", *item)
+    multiplied = _lists_an_item_often(commodities, exclusions)
+    if multiplied:
+        products = products.repartition(shuffle_partitions(products))
     typed = lookup(lookup(products, commodities, "item_code"), exclusions, "item_code").select(
         "item_id",
         "commodity_id",
@@ -277,7 +281,7 @@ def stage_products(
         preferring("active_flag = 'Y'"),
         F.asc_nulls_last("batch_id"),
     ]
-    return with_duplicate_rank(typed, ["item_id"], preference).select(
+    return with_duplicate_rank(typed, ["item_id"], preference, multiplied).select(
         *columns_except(typed, "non_produce"),
         "duplicate_count",
         "dedup_rank",
@@ -296,6 +300,12 @@ def stage_products(
     )
 
 
+def _lists_an_item_often(*lists: DataFrame) -> bool:
+    """Whether joining the lists to a small master could make a large table of it."""
+    listings = union_all(each.select("item_code").dropna() for each in lists)
+    return not listings.groupBy("item_code").count().where(f"count > {_FEW_LISTINGS}").isEmpty()
+
+
 def stage_customers(
     customer_reference: DataFrame, accept_spaced_open_market: bool = False
 ) -> DataFrame:

@@ -1,10 +1,13 @@
 """The general operators, each against a brute-force version of what it computes."""
 
 import random
+import re
 from collections import Counter
 from datetime import date, timedelta
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -14,12 +17,14 @@ from coldlane.operators.components import connected_components
 from coldlane.operators.concurrency import concurrently
 from coldlane.operators.duplicates import with_duplicate_rank, without_repeated_keys
 from coldlane.operators.groups import with_group_totals
-from coldlane.operators.joins import lookup, with_match, without_match
-from coldlane.operators.lineage import materialize
+from coldlane.operators.joins import lookup, union_all, with_match, with_rare_match, without_match
+from coldlane.operators.lineage import materialize, materialized
 from coldlane.operators.ranking import Ranking, with_ranks, with_sequence_number
 from coldlane.operators.sizing import is_small
+from coldlane.sources.filesystem import scratch_scope
 from tests.builders import values
 from tests.comparison import assert_same_table
+from tests.plans import largest_task_share, plan_of
 
 
 def frame(spark, **columns):
@@ -28,12 +33,7 @@ def frame(spark, **columns):
 
 def executed_plan(rows) -> str:
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
-def largest_task_share(rows) -> float:
-    sizes = values(rows.groupBy(F.spark_partition_id()).count(), "count")
-    return max(sizes) / sum(sizes)
+    return plan_of(rows)
 
 
 @pytest.fixture
@@ -53,12 +53,34 @@ def test_size_check_looks_at_every_input(spark, spark_at_scale):
     assert not is_small(spark_at_scale.range(1))
 
 
-def test_materialized_rows_live_in_the_shared_folder(spark):
-    stored = materialize(spark.range(5))
-    shared_folder = spark.conf.get("spark.checkpoint.dir", None)
-    shared_folder = shared_folder or spark.sparkContext.getCheckpointDir()
-    assert all(shared_folder.removeprefix("file:") in path for path in stored.inputFiles())
-    assert values(stored, "id") == [0, 1, 2, 3, 4]
+def test_many_keys_in_a_small_file_are_not_broadcast_by_force(spark, tmp_path):
+    keys, path = pa.table({"id": np.arange(12_000_000)}), tmp_path / "keys.parquet"
+    pq.write_table(keys, path, use_dictionary=False, column_encoding="DELTA_BINARY_PACKED")
+    assert path.stat().st_size < 2**20
+    joined = lookup(spark.range(10**9), spark.read.parquet(str(path)), "id")
+    assert "broadcast" not in joined._jdf.queryExecution().analyzed().toString()
+
+
+def test_materialized_rows_live_in_the_shared_folder_until_their_scope_ends(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+
+    @materialized
+    def doubled(rows):
+        return union_all(concurrently(session, lambda _: materialize(rows), "ab"))
+
+    with scratch_scope():
+        stored = doubled(session.range(2))
+        assert all(str(tmp_path) in path for path in stored.inputFiles())
+        assert values(stored, "id") == [0, 0, 1, 1] and len(list(tmp_path.iterdir())) == 1
+    assert not list(tmp_path.iterdir())
+
+
+def test_rare_matches_are_picked_out_before_the_shuffle(spark_at_scale):
+    found = with_rare_match(spark_at_scale.range(10**5), spark_at_scale.range(-5, 3), "id")
+    assert re.search(r"Exchange hashpartitioning.*\n.*BroadcastHashJoin.*LeftSemi", plan_of(found))
+    assert values(found, "id") == [0, 1, 2]
 
 
 def test_null_keys_match_only_on_request(any_spark):
