@@ -51,6 +51,14 @@ def parse_day_of_time(text: str) -> Column:
     return F.expr(f"IF({text} RLIKE r'{_US_TIME}', {day}, NULL)")
 
 
+def parse_time(text: str) -> Column:
+    """An ``M/d/yyyy H:mm`` time, without a time zone."""
+    clock = f"split(substring_index(rtrim({text}), ' ', -1), ':')"
+    since_midnight = F.expr(f"make_dt_interval(0, int({clock}[0]), int({clock}[1]))")
+    day = parse_day_of_time(text)
+    return F.when(day.isNotNull(), day.cast("timestamp_ntz") + since_midnight)
+
+
 def parse_serial_date(serial: str) -> Column:
     """The day nearest to a spreadsheet serial time, so an afternoon counts as the next day."""
     return F.expr(

@@ -1,5 +1,6 @@
 """Remembering which deliveries a table has taken in, and what later ones must know of them."""
 
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from coldlane.sources import filesystem
 
 
+class Extract(NamedTuple):
+    """What is kept of the delivery being applied, and of those before it."""
+
+    new: DataFrame
+    earlier: DataFrame
+
+    def whole(self) -> DataFrame:
+        """Both together."""
+        return self.earlier.unionByName(self.new)
+
+
 class Deliveries:
     """The applied deliveries of one table, numbered from 1, with extracts of their rows.
 
@@ -27,17 +39,15 @@ class Deliveries:
         """The number of the delivery that is being applied."""
         return len(self.applied()) + 1
 
-    def add_extract(self, extract: str, rows: DataFrame) -> DataFrame:
-        """Keep ``rows`` for the delivery being applied, and return the extract over all deliveries.
-
-        The added column ``is_new`` marks the rows just given.
-        """
+    def add_extract(self, extract: str, rows: DataFrame) -> Extract:
+        """Keep ``rows`` for the delivery being applied, and return them with all earlier ones."""
         filesystem.claim_folder(self.spark, self.root)
         number = self.next_number()
         folder = f"{self.root}/{extract}"
         rows.write.mode("overwrite").parquet(f"{folder}/delivery={number}")
-        stored = self.spark.read.schema(rows.schema).parquet(folder)
-        return stored.selectExpr(*rows.columns, f"delivery = {number} AS is_new")
+        reader = self.spark.read.schema(rows.schema)
+        earlier = reader.parquet(folder).where(f"delivery < {number}").drop("delivery")
+        return Extract(reader.parquet(f"{folder}/delivery={number}"), earlier)
 
     def record(self, name: str) -> None:
         """Note that the delivery being applied is complete."""

@@ -1,13 +1,16 @@
 """The carrier freight summary, restated only for the months that a delivery touches."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldlane.functions.columns import named
 from coldlane.functions.dates import MONTH, in_calendar, month_of
-from coldlane.incremental.deliveries import Deliveries
-from coldlane.operators.joins import with_match
-from coldlane.operators.lineage import materialize
+from coldlane.incremental.deliveries import Deliveries, Extract
+from coldlane.operators.joins import with_rare_match
+from coldlane.operators.lineage import materialize, shared
 from coldlane.sources import filesystem
 from coldlane.sources.inputs import empty_table
 from coldlane.sources.schemas import INPUT_SCHEMAS
@@ -35,11 +38,15 @@ class MonthlyFreightTable:
         """Take in a delivery and return the months it restated; none for a name seen before."""
         if name in self.deliveries.applied():
             return []
-        loads = self.deliveries.add_extract("loads", staging.type_loads(freight_loads))
+        # In date order, so that Parquet's statistics let a scan for a few months skip the others.
+        by_date = staging.type_loads(freight_loads).sortWithinPartitions("load_date")
+        loads = self.deliveries.add_extract("loads", by_date)
         modes = self.deliveries.add_extract("modes", staging.load_modes(order_lines))
         months = _touched_months(loads, modes)
         if months:
-            self._replace(months, materialize(self._summarize(months, loads.drop("is_new"), modes)))
+            with filesystem.scratch_scope():
+                summary = self._summarize(months, loads.whole(), modes.whole())
+                self._replace(months, materialize(summary))
         self.deliveries.record(name)
         return months
 
@@ -54,15 +61,14 @@ class MonthlyFreightTable:
 
     def _summarize(self, months: list[Month], loads: DataFrame, modes: DataFrame) -> DataFrame:
         """Summarize some months afresh. A load's copies count whichever month they are dated in."""
-        month_number = F.expr("year(load_date) * 100 + month(load_date)")
-        in_months = month_number.isin([year * 100 + month for year, month in months])
-        load_ids = loads.where(in_months).select("load_id").distinct()
+        in_months = reduce(or_, map(_dated_in, months), F.lit(False))
+        load_ids = shared(loads.where(in_months).select("load_id").distinct())
         strongest_modes = (
-            with_match(modes, load_ids, "load_id")
+            with_rare_match(modes, load_ids, "load_id")
             .groupBy("load_id")
             .agg(*named(mode_strength="max(mode_strength)"))
         )
-        staged = staging.stage_loads(with_match(loads, load_ids, "load_id"), strongest_modes)
+        staged = staging.stage_loads(with_rare_match(loads, load_ids, "load_id"), strongest_modes)
         return calculations.freight_summary(
             staged.where("is_clean = 1").where(in_months),
             self.policy.fiscal_start_month,
@@ -80,9 +86,13 @@ class MonthlyFreightTable:
             summary.drop(*MONTH).limit(0).write.mode("overwrite").parquet(partition)
 
 
-def _touched_months(loads: DataFrame, modes: DataFrame) -> list[Month]:
+def _dated_in(month: Month) -> Column:
+    first_day = "make_date({}, {}, 1)".format(*month)
+    return F.expr(f"load_date >= {first_day} AND load_date <= last_day({first_day})")
+
+
+def _touched_months(loads: Extract, modes: Extract) -> list[Month]:
     """The months of all loads that the new rows name; the calendar has 132 of them."""
-    new_loads, new_lines = (rows.where("is_new").select("load_id") for rows in (loads, modes))
-    dated = loads.where(in_calendar("load_date")).select("load_id", *month_of("load_date"))
-    touched = dated.distinct().join(new_loads.union(new_lines).distinct(), "load_id", "left_semi")
-    return sorted(tuple(month) for month in touched.select(*MONTH).distinct().collect())
+    named_loads = loads.new.select("load_id").union(modes.new.select("load_id")).distinct()
+    touched = with_rare_match(loads.whole().where(in_calendar("load_date")), named_loads, "load_id")
+    return sorted(map(tuple, touched.select(*month_of("load_date")).distinct().collect()))

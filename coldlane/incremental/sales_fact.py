@@ -1,46 +1,114 @@
-"""The sales fact, kept current as instalments of sales lines arrive."""
+"""The sales fact, kept current as instalments of sales lines and late master records arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from coldlane.functions.columns import named
+from coldlane.functions.decimals import subtract_amounts
 from coldlane.functions.sales import LINE_KEY
 from coldlane.incremental.deliveries import Deliveries
-from coldlane.operators.joins import with_match
+from coldlane.incremental.stable_keys import StableKeys
+from coldlane.operators.concurrency import concurrently
+from coldlane.operators.joins import union_all, with_rare_match
 from coldlane.operators.lineage import materialize
+from coldlane.sources.filesystem import scratch_scope
 from coldlane.sources.keyed_table import KeyedTable
-from coldlane.warehouse import staging
+from coldlane.warehouse import facts, staging
 from coldlane.warehouse.model import Warehouse
 
+# A line counts as reassigned when one of these changes.
+_ASSIGNMENTS = ("customer_key", "product_key", "customer_hq_id", "status_code", "commodity_id")
+
 
 class SalesFactTable:
-    """A stored table that always equals the sales fact over all lines delivered so far.
+    """A stored sales fact over all lines delivered so far, with surrogate keys of its own.
 
     A repeated key spoils all its copies, whenever they come and however dirty they are. So the keys
-    of every instalment are kept, and only they are consulted: old fact rows are never read.
+    of every instalment are kept, and a new one scans only those, without shuffling them. Customers
+    and products keep their keys for good, whatever the masters later add.
     """
 
     def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
         self.table = KeyedTable(spark, f"{root}/fact", LINE_KEY)
         self.instalments = Deliveries(spark, root)
+        self.keys = {
+            "customers": StableKeys(spark, f"{root}/customers", "customer_id", "customer_key"),
+            "products": StableKeys(spark, f"{root}/products", "item_id", "product_key"),
+        }
 
+    @scratch_scope()
     def apply(self, name: str, order_lines: DataFrame, masters: Warehouse) -> None:
-        """Take in an instalment; a name seen before changes nothing.
-
-        Only its own lines are keyed and priced by ``masters``. If the customer master grows between
-        instalments, attach a customer dimension with stable keys to it.
-        """
+        """Take in an instalment, priced by ``masters``; a name seen before changes nothing."""
         if name in self.instalments.applied():
             return
         line_keys = order_lines.select(*LINE_KEY).dropna().distinct()
         keys = self.instalments.add_extract("keys", line_keys)
-        earlier, new = (keys.where(side).select(*LINE_KEY) for side in ("NOT is_new", "is_new"))
-        repeated = materialize(with_match(earlier, new, LINE_KEY).distinct())
+        repeated = materialize(with_rare_match(keys.earlier, keys.new, LINE_KEY).distinct())
 
         # Clean lines have unique keys and are already shuffled by them, which this join reuses.
-        clean = staging.clean_sales_lines(order_lines)
-        inserts = masters.sales_fact_of(clean.join(repeated, list(LINE_KEY), "left_anti"))
+        clean = staging.clean_sales_lines(order_lines).join(repeated, list(LINE_KEY), "left_anti")
+        lines = facts.produce_lines(clean, masters.stg_product_master)
+        inserts = facts.sales_fact(self._keyed_and_priced(lines, masters))
         self.table.commit(self.instalments.next_number(), inserts=inserts, deletes=repeated)
         self.instalments.record(name)
 
+    @scratch_scope()
+    def restate(self, name: str, masters: Warehouse) -> None:
+        """Bring the stored lines in line with ``masters``, and log how each changed.
+
+        Only the changed lines are written. A line whose item turns out not to be produce leaves the
+        fact for good. A name seen before changes nothing, and neither do the same masters again.
+        """
+        if name in self.instalments.applied():
+            return
+        number = self.instalments.next_number()
+        stored = self.table.read(before=number)
+        lines = stored.select(*facts.LINE_COLUMNS, *named(old="struct(*)"))
+        produce, others = facts.split_produce(lines, masters.stg_product_master)
+        restated = facts.with_measures(self._keyed_and_priced(produce, masters))
+        compared = restated.select("old", F.struct(*stored.columns).alias("new"))
+        changed = materialize(union_all([compared.where("NOT new <=> old"), others.select("old")]))
+
+        self.table.commit(
+            number,
+            upserts=changed.where("new IS NOT NULL").select("new.*"),
+            deletes=changed.where("new IS NULL").select("old.*").select(*LINE_KEY),
+        )
+        log = _change_log(changed).withColumn("restatement", F.lit(name))
+        self.instalments.add_extract("changes", log)
+        self.instalments.record(name)
+
     def read(self) -> DataFrame:
         """The stored fact."""
         return self.table.read()
+
+    def changes(self) -> DataFrame:
+        """A row for each line that a ``restatement`` removed, repriced or reassigned."""
+        return self.spark.read.parquet(f"{self.instalments.root}/changes").drop("delivery")
+
+    def _keyed_and_priced(self, lines: DataFrame, masters: Warehouse) -> DataFrame:
+        customers = masters.stg_customer_reference.where("dedup_rank = 1").select(
+            "customer_id", "customer_hq_id", *named(status_code="customer_status")
+        )
+        products = masters.stg_product_master.where("dedup_rank = 1")
+        members = {"customers": customers, "products": products.select("item_id", "commodity_id")}
+        keyed = concurrently(self.spark, lambda kind: self.keys[kind].assign(members[kind]), members)
+        return masters.with_contract(facts.with_keys(lines, *keyed))
+
+
+def _change_log(changed: DataFrame) -> DataFrame:
+    same_assignment = " AND ".join(f"new.{column} <=> old.{column}" for column in _ASSIGNMENTS)
+    change_type = f"""CASE
+        WHEN new IS NULL THEN 'removed'
+        WHEN NOT new.contract_fob <=> old.contract_fob THEN 'repriced'
+        WHEN NOT ({same_assignment}) THEN 'reassigned'
+    END"""
+    variances = (f"coalesce({side}.total_variance, 0)" for side in ("new", "old"))
+    return changed.select(
+        *(f"old.{column}" for column in (*LINE_KEY, "ship_date")),
+        *named(change_type=change_type),
+        *(f"new.{column}" for column in _ASSIGNMENTS),
+        *named(prior_contract_fob="old.contract_fob", contract_fob="new.contract_fob"),
+        *named(variance_change=subtract_amounts(*variances)),
+    ).where("change_type IS NOT NULL")

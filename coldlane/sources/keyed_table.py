@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coldlane.functions.columns import named
 from coldlane.operators.joins import lookup, union_all
+from coldlane.operators.lineage import shared
 from coldlane.sources import filesystem
 from coldlane.sources.store import MissingTable
 
@@ -58,12 +59,12 @@ class KeyedTable:
             current = self._rows(self._last_finished("snapshot", below=revision), revision)
             current.write.mode("overwrite").parquet(self._folder("snapshot", revision))
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        revision = self.last_revision()
+    def read(self, before: float = float("inf")) -> DataFrame:
+        """The current rows, or those that were current ``before`` a revision."""
+        revision = self._last_finished("revision", before)
         if revision == 0:
             raise MissingTable(f"no finished revision in {self.root}")
-        return self._rows(self._last_finished("snapshot"), revision).drop("_change")
+        return self._rows(self._last_finished("snapshot", before), revision).drop("_change")
 
     def _rows(self, snapshot: int, revision: int) -> DataFrame:
         """The rows from a snapshot on, or from the start, that no later revision supersedes."""
@@ -76,9 +77,11 @@ class KeyedTable:
         reader = self.spark.read.schema(base.schema).option("basePath", f"{self.root}/revisions")
         later = reader.parquet(*folders)
         versions = union_all([base.withColumn("revision", F.lit(first)), later])
+        # Apart from the inserts beside them, the changed keys are mostly few enough to broadcast.
+        changed = later.where("_change <> 'insert'")
         return lookup(
             versions.where("_change <> 'delete'"),
-            later.where("_change <> 'insert'").select(*self.key, *named(superseded_in="revision")),
+            shared(changed.select(*self.key, *named(superseded_in="revision"))),
             self.key,
             "left_anti",
             match_nulls=True,

@@ -15,10 +15,11 @@ from coldlane.warehouse.dimensions import DEFAULT_ID
 
 
 class ExceptionKind(NamedTuple):
-    """How urgent a type of exception is, who owns it and what they should do."""
+    """How urgent a type of exception is, who owns it, what is wrong and what they should do."""
 
     severity: str
     owner_domain: str
+    exception_description: str
     resolution_guidance: str
 
 
@@ -26,40 +27,74 @@ EXCEPTION_KINDS = {
     "MISSING_CONTRACT_PRICING": ExceptionKind(
         "HIGH",
         "CONTRACT_MANAGEMENT",
+        "A contract customer bought a commodity for which no price is agreed.",
         "Put a price for this HQ and commodity on the contract sheet, or correct the status.",
     ),
     "NEGATIVE_FOB_VARIANCE": ExceptionKind(
-        "HIGH", "PRICING", "Find out who agreed to the lower price; if nobody did, bill the rest."
+        "HIGH",
+        "PRICING",
+        "The line was sold for less per case than its contract price.",
+        "Find out who agreed to the lower price; if nobody did, bill the rest.",
     ),
     "NEGATIVE_FREIGHT_MARGIN": ExceptionKind(
-        "HIGH", "FREIGHT_OPERATIONS", "Compare the carrier invoice with the quoted freight."
+        "HIGH",
+        "FREIGHT_OPERATIONS",
+        "The carrier was paid more for the load than its customers were billed.",
+        "Compare the carrier invoice with the quoted freight.",
     ),
     "MISSING_COMMODITY_MAPPING": ExceptionKind(
-        "MEDIUM", "PRODUCT_MASTER", "Give the item a commodity so that contracts can price it."
+        "MEDIUM",
+        "PRODUCT_MASTER",
+        "The item belongs to no commodity.",
+        "Give the item a commodity so that contracts can price it.",
     ),
     "MISSING_CUSTOMER_MAPPING": ExceptionKind(
-        "HIGH", "CUSTOMER_MASTER", "Open the account in the master, or fix its id on the order."
+        "HIGH",
+        "CUSTOMER_MASTER",
+        "Orders name an account that the customer master does not have.",
+        "Open the account in the master, or fix its id on the order.",
     ),
     "MISSING_SHIPTO_MAPPING": ExceptionKind(
-        "MEDIUM", "CUSTOMER_MASTER", "Register the delivery location, or fix its id on the order."
+        "MEDIUM",
+        "CUSTOMER_MASTER",
+        "Orders go to a location that is not registered.",
+        "Register the delivery location, or fix its id on the order.",
     ),
     "DUPLICATE_SALES_LINE_KEY": ExceptionKind(
-        "HIGH", "DATA_OPERATIONS", "Keep one copy of the line at source; until then none counts."
+        "HIGH",
+        "DATA_OPERATIONS",
+        "The same order, load and item came more than once.",
+        "Keep one copy of the line at source; until then none counts.",
     ),
     "INVALID_QUANTITY": ExceptionKind(
-        "HIGH", "DATA_OPERATIONS", "Enter the cases that shipped, or book the line as a credit."
+        "HIGH",
+        "DATA_OPERATIONS",
+        "The line has no positive number of cases.",
+        "Enter the cases that shipped, or book the line as a credit.",
     ),
     "MISSING_LOAD_ID": ExceptionKind(
-        "HIGH", "DATA_OPERATIONS", "Record which truck carried the line."
+        "HIGH",
+        "DATA_OPERATIONS",
+        "The line is on no load.",
+        "Record which truck carried the line.",
     ),
     "DUPLICATE_LOAD_ID": ExceptionKind(
-        "HIGH", "DATA_OPERATIONS", "Keep one bill for the load at source; until then none counts."
+        "HIGH",
+        "DATA_OPERATIONS",
+        "The load was billed more than once.",
+        "Keep one bill for the load at source; until then none counts.",
     ),
     "DUPLICATE_CONTRACT_KEY": ExceptionKind(
-        "HIGH", "DATA_OPERATIONS", "Leave one price per HQ and commodity on the contract sheet."
+        "HIGH",
+        "DATA_OPERATIONS",
+        "The contract sheet prices one HQ and commodity more than once.",
+        "Leave one price per HQ and commodity on the contract sheet.",
     ),
     "INVERTED_CONTRACT_DATE": ExceptionKind(
-        "HIGH", "DATA_OPERATIONS", "Correct the term so that it starts before it ends."
+        "HIGH",
+        "DATA_OPERATIONS",
+        "The price rule ends before it starts.",
+        "Correct the term so that it starts before it ends.",
     ),
 }
 
@@ -78,7 +113,7 @@ def heading(exception_type: str, *attributes: str) -> list[Column]:
     return named(exception_type=F.lit(exception_type), **constants)
 
 
-def _of_own_kind(attribute: str) -> Column:
+def of_own_kind(attribute: str) -> Column:
     """An attribute of the kind that each row's ``exception_type`` names."""
     entries = ", ".join(
         f"{quoted(name)}, {quoted(getattr(kind, attribute))}"
@@ -97,7 +132,7 @@ def line_exceptions(sales: DataFrame) -> DataFrame:
     undercut = F.expr("negative_variance = 1") & in_calendar("ship_date")
     kind = "IF(no_match = 1, 'MISSING_CONTRACT_PRICING', 'NEGATIVE_FOB_VARIANCE')"
     typed = sales.where(unpriced | undercut).select("*", *named(exception_type=kind))
-    return typed.select("*", _of_own_kind("severity"))
+    return typed.select("*", of_own_kind("severity"))
 
 
 def _with_name(lines: DataFrame, staged_master: DataFrame, id_column: str, name: str) -> DataFrame:
@@ -241,7 +276,7 @@ def _broken_rules(
         .where("broken = 1")
         .select(
             "exception_type",
-            _of_own_kind("severity"),
+            of_own_kind("severity"),
             *named(
                 entity_id=entity_id,
                 entity_type=F.lit(entity_type),
@@ -304,8 +339,8 @@ def _log_entries(
         *named(exception_id=f"concat_ws('', {id_parts})"),
         "exception_type",
         "severity",
-        _of_own_kind("owner_domain"),
-        _of_own_kind("resolution_guidance"),
+        of_own_kind("owner_domain"),
+        of_own_kind("resolution_guidance"),
         *named(
             primary_id=primary[0],
             primary_type=primary[1],

@@ -8,13 +8,16 @@ from coldlane.functions.columns import flags, named
 from coldlane.functions.dates import date_key, date_literal
 from coldlane.functions.parsing import normalized
 from coldlane.functions.sales import HQ_COMMODITY, LINE_KEY, NO_MATCH, joined_key, total_variance
-from coldlane.operators.joins import lookup, without_match
+from coldlane.operators.joins import lookup, with_match, without_match
 from coldlane.warehouse.dimensions import DEFAULT_KEY, with_member
 
 # The term of a contract that names no start or no end.
 OPEN_START = date(1900, 1, 1)
 OPEN_END = date(9999, 12, 31)
 
+# What the sales fact takes from a line itself. All else follows from the masters.
+LINE_COLUMNS = (*LINE_KEY, "customer_id", "ship_date", "qty", "actual_fob", "revenue", "batch_id")
+
 _SHEET_SCOPE = [HQ_COMMODITY.party, HQ_COMMODITY.product]
 
 
@@ -98,11 +101,16 @@ def contract_fact(
 
 def produce_lines(clean_lines: DataFrame, staged_products: DataFrame) -> DataFrame:
     """The clean lines that count as sales, which those for fees or packing material do not."""
+    produce, _ = split_produce(clean_lines, staged_products)
+    return produce.select(*LINE_COLUMNS)
+
+
+def split_produce(lines: DataFrame, staged_products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines whose item is not listed as non-produce in any case or padding, and the others."""
     item = named(item_code=normalized("item_id"))
     excluded = staged_products.where("non_produce = 1").select(*item).distinct()
-    return without_match(clean_lines.select("*", *item), excluded, "item_code").select(
-        *LINE_KEY, "customer_id", "ship_date", "qty", "actual_fob", "revenue", "batch_id"
-    )
+    coded = lines.select("*", *item)
+    return without_match(coded, excluded, "item_code"), with_match(coded, excluded, "item_code")
 
 
 def with_customer(lines: DataFrame, staged_customers: DataFrame) -> DataFrame:

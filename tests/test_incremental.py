@@ -10,7 +10,7 @@ from coldlane.incremental.freight_months import MonthlyFreightTable
 from coldlane.incremental.sales_fact import SalesFactTable
 from coldlane.sources.inputs import read_input
 from coldlane.warehouse import staging
-from tests.builders import customer, line, load, table, values, warehouse_of
+from tests.builders import customer, line, load, product, table, values, warehouse_of
 from tests.comparison import assert_same_table
 
 CUTS = ["", "2024-03", "2024-09", "3000"]
@@ -56,6 +56,39 @@ def test_a_later_copy_spoils_a_key_also_across_a_stop(spark, tmp_path, monkeypat
     assert fact.instalments.applied() == ["week 1", "2024/03 06:00"]
 
 
+def test_keys_hold_and_lines_are_restated_when_the_masters_grow(spark, tmp_path, monkeypatch):
+    lines = [
+        line(sales_id="same"),
+        line(sales_id="repriced", ship_to="A"),
+        line(sales_id="reassigned", item_id="B"),
+        line(sales_id="removed", item_id="FEE"),
+    ]
+    grown = warehouse_of(
+        spark,
+        customer_reference=[customer(), customer(customer_id="A")],
+        product_master=[product(item_id=item) for item in ("P1", "B", "FEE")],
+    )
+    fact = SalesFactTable(spark, str(tmp_path))
+    undercut = [each | {"fob_post_adj": "19"} for each in lines]
+    fact.apply("first", table(spark, "order_lines", undercut), warehouse_of(spark))
+    fact.apply("second", table(spark, "order_lines", [line(ship_to="A", item_id="B")]), grown)
+    stop_before_recording(monkeypatch, lambda: fact.restate("late", grown))
+    for name in ("late", "late", "once more"):
+        fact.restate(name, grown)
+
+    assert values(fact.read(), "sales_id", "customer_key", "product_key", "total_variance") == [
+        ("S1", 2, 2, None),
+        ("reassigned", 1, 2, None),
+        ("repriced", 2, 1, -10),
+        ("same", 1, 1, -10),
+    ]
+    assert values(fact.changes(), "sales_id", "change_type", "variance_change", "restatement") == [
+        ("reassigned", "reassigned", 0, "late"),
+        ("removed", "removed", 0, "late"),
+        ("repriced", "repriced", -10, "late"),
+    ]
+
+
 def test_customers_keep_their_keys_and_only_better_records_win(any_spark, tmp_path):
     first = [
         customer(customer_id="B", active_flag="N", batch_id="1"),
