@@ -1,7 +1,8 @@
 -- The variance detail rolled up the commodity hierarchy per fiscal quarter.
 SELECT fiscal_year, fiscal_quarter,
-    ['commodity', 'group', 'category', 'total'][
-        1 + bit_count(grouping(commodity_category, commodity_group, commodity_id))] AS rollup_level,
+    CASE WHEN grouping(commodity_id) = 0 THEN 'commodity'
+        WHEN grouping(commodity_group) = 0 THEN 'group'
+        WHEN grouping(commodity_category) = 0 THEN 'category' ELSE 'total' END AS rollup_level,
     commodity_category, commodity_group, commodity_id, sum(line_count)::BIGINT AS line_count,
     count(DISTINCT customer_key) AS customer_count, sum(cases)::DECIMAL(28, 4) AS cases,
     sum(revenue) AS revenue, sum(total_variance) AS total_variance

@@ -14,7 +14,8 @@ SELECT load_id, carrier_name AS carrier_id, warehouse,
     try_cast(regexp_replace(load_shipping_cost, '[^0-9.]', '', 'g') AS DECIMAL(18, 4)) AS cost,
     load_pallets AS pallets,
     delivery_mode,
-    ifnull(MAP {'DLV': 'Delivered', 'PUP': 'FOB'}[delivery_mode], 'Unknown') AS mode_clean,
+    CASE delivery_mode WHEN 'DLV' THEN 'Delivered' WHEN 'PUP' THEN 'FOB' ELSE 'Unknown' END
+        AS mode_clean,
     CASE
         WHEN charged IS NULL THEN 'Missing (Null)'
         WHEN delivery_mode IS NULL THEN 'Review'
@@ -24,8 +25,8 @@ SELECT load_id, carrier_name AS carrier_id, warehouse,
     if(mode_clean = 'FOB' OR charged = 0, NULL, charged - cost)::DECIMAL(18, 4) AS margin,
     margin / charged AS margin_pct,
     pallets / 24 AS fill_rate,
-    ifnull(['Underutilized', 'Partial', 'Full'][1 + (pallets >= 18)::INT + (pallets >= 22)::INT],
-        'UNKNOWN') AS band,
+    CASE WHEN pallets >= 22 THEN 'Full' WHEN pallets >= 18 THEN 'Partial'
+        WHEN pallets < 18 THEN 'Underutilized' ELSE 'UNKNOWN' END AS band,
     batch_id
 FROM freight_loads
 LEFT JOIN modes USING (load_id)

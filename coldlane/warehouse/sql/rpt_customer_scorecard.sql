@@ -25,8 +25,9 @@ WITH months AS (
     GROUP BY ALL
 )
 SELECT customers.*, ifnull(exceptions, 0) AS open_exceptions, ifnull(impact, 0) AS open_impact,
-    ['Healthy', 'At_Risk', 'Critical'][1 + (ifnull(total_variance, 0) < 0)::INT
-        + (no_match_lines > 0)::INT] AS health_tier,
+    CASE WHEN total_variance < 0 AND no_match_lines > 0 THEN 'Critical'
+        WHEN total_variance < 0 OR no_match_lines > 0 THEN 'At_Risk'
+        ELSE 'Healthy' END AS health_tier,
     rank() OVER (ORDER BY revenue DESC) AS revenue_rank,
     rank() OVER (ORDER BY ifnull(total_variance, 0)) AS variance_rank
 FROM customers
