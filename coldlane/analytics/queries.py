@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldlane.analytics import commodities, estimates, loads, price_results
+from coldlane.analytics import commodities, estimates, lanes, loads, price_results, statements
 from coldlane.functions.freight import TRUCK_PALLETS
 from coldlane.sources.inputs import read_input
 from coldlane.warehouse import facts
@@ -94,3 +94,17 @@ def approx_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated low, median and high price per commodity and year: a yardstick for contracts."""
     return estimates.price_quantiles(Warehouse.over(spark, data_dir).commodity_lines)
+
+
+def customer_fiscal_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's gapless statement per fiscal period, with year-to-date and prior year."""
+    warehouse = Warehouse.over(spark, data_dir).share("calc_customer_performance")
+    return statements.fiscal_statements(
+        warehouse.calc_customer_performance, warehouse.dim_customer, warehouse.policy
+    )
+
+
+def delivery_lane_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Truck fill, freight cost per case and freight margin from each warehouse to each ship-to."""
+    tables = ("produce_lines", "clean_loads", "stg_customer_reference", "dim_shipto")
+    return lanes.lane_costs(*Warehouse.over(spark, data_dir).get_all(*tables))

@@ -5,7 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from coldlane.pricing import dated_rules, matching
-from coldlane.pricing.overlaps import overlapping_rules
+from coldlane.pricing.dated_warehouse import DatedPricingWarehouse
+from coldlane.pricing.overlaps import overlap_counts, overlapping_rules
+from coldlane.pricing.tier_mix import tier_mix
 from coldlane.sources.inputs import read_input
 from coldlane.sources.store import TableStore
 from coldlane.warehouse.model import Warehouse
@@ -50,6 +52,18 @@ def contract_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlapping_rules(dated_contract_staging(spark, data_dir))
 
 
+def contract_overlap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rule with the number of others it overlaps, for books with too many pairs to list."""
+    return overlap_counts(dated_contract_staging(spark, data_dir))
+
+
+def contract_tier_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer and fiscal period, the lines and variance of each tier of the dated rules."""
+    warehouse = DatedPricingWarehouse.over(spark, data_dir)
+    sales, customers, _ = warehouse.get_all("fact_sales_order_line", "dim_customer", "offers_by_date")
+    return tier_mix(sales, customers, warehouse.policy.fiscal_start_month)
+
+
 def shipto_and_term_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines bound for unknown locations, and price rules that end before they start."""
     return dated_rules.location_and_term_exceptions(
