@@ -3,11 +3,12 @@
 Only connectivity matters, so a bucket is never expanded into all its pairs:
 
 1. Documents with the same set become one node.
-2. Each member of a bucket is tried against two of its members. That connects a group of near copies
-   in linear work, and settles each bucket whose members now share a component.
+2. Each member of a bucket is tried against its most central one, the pivot. That connects a group
+   of near copies in linear work, and settles each bucket whose members now share a component.
 3. In the other buckets, the members outside the largest component are tried against the rest. Where
-   those are many, as when unrelated texts share a passage, the members are first dealt into new
-   buckets by their rarest shingles, which loses no pair (prefix filtering; Xiao et al., WWW 2008).
+   that takes more than a few pairs, as when unrelated texts share a passage, the members are first
+   dealt into new buckets by their rarest shingles, which loses no link (prefix filtering; Xiao et
+   al., WWW 2008).
 """
 
 from pyspark.sql import DataFrame
@@ -17,11 +18,11 @@ from coldlane.functions.columns import named
 from coldlane.llm.columns import document_key, id_of, spare_name, with_fields, with_fields_by_key
 from coldlane.llm.minhash import Similarity
 from coldlane.operators.components import connected_components
-from coldlane.operators.joins import lookup, with_match
+from coldlane.operators.joins import lookup
 from coldlane.operators.lineage import materialize, materialized
 
-# A bucket with more members outside its largest component is dealt anew by rare shingles.
-_FEW_OUTSIDERS = 8
+# A bucket with more pairs left to try is dealt anew by rare shingles.
+_FEW_PAIRS = 32
 # No task compares an outsider with more than about this many members of one bucket.
 _SLICE_MEMBERS = 256
 
@@ -52,77 +53,75 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(document_key().alias("doc"), "text")
     sketches = materialize(with_fields(texts, similarity.sketch()).drop("text"))
-    of_first = named(node="min(doc)", size="first(n_shingles)", buckets="first(buckets)")
-    nodes = materialize(sketches.where("n_shingles > 0").groupBy("fingerprint").agg(*of_first))
-
-    components = _components(nodes, texts.toDF("node", "text"), similarity)
-    firsts = components.groupBy("component").agg(*named(first="min(node)"))
-    named_nodes = lookup(nodes, lookup(components, firsts, "component"), "node")
-    first_of_set = named_nodes.select("fingerprint", *named(first="coalesce(first, node)"))
-    documents = sketches.select("doc", "n_shingles", "fingerprint").distinct()
-    first = F.coalesce("first", "doc")
-    return lookup(documents, first_of_set, "fingerprint").select(
-        "doc", "n_shingles", *named(component_id=id_of(first), kept=first == F.col("doc"))
+    # A node's number is arbitrary, and holds once it is written down.
+    nodes = materialize(
+        sketches.where("n_shingles > 0")
+        .groupBy("fingerprint")
+        .agg(*named(doc="min(doc)", size="first(n_shingles)", buckets="first(buckets)"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
+    sets = nodes.select("fingerprint", "doc", *named(component="node"))
+    for components in _components(nodes, texts, similarity):
+        sets = _renamed(sets, "component", components)
+    firsts = lookup(sets, sets.groupBy("component").agg(*named(first="min(doc)")), "component")
+    first = F.coalesce("first", "doc")
+    outcome = named(component_id=id_of(first), kept=first == F.col("doc"))
+    documents = sketches.select("doc", "n_shingles", "fingerprint").distinct()
+    placed = lookup(documents, firsts.select("fingerprint", "first"), "fingerprint")
+    return placed.select("doc", "n_shingles", *outcome)
 
 
-def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``component`` of each ``node`` that has a near copy."""
-    banded = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    shared = banded.groupBy("bucket").count().where("count > 1")
-    members = materialize(with_match(banded, shared, "bucket"))
-    candidates = with_match(texts, members.select("node").distinct(), "node")
-    profiles = materialize(with_fields(candidates, similarity.profile()).drop("text"))
-
-    tried = materialize(_pairs_with_pivots(members, similarity))
-    components = connected_components(_confirm(tried, profiles, similarity))
-    untried = _pairs_across_components(members, components, profiles, similarity).subtract(tried)
-    more_links = materialize(_confirm(untried, profiles, similarity))
-    if more_links.isEmpty():
-        return components
-    return connected_components(components.toDF("a", "b").unionByName(more_links))
-
+def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> list[DataFrame]:
+    """The components that the pivots' links form, and those that all other links form of these."""
+    members = materialize(_members_of_shared_buckets(nodes))
+    candidates = nodes.select("doc", "node").join(members.select("node").distinct(), "node")
+    their_texts = texts.join(candidates, "doc").dropDuplicates(["doc"])
+    profiles = materialize(with_fields(their_texts, similarity.profile()).drop("doc", "text"))
 
-def _confirm(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that are near copies. Only those that their signatures allow fetch their sets."""
+    links = _confirm(_distinct_pairs(members, similarity, "size"), profiles, similarity)
+    components = connected_components(links)
 
-    def with_both(rows: DataFrame, column: str) -> DataFrame:
-        for side in "ab":
-            own = profiles.selectExpr(f"node AS {side}", f"{column} AS of_{side}")
-            rows = lookup(rows, own, side, "inner")
-        return rows
+    untried = _pairs_across_components(members, components, profiles, similarity)
+    bridges = _confirm(untried, profiles, similarity)
+    bridges = _renamed(_renamed(bridges, "a", components), "b", components)
+    return [components, connected_components(bridges)]
 
-    of_a, of_b = F.col("of_a"), F.col("of_b")
-    plausible = with_both(pairs, "signature").where(similarity.is_plausible(of_a, of_b))
-    close = similarity.is_reached(F.size(F.array_intersect(of_a, of_b)), F.size(of_a), F.size(of_b))
-    return with_both(plausible.select("a", "b"), "shingles").where(close).select("a", "b")
 
+def _members_of_shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Each with its bucket's pivot as ``other``: the one that meets most nodes in all bands."""
+    banded = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
+    shared = banded.groupBy("bucket").count().where("count > 1")
+    met = named(met="sum(count) OVER (PARTITION BY node)")
+    members = materialize(lookup(banded, shared, "bucket", "inner").select(*banded.columns, *met))
+    pivots = members.groupBy("bucket").agg(*named(pivot="max(struct(met, node, size))"))
+    pivots = pivots.select("bucket", *named(other="pivot.node", other_size="pivot.size"))
+    return lookup(members, pivots, "bucket", "inner")
 
-def _pairs_with_pivots(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair each member with its bucket's smallest, and with one at random, the same in all bands.
 
-    Of texts made from one template the smallest is nearest to all; the random one is typical.
-    """
-    orders = ("size", "xxhash64(node)")
-    chosen = ", ".join(f"min(struct({order} AS place, node, size))" for order in orders)
-    pivots = (
-        members.groupBy("bucket")
-        .agg(*named(pivots=f"array({chosen})"))
-        .selectExpr("bucket", "inline(pivots) AS (place, other, other_size)")
+def _confirm(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that are near copies. Only those that their signatures allow take a set along."""
+    a, b = (
+        profiles.selectExpr(f"node AS {n}", f"signature AS {n}_signature", f"shingles AS {n}_set")
+        for n in "ab"
     )
-    return _distinct_pairs(lookup(members, pivots, "bucket", "inner"), similarity, "size")
+    signed = lookup(lookup(pairs, a.drop("a_set"), "a", "inner"), b, "b", "inner")
+    plausible = signed.where(similarity.is_plausible(F.col("a_signature"), F.col("b_signature")))
+    common = F.size(F.array_intersect("a_set", "b_set"))
+    close = similarity.is_reached(common, F.size("a_set"), F.size("b_set"))
+    return lookup(plausible, a.drop("a_signature"), "a", "inner").where(close).select("a", "b")
 
 
 def _pairs_across_components(
     members: DataFrame, components: DataFrame, profiles: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Every pair that shares a band, lies in two components and might be near copies."""
-    banded = _unsettled(members.withColumn("reach", F.col("size")), components)
-    crowded = banded.where(f"outsiders > {_FEW_OUTSIDERS}").select("node")
-    unsettled = banded.where(f"outsiders <= {_FEW_OUTSIDERS}")
+    """Every untried pair that shares a band, lies in two components and might be near copies."""
+    rest = members.where("node <> other").select("bucket", "node", "size", *named(reach="size"))
+    banded = materialize(_unsettled(rest, components, similarity))
+    crowded = banded.where(f"pairs > {_FEW_PAIRS}").select("node")
+    unsettled = banded.where(f"pairs <= {_FEW_PAIRS}")
     if not crowded.isEmpty():
-        dealt = _by_rare_shingles(with_match(profiles, crowded.distinct(), "node"), similarity)
-        unsettled = unsettled.unionByName(_unsettled(dealt, components))
+        dealt = _by_rare_shingles(profiles.join(crowded.distinct(), "node"), similarity)
+        unsettled = unsettled.unionByName(materialize(_unsettled(dealt, components, similarity)))
 
     outsiders = unsettled.where("component <> largest").select(
         "bucket",
@@ -143,18 +142,22 @@ def _distinct_pairs(met: DataFrame, similarity: Similarity, bound: str) -> DataF
     return met.where(possible).where("node <> other").select(*ends).distinct()
 
 
-@materialized
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets that span several components, with their own and the largest."""
-    labelled = lookup(members, components, "node")
-    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+def _unsettled(members: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of buckets that span several components, with their own and the largest.
+
+    Left out are those whose ``reach`` would not even do for the bucket's smallest member.
+    """
+    labelled = _renamed(members.withColumn("component", F.col("node")), "component", components)
+    parts = labelled.groupBy("bucket", "component").agg(*named(count="count(*)", size="min(size)"))
     figures = named(
         largest="max(struct(count, component)).component",
-        outsiders="sum(count) - max(count)",
+        pairs="double(sum(count) - max(count)) * sum(count)",
         slices=f"ceil(sum(count) / {_SLICE_MEMBERS})",
+        smallest="min(size)",
     )
-    buckets = labelled.groupBy("bucket", "component").count().groupBy("bucket").agg(*figures)
-    return lookup(labelled, buckets.where("outsiders > 0"), "bucket", "inner")
+    buckets = parts.groupBy("bucket").agg(*figures).where("pairs > 0")
+    possible = similarity.is_reached(F.col("reach"), F.col("size"), F.col("smallest"))
+    return lookup(labelled, buckets, "bucket", "inner").where(possible)
 
 
 @materialized
@@ -164,16 +167,18 @@ def _by_rare_shingles(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     ``reach`` counts a node's shingles from that one up to its commonest, which is all that the two
     can then share. A text with enough shingles of its own gets no bucket at all.
     """
-    shingles = materialize(
-        profiles.select("node", *named(size="bigint(size(shingles))", bucket="explode(shingles)"))
-    )
+    each = named(size="bigint(size(shingles))", bucket="explode(shingles)")
+    shingles = profiles.select("node", *each)
     shared = shingles.groupBy("bucket").count().where("count > 1")
     reach = "bigint(row_number() OVER (PARTITION BY node ORDER BY count DESC, bucket))"
-    prefixes = materialize(
+    return (
         lookup(shingles, shared, "bucket", "inner")
         .select("node", "size", "bucket", *named(reach=reach))
         .where(similarity.is_reached(F.col("reach"), F.col("size"), F.col("reach")))
     )
-    smallest = prefixes.groupBy("bucket").agg(*named(smallest="min(size)"))
-    possible = similarity.is_reached(F.col("reach"), F.col("size"), F.col("smallest"))
-    return lookup(prefixes, smallest, "bucket", "inner").where(possible).drop("smallest")
+
+
+def _renamed(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their components, where they have one."""
+    joined = lookup(rows, components.toDF(column, "new_name"), column)
+    return joined.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
