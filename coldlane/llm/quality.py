@@ -1,12 +1,14 @@
 """Quality rules: plain text statistics, and a likelihood ratio against trusted documents.
 
-Words and word pairs are hashed into buckets, and counted in trusted documents and in the whole raw
-corpus. A document's score is the mean log-ratio of the two multinomials over its n-grams (after Xie
-et al., "Data selection for language models via importance resampling", NeurIPS 2023). The ratios
-travel with the plan, so judging a corpus takes neither a shuffle nor Python.
+Words, word pairs and the last two characters of each word, which speak for words too rare to be
+known, are hashed into buckets. They are counted in trusted documents and in the whole raw corpus. A
+document's score is the mean log-ratio of the two multinomials over its n-grams (after Xie et al.,
+"Data selection for language models via importance resampling", NeurIPS 2023). The ratios travel
+with the plan, so judging a corpus takes neither a shuffle nor Python.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -50,7 +52,7 @@ def train_quality_model(
     """
     ids = trusted.select("doc_id").dropna().distinct()
     sample = ids.orderBy(F.xxhash64("doc_id")).limit(max_trusted).withColumn("trusted", F.lit(1))
-    grams = let(_word_hashes(words(text_or_empty())), _gram_hashes)
+    grams = _with_words(_gram_hashes)
     counts = (
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id", "left")
@@ -104,27 +106,33 @@ def judge_quality(
             "n_repeat_words": _words_in_repeated_windows(hashes),
         }
         buckets = F.lit(len(model.log_ratios))
-        total = sum_of(_gram_hashes(hashes), lambda gram: ratios[F.pmod(gram, buckets)])
+        total = sum_of(_gram_hashes(own_words, hashes), lambda gram: ratios[F.pmod(gram, buckets)])
         return F.struct(
             *(count.cast("long").alias(name) for name, count in counts.items()),
-            (total * _UNIT / F.greatest(2 * F.size(hashes) - 1, F.lit(1))).alias("log_ratio"),
+            (total * _UNIT / F.greatest(3 * F.size(hashes) - 1, F.lit(1))).alias("log_ratio"),
         )
 
-    measures = let(words(text), lambda own: let(_word_hashes(own), lambda h: measure(own, h)))
     base_failed = f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
     return (
-        with_fields(docs, measures)
+        with_fields(docs, _with_words(measure))
         .withColumn("base_failed", F.expr(base_failed))
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio))
     )
 
 
-def _word_hashes(own_words: Column) -> Column:
-    return F.transform(own_words, lambda word: F.xxhash64(word))
+def _with_words(body: Callable[[Column, Column], Column]) -> Column:
+    """``body`` of the text's words and their hashes, each worked out once."""
 
+    def with_hashes(own_words: Column) -> Column:
+        hashes = F.transform(own_words, lambda word: F.xxhash64(word))
+        return let(hashes, lambda hashed: body(own_words, hashed))
 
-def _gram_hashes(hashes: Column) -> Column:
-    return F.concat(hashes, over_windows(hashes, 2, F.xxhash64))
+    return let(words(text_or_empty()), with_hashes)
+
+
+def _gram_hashes(own_words: Column, hashes: Column) -> Column:
+    endings = F.transform(own_words, lambda word: F.xxhash64(F.substring(word, -2, 2)))
+    return F.concat(hashes, over_windows(hashes, 2, F.xxhash64), endings)
 
 
 def _surplus(values: Column) -> Column:
