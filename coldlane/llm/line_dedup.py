@@ -33,7 +33,7 @@ _ENTITIES = {
 
 
 def drop_boilerplate_lines(
-    docs: DataFrame, host: str | Column, max_ratio: float = 0.05, min_pages: int = 5
+    docs: DataFrame, host: str | Column, max_ratio: float = 0.05, min_pages: int = 3
 ) -> DataFrame:
     """Drop each line that more than ``max_ratio`` of its host's pages have, from all of them.
 
