@@ -51,7 +51,7 @@ def scan_secrets(
     The kinds are those of ``SHAPES``, each matched leftmost without overlap, and ``random``. Spans
     are ordered by start and then by kind in that order; different kinds may overlap. Among the
     distinct tokens that are cleared as orderly, the expected share of random ones is at most
-    ``false_discovery_rate``.
+    ``false_discovery_rate``. A key that happens to be all letters of one case passes for a word.
 
     A null or empty text has no secrets; a long one is scanned whole. Ids are not read. A token
     counts once however many rows repeat it, and is judged alike in all. No rows give none.

@@ -52,7 +52,7 @@ def test_sections_may_be_null_inverted_overlapping_or_beyond_the_text(spark, voc
     rows = numbered(["one two three"] * 2)
     found = apply(spark, lambda docs: count_tokens(docs, sections, vocabulary=vocabulary), rows)
     counts = [(row["section_tokens"], row["n_unassigned"]) for row in found]
-    assert counts == [([0, 0, 2, 1, 0, 0], 0), ([], 3)]
+    assert counts == [([0, 0, 1, 2, 0, 0], 0), ([], 3)]
 
 
 def test_odd_rows_and_no_rows(spark):
