@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldlane.functions.columns import all_present
+from coldlane.functions.columns import all_present, named
 from coldlane.operators.sizing import is_small
 
 # A filter of 2**26 bits, which is a million rows of 64 at most.
