@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from coldlane.sources.filesystem import parquet_row_count
 
@@ -10,6 +10,7 @@ from coldlane.sources.filesystem import parquet_row_count
 _MAX_SMALL_BYTES = 16 * 2**20
 # Parquet packs regular values into less than a byte each, so rows need a limit of their own.
 _MAX_SMALL_ROWS = 1_000_000
+_row_counts: dict[tuple[str, int], int] = {}
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -22,18 +23,21 @@ def is_small(rows: DataFrame) -> bool:
     """
     spark = rows.sparkSession
     threshold = min(spark._jconf.autoBroadcastJoinThreshold(), _MAX_SMALL_BYTES)
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
-    if any(size > threshold for size in sizes):
-        return False
-    files = {path for n in range(inputs.size()) for path in _parquet_files(inputs.apply(n))}
-    return sum(parquet_row_count(spark, path) for path in files) <= _MAX_SMALL_ROWS
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = (leaves.apply(position) for position in range(leaves.size()))
+    return all(_is_small_table(spark, table, threshold) for table in tables)
 
 
-def _parquet_files(table) -> list[str]:
-    if table.nodeName() != "LogicalRelation" or table.relation().toString() != "parquet":
-        return []
-    return list(table.relation().inputFiles())
+def _is_small_table(spark: SparkSession, table, max_bytes: int) -> bool:
+    size = int(str(table.stats().sizeInBytes()))
+    if size > max_bytes:
+        return False
+    if table.nodeName() != "LogicalRelation" or str(files := table.relation()) != "parquet":
+        return True
+    version = (str(files.location().rootPaths()), size)
+    if version not in _row_counts:
+        _row_counts[version] = parquet_row_count(spark, files.inputFiles())
+    return _row_counts[version] <= _MAX_SMALL_ROWS
 
 
 def shuffle_early(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -2,8 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 from functools import cache
 from threading import Lock
@@ -42,21 +42,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def parquet_row_count(spark: SparkSession, path: str) -> int:
-    """The number of rows that the footer of one Parquet file states."""
-    path_class, input_class, reader_class = _parquet_classes(spark._jvm)
-    file = input_class.fromPath(path_class(path), spark._jsc.hadoopConfiguration())
-    reader = reader_class.open(file)
-    try:
-        return reader.getRecordCount()
-    finally:
-        reader.close()
-
-
-@cache
-def _parquet_classes(jvm) -> tuple:
-    parquet = jvm.org.apache.parquet.hadoop
-    return jvm.org.apache.hadoop.fs.Path, parquet.util.HadoopInputFile, parquet.ParquetFileReader
+def parquet_row_count(spark: SparkSession, paths: Iterable[str]) -> int:
+    """The number of rows that the footers of some Parquet files state, given their URIs."""
+    settings, parquet = spark._jsc.hadoopConfiguration(), spark._jvm.org.apache.parquet.hadoop
+    options = spark._jvm.org.apache.parquet.HadoopReadOptions.builder(settings).build()
+    uri, location = spark._jvm.java.net.URI, spark._jvm.org.apache.hadoop.fs.Path
+    as_file, open_file = parquet.util.HadoopInputFile.fromPath, parquet.ParquetFileReader.open
+    rows = 0
+    for path in paths:
+        with closing(open_file(as_file(location(uri(path)), settings), options)) as reader:
+            rows += reader.getRecordCount()
+    return rows
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

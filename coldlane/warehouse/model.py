@@ -1,6 +1,7 @@
 """How the warehouse's tables depend on each other."""
 
 from collections.abc import Callable
+from contextvars import copy_context
 from functools import partial, wraps
 from threading import Lock
 
@@ -63,6 +64,8 @@ class Warehouse:
         self._stored: dict[str, Callable[[], DataFrame]] = {}
         self._frames: dict[str, DataFrame] = {}
         self._locks: dict[str, Lock] = {}
+        # Remembered tables must outlive the scratch scope of whichever job first asks for them.
+        self._own_scope = copy_context()
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, policy: Policy | None = None) -> "Warehouse":
@@ -90,7 +93,7 @@ class Warehouse:
         """Compute some independent tables now, side by side, for several later steps to read."""
 
         def compute(name: str) -> None:
-            rows = materialize(self.get(name))
+            rows = self._own_scope.copy().run(materialize, self.get(name))
             self.attach(name, lambda: rows)
 
         concurrently(self.spark, compute, [name for name in names if not self.is_stored(name)])
@@ -118,7 +121,7 @@ class Warehouse:
     def _resolve(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         with self._locks.setdefault(name, Lock()):
             if name not in self._frames:
-                self._frames[name] = self._stored.get(name, derive)()
+                self._frames[name] = self._own_scope.copy().run(self._stored.get(name, derive))
             return self._frames[name]
 
     # Staging

@@ -8,6 +8,7 @@ from coldlane import MasterFiles, Phase, RunFailed, TableStore, WarehouseRun, cl
 from coldlane.plans.phases import LAYERS, tables_of
 from coldlane.quality import gates
 from coldlane.sources.csv_exports import write_export
+from coldlane.sources.filesystem import scratch_scope
 from coldlane.sources.raw_layer import EXPORTS
 from coldlane.sources.store import MissingTable
 from coldlane.sql_specs import SqlSpecs
@@ -122,6 +123,13 @@ def test_a_phase_begun_again_outdates_the_rest(spark, tmp_path, later_entries, f
     assert run.unfinished_phases()[0] is first_unfinished
 
 
+def test_a_warehouse_outlives_the_scratch_of_a_job_that_used_it(spark):
+    warehouse = warehouse_of(spark)
+    with scratch_scope():
+        assert warehouse.dim_customer.count() == 2
+    assert values(warehouse.dim_customer, "customer_key") == [-1, 1]
+
+
 def test_a_phase_needs_the_tables_of_the_ones_before(spark, messy_dir, tmp_path):
     run = WarehouseRun(MasterFiles(spark, messy_dir), TableStore(spark, str(tmp_path)))
     with pytest.raises(RunFailed) as failure:
