@@ -43,8 +43,8 @@ def monthly_reach(typed_lines: DataFrame) -> DataFrame:
 def price_quantiles(lines: DataFrame) -> DataFrame:
     """The lowest, low, median, high and highest realized price per commodity and year.
 
-    The sketch holds doubles, of which each may stand for a hundred different prices of 18 digits. So
-    a second pass counts the prices behind each estimate, and picks the one at the quantile's rank.
+    The sketch holds doubles, of which each may stand for a hundred prices of 18 digits. So a second
+    pass counts the prices behind each estimate, and picks the one at the quantile's rank.
     """
     group = ["commodity_id", "calendar_year"]
     prices = materialize(

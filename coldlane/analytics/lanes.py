@@ -9,6 +9,7 @@ from coldlane.operators.joins import lookup
 from coldlane.operators.lineage import shared
 from coldlane.warehouse.dimensions import DEFAULT_NAME, with_member
 
+_TRUCK = ("delivery_mode", "warehouse", "band", "pallets", "cost", "margin")
 _LOCATION = ("ship_to_name", "city", "state_province")
 
 
@@ -17,11 +18,11 @@ def lane_costs(
 ) -> DataFrame:
     """Truck fill, freight cost and freight margin of the delivered loads on each lane.
 
-    A truck's pallets count in full for each ship-to on it, while its cost and margin are split among
-    them by cases. So over all lanes these add up to those of the loads.
+    A truck's pallets count in full for each ship-to on it, while its cost and margin are split
+    among them by cases. So over all lanes these add up to those of the loads.
     """
     stops = shared(sales.groupBy("load_id", "customer_id").agg(*totals("qty", "revenue")))
-    trucks = loads.select("load_id", "delivery_mode", "warehouse", "band", "pallets", "cost", "margin")
+    trucks = loads.select("load_id", *_TRUCK)
     lanes = (
         with_group_totals(stops, ["load_id"], trucks, load_cases="sum(qty)", stops="count(*)")
         .where("delivery_mode = 'DLV'")

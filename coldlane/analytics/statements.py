@@ -20,7 +20,7 @@ _PROBLEM_LINES = ("negative_variance_lines", "no_match_lines")
 def fiscal_statements(months: DataFrame, dim_customer: DataFrame, policy: Policy) -> DataFrame:
     """Each customer's every month from its first sale to the latest month of any customer.
 
-    ``months`` is the customer performance; it is read three times, so it should be stored or shared.
+    ``months`` is the customer performance; it is read three times, so it should be shared.
     A customer has 132 rows at most, so the windows stay small whatever it bought.
     """
     months = months.select("*", *named(month="calendar_year * 12 + calendar_month - 1"))

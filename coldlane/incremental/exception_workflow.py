@@ -47,7 +47,8 @@ class ExceptionWorkflow:
 
         logged = lookup(checked, log.select("exception_id", "first_run"), "exception_id")
         reason = named(reason="coalesce(fault, IF(first_run IS NULL, 'UNKNOWN_EXCEPTION', NULL))")
-        self.store.write(REJECTS, logged.select(*decisions.columns, *reason).dropna(subset="reason"))
+        judged = logged.select(*decisions.columns, *reason)
+        self.store.write(REJECTS, judged.where("reason IS NOT NULL"))
 
     def read(self) -> DataFrame:
         """The stored log."""
@@ -78,9 +79,9 @@ def worklists(log: DataFrame) -> DataFrame:
     recipient = "IF(resolution_status = 'ESCALATED', 'SENIOR_REVIEW', owner_domain)"
     pending = log.where(F.col("resolution_status").isin(*NEEDS_ACTION))
     pending = pending.select("*", *named(recipient=recipient, one="1L"))
-    order = [F.expr("coalesce(financial_impact, 0)"), F.col("exception_type"), F.col("exception_id")]
-
     kind = F.col("exception_type")
+    order = [F.expr("coalesce(financial_impact, 0)"), kind, F.col("exception_id")]
+
     band = F.when(kind == "NEGATIVE_FOB_VARIANCE", pricing_loss_band("financial_impact")).when(
         kind == "NEGATIVE_FREIGHT_MARGIN", freight_loss_band("financial_impact")
     )

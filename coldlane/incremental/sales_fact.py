@@ -93,7 +93,7 @@ class SalesFactTable:
         )
         products = masters.stg_product_master.where("dedup_rank = 1")
         members = {"customers": customers, "products": products.select("item_id", "commodity_id")}
-        keyed = concurrently(self.spark, lambda kind: self.keys[kind].assign(members[kind]), members)
+        keyed = concurrently(self.spark, lambda of: self.keys[of].assign(members[of]), members)
         return masters.with_contract(facts.with_keys(lines, *keyed))
 
 

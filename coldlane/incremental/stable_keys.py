@@ -10,7 +10,7 @@ from coldlane.sources.keyed_table import KeyedTable
 
 
 class StableKeys:
-    """The key of every id ever seen. New ids continue after the highest key, in code point order."""
+    """The key of every id ever seen. New ids continue after the highest, in code point order."""
 
     def __init__(self, spark: SparkSession, root: str, id_column: str, key: str):
         self.table = KeyedTable(spark, root, [id_column])

@@ -38,7 +38,7 @@ def forecast_commodity_demand(
 
 
 def planting_readiness(spark: SparkSession, data_dir: str, as_of: date = CALENDAR_END) -> DataFrame:
-    """Whether the planting plan covers each commodity's next season, by all sales up to ``as_of``."""
+    """Whether the planting plan covers each commodity's next season, by sales up to ``as_of``."""
     warehouse = Warehouse.over(spark, data_dir)
     sold = materialize(demand.monthly_demand(warehouse.commodity_lines))
     plan = planting.stage_plan(warehouse.input("planting_plan"))

@@ -4,8 +4,8 @@ A line takes its price from the most specific tier that has a rule for it, and w
 from the cheapest rule, then the one with the lowest key. The winner of each tier is settled among
 the rules before any line is joined, so a line meets at most one offer per tier.
 
-Offers that are few enough to broadcast are joined to the lines tier by tier. Otherwise the tiers are
-resolved for each customer and item that occur together, and the lines are shuffled only once.
+Offers that are few enough to broadcast are joined to the lines tier by tier. Otherwise the tiers
+are resolved for each customer and item that occur together, and the lines are shuffled only once.
 """
 
 from collections.abc import Callable

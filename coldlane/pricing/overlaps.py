@@ -57,9 +57,10 @@ def overlap_counts(staged_rules: DataFrame) -> DataFrame:
             "contract_price_key", "scope_tier", *term, *named(scope=f"struct({', '.join(SCOPE)})")
         )
     )
+    both_ends = "stack(2, effective_date, 1, expiration_date, 0) AS (day, begins)"
     so_far = "OVER (PARTITION BY scope ORDER BY day)"
     days = shared(
-        rules.selectExpr("scope", "stack(2, effective_date, 1, expiration_date, 0) AS (day, begins)")
+        rules.selectExpr("scope", both_ends)
         .groupBy("scope", "day")
         .agg(*named(begin="sum(begins)", end="sum(1 - begins)"))
         .select("*", *named(begun=f"sum(begin) {so_far}", ended=f"sum(end) {so_far} - end"))

@@ -60,8 +60,8 @@ def contract_overlap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_tier_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer and fiscal period, the lines and variance of each tier of the dated rules."""
     warehouse = DatedPricingWarehouse.over(spark, data_dir)
-    sales, customers, _ = warehouse.get_all("fact_sales_order_line", "dim_customer", "offers_by_date")
-    return tier_mix(sales, customers, warehouse.policy.fiscal_start_month)
+    sales, _ = warehouse.get_all("fact_sales_order_line", "offers_by_date")
+    return tier_mix(sales, warehouse.dim_customer, warehouse.policy.fiscal_start_month)
 
 
 def shipto_and_term_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ class TableStore:
         return filesystem.is_complete(self.spark, self.path(name))
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the table with ``rows`` and return it as stored. A failure leaves it as it was."""
+        """Replace the table with ``rows`` and return it as stored. A failure changes nothing."""
         filesystem.claim_folder(self.spark, self.root)
         with filesystem.draft_folder(self.spark, self.root) as draft:
             stamped = rows.withColumn(LOADED_AT, F.lit(self.run_time))

@@ -31,6 +31,7 @@ DAYS = [date(2024, 9, 28) + timedelta(days) for days in range(0, 118, 2)] + [
 
 PRICES = "20 20.0000004 19.9999995 19 19. +21.5 10 .5 0 -3 20.000001".split()
 BAD_NUMBERS = ["#N/A", "$12.5", "1e1", "1,5", "1.2.3", ".", "-", "20\n", "\t20", str(10**12), "٣"]
+TIMES = ["1/5/2024 9:00", "01/05/2024 09:00", "12/31/2023 23:59"]
 BAD_TIMES = ["2/30/2024 1:00", "3/5/2024", "3/5/2024 7:03:00", "3/5/24 7:03", "3/5/2024 24:00"]
 BAD_DATES = ["2024", "2024-3", "2024-02-30", "TBD", "3/5/2024", "2024-03-05T10:00", "2024-3-5 noon"]
 CHARGES = ["1000", "$1,000.00", "($1,000)", "2000.00005", "0", "$ -", "2.450.00"]
@@ -158,7 +159,7 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
             choices(
                 exception_id=[f"NFM-{load}" for load in LOADS] + ["DQ-INVALID_QUANTITY-S1"] * 20,
                 status=["OPEN", "IN_REVIEW", "SUPPRESSED", "ESCALATED", "RESOLVED", "In Review"],
-                decided_at=["1/5/2024 9:00", "01/05/2024 09:00", "12/31/2023 23:59"] * 9 + BAD_TIMES,
+                decided_at=TIMES * 9 + BAD_TIMES,
                 resolver=["pat", "sam", "kim"],
             ),
         ),

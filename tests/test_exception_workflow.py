@@ -43,13 +43,14 @@ def test_states_follow_the_findings_and_the_latest_decisions(spark, log, tmp_pat
     merge(3, "ABC", DECISIONS)
     assert_same_table(workflow.read(), stored)
 
-    assert values(workflow.read(), "exception_id", "last_run", "status_history", "decision_count") == [
+    final = workflow.read()
+    assert values(final, "exception_id", "last_run", "status_history", "decision_count") == [
         ("NFM-A", 3, "OPEN>RESOLVED>ESCALATED", 2),
         ("NFM-B", 3, "OPEN>IN_REVIEW>OPEN", 2),
         ("NFM-C", 3, "SUPPRESSED", 1),
         ("NFM-D", 1, "OPEN>RESOLVED>RESOLVED", 0),
     ]
-    assert values(workflow.read(), "note", "decided_at")[-1] == ("Rebilled", datetime(2024, 3, 12, 9, 30))
+    assert values(final, "note", "decided_at")[-1] == ("Rebilled", datetime(2024, 3, 12, 9, 30))
     reasons = dict(values(workflow.unusable_decisions(), "decision_id", "reason"))
     assert reasons == {6: "UNKNOWN_STATUS", 7: "UNREADABLE_TIME", 8: "UNKNOWN_EXCEPTION"}
     with pytest.raises(ValueError, match="cannot follow"):

@@ -36,6 +36,6 @@ def test_lines_meet_the_offers_of_all_tiers_in_one_join(spark_at_scale, messy_di
 def test_rows_without_variance_take_no_part_in_joins_on_it(spark_at_scale, messy_dir):
     detail = Warehouse.over(spark_at_scale, messy_dir).rpt_fob_variance_detail
     on_variance = re.compile(r"Join \[.*total_variance")
-    branches = re.search(r"Union\n(.*?)\n[ :]*\+- Project [^\n]*null AS month_place(.*)", plan_of(detail), re.S)
-    assert on_variance.search(branches[1]) and "NOT (total_variance" in branches[1]
-    assert not on_variance.search(branches[2])
+    ranked, even = plan_of(detail).split("null AS month_place")
+    assert on_variance.search(ranked) and "NOT (total_variance" in ranked
+    assert not on_variance.search(even)

@@ -171,7 +171,7 @@ def test_a_table_can_be_rewritten_from_itself_and_its_last_version_is_kept(spark
 
 def test_a_month_of_a_fact_is_read_from_its_own_folder(spark, tmp_path):
     name, store = "fact_sales_order_line", TableStore(spark, str(tmp_path))
-    days = spark.sql("SELECT explode(array(20240305, 20240331, 20240401, 15000301)) AS ship_date_key")
+    days = spark.sql("VALUES 20240305, 20240331, 20240401, 15000301 AS days(ship_date_key)")
     assert_same_table(store.write(name, days), days)
     march = store.read(name, part=202403)
     assert values(march, "ship_date_key") == [20240305, 20240331]

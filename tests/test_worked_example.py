@@ -125,7 +125,8 @@ EXPECTED = {
         ("C9", "C1", 3, 3, 1),
     ),
     "delivery_lane_costs": (
-        "customer_id customer_hq_name city shared_loads avg_pallets allocated_cost allocated_margin",
+        "customer_id customer_hq_name city shared_loads avg_pallets"
+        " allocated_cost allocated_margin",
         ("C1", "Acme", "Town", 2, 17, 200 + 640, 50 - 160),
         ("C2", "Bolt", None, 1, 24, 600, 150),
         ("C9", "Unknown", None, 1, 10, 160, -40),
