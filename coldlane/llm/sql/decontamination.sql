@@ -16,9 +16,11 @@ placed AS (
 phrases AS MATERIALIZED (
     SELECT doc_id, item_id, is_item, place, size, string_agg(word, ' ') OVER ahead AS phrase
     FROM placed
-    JOIN (SELECT DISTINCT own_size AS size FROM placed WHERE is_item) ON NOT is_item OR size = own_size
+    JOIN (SELECT DISTINCT own_size AS size FROM placed WHERE is_item)
+        ON NOT is_item OR size = own_size
     WINDOW ahead AS (
-        PARTITION BY text_number, size ORDER BY place ROWS BETWEEN CURRENT ROW AND size - 1 FOLLOWING
+        PARTITION BY text_number, size ORDER BY place
+        ROWS BETWEEN CURRENT ROW AND size - 1 FOLLOWING
     )
     QUALIFY count(*) OVER ahead = size
 ),

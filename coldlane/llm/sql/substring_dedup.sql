@@ -10,7 +10,8 @@ passages AS (
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
 ),
 judged AS (
-    SELECT *, is_whole AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS seen
+    SELECT *,
+        is_whole AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS seen
     FROM passages
 ),
 covered AS (

@@ -26,7 +26,10 @@ ITEMS = [
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(0, 2), max_size=200), st.lists(st.integers(0, 3), min_size=1, max_size=4))
+@given(
+    text=st.lists(st.integers(0, 2), max_size=200),
+    phrase=st.lists(st.integers(0, 3), min_size=1, max_size=4),
+)
 def test_the_index_locates_every_occurrence(text, phrase):
     index = FmIndex(np.array([*text, 4]), sampling=5)
     (first,), (count,) = index.search(np.array(phrase), np.array([0]), np.array([len(phrase)]))

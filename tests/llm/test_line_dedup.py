@@ -35,7 +35,7 @@ def test_odd_rows_and_many_hosts_match_brute_force(any_spark):
 
     pages = Counter(row.get("source") for row in rows)
     counts = Counter(line for row in rows for line in set(lines_of(row)) if line[1].strip())
-    dropped = {line for line, count in counts.items() if count >= 3 and count / pages[line[0]] > 0.1}
+    dropped = {line for line, n in counts.items() if n >= 3 and n / pages[line[0]] > 0.1}
     assert len(dropped) > 30
     for row in clean(any_spark, rows, max_ratio=0.1, min_pages=3):
         kept = [line for host, line in lines_of(row) if (host, line) not in dropped]

@@ -35,7 +35,8 @@ def assert_meets_cycling_weights(rows: list[dict]) -> None:
         together = Counter()
         for row in own:
             assert row["size"] == len(brute_force.words(row["text"]))
-            assert (row["source_size"], row["target"]) == (sizes[source], pytest.approx(targets[source]))
+            assert row["source_size"] == sizes[source]
+            assert row["target"] == pytest.approx(targets[source])
             assert row["taken"] == row["copies"] * row["size"] <= 3 * row["size"]
             assert not row["size"] or abs(row["copies"] - targets[source] / sizes[source]) < 1
             together[row["doc_id"]] += row["size"]
@@ -49,7 +50,8 @@ def mix_by_words(docs):
 
 def test_odd_rows_with_caps_that_pass_their_excess_on(spark_at_scale):
     rows = odd_rows() + numbered([None, ""], source="empty")
-    for place, (source, count) in enumerate({"Z": 3, "a": 900, "b": 130, "é": 40, "c": 300}.items()):
+    counts = {"Z": 3, "a": 900, "b": 130, "é": 40, "c": 300}
+    for place, (source, count) in enumerate(counts.items()):
         rows += numbered(("w " * (50 + n % 90) for n in range(count)), 1000 * place, source=source)
     assert_meets_cycling_weights(apply(spark_at_scale, mix_by_words, rows))
 
@@ -75,4 +77,5 @@ def test_quality_sways_the_draw_and_partitioning_does_not(spark):
 
 def test_the_query_meets_its_targets(spark, sample_dir):
     found = by_id(queries.source_mix(spark, sample_dir(0.01)))
-    assert_meets_cycling_weights([doc | found[doc["doc_id"]] for doc in sample_rows(sample_dir(0.01))])
+    docs = sample_rows(sample_dir(0.01))
+    assert_meets_cycling_weights([doc | found[doc["doc_id"]] for doc in docs])

@@ -52,10 +52,11 @@ def test_a_pair_on_the_limit_is_lost_no_more_often_than_chosen():
 
 
 def test_signatures_prune_distant_pairs_and_keep_near_ones(spark):
-    similarity = Similarity()
-    rows = [{"n": n, "size": size, "text": prose(n, size)} for n in range(50) for size in (44, 79, 104)]
-    signed = spark.createDataFrame(pa.Table.from_pylist(rows)).withColumn("of", similarity.profile())
-    sets = signed.groupBy("n").pivot("size", [44, 79, 104]).agg(F.first("of.signature"))
+    similarity, sizes = Similarity(), [44, 79, 104]
+    rows = [{"n": n, "size": size, "text": prose(n, size)} for n in range(50) for size in sizes]
+    texts = spark.createDataFrame(pa.Table.from_pylist(rows))
+    signed = texts.withColumn("signature", similarity.profile()["signature"])
+    sets = signed.groupBy("n").pivot("size", sizes).agg(F.first("signature"))
     plausible = (F.count_if(similarity.is_plausible(sets[n], sets["104"])) for n in ("44", "79"))
     assert tuple(sets.agg(*plausible).first()) == (0, 50)
 

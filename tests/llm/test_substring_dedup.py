@@ -48,7 +48,8 @@ def test_a_window_that_the_greedy_parse_cuts_in_two_is_still_removed(spark):
 
 
 def test_odd_rows_and_a_passage_too_common_for_one_block(spark):
-    crowd = [f"{prose(n, 3, 9)} {prose(0, 22)} {prose(n + 1, 2, 4)}" for n in range(3 * BLOCK_PIECES)]
+    passage = prose(0, 22)
+    crowd = [f"{prose(n, 3, 9)} {passage} {prose(n + 1, 2, 4)}" for n in range(3 * BLOCK_PIECES)]
     periodic = ["go " * 50, "one two three " * 30, prose(1, 19), prose(1, 19)]
     assert_matches_brute_force(spark, odd_rows() + numbered(crowd + periodic), window=20)
 

@@ -22,7 +22,8 @@ def vocabulary():
 def test_counts_match_a_join_of_every_token_with_every_section(spark, vocabulary, rule):
     tokenizer = Tokenizer.from_file(str(Path(vocabulary).with_suffix(".json")))
     tokenizer.post_processor, tokenizer.encode_special_tokens = None, True
-    texts = ["Unbelievable stories, aren't they?\n\n Déjà vu 😀 <|endoftext|>", " " * 2500 + "x", "a"]
+    texts = ["Unbelievable stories, aren't they?\n\n Déjà vu 😀 <|endoftext|>", "a"]
+    texts.append(" " * 2500 + "x")
     pattern = r"[^,\n]{1,5}"
 
     for row in apply(spark, lambda d: count_tokens(d, pattern, rule, vocabulary), numbered(texts)):
@@ -36,7 +37,8 @@ def test_counts_match_a_join_of_every_token_with_every_section(spark, vocabulary
                 by_rule = {BoundaryRule.FIRST: touched[0], BoundaryRule.LAST: touched[-1]}
                 counts[by_rule.get(rule, overlaps.index(max(overlaps)))] += 1
         assert (row["n_tokens"], row["section_tokens"]) == (len(claims), counts)
-        assert (row["n_crossing"], row["n_unassigned"]) == (sum(n > 1 for n in claims), claims.count(0))
+        assert row["n_crossing"] == sum(count > 1 for count in claims)
+        assert row["n_unassigned"] == claims.count(0)
 
 
 def test_a_token_across_two_fields_is_counted_once(spark, vocabulary):
