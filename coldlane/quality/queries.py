@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coldlane.quality import audits, profiles, scores
 from coldlane.quality.reconciliation import reconcile
+from coldlane.warehouse.facts import CUSTOMER_FIGURE_COLUMNS, LINE_COLUMNS
 from coldlane.warehouse.model import Warehouse
 
 
@@ -76,5 +77,8 @@ def batch_quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight integrity checks from the raw tables to the exception log."""
     warehouse = Warehouse.over(spark, data_dir)
-    warehouse.share("stg_sales_order_line", "stg_load_freight", "stg_product_master")
-    return reconcile(warehouse.share("fact_sales_order_line"))
+    verdicts = ("is_clean", "duplicate_key", "invalid_quantity", "missing_load_id")
+    lines = [*LINE_COLUMNS, "duplicate_count", *verdicts]
+    warehouse.share("stg_load_freight", "stg_product_master", stg_sales_order_line=lines)
+    sales = [*CUSTOMER_FIGURE_COLUMNS, "excess_sales_profit"]
+    return reconcile(warehouse.share(fact_sales_order_line=sales))

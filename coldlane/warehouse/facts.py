@@ -18,6 +18,12 @@ OPEN_END = date(9999, 12, 31)
 # What the sales fact takes from a line itself. All else follows from the masters.
 LINE_COLUMNS = (*LINE_KEY, "customer_id", "ship_date", "qty", "actual_fob", "revenue", "batch_id")
 
+# What the customer figures and the exception log read of the sales fact.
+CUSTOMER_FIGURE_COLUMNS = (
+    "line_key sales_id load_id customer_key customer_id customer_hq_id status_code ship_date qty"
+    " revenue total_variance no_match negative_variance batch_id"
+).split()
+
 _SHEET_SCOPE = [HQ_COMMODITY.party, HQ_COMMODITY.product]
 
 

@@ -1,6 +1,6 @@
 """How the warehouse's tables depend on each other."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextvars import copy_context
 from functools import partial, wraps
 from threading import Lock
@@ -89,14 +89,18 @@ class Warehouse:
         """Whether the table is read rather than derived."""
         return name in self._stored
 
-    def share(self, *names: str) -> "Warehouse":
-        """Compute some independent tables now, side by side, for several later steps to read."""
+    def share(self, *names: str, **in_part: Sequence[str]) -> "Warehouse":
+        """Compute some independent tables now, side by side, for several later steps to read.
+
+        A table given as a keyword keeps only the listed columns, which must do for those steps.
+        """
+        columns = dict.fromkeys(names, ("*",)) | in_part
 
         def compute(name: str) -> None:
-            rows = self._own_scope.copy().run(materialize, self.get(name))
+            rows = self._own_scope.copy().run(materialize, self.get(name).select(*columns[name]))
             self.attach(name, lambda: rows)
 
-        concurrently(self.spark, compute, [name for name in names if not self.is_stored(name)])
+        concurrently(self.spark, compute, [name for name in columns if not self.is_stored(name)])
         return self
 
     def with_contract(self, lines: DataFrame) -> DataFrame:

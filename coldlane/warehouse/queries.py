@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coldlane.sources import loaders
 from coldlane.sources.csv_exports import blank_to_null
 from coldlane.warehouse import staging
+from coldlane.warehouse.facts import CUSTOMER_FIGURE_COLUMNS
 from coldlane.warehouse.model import Warehouse
 
 
@@ -177,7 +178,8 @@ def rpt_exception_open(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rpt_customer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's all-time and recent results, open exceptions, health tier and ranks."""
-    return Warehouse.over(spark, data_dir).share("fact_sales_order_line").rpt_customer_scorecard
+    warehouse = Warehouse.over(spark, data_dir)
+    return warehouse.share(fact_sales_order_line=CUSTOMER_FIGURE_COLUMNS).rpt_customer_scorecard
 
 
 def rpt_load_efficiency_by_shipto(spark: SparkSession, data_dir: str) -> DataFrame:
