@@ -29,6 +29,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_file_within(spark: SparkSession, path: str, max_bytes: int) -> bool:
+    """Whether ``path`` is a single file of that size at most."""
+    filesystem, location = _locate(spark, path)
+    status = filesystem.getFileStatus(location)
+    return status.isFile() and status.getLen() <= max_bytes
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
