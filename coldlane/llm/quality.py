@@ -8,8 +8,9 @@ with the plan, so judging a corpus takes neither a shuffle nor Python.
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ class QualityModel:
 def train_quality_model(
     docs: DataFrame,
     trusted: DataFrame,
-    buckets: int = 2**15,
+    bucket_bits: int = 15,
     prior_count: float = 20,
     max_trusted: int = 200_000,
 ) -> QualityModel:
@@ -52,20 +53,21 @@ def train_quality_model(
     """
     ids = trusted.select("doc_id").dropna().distinct()
     sample = ids.orderBy(F.xxhash64("doc_id")).limit(max_trusted).withColumn("trusted", F.lit(1))
-    grams = _with_words(_gram_hashes)
+    buckets = 2**bucket_bits
+    grams = _gram_buckets(F.col("words"), F.col("word"), F.col("at"), buckets)
     counts = (
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id", "left")
-        .select("trusted", grams.alias("grams"))
-        .select("trusted", F.explode_outer("grams").alias("gram"))
-        .groupBy(F.pmod("gram", F.lit(buckets)).alias("bucket"))
+        .select("trusted", F.explode(F.array(words(text_or_empty()))).alias("words"))
+        .select("*", F.posexplode("words").alias("at", "word"))
+        .select("trusted", F.explode(F.array(*grams)).alias("bucket"))
+        .groupBy("bucket")
         .agg(F.count("*"), F.count("trusted"))
         .collect()
     )
     raw, target = [0] * buckets, [0] * buckets
     for bucket, in_raw, in_target in counts:
-        if bucket is not None:
-            raw[bucket], target[bucket] = in_raw, in_target
+        raw[bucket], target[bucket] = in_raw, in_target
     share = sum(target) / max(sum(raw), 1)
     return QualityModel(
         tuple(
@@ -97,52 +99,48 @@ def judge_quality(
     text = text_or_empty()
     ratios = F.split(F.lit(",".join(map(str, model.log_ratios))), ",").cast("array<long>")
 
-    def measure(own_words: Column, hashes: Column) -> Column:
+    def measure(own_words: Column) -> Column:
         counts = {
             "n_words": F.size(own_words),
             "word_chars": F.length(F.concat_ws("", own_words)),
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOLS)),
             "n_dup_lines": let(F.filter(F.split(text, "\n"), has_word), _surplus),
-            "n_repeat_words": _words_in_repeated_windows(hashes),
+            "n_repeat_words": _words_in_repeated_windows(own_words),
         }
-        buckets = F.lit(len(model.log_ratios))
-        total = sum_of(_gram_hashes(own_words, hashes), lambda gram: ratios[F.pmod(gram, buckets)])
+
+        def evidence(word: Column, at: Column) -> Column:
+            grams = _gram_buckets(own_words, word, at, len(model.log_ratios))
+            return reduce(add, (F.get(ratios, bucket) for bucket in grams))
+
+        total = sum_of(F.transform(own_words, evidence))
         return F.struct(
             *(count.cast("long").alias(name) for name, count in counts.items()),
-            (total * _UNIT / F.greatest(3 * F.size(hashes) - 1, F.lit(1))).alias("log_ratio"),
+            (total * _UNIT / F.greatest(3 * F.size(own_words), F.lit(1))).alias("log_ratio"),
         )
 
     base_failed = f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
     return (
-        with_fields(docs, _with_words(measure))
+        with_fields(docs, let(words(text), measure))
         .withColumn("base_failed", F.expr(base_failed))
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio))
     )
 
 
-def _with_words(body: Callable[[Column, Column], Column]) -> Column:
-    """``body`` of the text's words and their hashes, each worked out once."""
-
-    def with_hashes(own_words: Column) -> Column:
-        hashes = F.transform(own_words, lambda word: F.xxhash64(word))
-        return let(hashes, lambda hashed: body(own_words, hashed))
-
-    return let(words(text_or_empty()), with_hashes)
-
-
-def _gram_hashes(own_words: Column, hashes: Column) -> Column:
-    endings = F.transform(own_words, lambda word: F.xxhash64(F.substring(word, -2, 2)))
-    return F.concat(hashes, over_windows(hashes, 2, F.xxhash64), endings)
+def _gram_buckets(own_words: Column, word: Column, at: Column, buckets: int) -> list[Column]:
+    """The buckets of the three n-grams that end with a word. The first is paired with a blank."""
+    previous = F.coalesce(F.get(own_words, at - 1), F.lit(" "))
+    hashes = (F.hash(word), F.hash(previous, word), F.hash(F.substring(word, -2, 2)))
+    return [hashed.bitwiseAND(buckets - 1) for hashed in hashes]
 
 
 def _surplus(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _words_in_repeated_windows(hashes: Column) -> Column:
+def _words_in_repeated_windows(own_words: Column) -> Column:
     """Sorting brings equal windows together, which keeps the work near linear in a long text."""
     windows = F.transform(
-        over_windows(hashes, _REPEAT_WINDOW, F.xxhash64),
+        over_windows(own_words, _REPEAT_WINDOW, F.xxhash64),
         lambda window, start: F.struct(window.alias("hash"), start.alias("start")),
     )
 

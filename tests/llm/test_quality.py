@@ -31,7 +31,7 @@ def test_odd_rows_and_values_on_the_limits_match_brute_force(spark):
 
 def test_the_ratio_of_two_small_multinomials(spark):
     found = judged(spark, numbered(["one two", "one six"]), trusted="doc_id = 1", prior_count=1)
-    expected = [3 / 5 * math.log(2 / 1.5), 3 / 5 * math.log(1 / 1.5)]
+    expected = [3 / 6 * math.log(2 / 1.5), 3 / 6 * math.log(1 / 1.5)]
     assert [row["log_ratio"] for row in found] == pytest.approx(expected, abs=1e-4)
 
 
