@@ -19,19 +19,29 @@ from coldlane.llm.substring_dedup import remove_earlier_passages
 from coldlane.llm.suffix_dedup import remove_repeated_bytes
 from coldlane.llm.token_counts import SENTENCES, count_tokens
 from coldlane.operators.lineage import materialize
+from coldlane.sources.filesystem import is_file_within
 
 SOURCE_WEIGHTS = (1, 2, 3)
+_SMALL_FILE_BYTES = 128 * 2**20
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A corpus table, kept as ``<name>.parquet``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. One small file would be read by one task, so it is dealt out to all cores."""
+    docs = read_table(spark, data_dir, "documents")
+    if not is_file_within(spark, f"{data_dir}/documents.parquet", _SMALL_FILE_BYTES):
+        return docs
+    return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps once runs of 20 words that appeared earlier are removed."""
     digest = F.sha2(F.concat_ws(" ", words(F.col("kept_text"))), 256)
-    cut = remove_earlier_passages(read_table(spark, data_dir))
+    cut = remove_earlier_passages(read_documents(spark, data_dir))
     return cut.select("doc_id", "n_words", "n_removed", *named(kept_sha256=digest))
 
 
@@ -46,7 +56,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(parts, ",")
 
     of_known_shape = F.filter("secrets", lambda span: span["kind"] != RANDOM)
-    return scan_secrets(read_table(spark, data_dir)).select(
+    return scan_secrets(read_documents(spark, data_dir)).select(
         "doc_id",
         *(of_kind(kind).alias(f"n_{kind}") for kind in SHAPES),
         *named(base_sha256=F.sha2(listed(of_known_shape), 256), spans=listed(F.col("secrets"))),
@@ -56,7 +66,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix as large as the corpus takes, in 3 epochs at most."""
     measures = named(size=word_count(text_or_empty()), quality=plainness(text_or_empty()))
-    docs = materialize(read_table(spark, data_dir).select("doc_id", "source", *measures))
+    docs = materialize(read_documents(spark, data_dir).select("doc_id", "source", *measures))
     weights = cycling_weights(docs, SOURCE_WEIGHTS)
     mixed = mix_sources(docs, weights, F.col("size"), F.col("quality"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
@@ -64,13 +74,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one to keep."""
-    grouped = group_near_copies(read_table(spark, data_dir))
+    grouped = group_near_copies(read_documents(spark, data_dir))
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of each document, and how many of them fall to each of its sentences."""
-    counted = count_tokens(read_table(spark, data_dir), SENTENCES)
+    counted = count_tokens(read_documents(spark, data_dir), SENTENCES)
     return counted.select(
         "doc_id",
         "n_tokens",
@@ -92,14 +102,14 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language by a model that has not seen the third marked ``held_out``."""
     held_out = F.expr("crc32(string(doc_id)) % 3 <=> 1")
-    docs = read_table(spark, data_dir).withColumn("held_out", held_out)
+    docs = read_documents(spark, data_dir).withColumn("held_out", held_out)
     identified = identify_language(docs, train_language_model(docs.where("NOT held_out")))
     return identified.select("doc_id", "held_out", "lang_pred", "score")
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages of benchmark items, and of which items."""
-    docs, benchmark = read_table(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    docs, benchmark = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     return remove_benchmark_passages(docs, benchmark).select(
         "doc_id",
         "n_words",
@@ -115,13 +125,13 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps once all strings of 200 bytes that occur twice are removed."""
     digests = named(n_spans="bigint(size(removed_spans))", kept_sha256="sha2(kept_bytes, 256)")
-    cut = remove_repeated_bytes(read_table(spark, data_dir))
+    cut = remove_repeated_bytes(read_documents(spark, data_dir))
     return cut.select("doc_id", "n_bytes", "n_removed", *digests)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics and verdict, trusting those labelled good and not toxic."""
-    docs = read_table(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     trusted = read_table(spark, data_dir, "labels").where("quality = 1 AND NOT toxic <=> 1")
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = judge_quality(docs, train_quality_model(docs, trusted))

@@ -16,7 +16,7 @@ from coldlane.llm.language import identify_language, train_language_model
 from coldlane.llm.line_dedup import drop_boilerplate_lines
 from coldlane.llm.mixing import cycling_weights, mix_sources, plainness, repeat_by_epoch, word_count
 from coldlane.llm.near_dedup import drop_near_copies
-from coldlane.llm.queries import SOURCE_WEIGHTS, read_table
+from coldlane.llm.queries import SOURCE_WEIGHTS, read_documents, read_table
 from coldlane.operators.lineage import materialized
 
 MIN_LANGUAGE_SCORE = 0.65
@@ -99,7 +99,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         *earlier, (_, stage) = stages
         return stage(spark, through(docs, earlier) if earlier else docs, sf_dir)
 
-    return through(read_table(spark, sf_dir), STAGES)
+    return through(read_documents(spark, sf_dir), STAGES)
 
 
 def _beside_row(docs: DataFrame, *columns: str) -> DataFrame:
