@@ -110,22 +110,20 @@ def _plan_sources(
 def _targets(
     sizes: DataFrame, weights: DataFrame, budget: float | None, max_epochs: float
 ) -> DataFrame:
-    """Water-filling without iteration, for any number of sources.
+    """Share the budget by weight, and reshare what capped sources cannot take until none is over.
 
-    Sources reach their caps in the order of cap over weight. Assume that exactly those before some
-    source are capped, and the rest of the budget gives a level per unit of weight. Every wrong
-    assumption understates it, so the true level is the highest.
+    Each step is one aggregate over the sources, however many they are, and raises the ``level``,
+    the target per unit of weight.
     """
     usable = weights.where("weight > 0").groupBy("source").agg(*named(weight="double(max(weight))"))
-    cap = named(cap=F.col("source_size") * float(max_epochs))
-    sources = materialize(lookup(sizes, usable, "source", match_nulls=True).select("*", *cap))
-    order = [F.col("cap") / F.col("weight"), F.col("source")]
-    ordered = with_weight_before(sources.where("weight > 0"), "capped", "cap", order)
-    ordered = with_weight_before(ordered, "capped_weight", "weight", order)
-
-    corpus_size, total_weight = sources.agg(F.sum("source_size"), F.sum("weight")).first()
-    spare = F.lit(corpus_size if budget is None else budget) - F.col("capped")
-    free_weight = F.greatest(F.lit(total_weight) - F.col("capped_weight"), "weight")
-    level = ordered.agg(F.max(spare / free_weight)).scalar()
-    target = F.least("cap", F.coalesce(level * F.col("weight"), F.lit(0.0)))
+    sources = materialize(lookup(sizes, usable, "source", match_nulls=True))
+    cap, weight = F.col("source_size") * float(max_epochs), F.col("weight")
+    whole = F.sum("source_size") if budget is None else F.lit(budget)
+
+    level, raised = -1.0, 0.0
+    while raised is not None and raised > level:
+        level, is_capped = raised, cap <= raised * weight
+        spare = whole - F.sum(F.when(is_capped, cap).otherwise(0))
+        (raised,) = sources.agg(spare / F.sum(F.when(~is_capped, weight))).first()
+    target = F.least(cap, F.coalesce(level * weight, F.lit(0.0)))
     return sources.select("source", "source_size", target.alias("target"))
