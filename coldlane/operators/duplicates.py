@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 from coldlane.functions.columns import columns_except, named
 from coldlane.operators.joins import lookup
 from coldlane.operators.ranking import with_weight_before
-from coldlane.operators.sizing import is_small, shuffle_partitions
-
-# Keys are hashed into at least this many buckets to find the crowded ones.
-_MIN_BUCKETS = 256
-# Fewer rows than this never hold up a task, however uneven the buckets are.
-_MIN_CROWDED_ROWS = 10_000
+from coldlane.operators.sizing import crowded_keys, is_small, shuffle_partitions
 
 
 def with_duplicate_rank(
@@ -30,7 +25,7 @@ def with_duplicate_rank(
     """
     tie_breakers = [F.asc_nulls_last(column) for column in columns_except(rows, *key)]
     order = [*preference, *tie_breakers]
-    is_crowded = _crowded_keys(rows, key) if multiplied or not is_small(rows) else None
+    is_crowded = crowded_keys(rows, key) if multiplied or not is_small(rows) else None
     if is_crowded is None:
         return _rank_in_window(rows, key, order)
     ordinary = _rank_in_window(rows.where(~is_crowded), key, order)
@@ -39,7 +34,7 @@ def with_duplicate_rank(
 
 def without_repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key no other row has. Crowded keys are aggregated away before the shuffle."""
-    is_crowded = None if is_small(rows) else _crowded_keys(rows, key)
+    is_crowded = None if is_small(rows) else crowded_keys(rows, key)
     ordinary = rows if is_crowded is None else rows.where(~is_crowded)
     counted = ordinary.withColumn("_copies", F.count("*").over(Window.partitionBy(*key)))
     if is_crowded is not None:
@@ -49,16 +44,6 @@ def without_repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return counted.where("_copies = 1").drop("_copies")
 
 
-def _crowded_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A condition that holds for every crowded key and few others; None if there are none."""
-    buckets = max(shuffle_partitions(rows), _MIN_BUCKETS)
-    bucket = F.expr(f"pmod(xxhash64({', '.join(key)}), {buckets})")
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = max(2 * sum(sizes.values()) / buckets, _MIN_CROWDED_ROWS)
-    crowded = [number for number, size in sizes.items() if size > limit]
-    return bucket.isin(crowded) if crowded else None
-
-
 def _rank_in_window(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The count reuses the rank's sort, and either is pruned when no later step reads it."""
     copies = Window.partitionBy(*key)

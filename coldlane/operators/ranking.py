@@ -15,7 +15,7 @@ from coldlane.functions.columns import columns_except, named
 from coldlane.operators.concurrency import concurrently
 from coldlane.operators.joins import lookup
 from coldlane.operators.lineage import materialize
-from coldlane.operators.sizing import is_small
+from coldlane.operators.sizing import crowded_keys, is_small
 
 
 class Ranking(NamedTuple):
@@ -37,13 +37,24 @@ class Ranking(NamedTuple):
 
 def with_sequence_number(rows: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
     """Number the rows 1, 2, 3 without gaps in ascending order of ``by``, which must be unique."""
-    order = Ranking(by).order()
-    # The low 33 bits of this id count the rows of a partition from 0.
-    position = f"monotonically_increasing_id() & {2**33 - 1}"
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = _pin_slices(in_order.select("*", *named(_position=position)))
-    number = _weight_of_earlier_slices(sliced, "1") + F.expr("_position + 1")
-    return sliced.select(*rows.columns, number.alias(name))
+    return _number_across_slices(_sorted_slices(rows, by), name)
+
+
+def with_overall_rank(rows: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
+    """Add the rank in ascending order of ``by``, where most values differ, in a single shuffle.
+
+    A crowded tie is placed in pieces, one from each partition that it is read from, and then takes
+    the rank of its first piece. So ``rows`` must be stored, to be read alike by a repeated task.
+    """
+    is_crowded = None if is_small(rows) else crowded_keys(rows, by)
+    if is_crowded is None:
+        return _rank_whole_ties(rows, name, by)
+    pieces = rows.withColumn("_piece", F.when(is_crowded, F.spark_partition_id()))
+    placed = _rank_whole_ties(pieces, name, [*by, "_piece"]).drop("_piece")
+    split = placed.where(is_crowded)
+    firsts = split.groupBy(*by).agg(F.min(name).alias(name))
+    rejoined = lookup(split.drop(name), firsts, by, match_nulls=True)
+    return placed.where(~is_crowded).unionByName(rejoined)
 
 
 def with_ranks(rows: DataFrame, **rankings: Ranking) -> DataFrame:
@@ -88,6 +99,27 @@ def with_weight_before(
     return local.selectExpr(*rows.columns, f"_local + coalesce(_offset, 0) AS {name}")
 
 
+def _rank_whole_ties(rows: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
+    """A range slice holds whole ties, so the window over each needs no shuffle of its own."""
+    first = F.min("_position").over(Window.partitionBy(*by))
+    return _number_across_slices(_sorted_slices(rows, by).withColumn("_position", first), name)
+
+
+def _sorted_slices(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows in range slices, each with its ``_position`` in its own."""
+    order = Ranking(by).order()
+    # The low 33 bits of this id count the rows of a partition from 0.
+    position = f"monotonically_increasing_id() & {2**33 - 1}"
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return in_order.select("*", *named(_position=position))
+
+
+def _number_across_slices(positioned: DataFrame, name: str) -> DataFrame:
+    sliced = _pin_slices(positioned)
+    number = _weight_of_earlier_slices(sliced, "1") + F.expr("_position + 1")
+    return sliced.select(*columns_except(positioned, "_position"), number.alias(name))
+
+
 def _pin_slices(ranged: DataFrame) -> DataFrame:
     """Range bounds come from a sample, so the slices are written down before they are reread."""
     return materialize(ranged.withColumn("_slice", F.spark_partition_id()))

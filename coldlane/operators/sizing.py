@@ -1,8 +1,9 @@
-"""The one size check behind every broadcast and every plain window over a group of rows."""
+"""The size checks behind every broadcast and every plain window over a group of rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coldlane.sources.filesystem import parquet_row_count
 
@@ -10,6 +11,10 @@ from coldlane.sources.filesystem import parquet_row_count
 _MAX_SMALL_BYTES = 16 * 2**20
 # Parquet packs regular values into less than a byte each, so rows need a limit of their own.
 _MAX_SMALL_ROWS = 1_000_000
+# Keys are hashed into at least this many buckets to find the crowded ones.
+_MIN_BUCKETS = 256
+# Fewer rows than this never hold up a task, however uneven the buckets are.
+_MIN_CROWDED_ROWS = 10_000
 _row_counts: dict[tuple[str, int], int] = {}
 
 
@@ -40,6 +45,16 @@ def _is_small_table(spark: SparkSession, table, max_bytes: int) -> bool:
     return _row_counts[version] <= _MAX_SMALL_ROWS
 
 
+def crowded_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A condition that holds for every crowded key and few others; None if there are none."""
+    buckets = max(shuffle_partitions(rows), _MIN_BUCKETS)
+    bucket = F.expr(f"pmod(xxhash64({', '.join(key)}), {buckets})")
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = max(2 * sum(sizes.values()) / buckets, _MIN_CROWDED_ROWS)
+    crowded = [number for number, size in sizes.items() if size > limit]
+    return bucket.isin(crowded) if crowded else None
+
+
 def shuffle_early(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Bring a coming shuffle on ``key`` forward if the input is small.
 

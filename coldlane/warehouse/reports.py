@@ -20,7 +20,7 @@ from coldlane.functions.statuses import MASTER_STATUS_CODES, UNKNOWN_STATUS, sta
 from coldlane.operators.groups import with_group_totals
 from coldlane.operators.joins import lookup, union_all
 from coldlane.operators.lineage import materialize, shared
-from coldlane.operators.ranking import Ranking, with_ranks
+from coldlane.operators.ranking import Ranking, with_overall_rank, with_ranks
 from coldlane.warehouse.calculations import CUSTOMER, LOAD_COUNTS
 
 # Lowest margin and lowest share of well-filled trucks, in percent, for each carrier tier.
@@ -326,7 +326,8 @@ def open_exception_queue(exception_log: DataFrame) -> DataFrame:
         "resolution_guidance",
         "batch_id",
     )
-    return with_ranks(
+    return with_overall_rank(
         urgent.select("*", *named(impact_or_zero="coalesce(financial_impact, 0)")),
-        queue_rank=Ranking(by=["impact_or_zero", "exception_type", "primary_id"]),
+        "queue_rank",
+        by=["impact_or_zero", "exception_type", "primary_id"],
     ).select("queue_rank", *urgent.columns)

@@ -5,9 +5,12 @@ import re
 import pytest
 
 from coldlane import Warehouse
+from coldlane.operators import ranking
+from coldlane.operators.lineage import materialize
 from coldlane.pricing import dated_rules, queries
 from coldlane.pricing.overlaps import overlap_counts, overlapping_rules
 from tests.builders import mapping, product, rule, table, values, warehouse_of
+from tests.comparison import assert_same_table
 from tests.plans import largest_task_share, plan_of
 
 
@@ -28,6 +31,22 @@ def test_the_pairs_of_a_hot_scope_come_from_many_tasks(spark):
     assert values(overlap_counts(rules), "overlapping_rules") == [999] * 1000
 
 
+@pytest.mark.parametrize(
+    "amount", ["id DIV 3", "IF(id % 2 = 0, 30001, id)", "IF(id % 2 = 0, NULL, id DIV 4)"]
+)
+def test_an_overall_rank_takes_one_even_shuffle(spark_at_scale, monkeypatch, amount):
+    written = []
+    monkeypatch.setattr(ranking, "materialize", lambda it: written.append(it) or materialize(it))
+    rows = spark_at_scale.range(0, 60_000, 1, 8).selectExpr("id", f"{amount} AS amount")
+
+    ranked = ranking.with_overall_rank(materialize(rows), "place", ["amount"])
+    in_one_task = "bigint(rank() OVER (ORDER BY amount NULLS LAST)) AS place"
+    assert_same_table(ranked, rows.selectExpr("*", in_one_task))
+    (slices,) = written
+    assert plan_of(slices).count("Exchange") == 1
+    assert largest_task_share(slices) < 0.45
+
+
 @pytest.mark.parametrize("match", [queries.contract_match_tiered, queries.contract_match_dated])
 def test_lines_meet_the_offers_of_all_tiers_in_one_join(spark_at_scale, messy_dir, match):
     assert plan_of(match(spark_at_scale, messy_dir)).count("Join") == 1
