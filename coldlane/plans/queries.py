@@ -13,8 +13,12 @@ from coldlane.quality.measures import control_totals
 from coldlane.sources.raw_layer import MasterFiles
 from coldlane.sources.store import TableStore
 from coldlane.warehouse.exceptions import RESOLUTION_COLUMNS
+from coldlane.warehouse.facts import LINE_COLUMNS
 from coldlane.warehouse.model import Warehouse
 
+# The findings on a staged line that the sales fact and the data quality exceptions read.
+_LINE_FINDINGS = "is_clean duplicate_count duplicate_key invalid_quantity missing_load_id".split()
+
 
 def warehouse_run_from_masters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -64,7 +68,10 @@ def build_calculation_layer(
 
 def exc_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the five exception tables and the log that unifies them, and return the log."""
-    warehouse = Warehouse.over(spark, data_dir).share("stg_load_freight", "keyed_line_exceptions")
+    warehouse = Warehouse.over(spark, data_dir)
+    # One shuffle of the lines by their key yields both the clean and the repeated ones.
+    warehouse.share("stg_load_freight", stg_sales_order_line=[*LINE_COLUMNS, *_LINE_FINDINGS])
+    warehouse.share("keyed_line_exceptions")
     store_layer(warehouse, TableStore.at(spark, output_dir), Phase.EXCEPTIONS)
     return warehouse.exc_master.drop(*RESOLUTION_COLUMNS)
 
