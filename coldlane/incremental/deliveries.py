@@ -41,10 +41,10 @@ class Deliveries:
 
     def add_extract(self, extract: str, rows: DataFrame) -> Extract:
         """Keep ``rows`` for the delivery being applied, and return them with all earlier ones."""
-        filesystem.claim_folder(self.spark, self.root)
         number = self.next_number()
         folder = f"{self.root}/{extract}"
-        rows.write.mode("overwrite").parquet(f"{folder}/delivery={number}")
+        with filesystem.replacing(self.spark, self.root, f"{extract}/delivery={number}") as draft:
+            rows.write.parquet(draft)
         reader = self.spark.read.schema(rows.schema)
         earlier = reader.parquet(folder).where(f"delivery < {number}").drop("delivery")
         return Extract(reader.parquet(f"{folder}/delivery={number}"), earlier)

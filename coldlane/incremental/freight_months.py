@@ -10,7 +10,7 @@ from coldlane.functions.columns import named
 from coldlane.functions.dates import MONTH, in_calendar, month_of
 from coldlane.incremental.deliveries import Deliveries, Extract
 from coldlane.operators.joins import with_rare_match
-from coldlane.operators.lineage import materialize, shared
+from coldlane.operators.lineage import shared
 from coldlane.sources import filesystem
 from coldlane.sources.inputs import empty_table
 from coldlane.sources.schemas import INPUT_SCHEMAS
@@ -19,6 +19,8 @@ from coldlane.warehouse.policy import Policy
 
 Month = tuple[int, int]
 
+_SUMMARY = "summary"
+
 
 class MonthlyFreightTable:
     """A stored freight summary per carrier and month, partitioned by month.
@@ -30,7 +32,8 @@ class MonthlyFreightTable:
 
     def __init__(self, spark: SparkSession, root: str, policy: Policy | None = None):
         self.spark = spark
-        self.folder = f"{root}/summary"
+        self.root = root
+        self.folder = f"{root}/{_SUMMARY}"
         self.deliveries = Deliveries(spark, root)
         self.policy = policy or Policy()
 
@@ -45,8 +48,7 @@ class MonthlyFreightTable:
         months = _touched_months(loads, modes)
         if months:
             with filesystem.scratch_scope():
-                summary = self._summarize(months, loads.whole(), modes.whole())
-                self._replace(months, materialize(summary))
+                self._replace(months, self._summarize(months, loads.whole(), modes.whole()))
         self.deliveries.record(name)
         return months
 
@@ -76,14 +78,14 @@ class MonthlyFreightTable:
         )
 
     def _replace(self, months: list[Month], summary: DataFrame) -> None:
-        by_month = summary.hint("rebalance", *MONTH).write.partitionBy(*MONTH)
-        by_month.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.folder)
-
-        # A dynamic overwrite passes over a month that has lost its last clean load.
-        filled = {tuple(month) for month in summary.select(*MONTH).distinct().collect()}
-        for year, month in sorted(set(months) - filled):
-            partition = f"{self.folder}/calendar_year={year}/calendar_month={month}"
-            summary.drop(*MONTH).limit(0).write.mode("overwrite").parquet(partition)
+        """Switch the months over once all are written. One without clean loads has no folder."""
+        with filesystem.draft_folder(self.spark, self.root) as draft:
+            summary.hint("rebalance", *MONTH).write.partitionBy(*MONTH).parquet(draft)
+            for year, month in months:
+                part = f"calendar_year={year}/calendar_month={month}"
+                filesystem.retire(self.spark, self.root, f"{_SUMMARY}/{part}")
+                if filesystem.exists(self.spark, f"{draft}/{part}"):
+                    filesystem.move(self.spark, f"{draft}/{part}", f"{self.folder}/{part}")
 
 
 def _dated_in(month: Month) -> Column:

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
+from datetime import UTC, datetime
 from functools import cache
 from threading import Lock
 
@@ -13,6 +14,7 @@ from pyspark.sql import SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _OWNER_MARK = "_coldlane"
+_REPLACED_FOLDER = "_replaced"
 _claiming = Lock()
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -102,6 +104,23 @@ def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         filesystem.delete(location, True)
 
 
+@contextmanager
+def replacing(spark: SparkSession, root: str, name: str) -> Iterator[str]:
+    """A new path to write to, which becomes ``<root>/<name>`` only if the block succeeds."""
+    claim_folder(spark, root)
+    with draft_folder(spark, root) as draft:
+        yield draft
+        retire(spark, root, name)
+        move(spark, draft, f"{root}/{name}")
+
+
+def retire(spark: SparkSession, root: str, name: str) -> None:
+    """Take ``<root>/<name>``, if it exists, out of use. ``<root>/_replaced`` keeps it for good."""
+    if exists(spark, f"{root}/{name}"):
+        until = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        move(spark, f"{root}/{name}", f"{root}/{_REPLACED_FOLDER}/{name}/until-{until}")
+
+
 def claim_folder(spark: SparkSession, folder: str) -> None:
     """Mark an empty folder as one whose tables may be replaced. Somebody else's is refused."""
     with _claiming:

@@ -16,9 +16,10 @@ class KeyedTable:
     """A table with one row per key that is changed by committing revisions numbered from 1.
 
     A revision is a folder of changed rows, so a change costs its own size and not the table's. It
-    counts only once its write has finished, and committing the latest number again replaces that
-    revision, which makes any interrupted change safe to repeat. Now and then the current rows are
-    written out as a snapshot, after which readers skip all older folders.
+    counts only once its write has finished. Committing the latest number again replaces that
+    revision, or leaves it as it was if the write fails, so any interrupted change is safe to
+    repeat. Now and then the current rows are written out as a snapshot, after which readers skip
+    all older folders.
     """
 
     def __init__(
@@ -48,16 +49,15 @@ class KeyedTable:
             upserts: Rows that replace the stored row of their key, if there is one.
             deletes: Keys whose stored row is removed, if there is one.
         """
-        filesystem.claim_folder(self.spark, self.root)
         changes = union_all(
             rows.withColumn("_change", F.lit(change))
             for change, rows in (("insert", inserts), ("upsert", upserts), ("delete", deletes))
             if rows is not None
         )
-        changes.write.mode("overwrite").parquet(self._folder("revision", revision))
+        self._write("revision", revision, changes)
         if revision % self.snapshot_every == 0:
             current = self._rows(self._last_finished("snapshot", below=revision), revision)
-            current.write.mode("overwrite").parquet(self._folder("snapshot", revision))
+            self._write("snapshot", revision, current)
 
     def read(self, before: float = float("inf")) -> DataFrame:
         """The current rows, or those that were current ``before`` a revision."""
@@ -88,8 +88,12 @@ class KeyedTable:
             where="revision < superseded_in",
         ).drop("revision")
 
+    def _write(self, kind: str, number: int, rows: DataFrame) -> None:
+        with filesystem.replacing(self.spark, self.root, _name(kind, number)) as draft:
+            rows.write.parquet(draft)
+
     def _folder(self, kind: str, number: int) -> str:
-        return f"{self.root}/{kind}s/{kind}={number}"
+        return f"{self.root}/{_name(kind, number)}"
 
     def _last_finished(self, kind: str, below: float = float("inf")) -> int:
         names = filesystem.list_names(self.spark, f"{self.root}/{kind}s")
@@ -98,3 +102,7 @@ class KeyedTable:
             if number < below and filesystem.is_complete(self.spark, self._folder(kind, number)):
                 return number
         return 0
+
+
+def _name(kind: str, number: int) -> str:
+    return f"{kind}s/{kind}={number}"

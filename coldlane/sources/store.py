@@ -1,6 +1,5 @@
 """A folder of named Parquet tables that are replaced whole."""
 
-import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,6 @@ from coldlane.sources import filesystem
 
 LOADED_AT = "loaded_at"
 PART = "part"
-REPLACED_FOLDER = "_replaced"
 
 
 def _month(number: str) -> str:
@@ -67,15 +65,9 @@ class TableStore:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table with ``rows`` and return it as stored. A failure changes nothing."""
-        filesystem.claim_folder(self.spark, self.root)
-        with filesystem.draft_folder(self.spark, self.root) as draft:
+        with filesystem.replacing(self.spark, self.root, name) as draft:
             stamped = rows.withColumn(LOADED_AT, F.lit(self.run_time))
             _write_files(stamped, draft, PARTITIONED_BY.get(name.rpartition("/")[2]))
-            if filesystem.exists(self.spark, self.path(name)):
-                until = f"{self.run_time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-                kept_as = self.path(f"{REPLACED_FOLDER}/{name}/until-{until}")
-                filesystem.move(self.spark, self.path(name), kept_as)
-            filesystem.move(self.spark, draft, self.path(name))
         self._written_schemas[name] = rows.schema
         return self.read(name)
 

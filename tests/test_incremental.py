@@ -182,3 +182,5 @@ def test_only_touched_months_are_restated_and_an_emptied_one_goes(spark, tmp_pat
     assert apply("late", *late) == []
     assert values(summary.read(), "calendar_month", "margin") == [(1, 200), (3, 200)]
     assert january_files() == untouched != []
+    (february,) = tmp_path.glob("_replaced/summary/*/calendar_month=2/*")
+    assert values(spark.read.parquet(str(february)), "margin") == [200]

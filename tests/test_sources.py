@@ -226,3 +226,17 @@ def test_an_unfinished_revision_does_not_count(spark, tmp_path):
     keyed.commit(2, upserts=spark.range(5))
     (tmp_path / "revisions" / "revision=2" / "_SUCCESS").unlink()
     assert (keyed.last_revision(), values(keyed.read(), "id")) == (1, [0])
+
+
+def test_a_failed_replay_leaves_the_finished_revision(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), ["id"])
+    keyed.commit(1, inserts=spark.range(2))
+    with pytest.raises(Exception, match="disk full"):
+        keyed.commit(1, inserts=spark.range(3).where("assert_true(id < 2, 'disk full') IS NULL"))
+    assert values(keyed.read(), "id") == [0, 1]
+    assert not list(tmp_path.glob("_draft-*"))
+
+    keyed.commit(1, inserts=spark.range(3))
+    (replaced,) = tmp_path.glob("_replaced/revisions/revision=1/*")
+    assert values(keyed.read(), "id") == [0, 1, 2]
+    assert values(spark.read.parquet(str(replaced)), "id") == [0, 1]
