@@ -18,7 +18,7 @@ from coldlane.llm.randomness import randomness_p_value
 
 
 class Shape(NamedTuple):
-    """A secret is the ``group`` that ends a match of ``pattern``, if it is long enough."""
+    """A secret is a whole match of ``pattern`` whose ``group``, its value, is long enough."""
 
     pattern: str
     group: int = 0
@@ -49,8 +49,9 @@ def scan_secrets(
     """Add ``secrets``: an array of ``kind``, ``start`` and ``end`` in code points, end exclusive.
 
     The kinds are those of ``SHAPES``, each matched leftmost without overlap, and ``random``. Spans
-    are ordered by start and then by kind in that order; different kinds may overlap. Among the
-    distinct tokens that are cleared as orderly, the expected share of random ones is at most
+    are ordered by start and then by kind in that order; different kinds may overlap. An ``assign``
+    span runs from the name, such as ``token``, to the end of its value. Among the distinct tokens
+    that are cleared as orderly, the expected share of random ones is at most
     ``false_discovery_rate``. A key that happens to be all letters of one case passes for a word.
 
     A null or empty text has no secrets; a long one is scanned whole. Ids are not read. A token
@@ -111,15 +112,14 @@ def _orderliness(token: Column) -> Column:
 def _matches(text: Column, shape: Shape) -> Column:
     """The ``value``, ``start`` and ``end`` of each match, from the lengths of matches and gaps."""
 
+    def span(match: Column, end: Column) -> Column:
+        value = F.regexp_extract(match, shape.pattern, shape.group)
+        return F.struct(*named(value=value, start=end - F.length(match), end=end))
+
     def place(matches: Column) -> Column:
         gaps = F.slice(F.split(text, shape.pattern), 1, F.size(matches))
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        values = F.transform(matches, lambda m: F.regexp_extract(m, shape.pattern, shape.group))
-        placed = F.zip_with(
-            values,
-            let(strides, _running_totals),
-            lambda value, end: F.struct(*named(value=value, start=end - F.length(value), end=end)),
-        )
+        placed = F.zip_with(matches, let(strides, _running_totals), span)
         return F.when(F.size(matches) > 0, placed).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(shape.pattern), 0), place)

@@ -106,7 +106,7 @@ def contamination(text: str | None, items: list[tuple], length: int) -> tuple[in
 
 def secrets_of_known_shape(text: str | None) -> list[dict]:
     found = [
-        {"kind": kind, "start": match.start(1), "end": match.end(1)}
+        {"kind": kind, "start": match.start(), "end": match.end()}
         for kind, pattern, min_length in _SECRET_SHAPES
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= min_length
