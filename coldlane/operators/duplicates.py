@@ -1,14 +1,15 @@
 """Counting and ranking the rows that share a key, however many of them there are."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldlane.functions.columns import columns_except, named
-from coldlane.operators.joins import lookup
+from coldlane.operators.joins import key_bitmap, lookup, with_bitmap_hit
+from coldlane.operators.lineage import materialize
 from coldlane.operators.ranking import with_weight_before
-from coldlane.operators.sizing import crowded_keys, is_small, shuffle_partitions
+from coldlane.operators.sizing import crowded_keys, is_small, narrow_splits, shuffle_partitions
 
 
 def with_duplicate_rank(
@@ -32,6 +33,36 @@ def with_duplicate_rank(
     return ordinary.unionByName(_rank_in_slices(rows.where(is_crowded), key, order))
 
 
+def with_rare_duplicate_rank(
+    rows: DataFrame,
+    key: Sequence[str],
+    preference: Sequence[Column],
+    parse: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """:func:`with_duplicate_rank` of the parsed rows, where few of very many have a copy.
+
+    Only the hashes of the keys are shuffled, to find those that repeat. Rows that are certainly
+    alone stay where they are, and the others are ranked by their full keys. The search is spared
+    ``parse``, which must therefore work row by row and leave the key as it is.
+    """
+    parsed = parse(rows)
+    if is_small(rows):
+        return with_duplicate_rank(parsed, key, preference)
+
+    with narrow_splits(rows.sparkSession):
+        repeated = materialize(key_bitmap(rows, key, min_rows=2))
+    marked = with_bitmap_hit(rows, "_may_repeat", repeated, key)
+    copies = materialize(parse(marked.where("_may_repeat").drop("_may_repeat")))
+    # With a plain 1, later filters would sink below the join and parse their columns twice.
+    one = "IF(_may_repeat, NULL, 1L)"
+    alone = (
+        with_bitmap_hit(parsed, "_may_repeat", repeated, key)
+        .where("NOT _may_repeat")
+        .select(*parsed.columns, *named(dedup_rank=one, duplicate_count=one))
+    )
+    return alone.unionByName(with_duplicate_rank(copies, key, preference))
+
+
 def without_repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key no other row has. Crowded keys are aggregated away before the shuffle."""
     is_crowded = None if is_small(rows) else crowded_keys(rows, key)

@@ -75,14 +75,37 @@ def with_rare_match(rows: DataFrame, table: DataFrame, on: str | Sequence[str])
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not is_small(table):
-        hashed = f"xxhash64({', '.join(keys)})"
-        word, bit = f"pmod({hashed} >> 6, {_FILTER_WORDS})", f"shiftleft(1L, int({hashed} & 63))"
-        bitmap = table.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})"))
+        word, bit = _place_in_bitmap(_hash_of(keys))
         is_set = F.expr(f"{word} = _word AND (_bits & {bit}) <> 0")
-        rows = rows.join(F.broadcast(bitmap), is_set, "left_semi")
+        rows = rows.join(F.broadcast(key_bitmap(table, keys)), is_set, "left_semi")
     return with_match(rows, table, keys)
 
 
+def key_bitmap(rows: DataFrame, key: Sequence[str], min_rows: int = 1) -> DataFrame:
+    """A table of bounded size with a bit set for each key that has at least ``min_rows`` rows."""
+    hashes = rows.select(*named(_hash=_hash_of(key)))
+    if min_rows > 1:
+        hashes = hashes.groupBy("_hash").count().where(f"count >= {min_rows}")
+    word, bit = _place_in_bitmap("_hash")
+    return hashes.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})"))
+
+
+def with_bitmap_hit(rows: DataFrame, name: str, bitmap: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add whether a row's key may be in a :func:`key_bitmap`. Only false is certain."""
+    word, bit = _place_in_bitmap(_hash_of(key))
+    joined = rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word"), "left")
+    is_set = F.expr(f"(coalesce(_bits, 0) & {bit}) <> 0")
+    return joined.withColumn(name, is_set).drop("_word", "_bits")
+
+
+def _hash_of(key: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(key)})"
+
+
+def _place_in_bitmap(hashed: str) -> tuple[str, str]:
+    return f"pmod({hashed} >> 6, {_FILTER_WORDS})", f"shiftleft(1L, int({hashed} & 63))"
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda done, more: done.unionByName(more, allowMissingColumns=True), frames)

@@ -1,10 +1,12 @@
 """The size checks behind every broadcast and every plain window over a group of rows."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coldlane.session import overridden
 from coldlane.sources.filesystem import parquet_row_count
 
 # However far a session raises its broadcast threshold, a compressed table beyond this is not small.
@@ -15,6 +17,9 @@ _MAX_SMALL_ROWS = 1_000_000
 _MIN_BUCKETS = 256
 # Fewer rows than this never hold up a task, however uneven the buckets are.
 _MIN_CROWDED_ROWS = 10_000
+# A row takes about this many times more bytes in a shuffle than in Parquet.
+_SHUFFLE_TO_PARQUET = 4
+_MIN_SPLIT_BYTES = 2**20
 _row_counts: dict[tuple[str, int], int] = {}
 
 
@@ -67,3 +72,17 @@ def shuffle_early(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def narrow_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, give a scanning task about as many rows as a task after a shuffle gets.
+
+    Parquet packs business tables so tightly that a split of the usual size holds millions of rows,
+    which a sort or an aggregate would spill. Files get row groups that allow such splits.
+    """
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    shuffled = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
+    wanted = max(shuffled // _SHUFFLE_TO_PARQUET, _MIN_SPLIT_BYTES)
+    split = str(min(wanted, spark._jconf.filesMaxPartitionBytes()))
+    settings = ("spark.sql.files.maxPartitionBytes", "parquet.block.size")
+    return overridden(spark, dict.fromkeys(settings, split))

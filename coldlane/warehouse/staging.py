@@ -26,7 +26,11 @@ from coldlane.functions.parsing import (
 )
 from coldlane.functions.sales import LINE_KEY, joined_key
 from coldlane.functions.statuses import MASTER_STATUS_CODES, PROGRAM_CODES
-from coldlane.operators.duplicates import with_duplicate_rank, without_repeated_keys
+from coldlane.operators.duplicates import (
+    with_duplicate_rank,
+    with_rare_duplicate_rank,
+    without_repeated_keys,
+)
 from coldlane.operators.groups import with_group_totals
 from coldlane.operators.joins import lookup, union_all
 from coldlane.operators.sizing import shuffle_early, shuffle_partitions
@@ -52,13 +56,14 @@ def stage_sales_lines(order_lines: DataFrame) -> DataFrame:
 
     Nothing tells which copy of a repeated order, load and item is right, so all are dirty.
     """
-    parsed = _parse_sales_lines(shuffle_early(order_lines, LINE_KEY))
+    lines = shuffle_early(order_lines, LINE_KEY)
     complete_first = preferring("qty > 0 AND actual_fob IS NOT NULL AND ship_date IS NOT NULL")
-    ranked = with_duplicate_rank(parsed, LINE_KEY, [complete_first, F.asc_nulls_last("batch_id")])
+    preference = [complete_first, F.asc_nulls_last("batch_id")]
+    ranked = with_rare_duplicate_rank(lines, LINE_KEY, preference, parse=_parse_sales_lines)
     missing = {f"missing_{name}": f"{name} IS NULL" for name in (*_REQUIRED_ON_LINES, "revenue")}
     return _with_revenue(ranked).select(
         *named(line_key=joined_key(*LINE_KEY)),
-        *columns_except(parsed, "batch_id"),
+        *columns_except(ranked, "duplicate_count", "dedup_rank", "batch_id"),
         "revenue",
         "duplicate_count",
         "dedup_rank",
