@@ -3,6 +3,7 @@
 from functools import partial
 
 from coldlane.operators.concurrency import concurrently
+from coldlane.operators.sizing import narrow_splits
 from coldlane.plans.phases import LAYERS, Phase
 from coldlane.sources.store import TableStore
 from coldlane.warehouse.model import Warehouse
@@ -15,5 +16,6 @@ def store_layer(warehouse: Warehouse, store: TableStore, phase: Phase) -> None:
         store.write(name, warehouse.get(name))
         warehouse.attach(name, partial(store.read, name))
 
-    for wave in LAYERS[phase]:
-        concurrently(store.spark, store_table, wave)
+    with narrow_splits(store.spark):
+        for wave in LAYERS[phase]:
+            concurrently(store.spark, store_table, wave)

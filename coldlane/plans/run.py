@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from coldlane.functions.columns import named
 from coldlane.operators.concurrency import concurrently
 from coldlane.operators.joins import union_all
+from coldlane.operators.sizing import narrow_splits
 from coldlane.plans.phases import LAYERS, Phase, tables_of
 from coldlane.plans.run_log import FAIL, PASS, STARTED, RunLog
 from coldlane.quality import gates
@@ -124,7 +125,7 @@ class WarehouseRun:
 
     def _run_phase(self, phase: Phase) -> int:
         stored_rows = 0
-        with filesystem.scratch_scope():
+        with filesystem.scratch_scope(), narrow_splits(self.store.spark):
             for wave in self._waves(phase):
                 step = partial(self._store_table, phase, wave)
                 stored_rows += sum(concurrently(self.store.spark, step, wave))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coldlane.functions.dates import CALENDAR_END, CALENDAR_START
+from coldlane.operators.sizing import is_small
 from coldlane.sources import filesystem
 
 LOADED_AT = "loaded_at"
@@ -95,7 +96,10 @@ def _write_files(rows: DataFrame, folder: str, part: str | None) -> None:
         rows.write.parquet(folder)
         return
     spark = rows.sparkSession
-    by_part = rows.withColumn(PART, F.expr(part)).hint("rebalance", PART)
+    by_part = rows.withColumn(PART, F.expr(part))
+    # The tasks of a large table have rows enough for files of their own, so it is not shuffled.
+    if is_small(rows):
+        by_part = by_part.hint("rebalance", PART)
     by_part.write.partitionBy(PART).parquet(folder)
     # Without a row there is no partition, and so no file that would tell a reader the columns.
     if not any(name.startswith(f"{PART}=") for name in filesystem.list_names(spark, folder)):

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coldlane.operators.concurrency import concurrently
 from coldlane.operators.joins import union_all
 from coldlane.operators.lineage import materialize
+from coldlane.operators.sizing import narrow_splits
 from coldlane.sources.inputs import read_input
 from coldlane.warehouse import calculations, dimensions, exceptions, facts, reports, staging
 from coldlane.warehouse.policy import Policy
@@ -100,7 +101,9 @@ class Warehouse:
             rows = self._own_scope.copy().run(materialize, self.get(name).select(*columns[name]))
             self.attach(name, lambda: rows)
 
-        concurrently(self.spark, compute, [name for name in columns if not self.is_stored(name)])
+        missing = [name for name in columns if not self.is_stored(name)]
+        with narrow_splits(self.spark):
+            concurrently(self.spark, compute, missing)
         return self
 
     def with_contract(self, lines: DataFrame) -> DataFrame:

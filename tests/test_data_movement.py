@@ -1,9 +1,13 @@
 """What the plans for large inputs keep out of shuffles, broadcasts and scratch files."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
+from coldlane import TableStore
 from coldlane.operators import joins
 from coldlane.operators.duplicates import with_duplicate_rank, with_rare_duplicate_rank
+from coldlane.operators.sizing import narrow_splits
 from coldlane.warehouse.staging import stage_sales_lines
 from tests import builders
 from tests.builders import line, table, values
@@ -27,3 +31,20 @@ def test_rare_duplicates_are_exact_despite_false_hits_and_a_hot_key(spark_at_sca
     rows, order = spark_at_scale.range(20_000).selectExpr(key, "id"), [F.desc("id")]
     ranked = with_rare_duplicate_rank(rows, ["key"], order)
     assert_same_table(ranked, with_duplicate_rank(rows, ["key"], order))
+
+
+def test_a_large_fact_is_stored_by_month_without_a_shuffle(spark_at_scale, tmp_path):
+    name, store = "fact_sales_order_line", TableStore(spark_at_scale, str(tmp_path))
+    days = spark_at_scale.range(0, 60, 1, 3).selectExpr("20240305 + id % 2 * 100 AS ship_date_key")
+    assert_same_table(store.write(name, days), days)
+    assert values(store.read(name, part=202403), "ship_date_key") == [20240305] * 30
+    assert len(list(Path(store.path(name)).glob("part=202403/*.parquet"))) == 3
+
+
+def test_narrow_splits_can_be_nested_and_leave_the_session_as_it_was(spark):
+    session, setting = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    session.conf.set(setting, "1g")
+    with narrow_splits(session), narrow_splits(session):
+        assert session.conf.get(setting) == str(16 * 2**20)
+    assert session.conf.get(setting) == "1g"
+    assert session.conf.get("parquet.block.size", None) is None
