@@ -72,10 +72,13 @@ def stream_export(spark: SparkSession, folder: str, name: str, **options) -> Dat
     return _as_input(reader.csv(folder, schema), name)
 
 
-def write_export(rows: DataFrame, path: str, name: str, rows_per_file: int = 1_000_000) -> None:
+def write_export(
+    rows: DataFrame, path: str, name: str, rows_per_file: int = 1_000_000, compression: str = "none"
+) -> None:
     """Write rows of the input table ``name`` as a new folder of files that can load in parallel."""
     headed = rows.select(*INPUT_SCHEMAS[name].names).toDF(*EXPORT_HEADERS[name].split(","))
-    headed.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
+    writer = headed.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file)
+    writer.csv(path, compression=compression)
 
 
 def blank_to_null(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from coldlane.sources import filesystem
 
 LOADED_AT = "loaded_at"
 PART = "part"
+# For sessions that name no codec. Tables are kept for long, so they are worth packing tightly.
+_DEFAULT_CODEC = "zstd"
 
 
 def _month(number: str) -> str:
@@ -92,15 +94,16 @@ class TableStore:
 
 
 def _write_files(rows: DataFrame, folder: str, part: str | None) -> None:
+    spark = rows.sparkSession
+    codec = spark.conf.get("spark.sql.parquet.compression.codec", _DEFAULT_CODEC)
     if part is None:
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=codec)
         return
-    spark = rows.sparkSession
     by_part = rows.withColumn(PART, F.expr(part))
     # The tasks of a large table have rows enough for files of their own, so it is not shuffled.
     if is_small(rows):
         by_part = by_part.hint("rebalance", PART)
-    by_part.write.partitionBy(PART).parquet(folder)
+    by_part.write.partitionBy(PART).parquet(folder, compression=codec)
     # Without a row there is no partition, and so no file that would tell a reader the columns.
     if not any(name.startswith(f"{PART}=") for name in filesystem.list_names(spark, folder)):
         rows.limit(0).write.parquet(f"{folder}/{PART}=__HIVE_DEFAULT_PARTITION__")

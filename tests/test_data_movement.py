@@ -8,6 +8,7 @@ from coldlane import TableStore
 from coldlane.operators import joins
 from coldlane.operators.duplicates import with_duplicate_rank, with_rare_duplicate_rank
 from coldlane.operators.sizing import narrow_splits
+from coldlane.sources.csv_exports import read_export, write_export
 from coldlane.warehouse.staging import stage_sales_lines
 from tests import builders
 from tests.builders import line, table, values
@@ -48,3 +49,20 @@ def test_narrow_splits_can_be_nested_and_leave_the_session_as_it_was(spark):
         assert session.conf.get(setting) == str(16 * 2**20)
     assert session.conf.get(setting) == "1g"
     assert session.conf.get("parquet.block.size", None) is None
+
+
+def test_tables_are_packed_tightly_unless_the_session_names_a_codec(spark, tmp_path):
+    session, setting = spark.newSession(), "spark.sql.parquet.compression.codec"
+    store = TableStore(session, str(tmp_path))
+    session.conf.unset(setting)
+    assert store.write("packed", session.range(3)).inputFiles()[0].endswith(".zstd.parquet")
+    session.conf.set(setting, "snappy")
+    assert store.write("chosen", session.range(3)).inputFiles()[0].endswith(".snappy.parquet")
+
+
+def test_a_gzipped_export_holds_the_same_rows(spark, tmp_path):
+    # The name with a quote and a line break is made up for the test.
+    lines = table(spark, "order_lines", [line(), line(product_name='2" beets,\nloose')])
+    write_export(lines, str(tmp_path / "lines.csv"), "order_lines", 1, compression="gzip")
+    assert len(list(tmp_path.glob("lines.csv/*.csv.gz"))) >= 2
+    assert_same_table(read_export(spark, str(tmp_path / "lines.csv"), "order_lines"), lines)
