@@ -4,8 +4,9 @@ A line takes its price from the most specific tier that has a rule for it, and w
 from the cheapest rule, then the one with the lowest key. The winner of each tier is settled among
 the rules before any line is joined, so a line meets at most one offer per tier.
 
-Offers that are few enough to broadcast are joined to the lines tier by tier. Otherwise the tiers
-are resolved for each customer and item that occur together, and the lines are shuffled only once.
+Offers that are few enough to broadcast are joined to the lines tier by tier. Otherwise a bitmap of
+their scopes tells in which tiers a line may have one. Those tiers are resolved for each combination
+of their ids that occurs, and only the lines that may have an offer are shuffled, once.
 """
 
 from collections.abc import Callable
@@ -14,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldlane.functions.columns import columns_except, named
+from coldlane.functions.columns import all_present, columns_except, named, quoted
 from coldlane.functions.sales import LINE_KEY, NO_MATCH, TIERS, Tier, total_variance
 from coldlane.operators.intervals import (
     index_timeline,
@@ -22,15 +23,19 @@ from coldlane.operators.intervals import (
     lowest_value_timeline,
     with_stretch,
 )
-from coldlane.operators.joins import lookup, union_all
-from coldlane.operators.lineage import shared
+from coldlane.operators.joins import key_bitmap, lookup, union_all, with_bitmap_hit
+from coldlane.operators.lineage import materialize, shared
 from coldlane.operators.sizing import is_small
 
 OFFER_SCOPE = ("match_tier", "party_id", "product_id")
 
+_TIER_IDS = tuple(dict.fromkeys(name for tier in TIERS for name in (tier.party, tier.product)))
+_MATCH_INPUTS = tuple(dict.fromkeys((*LINE_KEY, *_TIER_IDS, "ship_date", "qty", "actual_fob")))
+
 
 def match_any_term(lines: DataFrame, staged_rules: DataFrame) -> DataFrame:
     """Price each line by the best clean rule for it, whenever that rule applied."""
+    lines = lines.select(*_MATCH_INPUTS)
     best = shared(_offers(staged_rules).groupBy(*OFFER_SCOPE).agg(*named(offer="min(offer)")))
     if is_small(best):
         return _matches(_tier_by_tier(lines, best, lookup))
@@ -39,7 +44,7 @@ def match_any_term(lines: DataFrame, staged_rules: DataFrame) -> DataFrame:
 
 def match_in_force(lines: DataFrame, staged_rules: DataFrame) -> DataFrame:
     """Price each line by the best clean rule whose term covers its ship date."""
-    return _matches(with_offer_in_force(lines, index_offers(staged_rules)))
+    return _matches(with_offer_in_force(lines.select(*_MATCH_INPUTS), index_offers(staged_rules)))
 
 
 def index_offers(staged_rules: DataFrame) -> DataFrame:
@@ -108,18 +113,39 @@ def _tier_by_tier(
 
 def _with_candidates(lines: DataFrame, offers: DataFrame, *period: str) -> DataFrame:
     """Add ``candidates``: the offers for a line's ids and ``period``, the best tier first."""
-    lines = shared(lines)
-    key = [*dict.fromkeys(name for tier in TIERS for name in (tier.party, tier.product)), *period]
-    bought = shared(lines.select(*key).distinct())
-    met = union_all(
-        lookup(bought, _of_tier(offers, tier), [tier.party, tier.product, *period], "inner").select(
-            "*", F.lit(tier.number).alias("tier_number")
-        )
-        for tier in TIERS
-    )
+    scopes = materialize(key_bitmap(offers, OFFER_SCOPE))
+    in_tier = {tier: f"_in_tier_{tier.number}" for tier in TIERS}
+    marked = lines
+    for tier, hit in in_tier.items():
+        scope = [quoted(tier.label), tier.party, tier.product]
+        marked = with_bitmap_hit(marked, hit, scopes, scope)
+    marked, in_any_tier = shared(marked), F.expr(" OR ".join(in_tier.values()))
+
+    # An id that decides nothing is left out, so lines that differ only in it are resolved together.
+    def if_deciding(name: str) -> str:
+        hits = (hit for tier, hit in in_tier.items() if name in (tier.party, tier.product))
+        return f"IF({' OR '.join(hits)}, {name}, NULL)"
+
+    deciding = {f"_{name}": if_deciding(name) for name in _TIER_IDS}
+    key = [*deciding, *period]
+    offered = marked.where(in_any_tier).select(*lines.columns, *named(**deciding))
+    bought = shared(offered.select(*key).distinct().toDF(*_TIER_IDS, *period))
+    candidates = shared(_candidates(bought, offers, *period).toDF(*key, "candidates"))
+    matched = lookup(offered, candidates, key, match_nulls=True).drop(*deciding)
+    return union_all([matched, marked.where(~in_any_tier).select(*lines.columns)])
+
+
+def _candidates(bought: DataFrame, offers: DataFrame, *period: str) -> DataFrame:
+    """Each combination of ids and ``period`` that has offers, with all of them."""
+
+    def met(tier: Tier) -> DataFrame:
+        scope = [tier.party, tier.product, *period]
+        found = lookup(bought.where(all_present(*scope)), _of_tier(offers, tier), scope, "inner")
+        return found.select("*", F.lit(tier.number).alias("tier_number"))
+
     candidate = F.struct("tier_number", *columns_except(offers, *OFFER_SCOPE, *period))
-    candidates = met.groupBy(*key).agg(F.sort_array(F.collect_list(candidate)).alias("candidates"))
-    return lookup(lines, shared(candidates), key, match_nulls=True)
+    best_first = F.sort_array(F.collect_list(candidate)).alias("candidates")
+    return union_all(map(met, TIERS)).groupBy(*bought.columns).agg(best_first)
 
 
 def _with_winner(lines: DataFrame, winner: str) -> DataFrame:

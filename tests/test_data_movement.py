@@ -8,6 +8,7 @@ from coldlane import TableStore
 from coldlane.operators import joins
 from coldlane.operators.duplicates import with_duplicate_rank, with_rare_duplicate_rank
 from coldlane.operators.sizing import narrow_splits
+from coldlane.pricing import dated_rules, matching
 from coldlane.sources.csv_exports import read_export, write_export
 from coldlane.warehouse.staging import stage_sales_lines
 from tests import builders
@@ -66,3 +67,18 @@ def test_a_gzipped_export_holds_the_same_rows(spark, tmp_path):
     write_export(lines, str(tmp_path / "lines.csv"), "order_lines", 1, compression="gzip")
     assert len(list(tmp_path.glob("lines.csv/*.csv.gz"))) >= 2
     assert_same_table(read_export(spark, str(tmp_path / "lines.csv"), "order_lines"), lines)
+
+
+def test_lines_that_no_rule_can_price_stay_out_of_the_joins(spark_at_scale, monkeypatch):
+    joined = []
+
+    def counting(rows, *arguments, **options):
+        joined.append(rows.count())
+        return joins.lookup(rows, *arguments, **options)
+
+    monkeypatch.setattr(matching, "lookup", counting)
+    lines = [line(sales_id=f"S{number}", ship_to=f"C{number}") for number in (1, *range(50, 70))]
+    sales = builders.warehouse_of(spark_at_scale, order_lines=lines).described_lines
+    rules = dated_rules.stage_rules(table(spark_at_scale, "dated_contracts", [builders.rule()]))
+    assert values(matching.match_in_force(sales, rules), "tier_number") == [3] + [4] * 20
+    assert max(joined) == 1
