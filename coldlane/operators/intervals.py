@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldlane.functions.columns import named
+from coldlane.functions.columns import all_present, named
 from coldlane.functions.dates import CALENDAR_END, CALENDAR_START, date_literal
-from coldlane.operators.joins import lookup, union_all
+from coldlane.operators.joins import lookup, union_all, with_match, without_match
 from coldlane.operators.lineage import materialize
 from coldlane.operators.sizing import shuffle_partitions
 
@@ -21,6 +21,8 @@ from coldlane.operators.sizing import shuffle_partitions
 _TOP_LEVEL = 21
 _BLOCK = ("_level", "_block")
 _DAYS_PER_SLICE = 64
+# Up to this many ranges of a key are cheaper to compare with each other than to cut into blocks.
+_FEW_RANGES = 32
 # Timelines are joined on stretches of 2**7 days.
 _STRETCH_LEVEL = 7
 
@@ -57,23 +59,17 @@ def lowest_value_timeline(
     """Flatten overlapping ranges into disjoint ones that carry the lowest ``value`` in force.
 
     The result has the columns ``on``, ``value``, ``valid_from`` and ``valid_to``. Days that no
-    range covers are left out.
+    range covers are left out. ``ranges`` are read repeatedly, so should be stored or shared.
     """
-    lowest = named(**{value: f"min({value})"})
-    blocks = _cut_into_blocks(ranges, first, last).groupBy(*on, *_BLOCK).agg(*lowest)
-
-    # The lowest value can change only on the day a range begins or the day after one ends.
-    turning_days = named(valid_from=f"explode(array({first}, date_add({last}, 1)))")
-    turns = (
-        ranges.select(*on, first, last, *turning_days)
-        .groupBy(*on, "valid_from")
-        .agg(*named(_top=f"max({_largest_level(first, last)})"))
-    )
-
-    # From here on a key has one row per day at most, so the calendar bounds its windows.
-    turns = turns.withColumn("_top", F.max("_top").over(Window.partitionBy(*on)))
-    covered = _enclosing_blocks(turns, "valid_from", "_top").join(blocks, [*on, *_BLOCK])
-    priced = union_all([covered, turns]).groupBy(*on, "valid_from").agg(*lowest)
+    ranges = ranges.where(all_present(*on, first, last))
+    sizes = ranges.groupBy(*on).count()
+    crowded = materialize(sizes.where(f"count > {_FEW_RANGES}").select(*on))
+    priced = _lowest_among_few(without_match(ranges, crowded, on), on, value, first, last)
+    if not crowded.isEmpty():
+        many = with_match(ranges, crowded, on)
+        priced = priced.unionByName(_lowest_by_blocks(many, on, value, first, last))
+
+    # A key has one row per day at most, so the calendar bounds its windows.
     in_time = Window.partitionBy(*on).orderBy("valid_from")
     return (
         priced.withColumn("_previous", F.lag(value).over(in_time))
@@ -84,6 +80,44 @@ def lowest_value_timeline(
     )
 
 
+def _lowest_among_few(
+    ranges: DataFrame, on: Sequence[str], value: str, first: str, last: str
+) -> DataFrame:
+    """The lowest value on each turning day, found within one row that holds a key's ranges."""
+    days = f"flatten(transform(_ranges, each -> {_turning_days(f'each.{first}', f'each.{last}')}))"
+    covers = f"valid_from >= each.{first} AND valid_from <= each.{last}"
+    lowest = f"array_min(transform(_ranges, each -> IF({covers}, each.{value}, NULL)))"
+    return (
+        ranges.repartition(*on)
+        .groupBy(*on)
+        .agg(*named(_ranges=f"collect_list(struct({value}, {first}, {last}))"))
+        .select("*", *named(valid_from=f"explode(array_distinct({days}))"))
+        .select(*on, "valid_from", *named(**{value: lowest}))
+    )
+
+
+def _lowest_by_blocks(
+    ranges: DataFrame, on: Sequence[str], value: str, first: str, last: str
+) -> DataFrame:
+    """The lowest value on each turning day, for keys with any number of ranges."""
+    lowest = named(**{value: f"min({value})"})
+    blocks = _cut_into_blocks(ranges, first, last).groupBy(*on, *_BLOCK).agg(*lowest)
+    turning_days = named(valid_from=f"explode({_turning_days(first, last)})")
+    turns = (
+        ranges.select(*on, first, last, *turning_days)
+        .groupBy(*on, "valid_from")
+        .agg(*named(_top=f"max({_largest_level(first, last)})"))
+        .withColumn("_top", F.max("_top").over(Window.partitionBy(*on)))
+    )
+    covered = _enclosing_blocks(turns, "valid_from", "_top").join(blocks, [*on, *_BLOCK])
+    return union_all([covered, turns]).groupBy(*on, "valid_from").agg(*lowest)
+
+
+def _turning_days(first: str, last: str) -> str:
+    """The lowest value can change only on the day a range begins or the day after one ends."""
+    return f"array({first}, date_add({last}, 1))"
+
+
 def index_timeline(timeline: DataFrame) -> DataFrame:
     """Store a timeline for :func:`lookup_in_force`, each range once per stretch that it touches."""
     stretches = f"explode(sequence({_stretch_of('valid_from')}, {_stretch_of('valid_to')}))"

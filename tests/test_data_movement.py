@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from coldlane import TableStore
 from coldlane.operators import joins
 from coldlane.operators.duplicates import with_duplicate_rank, with_rare_duplicate_rank
+from coldlane.operators.intervals import lowest_value_timeline
 from coldlane.operators.sizing import narrow_splits
 from coldlane.pricing import dated_rules, matching
 from coldlane.sources.csv_exports import read_export, write_export
@@ -14,6 +15,7 @@ from coldlane.warehouse.staging import stage_sales_lines
 from tests import builders
 from tests.builders import line, table, values
 from tests.comparison import assert_same_table
+from tests.plans import plan_of
 
 
 def task_count(rows) -> int:
@@ -82,3 +84,21 @@ def test_lines_that_no_rule_can_price_stay_out_of_the_joins(spark_at_scale, monk
     rules = dated_rules.stage_rules(table(spark_at_scale, "dated_contracts", [builders.rule()]))
     assert values(matching.match_in_force(sales, rules), "tier_number") == [3] + [4] * 20
     assert max(joined) == 1
+
+
+def test_only_keys_with_many_ranges_are_cut_into_blocks(spark):
+    ranges = spark.range(103).selectExpr(
+        "id >= 3 AS has_many",
+        "-id AS price",
+        "date_from_unix_date(int(id)) AS start",
+        "date_from_unix_date(int(id) + 9) AS finish",
+    )
+
+    def timeline(rows):
+        lowest = lowest_value_timeline(rows, ["has_many"], "price", "start", "finish")
+        return lowest.selectExpr("unix_date(valid_from) AS a", "unix_date(valid_to) AS z", "price")
+
+    expected = [(day, day + 9 * (day in (2, 102)), -day) for day in range(103)]
+    assert values(timeline(ranges), "a", "z", "price") == expected
+    assert "_block" in plan_of(timeline(ranges))
+    assert "_block" not in plan_of(timeline(ranges.where("NOT has_many")))
