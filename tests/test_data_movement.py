@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from coldlane import TableStore
@@ -9,8 +10,10 @@ from coldlane.operators import joins
 from coldlane.operators.duplicates import with_duplicate_rank, with_rare_duplicate_rank
 from coldlane.operators.intervals import lowest_value_timeline
 from coldlane.operators.sizing import narrow_splits
+from coldlane.plans import queries as plans
 from coldlane.pricing import dated_rules, matching
 from coldlane.sources.csv_exports import read_export, write_export
+from coldlane.warehouse import model
 from coldlane.warehouse.staging import stage_sales_lines
 from tests import builders
 from tests.builders import line, table, values
@@ -102,3 +105,17 @@ def test_only_keys_with_many_ranges_are_cut_into_blocks(spark):
     assert values(timeline(ranges), "a", "z", "price") == expected
     assert "_block" in plan_of(timeline(ranges))
     assert "_block" not in plan_of(timeline(ranges.where("NOT has_many")))
+
+
+@pytest.fixture
+def shared_columns(monkeypatch):
+    """The names of all columns that a warehouse has written down for its later steps."""
+    names, write = set(), model.materialize
+    monkeypatch.setattr(model, "materialize", lambda it: names.update(it.columns) or write(it))
+    return names
+
+
+def test_the_reports_share_only_what_they_read_of_the_sales(spark, messy_dir, shared_columns):
+    assert plans.export_reports(spark, messy_dir).count() == 7
+    assert "contract_fob" in shared_columns
+    assert not shared_columns & {"contract_price_key", "excess_sales_profit", "match_tier"}
