@@ -8,7 +8,8 @@ from coldlane.functions.freight import freight_loss_band
 from coldlane.functions.parsing import normalized, parse_time
 from coldlane.functions.sales import pricing_loss_band
 from coldlane.operators.joins import lookup
-from coldlane.operators.ranking import with_weight_before
+from coldlane.operators.ranking import with_sequence_number
+from coldlane.operators.sizing import narrow_splits
 from coldlane.sources.filesystem import scratch_scope
 from coldlane.sources.store import TableStore
 from coldlane.warehouse.exceptions import of_own_kind
@@ -61,7 +62,8 @@ class ExceptionWorkflow:
     @scratch_scope()
     def route(self) -> DataFrame:
         """Replace all worklists, each in a folder of its recipient, and return them as stored."""
-        return self.store.write(WORKLISTS, worklists(self.read()))
+        with narrow_splits(self.store.spark):
+            return self.store.write(WORKLISTS, worklists(self.read()))
 
     def _before(self, run: int) -> DataFrame | None:
         """The stored log, if there is one, provided that ``run`` is its latest or the next."""
@@ -78,10 +80,13 @@ def worklists(log: DataFrame) -> DataFrame:
     """The exceptions that need action, numbered for each recipient with the largest loss first."""
     recipient = "IF(resolution_status = 'ESCALATED', 'SENIOR_REVIEW', owner_domain)"
     pending = log.where(F.col("resolution_status").isin(*NEEDS_ACTION))
-    pending = pending.select("*", *named(recipient=recipient, one="1L"))
-    kind = F.col("exception_type")
-    order = [F.expr("coalesce(financial_impact, 0)"), kind, F.col("exception_id")]
+    pending = pending.select("*", *named(recipient=recipient, loss="coalesce(financial_impact, 0)"))
+    # All lists are numbered through in one sort. There are only as many of them as owners.
+    order = ["recipient", "loss", "exception_type", "exception_id"]
+    numbered = with_sequence_number(pending, "number", order)
+    starts = F.broadcast(numbered.groupBy("recipient").agg(*named(first_number="min(number)")))
 
+    kind = F.col("exception_type")
     band = F.when(kind == "NEGATIVE_FOB_VARIANCE", pricing_loss_band("financial_impact")).when(
         kind == "NEGATIVE_FREIGHT_MARGIN", freight_loss_band("financial_impact")
     )
@@ -94,11 +99,11 @@ def worklists(log: DataFrame) -> DataFrame:
         ELSE exception_description
     END"""
     return (
-        with_weight_before(pending, "earlier", "one", order, within=["recipient"])
+        lookup(numbered, starts, "recipient", match_nulls=True)
         .select("*", of_own_kind("exception_description"), *named(impact_band=band))
         .select(
             "recipient",
-            *named(list_position="earlier + 1"),
+            *named(list_position="number - first_number + 1"),
             "exception_id",
             *_KIND,
             "resolution_status",

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coldlane import TableStore
+from coldlane.incremental.exception_workflow import ExceptionWorkflow, worklists
 from coldlane.operators import joins
 from coldlane.operators.duplicates import with_duplicate_rank, with_rare_duplicate_rank
 from coldlane.operators.intervals import lowest_value_timeline
@@ -119,3 +120,14 @@ def test_the_reports_share_only_what_they_read_of_the_sales(spark, messy_dir, sh
     assert plans.export_reports(spark, messy_dir).count() == 7
     assert "contract_fob" in shared_columns
     assert not shared_columns & {"contract_price_key", "excess_sales_profit", "match_tier"}
+
+
+def test_worklists_are_not_shuffled_again_once_they_are_sorted(spark, tmp_path):
+    loads = [builders.load(load_id=f"L{n}", load_shipping_cost=f"{2000 - n}") for n in range(1, 4)]
+    warehouse = builders.warehouse_of(spark, freight_loads=loads, order_lines=[line(qty=0)])
+    workflow = ExceptionWorkflow(TableStore(spark, str(tmp_path)))
+    workflow.merge(1, warehouse.exc_master, table(spark, "exception_decisions", []))
+    lists = worklists(workflow.read())
+    assert "Window" not in plan_of(lists)
+    freight = lists.where("recipient = 'FREIGHT_OPERATIONS'")
+    assert values(freight, "list_position", "exception_id") == [(n, f"NFM-L{n}") for n in (1, 2, 3)]
