@@ -1,6 +1,7 @@
 """Audits across tables: what points at nothing, is incomplete, conflicts or never arrived."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coldlane.functions.columns import columns_except, named, totals
 from coldlane.functions.dates import in_calendar
@@ -12,42 +13,55 @@ from coldlane.warehouse.model import Warehouse
 def orphan_keys(warehouse: Warehouse) -> DataFrame:
     """Each id or date that has no counterpart, with the number of rows that hold it.
 
-    Values are counted before they are joined, so a very common one is looked up once.
+    Both sides of a check are counted in one aggregate. Unlike a join, that never makes a task hold
+    all ids of a side, and a very common value is shuffled only once from each task.
     """
     lines, products = warehouse.typed_lines, warehouse.stg_product_master
-    line_loads = _value_counts(lines, "load_id")
-    billed_loads = _value_counts(warehouse.typed_loads, "load_id")
     customers, items, commodities = map(
         warehouse.input, ("customer_reference", "product_master", "commodity_reference")
     )
-    orphans = {
-        "line_customer": _not_in_master(lines, "customer_id", customers),
-        "line_item": _not_in_master(lines, "item_id", items),
-        "line_load": line_loads.join(billed_loads, "value", "left_anti"),
-        "load_without_lines": billed_loads.join(line_loads, "value", "left_anti"),
-        "product_commodity": _not_in_master(products, "commodity_id", commodities),
-        "line_date": _value_counts(lines.where(~in_calendar("ship_date")), "ship_date"),
-    }
+    loads = _counts_on_both_sides(lines, warehouse.typed_loads, "load_id")
+    one_sided_loads = loads.where("row_count = 0 OR counterparts = 0").select(
+        *named(check_name="IF(row_count = 0, 'load_without_lines', 'line_load')"),
+        "orphan_value",
+        *named(row_count="row_count + counterparts"),
+    )
+    days = (
+        lines.where(~in_calendar("ship_date"))
+        .where("ship_date IS NOT NULL")
+        .groupBy(*named(check_name="'line_date'", orphan_value="CAST(ship_date AS STRING)"))
+        .agg(*named(row_count="count(*)"))
+    )
     return union_all(
-        found.select(
-            *named(check_name=f"'{check}'", orphan_value="CAST(value AS STRING)"), "row_count"
-        )
-        for check, found in orphans.items()
+        [
+            _not_in_master("line_customer", lines, "customer_id", customers),
+            _not_in_master("line_item", lines, "item_id", items),
+            one_sided_loads,
+            _not_in_master("product_commodity", products, "commodity_id", commodities),
+            days,
+        ]
     )
 
 
-def _value_counts(rows: DataFrame, column: str) -> DataFrame:
+def _counts_on_both_sides(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    sides = union_all(
+        side.select(*named(orphan_value=column, is_checked=F.lit(is_checked)))
+        for side, is_checked in ((rows, True), (others, False))
+    )
     return (
-        rows.where(f"{column} IS NOT NULL")
-        .groupBy(*named(value=column))
-        .agg(*named(row_count="count(*)"))
+        sides.where("orphan_value IS NOT NULL")
+        .groupBy("orphan_value")
+        .agg(*named(row_count="count_if(is_checked)", counterparts="count_if(NOT is_checked)"))
     )
 
 
-def _not_in_master(rows: DataFrame, column: str, master: DataFrame) -> DataFrame:
+def _not_in_master(check: str, rows: DataFrame, column: str, master: DataFrame) -> DataFrame:
     """A dimension has its master's ids and the default one, so it need not be built for this."""
-    counts = _value_counts(rows, column).where(f"value <> '{DEFAULT_ID}'")
-    return counts.join(master.select(*named(value=column)).distinct(), "value", "left_anti")
+    return (
+        _counts_on_both_sides(rows, master, column)
+        .where(f"counterparts = 0 AND orphan_value <> '{DEFAULT_ID}'")
+        .select(*named(check_name=F.lit(check)), "orphan_value", "row_count")
+    )
 
 
 def incomplete_members(

@@ -13,6 +13,7 @@ from coldlane.operators.intervals import lowest_value_timeline
 from coldlane.operators.sizing import narrow_splits
 from coldlane.plans import queries as plans
 from coldlane.pricing import dated_rules, matching
+from coldlane.quality.audits import orphan_keys
 from coldlane.sources.csv_exports import read_export, write_export
 from coldlane.warehouse import model
 from coldlane.warehouse.staging import stage_sales_lines
@@ -131,3 +132,16 @@ def test_worklists_are_not_shuffled_again_once_they_are_sorted(spark, tmp_path):
     assert "Window" not in plan_of(lists)
     freight = lists.where("recipient = 'FREIGHT_OPERATIONS'")
     assert values(freight, "list_position", "exception_id") == [(n, f"NFM-L{n}") for n in (1, 2, 3)]
+
+
+def test_orphans_are_found_without_a_task_holding_all_ids_of_a_side(spark):
+    lines = [line(), *[line(load_id="L8", ship_to="C88")] * 2, line(load_id=None)]
+    loads = [builders.load(), *[builders.load(load_id="L9")] * 3]
+    orphans = orphan_keys(builders.warehouse_of(spark, order_lines=lines, freight_loads=loads))
+    orphans = orphans.where("check_name <> 'product_commodity'")
+    assert "Broadcast" not in plan_of(orphans)
+    assert values(orphans, "check_name", "orphan_value", "row_count") == [
+        ("line_customer", "C88", 2),
+        ("line_load", "L8", 2),
+        ("load_without_lines", "L9", 3),
+    ]
