@@ -107,6 +107,12 @@ def variance_detail(
     they rank right after their group's losses, and push its gains down by their number. The summary
     is read several times, so it should be stored or shared.
     """
+    # What follows from a row's customer or its totals is restored after the shuffles.
+    ratios = {
+        "avg_actual_fob": ratio("revenue", "cases"),
+        "variance_per_case": ratio("total_variance", "matched_cases"),
+    }
+    variance_months = variance_months.drop("customer_id", "customer_hq_id", "status_code", *ratios)
     ranked = with_ranks(
         variance_months.where("total_variance <> 0"),
         month_place=Ranking(by=["total_variance"], within=MONTH),
@@ -118,19 +124,17 @@ def variance_detail(
     tally = f"struct(count_if(total_variance < 0) AS losses, count_if({is_even}) AS even)"
     # The calendar has 132 months.
     months = F.broadcast(variance_months.groupBy(*MONTH).agg(*named(month=tally)))
-    names = dim_customer.select(
-        "customer_key", "customer_name", "customer_region", "customer_segment"
-    )
+    names = dim_customer.select(*CUSTOMER, "customer_name", "customer_region", "customer_segment")
     customers = variance_months.groupBy("customer_key").agg(*named(customer=tally))
     customers = lookup(customers, names, "customer_key")
-    rows = lookup(rows.join(months, list(MONTH)), customers, "customer_key")
+    rows = lookup(rows, customers, "customer_key").join(months, list(MONTH))
     ranks = {
         f"rank_in_{group}": F.expr(
             f"coalesce({group}_place + IF(total_variance > 0, {group}.even, 0), {group}.losses + 1)"
         )
         for group in ("month", "customer")
     }
-    return lookup(rows.withColumns(ranks), products, "product_key").select(
+    return lookup(rows.withColumns(ranks | ratios), products, "product_key").select(
         *MONTH,
         "customer_key",
         "customer_id",

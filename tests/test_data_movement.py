@@ -145,3 +145,10 @@ def test_orphans_are_found_without_a_task_holding_all_ids_of_a_side(spark):
         ("line_load", "L8", 2),
         ("load_without_lines", "L9", 3),
     ]
+
+
+def test_the_variance_detail_restores_derived_columns_after_its_shuffles(spark_at_scale):
+    detail = builders.warehouse_of(spark_at_scale).rpt_fob_variance_detail
+    scans = [step for step in plan_of(detail).splitlines() if "Scan" in step and "cases#" in step]
+    assert scans and not any("avg_actual_fob" in scan or "customer_id" in scan for scan in scans)
+    assert values(detail, "customer_id", "avg_actual_fob") == [("C1", 20)]
