@@ -8,6 +8,7 @@ from coldlane.functions.freight import freight_loss_band
 from coldlane.functions.parsing import normalized, parse_time
 from coldlane.functions.sales import pricing_loss_band
 from coldlane.operators.joins import lookup
+from coldlane.operators.lineage import shared
 from coldlane.operators.ranking import with_sequence_number
 from coldlane.operators.sizing import narrow_splits
 from coldlane.sources.filesystem import scratch_scope
@@ -43,7 +44,7 @@ class ExceptionWorkflow:
             last_run=str(run), occurrences="count(*)", financial_impact="sum(financial_impact)"
         )
         found = exception_log.groupBy("exception_id", *_KIND).agg(*figures)
-        checked = _checked(decisions)
+        checked = shared(_checked(decisions))
         log = self.store.write(LOG, _merged(self._before(run), found, _standing(checked), run))
 
         logged = lookup(checked, log.select("exception_id", "first_run"), "exception_id")

@@ -10,7 +10,9 @@ from coldlane.functions.dates import in_calendar
 from coldlane.functions.decimals import AMOUNT
 from coldlane.functions.freight import freight_loss_band
 from coldlane.functions.sales import LINE_KEY, joined_key, pricing_loss_band
-from coldlane.operators.joins import lookup, union_all, without_match
+from coldlane.operators.joins import lookup, union_all, with_rare_match, without_match
+from coldlane.operators.lineage import materialize
+from coldlane.operators.sizing import is_small
 from coldlane.warehouse.dimensions import DEFAULT_ID
 
 
@@ -232,7 +234,12 @@ def missing_mappings(
 def misaddressed_lines(order_lines: DataFrame, master: DataFrame, id_column: str) -> DataFrame:
     """The lines that name a ship-to which is neither in ``master`` nor the default member."""
     known = master.select(*named(ship_to=id_column)).distinct()
-    return without_match(order_lines.where(f"ship_to <> '{DEFAULT_ID}'"), known, "ship_to")
+    addressed = order_lines.where(f"ship_to <> '{DEFAULT_ID}'")
+    if is_small(known):
+        return without_match(addressed, known, "ship_to")
+    # Each ship-to is looked up once, so that the lines of the known ones are never shuffled.
+    unknown = materialize(without_match(addressed.select("ship_to").distinct(), known, "ship_to"))
+    return with_rare_match(addressed, unknown, "ship_to")
 
 
 def data_quality(

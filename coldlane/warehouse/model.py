@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coldlane.operators.concurrency import concurrently
 from coldlane.operators.joins import union_all
 from coldlane.operators.lineage import materialize
-from coldlane.operators.sizing import narrow_splits
+from coldlane.operators.sizing import is_small, narrow_splits
 from coldlane.sources.inputs import read_input
 from coldlane.warehouse import calculations, dimensions, exceptions, facts, reports, staging
 from coldlane.warehouse.policy import Policy
@@ -242,8 +242,8 @@ class Warehouse:
 
     @table
     def clean_lines(self):
-        """The clean rows of the staged lines, which can be found without staging the dirty ones."""
-        if self.is_stored("stg_sales_order_line"):
+        """The clean rows of the staged lines. A large input is searched for copies only once."""
+        if self.is_stored("stg_sales_order_line") or not is_small(self.input("order_lines")):
             return self.stg_sales_order_line.where("is_clean = 1")
         return staging.clean_sales_lines(self.input("order_lines"))
 

@@ -152,3 +152,17 @@ def test_the_variance_detail_restores_derived_columns_after_its_shuffles(spark_a
     scans = [step for step in plan_of(detail).splitlines() if "Scan" in step and "cases#" in step]
     assert scans and not any("avg_actual_fob" in scan or "customer_id" in scan for scan in scans)
     assert values(detail, "customer_id", "avg_actual_fob") == [("C1", 20)]
+
+
+def test_the_exception_log_searches_the_lines_for_copies_once(spark_at_scale, messy_dir):
+    warehouse = model.Warehouse.over(spark_at_scale, messy_dir)
+    searched = set(warehouse.stg_sales_order_line.inputFiles())
+    assert len(searched) > 1 and set(warehouse.clean_lines.inputFiles()) == searched
+
+
+def test_lines_of_known_accounts_are_dropped_before_any_shuffle(spark_at_scale):
+    lines = [line(ship_to=account) for account in ("C1", "C88", "C88", "UNKNOWN", None)]
+    gaps = builders.warehouse_of(spark_at_scale, order_lines=lines).exc_missing_mappings
+    gaps = gaps.where("entity_type = 'CustomerID'")
+    assert "LeftAnti" not in plan_of(gaps) and "BroadcastHashJoin" in plan_of(gaps)
+    assert values(gaps, "entity_id") == ["C88", "C88"]
