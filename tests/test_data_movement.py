@@ -166,3 +166,9 @@ def test_lines_of_known_accounts_are_dropped_before_any_shuffle(spark_at_scale):
     gaps = gaps.where("entity_type = 'CustomerID'")
     assert "LeftAnti" not in plan_of(gaps) and "BroadcastHashJoin" in plan_of(gaps)
     assert values(gaps, "entity_id") == ["C88", "C88"]
+
+
+def test_the_aggregates_share_only_what_they_read_of_the_sales(spark, messy_dir, shared_columns):
+    assert plans.build_calculation_layer(spark, messy_dir).count() == 4
+    assert "contract_fob" in shared_columns
+    assert not shared_columns & {"line_key", "sales_id", "excess_sales_profit"}
