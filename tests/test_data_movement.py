@@ -29,7 +29,8 @@ def task_count(rows) -> int:
 
 def test_lines_without_a_copy_are_staged_where_they_are(spark_at_scale):
     lines = [line(sales_id=f"S{number}") for number in (0, *range(100))]
-    staged = stage_sales_lines(table(spark_at_scale, "order_lines", lines).coalesce(1))
+    in_one_of_two_tasks = table(spark_at_scale, "order_lines", lines).repartition(2, "batch_id")
+    staged = stage_sales_lines(in_one_of_two_tasks)
     assert values(staged, "duplicate_count", "dedup_rank") == [(1, 1)] * 99 + [(2, 1), (2, 2)]
     assert task_count(staged.where("is_clean = 1")) == 1
 
